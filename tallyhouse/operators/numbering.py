@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import literal_array
 from tallyhouse.operators.ranking import ascending
-from tallyhouse.operators.skew import same_key, sort_into_ranges, split_hot
-from tallyhouse.sources.scratch import materialize_measuring, scratch_table
+from tallyhouse.operators.skew import same_key, small_side, sort_into_ranges, split_hot
+from tallyhouse.sources.scratch import materialize_measuring
 
 HOT_GROUP_ROWS = 100_000
 
@@ -34,9 +34,9 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str = "id", afte
 
 
 def number_large_groups(rows: DataFrame, key: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
-    """Count each key's rows from 1, letting a key span any number of tasks."""
+    """Count each key's rows from 1, letting a key span any number of tasks. There must be some rows."""
     numbered = number_rows(rows, [*ascending(*key), *order], name)
-    before = scratch_table(numbered.groupBy(*key).agg((F.min(name) - 1).alias("_before")))
+    before = small_side(numbered.groupBy(*key).agg((F.min(name) - 1).alias("_before")))
     shifted = same_key(numbered, before, key, "inner")
     return shifted.select(*rows.columns, (F.col(name) - F.col("_before")).alias(name))
 

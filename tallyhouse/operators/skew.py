@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import materialize_measuring, scratch_table
+from tallyhouse.sources.scratch import materialize_measuring
+
+BROADCAST_BYTES = 10 * 2**20
 
 _COPIES_PER_PIECE = 10_000
 
@@ -35,13 +37,22 @@ def sort_into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFram
     return salted.repartitionByRange(*order, "_came_from").drop("_came_from").sortWithinPartitions(*order)
 
 
+def small_side(rows: DataFrame) -> DataFrame | None:
+    """Materialize the smaller side of a join, or give None if it is empty.
+
+    It is broadcast only if its measured size allows. Otherwise the join shuffles and splits its hot keys.
+    """
+    rows, size = materialize_measuring(rows, F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))))
+    if size is None:
+        return None
+    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
+
+
 def split_hot(rows: DataFrame, key: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
     """Separate the rows of keys with at most ``limit`` rows from the others, if there are any."""
-    over_limit = rows.groupBy(*key).count().where(F.col("count") > limit).drop("count")
-    hot_keys, n_hot = materialize_measuring(over_limit, F.count("*"))
-    if not n_hot:
+    hot_keys = small_side(rows.groupBy(*key).count().where(F.col("count") > limit).drop("count"))
+    if hot_keys is None:
         return rows, None
-    hot_keys = scratch_table(hot_keys)
     return same_key(rows, hot_keys, key, "left_anti"), same_key(rows, hot_keys, key, "left_semi")
 
 

@@ -45,6 +45,18 @@ def scattered(settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def skew_sensitive(scattered, settings):
+    """Let adaptive execution notice a hot key even in small inputs."""
+    settings(
+        {
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+
+
 @pytest.fixture(scope="session")
 def samples():
     """The folder that holds the sample tables in three sizes."""

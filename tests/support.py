@@ -1,13 +1,15 @@
 """Building small input tables, and comparing Spark results with DuckDB's."""
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -41,6 +43,11 @@ def deliver(data_dir: Path | str, **tables: Iterable[Mapping]) -> str:
     return str(data_dir)
 
 
+def call(call_id: int, routine: str, **values) -> dict:
+    """A row of ``routine_calls``. All share one time unless told otherwise, so their ids order them."""
+    return {"call_id": call_id, "called_at": datetime(2023, 10, 10, 12), "call_name": routine, **values}
+
+
 def input_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()
 
@@ -51,6 +58,17 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, selected.collect()), key=lambda row: [(value is None, value) for value in row])
 
 
+def evaluate(function: Callable[[Column], Column], texts: Iterable[str | None]) -> dict:
+    """What a column function gives for each text."""
+    return dict(frame("text string", zip(texts)).select("text", function(F.col("text"))).collect())
+
+
+def largest_share(result: DataFrame) -> float:
+    """The share of the rows that the busiest task holds."""
+    tasks = Counter(row.task for row in result.withColumn("task", F.spark_partition_id()).collect())
+    return max(tasks.values()) / tasks.total()
+
+
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in INPUT_SCHEMAS:
