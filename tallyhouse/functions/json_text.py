@@ -14,22 +14,25 @@ _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
 _TAG = ":"
 
 
-def _is_document(text: Column, opener: str) -> Column:
-    # The seal is read as the second element only if the text is exactly one value.
-    seal = F.xxhash64(text).cast("string")
-    values = F.from_json(F.format_string("[%s,%s]", text, seal), "array<string>", _STANDARD_JSON)
-    sealed = F.slice(values, 2, 2).eqNullSafe(F.array(seal))
-    return F.when(text.rlike(rf"\A\s*\{opener}"), sealed).otherwise(False)
+def _starts_with(text: Column, bracket: str) -> Column:
+    return F.ltrim(text, F.lit(" \t\r\n")).startswith(bracket)
 
 
 def is_object(text: Column) -> Column:
     """Whether the text is one well-formed JSON object; false for null."""
-    return _is_document(text, "{")
+    # The text's own hash is read as the second element only if the text is exactly one value.
+    seal = F.xxhash64(text).cast("string")
+    pair = F.concat(F.lit("["), text, F.lit(',{"seal":'), seal, F.lit("}]"))
+    seals = F.from_json(pair, "array<struct<seal: string>>", _STANDARD_JSON)["seal"]
+    return F.when(_starts_with(text, "{"), F.get(seals, 1) == seal).eqNullSafe(True)
 
 
 def is_array(text: Column) -> Column:
     """Whether the text is one well-formed JSON array; false for null."""
-    return _is_document(text, "[")
+    seal = F.xxhash64(text).cast("string")
+    pair = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    values = F.from_json(pair, "array<string>", _STANDARD_JSON)
+    return F.when(_starts_with(text, "["), F.get(values, 1) == seal).eqNullSafe(True)
 
 
 def tag_scalars(document: Column) -> Column:
@@ -49,7 +52,7 @@ def number_text(tagged: Column) -> Column:
 
 def as_object(tagged: Column) -> Column:
     """An object as a map for ``member`` and ``members``; null for any other value."""
-    return F.from_json(F.when(tagged.rlike(r"\A\s*\{"), tagged), "map<string,string>")
+    return F.from_json(F.when(_starts_with(tagged, "{"), tagged), "map<string,string>")
 
 
 def as_objects(tagged: Column) -> Column:

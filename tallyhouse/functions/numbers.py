@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -36,9 +36,13 @@ def unrounded_mean(value: Column | str) -> Column:
     return F.try_divide(F.sum(value).cast("double"), F.count(value))
 
 
-def repeatable_sum(value: Column) -> Column:
-    """Aggregate: a sum of doubles, taken at nine decimals so that row order cannot change it."""
-    return F.sum(value.cast("decimal(18,9)")).cast("double")
+def repeatable_sum(value: Column, window: WindowSpec | None = None) -> Column:
+    """Aggregate: a sum of doubles that row order cannot change, as long as it stays below eight billion.
+
+    Values are rounded to multiples of about a millionth, which doubles add without any error.
+    """
+    total = F.sum(F.rint(value * 2**20))
+    return (total if window is None else total.over(window)) / 2**20
 
 
 def add_percent(amount: Column, percent: Column) -> Column:

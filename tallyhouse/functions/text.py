@@ -33,7 +33,7 @@ def capitalize(text: Column) -> Column:
 
     lowered = F.lower(text)
     each_run = F.array_join(F.transform(F.split(lowered, f"(?<={_SEPARATOR})"), upper_initial), "")
-    return F.when(text.rlike(_SEPARATOR), each_run).otherwise(upper_initial(lowered))
+    return F.when(lowered.rlike(_SEPARATOR), each_run).otherwise(upper_initial(lowered))
 
 
 def with_country_code(phone: Column | str, code: str) -> Column:

@@ -20,7 +20,7 @@ SLICE_STEPS = 50_000
 # Appending to an array copies it, so running values are gathered in blocks of this many steps.
 _BLOCK_STEPS = 64
 
-# Gives the next value from the current one and a struct of the step's columns.
+# Gives the next value from the current one, which may be null, and a struct of the step's columns.
 Step = Callable[[Column, Column], Column]
 
 
@@ -29,73 +29,73 @@ class OrderedSteps:
     """Steps packed by ``pack_steps``. The ``state`` of its methods has one row per key."""
 
     slices: DataFrame
-    key: str
+    key: list[str]
     has_chains: bool
 
+    def stored(self) -> "OrderedSteps":
+        """The same steps, packed now and sorted by key, for repeated use through ``where``."""
+        return replace(self, slices=scratch_table(self.slices.sortWithinPartitions(*self.key)))
+
     def where(self, condition: Column) -> "OrderedSteps":
-        """The steps of some batches, by a condition on the columns given as ``batch``."""
+        """The steps of the keys that meet a condition."""
         return replace(self, slices=self.slices.where(condition))
 
-    def stored(self) -> "OrderedSteps":
-        """The same steps, packed now for repeated use."""
-        return replace(self, slices=scratch_table(self.slices))
-
     def final(self, state: DataFrame, column: str, step: Step) -> DataFrame:
         """``state`` with ``column`` as the last step leaves it. Keys without steps keep their value."""
         last_slices = self._with_starts(state, column, step).where("_is_last")
-        folded = F.when(F.isnull("_steps"), F.col(column)).otherwise(
-            F.aggregate("_steps", _start_of_slice(column), step)
-        )
-        return state.join(last_slices, self.key, "left").withColumn(column, folded).select(*state.columns)
+        folded = F.aggregate("_steps", _start_of_slice(column), step)
+        value = F.when(F.isnull("_steps"), F.col(column)).otherwise(folded)
+        return state.join(last_slices, self.key, "left").withColumn(column, value).select(*state.columns)
 
     def running(self, state: DataFrame, column: str, step: Step) -> DataFrame:
         """One row per step of a key in ``state``: the key, the step's columns and ``column`` after it."""
-        value_type = state.schema[column].dataType.simpleString()
+        steps, item, before = F.col("_steps"), F.col("_item"), F.col("_before")
+        first_value = F.array(before).cast(f"array<{state.schema[column].dataType.simpleString()}>")
 
-        def values_before(items: Column, start: Column, advance: Step) -> Column:
-            def extend(values: Column, item: Column) -> Column:
-                return F.array_append(values, advance(F.element_at(values, -1), item))
+        def unpack(advance: Step) -> Column:
+            """A row for each element of the array ``_item``, with the value that it finds as ``_before``."""
 
-            all_but_last = F.slice(items, 1, F.size(items) - 1)
-            values = F.aggregate(all_but_last, F.array(start).cast(f"array<{value_type}>"), extend)
-            return F.inline(F.arrays_zip(items, values)).alias("_item", "_before")
+            def extend(values: Column, element: Column) -> Column:
+                return F.array_append(values, advance(F.element_at(values, -1), element))
 
-        steps, item, before = F.col("_steps"), F.col("_item"), F.col("_before")
-        blocks = F.transform(
-            F.sequence(F.lit(1), F.size(steps), F.lit(_BLOCK_STEPS)), lambda i: F.slice(steps, i, _BLOCK_STEPS)
-        )
-        slices = self._with_starts(state, column, step).join(state.select(self.key, column), self.key)
+            values = F.aggregate(F.slice(item, 1, F.size(item) - 1), first_value, extend)
+            return F.inline(F.arrays_zip(item, values)).alias("_item", "_before")
+
+        block_starts = F.sequence(F.lit(1), F.size(steps), F.lit(_BLOCK_STEPS))
+        blocks = F.transform(block_starts, lambda start: F.slice(steps, start, _BLOCK_STEPS))
         return (
-            slices.select(self.key, blocks.alias("_item"), _start_of_slice(column).alias("_before"))
-            .select(self.key, values_before(item, before, lambda value, block: F.aggregate(block, value, step)))
-            .select(self.key, values_before(item, before, step))
-            .select(self.key, "_item.*", step(before, item).alias(column))
+            self._with_starts(state, column, step)
+            .join(state.select(*self.key, column), self.key)
+            .select(*self.key, blocks.alias("_item"), _start_of_slice(column).alias("_before"))
+            .select(*self.key, unpack(lambda value, block: F.aggregate(block, value, step)))
+            .select(*self.key, unpack(step))
+            .select(*self.key, "_item.*", step(before, item).alias(column))
         )
 
     def _with_starts(self, state: DataFrame, column: str, step: Step) -> DataFrame:
         """The slices with ``_start``, the value that each later slice of a chain begins with.
 
-        All slices are folded at once from a guess and hand their result to the next slice; those whose start
-        changed are folded again, until none does. That is exact after at most one pass per slice, and after
-        two or three when steps forget their past, as they do at a floor.
+        All slices are folded at once, the later ones from null, and hand their result to the next slice. Those
+        whose start changed are folded again, until none does. That is exact after at most one pass per slice,
+        and after two when the steps of each slice forget their past, as they do on reaching a floor.
         """
         if not self.has_chains:
             return self.slices.withColumn("_start", F.lit(None))
-        place = [self.key, "_slice"]
-        links = scratch_table(self.slices.where(~F.col("_is_last")).select(*place, "_steps"))
-        guesses = links.select(*place).join(state.select(self.key, F.col(column).alias("_start")), self.key)
-        starts, any_changed = guesses.withColumn("_changed", F.lit(True)), True
+        place = [*self.key, "_slice"]
+        links = scratch_table(self.slices.where("NOT _is_last").select(*place, "_steps"))
+        guess = F.when(F.col("_slice") == 0, F.col(column)).alias("_start")
+        starts = links.join(state, self.key).select(*place, guess, F.lit(True).alias("_changed"))
+        any_changed = True
         while any_changed:
             handed_on = links.join(starts.where("_changed"), place).select(
-                self.key,
+                *self.key,
                 (F.col("_slice") + 1).alias("_slice"),
                 F.struct(F.aggregate("_steps", F.col("_start"), step).alias("value")).alias("_handed"),
             )
             start = F.when(F.isnull("_handed"), F.col("_start")).otherwise(F.col("_handed.value"))
-            revised = starts.join(handed_on, place, "full").select(
-                *place, start.alias("_start"), (~start.eqNullSafe(F.col("_start"))).alias("_changed")
-            )
-            starts, any_changed = materialize_measuring(revised, F.bool_or("_changed"), scratch_table)
+            changed = ~start.eqNullSafe(F.col("_start"))
+            revised = starts.join(handed_on, place, "full").withColumns({"_start": start, "_changed": changed})
+            starts, any_changed = materialize_measuring(revised.drop("_handed"), F.bool_or("_changed"), scratch_table)
         return self.slices.join(starts.drop("_changed"), place, "left")
 
 
@@ -103,30 +103,22 @@ def _start_of_slice(column: str) -> Column:
     return F.when(F.col("_slice") == 0, F.col(column)).otherwise(F.col("_start"))
 
 
-def pack_steps(
-    steps: DataFrame,
-    key: str,
-    order: Sequence[str],
-    batch: Sequence[str] = (),
-    slice_steps: int = SLICE_STEPS,
-) -> OrderedSteps:
+def pack_steps(steps: DataFrame, key: list[str], order: Sequence[str], slice_steps: int = SLICE_STEPS) -> OrderedSteps:
     """Pack each key's steps in ``order``, which must be unique and not null within a key.
 
-    Steps that differ in the ``batch`` columns are packed apart, to be applied one batch at a time.
     ``steps`` is read more than once, so materialize it if it is costly.
     """
-    group = [key, *batch]
-    payload = [name for name in steps.columns if name not in (*group, *order)]
+    payload = steps.drop(*key, *order).columns
     packed = F.sort_array(F.collect_list(F.struct(*order, *payload))).alias("_steps")
 
-    ordinary, hot = split_hot(steps.where(F.isnotnull(key)), group, slice_steps)
-    slices = ordinary.groupBy(*group).agg(packed).withColumns({"_slice": F.lit(0), "_is_last": F.lit(True)})
+    ordinary, hot = split_hot(steps.dropna(subset=key), key, slice_steps)
+    slices = ordinary.groupBy(*key).agg(packed).withColumns({"_slice": F.lit(0), "_is_last": F.lit(True)})
     if hot is None:
         return OrderedSteps(slices, key, has_chains=False)
 
-    numbered = number_large_groups(hot, group, [F.asc(name) for name in order], "_number")
+    numbered = number_large_groups(hot, key, [F.asc(name) for name in order], "_number")
     sliced = numbered.withColumn("_slice", whole_quotient(F.col("_number") - 1, slice_steps))
-    is_last = F.col("_slice") == F.max("_slice").over(Window.partitionBy(*group))
-    chains = scratch_table(sliced.groupBy(*group, "_slice").agg(packed))
-    ends = chains.select(*group, "_slice", is_last.alias("_is_last"))
-    return OrderedSteps(slices.unionByName(chains.join(ends, [*group, "_slice"])), key, has_chains=True)
+    chains = scratch_table(sliced.groupBy(*key, "_slice").agg(packed))
+    is_last = F.col("_slice") == F.max("_slice").over(Window.partitionBy(*key))
+    ends = chains.select(*key, "_slice", is_last.alias("_is_last"))
+    return OrderedSteps(slices.unionByName(chains.join(ends, [*key, "_slice"])), key, has_chains=True)

@@ -7,7 +7,7 @@ not the number of rows that the key has.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import splittable
+from tallyhouse.sources.scratch import materialize_measuring
 
 
 def validity_intervals(versions: DataFrame, key: str, day: str, value: str) -> DataFrame:
@@ -25,13 +25,17 @@ def validity_intervals(versions: DataFrame, key: str, day: str, value: str) -> D
 def as_of_join(rows: DataFrame, on_day: str, versions: DataFrame, key: str, day: str, value: str) -> DataFrame:
     """Add the ``value`` of the key's latest version that is not after the row's ``on_day``, or null.
 
-    ``versions`` has one row per key and day. Each row meets a single sorted array and bisects it.
+    ``versions`` has one row per key and day. Each row meets a single sorted array and bisects it. The steps
+    are written out one by one, which keeps them in generated code where the array is never copied.
     """
     timelines = versions.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(day, value))).alias("_timeline"))
-    n_begun = f"""aggregate(sequence(int(log2(size(_timeline))), 0, -1), 0, (found, bit) ->
-        found + if(get(_timeline, found + shiftleft(1, bit) - 1).{day} <= {on_day}, shiftleft(1, bit), 0))"""
-    current = F.expr(f"get(_timeline, {n_begun} - 1).{value}")
-    return rows.join(splittable(timelines), key, "left").select(*rows.columns, current.alias(value))
+    timelines, longest = materialize_measuring(timelines, F.max(F.size("_timeline")))
+    searched = rows.join(timelines, key, "left").withColumn("_found", F.lit(-1))
+    for bit in reversed(range((longest or 0).bit_length())):
+        further = f"_found + {2**bit}"
+        has_begun = f"get(_timeline, {further}).{day} <= {on_day}"
+        searched = searched.withColumn("_found", F.expr(f"if({has_begun}, {further}, _found)"))
+    return searched.select(*rows.columns, F.get("_timeline", "_found")[value].alias(value))
 
 
 def sessionize(events: DataFrame, key: str, time: str, gap_minutes: int, **counters: Column) -> DataFrame:

@@ -28,8 +28,8 @@ def _chain_pattern(training: DataFrame) -> tuple[float, list[float]]:
     """The chain's yearly trend and the effect of each calendar cell, by least squares within cafes."""
 
     def centred(name: str) -> Column:
-        mean = F.avg(F.col(name).cast("decimal(18,9)")).over(Window.partitionBy("cafe_name"))
-        return (F.col(name) - mean).alias(name)
+        cafe = Window.partitionBy("cafe_name")
+        return (F.col(name) - repeatable_sum(F.col(name), cafe) / F.count("*").over(cafe)).alias(name)
 
     x, y = F.col("years"), F.col("log_check")
     cells = (

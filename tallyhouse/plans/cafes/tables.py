@@ -27,25 +27,22 @@ def venues(reports: DataFrame) -> DataFrame:
     """
     age = F.coalesce(-F.unix_date("report_date"), F.lit(2**31 - 1))
     place = F.struct(age, "cafe_type", F.isnull("longitude"), "longitude", F.isnull("latitude"), "latitude")
-    latest = (
-        reports.where(F.isnotnull("cafe_name"))
-        .withColumn("has_menu", has_menu())
-        .groupBy(F.col("cafe_name").alias("name"))
-        .agg(
-            F.min(F.when(has_venue_type(), place)).alias("place"),
-            # Kept apart from the menu, so that reports which don't show menus don't shuffle them.
-            F.bool_or("has_menu").alias("has_menu"),
-            F.min(F.when(F.col("has_menu"), F.struct(age, "menu")))["menu"].alias("menu"),
-        )
+    named = reports.withColumnRenamed("cafe_name", "name")
+    places = (
+        named.where(has_venue_type())
+        # Choosing the least struct sorts its input, so the daily repeats are first removed by hashing.
+        .groupBy("name", "cafe_type", "longitude", "latitude")
+        .agg(F.max("report_date").alias("report_date"))
+        .groupBy("name")
+        .agg(F.min(place).alias("place"))
+        .select("name", "place.cafe_type", "place.longitude", "place.latitude")
     )
-    return latest.where("has_menu AND place IS NOT NULL").select(
-        derived_uuid("venue", "name").alias("restaurant_uuid"),
-        "name",
-        "place.cafe_type",
-        "place.longitude",
-        "place.latitude",
-        "menu",
+    menus = (
+        named.where(F.isnotnull("menu") & has_menu())
+        .groupBy("name")
+        .agg(F.min(F.struct(age, "menu"))["menu"].alias("menu"))
     )
+    return places.join(menus, "name").select(derived_uuid("venue", "name").alias("restaurant_uuid"), "*")
 
 
 def manager_records(reports: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from tallyhouse.functions.dates import during
 from tallyhouse.operators.constraints import any_null, quarantine, too_long
 from tallyhouse.operators.numbering import number_within
 from tallyhouse.operators.ranking import ascending
+from tallyhouse.operators.skew import small_side
 from tallyhouse.operators.temporal import sessionize
 from tallyhouse.sources.layout import QuarterLayout
 
@@ -29,18 +30,17 @@ def quarters_of(year: int) -> QuarterLayout:
 def partition_logs(logs: DataFrame, users: DataFrame, quarters: QuarterLayout) -> tuple[DataFrame, DataFrame]:
     """The rows that the partitioned log accepts, with their quarter and a fresh id, and the others with a reason.
 
-    Ids have to be distinct but may leave gaps, so each task hands out its own and nothing is sorted.
+    Ids have to be distinct but may leave gaps, so each task hands out its own. The log is joined with its few
+    unknown user ids rather than with all users, so it is normally copied without a shuffle.
     """
-    known = users.select("user_id", F.lit(True).alias("user_is_known"))
-    # Signed-out rows pass by the join, where they would all be shuffled to one place for nothing.
-    signed_in = logs.where(F.isnotnull("user_id")).join(known, "user_id", "left")
-    signed_out = logs.where(F.isnull("user_id")).withColumn("user_is_known", F.lit(True))
-    faults = {
-        NO_QUARTER: ~quarters.fits(),
-        "visitor or event is too long": too_long(**TEXT_LENGTHS),
-        "unknown user": F.isnull("user_is_known"),
-    }
-    accepted, rejected = quarantine(signed_out.unionByName(signed_in), faults)
+    user_ids = logs.where(F.isnotnull("user_id")).select("user_id").distinct()
+    unknown = small_side(user_ids.join(users, "user_id", "left_anti").withColumn("is_unknown", F.lit(True)))
+    faults = {NO_QUARTER: ~quarters.fits(), "visitor or event is too long": too_long(**TEXT_LENGTHS)}
+    checked = logs
+    if unknown is not None:
+        checked = logs.join(unknown, "user_id", "left")
+        faults["unknown user"] = F.col("is_unknown")
+    accepted, rejected = quarantine(checked, faults)
     renumbered = accepted.select(*logs.columns).withColumn("log_id", F.monotonically_increasing_id() + 1)
     return quarters.with_partition(renumbered), rejected.select(*logs.columns, "reason")
 

@@ -18,10 +18,6 @@ from tallyhouse.sources.warehouse import Warehouse, row_counts
 logger = logging.getLogger(__name__)
 
 
-def _users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return users.retype_users(read_input(spark, data_dir, "food_users"))
-
-
 def _orders_and_statuses(
     spark: SparkSession, data_dir: str, user_id: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
@@ -183,7 +179,7 @@ def food_category_avg_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def food_birthday_users(spark: SparkSession, data_dir: str, city_id: int = 4, day: str = "31-12-2023") -> DataFrame:
     """Find a city's users whose birthday is on a day, written day-month-year."""
-    return users.birthday_users(_users(spark, data_dir), city_id, parse_day_first(day))
+    return users.birthday_users(read_input(spark, data_dir, "food_users"), city_id, parse_day_first(day))
 
 
 def food_birth_date_window(
@@ -194,14 +190,14 @@ def food_birth_date_window(
     days: int = DEFAULTS.birthday_days,
 ) -> DataFrame:
     """Find a city's users whose birthday is within a few days of today."""
-    return users.birthdays_around(_users(spark, data_dir), city_id, today, days)
+    return users.birthdays_around(read_input(spark, data_dir, "food_users"), city_id, today, days)
 
 
 def food_users_by_surname(
     spark: SparkSession, data_dir: str, surnames: tuple[str, ...] = DEFAULTS.surnames
 ) -> DataFrame:
     """Find the users whose surname is in a list."""
-    return users.users_by_surname(_users(spark, data_dir), surnames)
+    return users.users_by_surname(read_input(spark, data_dir, "food_users"), surnames)
 
 
 def food_visitor_events(spark: SparkSession, data_dir: str, visitor: str | None = None) -> DataFrame:

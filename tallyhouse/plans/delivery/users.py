@@ -58,20 +58,31 @@ def rejected_users(raw: DataFrame, users: DataFrame) -> DataFrame:
     return rejected.withColumn("reason", first_reason({**_faults(), "id is taken by another spelling": F.lit(True)}))
 
 
-def birthday_users(users: DataFrame, city_id: int, day: date) -> DataFrame:
-    celebrating = users.where((F.col("city_id") == city_id) & has_anniversary("birth_date", day))
+def _users_where(raw: DataFrame, condition: Column) -> DataFrame:
+    """The retyped users that meet a condition on columns which retyping leaves as they are.
+
+    Only the ids that can meet it are converted, though in all their spellings, since one that doesn't may win.
+    """
+    candidates = raw.where(condition).select(cleaned_id().alias("candidate"))
+    return retype_users(raw.join(candidates, cleaned_id() == F.col("candidate"), "left_semi")).where(condition)
+
+
+def birthday_users(raw: DataFrame, city_id: int, day: date) -> DataFrame:
+    celebrating = _users_where(raw, F.col("city_id") == city_id).where(has_anniversary("birth_date", day))
     return celebrating.select("user_id", "first_name", "last_name", "city_id", "gender")
 
 
-def birthdays_around(users: DataFrame, city_id: int, today: date, days: int) -> DataFrame:
+def birthdays_around(raw: DataFrame, city_id: int, today: date, days: int) -> DataFrame:
     """A city's users whose birthday is within ``days`` of today. ``born_in_window`` compares the year too."""
     window = [today + timedelta(offset) for offset in range(-days, days + 1)]
-    return users.where((F.col("city_id") == city_id) & has_anniversary("birth_date", *window)).select(
+    celebrating = _users_where(raw, F.col("city_id") == city_id).where(has_anniversary("birth_date", *window))
+    return celebrating.select(
         "user_id",
         F.datediff(F.lit(today), "birth_date").alias("days_since_birth"),
         F.col("birth_date").between(window[0], window[-1]).alias("born_in_window"),
     )
 
 
-def users_by_surname(users: DataFrame, surnames: Sequence[str]) -> DataFrame:
-    return users.where(F.col("last_name").isin(*surnames)).select("user_id", "first_name").orderBy(F.desc("user_id"))
+def users_by_surname(raw: DataFrame, surnames: Sequence[str]) -> DataFrame:
+    named = _users_where(raw, F.col("last_name").isin(*surnames))
+    return named.select("user_id", "first_name").orderBy(F.desc("user_id"))

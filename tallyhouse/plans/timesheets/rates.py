@@ -3,7 +3,6 @@
 A *write* is a row of ``WRITE_COLUMNS``: the rate that one call, at one position, left an employee with.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import reduce
@@ -44,8 +43,8 @@ def _indexed(percent: int, mean: Decimal | None) -> Column:
     return add_percent(rate, F.when(rate < F.lit(mean), percent + CATCH_UP).otherwise(percent).cast("decimal(11,0)"))
 
 
-def _steps(changes: DataFrame, batch: Sequence[str] = ()) -> OrderedSteps:
-    return pack_steps(changes.withColumnRenamed("employee_id", "id"), "id", CHANGE_ORDER, batch)
+def _steps(changes: DataFrame, *batch: str) -> OrderedSteps:
+    return pack_steps(changes.withColumnRenamed("employee_id", "id"), [*batch, "id"], CHANGE_ORDER)
 
 
 def apply_changes(employees: DataFrame, changes: DataFrame) -> DataFrame:
@@ -78,60 +77,46 @@ def after_writes(employees: DataFrame, writes: DataFrame) -> DataFrame:
     return employees.join(last, "id", "left").select("id", "name", rate.alias("rate"))
 
 
-@dataclass(frozen=True)
-class _Epoch:
-    """The changes up to one indexation, or after the last, with the employees before and after all that."""
-
-    before: DataFrame
-    steps: OrderedSteps
-    indexation: Row | None
-    after: DataFrame
-
-    def writes(self) -> DataFrame:
-        written = self.steps.running(self.before, "rate", _changed).select("id", "rate", *CHANGE_ORDER)
-        if self.indexation is not None:
-            written = written.union(self.after.select("id", "rate", *_call_of(self.indexation), F.lit(0)))
-        return written.toDF(*WRITE_COLUMNS)
+def _call_of(indexation: Row) -> list[Column]:
+    call_id = F.lit(indexation.call_id).cast("bigint")
+    return [local_time(indexation.called_at).alias("called_at"), call_id.alias("call_id")]
 
 
 @dataclass(frozen=True)
 class Replay:
-    """The outcome of ``replay``."""
-
-    _epochs: list[_Epoch]
+    """The outcome of ``replay``. Indexations cut time into epochs, numbered from 0."""
 
-    @property
-    def employees(self) -> DataFrame:
-        return self._epochs[-1].after
+    indexations: list[Row]
+    epoch_starts: list[DataFrame]
+    steps: OrderedSteps
+    employees: DataFrame
 
     def writes(self) -> DataFrame:
         """Every write on the way. An indexation writes to every employee."""
-        return reduce(DataFrame.union, (epoch.writes() for epoch in self._epochs))
-
-
-def _call_of(indexation: Row) -> list[Column]:
-    call_id = F.lit(indexation.call_id).cast("bigint")
-    return [local_time(indexation.called_at).alias("called_at"), call_id.alias("call_id")]
+        changed = self.steps.running(reduce(DataFrame.union, self.epoch_starts), "rate", _changed)
+        indexed = (
+            employees.select("id", "rate", *_call_of(indexation), F.lit(0))
+            for indexation, employees in zip(self.indexations, self.epoch_starts[1:], strict=True)
+        )
+        return reduce(DataFrame.union, indexed, changed.select("id", "rate", *CHANGE_ORDER)).toDF(*WRITE_COLUMNS)
 
 
 def replay(employees: DataFrame, changes: DataFrame, index_calls: DataFrame) -> Replay:
     """Apply changes and company-wide indexations in call order.
 
-    An indexation depends on the mean of all rates at its moment, so each costs one pass over the employees.
-    The changes are shuffled only once, however many indexations lie between them.
+    An indexation depends on the mean of all rates at its moment, so each is a parameter of one more pass over
+    the employees. The changes are packed only once, however many indexations lie between them.
     """
     indexations = sorted(index_calls.where(F.isnotnull("index_pct")).select(*CALL_ORDER, "index_pct").collect())
     moments = F.array(*(F.struct(*_call_of(indexation)) for indexation in indexations))
     n_earlier = F.size(F.filter(moments, lambda moment: moment < call_moment()))
-    steps = _steps(changes.withColumn("epoch", n_earlier), batch=["epoch"]).stored()
-
-    epochs, before = [], with_wide_rates(employees)
-    for number, indexation in enumerate([*indexations, None]):
-        due = steps.where(F.col("epoch") == number)
-        after = due.final(before, "rate", _changed)
-        if indexation is not None:
-            after, mean = materialize_measuring(after, _mean_rate(), scratch_table)
-            after = after.withColumn("rate", _indexed(indexation.index_pct, mean))
-        epochs.append(_Epoch(before, due, indexation, after))
-        before = after
-    return Replay(epochs)
+    steps = _steps(changes.withColumn("epoch", n_earlier), "epoch").stored()
+    starts = [with_wide_rates(employees).withColumn("epoch", F.lit(0))]
+
+    def end_of(epoch: int) -> DataFrame:
+        return steps.where(F.col("epoch") == epoch).final(starts[epoch], "rate", _changed)
+
+    for epoch, indexation in enumerate(indexations):
+        changed, mean = materialize_measuring(end_of(epoch), _mean_rate(), scratch_table)
+        starts.append(changed.withColumns({"rate": _indexed(indexation.index_pct, mean), "epoch": F.lit(epoch + 1)}))
+    return Replay(indexations, starts, steps, end_of(len(indexations)).drop("epoch"))

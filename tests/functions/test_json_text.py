@@ -12,6 +12,9 @@ NOT_OBJECTS = [
     '{"a": 1} x',
     "{}{}",
     "{},1]",
+    '{},{"seal":1}]',
+    '{"a": ["\\x"]}',
+    '{"a": [1}}',
     "{'a': 1}",
     '{"a": NaN}',
     '{"a": {"b": 01}}',
@@ -21,7 +24,7 @@ NOT_OBJECTS = [
 
 
 def test_only_whole_standard_objects_pass():
-    objects = ["{}", ' \n{"a": [1, {"b": null}]} ', '{"a": 1, "a": 2}', '{"%s": "\\u041f"}']
+    objects = ["{}", ' \n{"a": [1, {"b": null}]} ', '{"a": 1, "a": 2}', '{"seal": ["\\u041f"]}']
     verdicts = evaluate(json_text.is_object, objects + NOT_OBJECTS)
     assert verdicts == {**dict.fromkeys(objects, True), **dict.fromkeys(NOT_OBJECTS, False)}
 

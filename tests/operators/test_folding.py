@@ -26,7 +26,7 @@ def test_folds_equal_a_plain_loop(slice_steps):
 
     state = frame("key string, value long", STARTS.items())
     shuffled = frame("key string, time int, amount int", chance.sample(steps, len(steps)))
-    packed = pack_steps(shuffled, "key", ["time"], slice_steps=slice_steps)
+    packed = pack_steps(shuffled, ["key"], ["time"], slice_steps=slice_steps)
     assert packed.slices.agg(F.max(F.size("_steps"))).first()[0] <= slice_steps
     assert rows_of(packed.final(state, "value", _never_forgets)) == sorted(values.items())
     assert rows_of(packed.running(state, "value", _never_forgets)) == sorted(running)
@@ -34,7 +34,15 @@ def test_folds_equal_a_plain_loop(slice_steps):
 
 def test_batches_of_a_hot_key_can_be_applied_one_at_a_time(spark):
     steps = spark.range(40).selectExpr("'hot' AS key", "id AS time", "int(id >= 25) AS batch", "1 AS amount")
-    packed = pack_steps(steps, "key", ["time"], batch=["batch"], slice_steps=10)
-    state = frame("key string, value long", [("hot", 100)])
+    packed = pack_steps(steps, ["batch", "key"], ["time"], slice_steps=10)
+    state = frame("key string, batch int, value long", [("hot", 1, 100)])
     second = packed.where(F.col("batch") == 1).final(state, "value", lambda value, step: value + step["amount"])
-    assert rows_of(second) == [("hot", 115)]
+    assert rows_of(second) == [("hot", 1, 115)]
+
+
+def test_a_later_slice_is_never_tried_from_a_start_that_would_overflow(spark):
+    steps = spark.range(6).selectExpr("'hot' AS key", "id AS time", "if(id = 0, 0, 1000) AS factor")
+    state = frame("key string, value long", [("hot", 10**18)])
+    packed = pack_steps(steps, ["key"], ["time"], slice_steps=2)
+    folded = packed.final(state, "value", lambda value, step: F.greatest(value * step["factor"], F.lit(1)))
+    assert rows_of(folded) == [("hot", 10**15)]

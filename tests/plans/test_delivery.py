@@ -38,11 +38,17 @@ def test_every_account_is_retyped_or_rejected_with_its_reason(spark, inbox, outp
 
 def test_the_birthday_window_wraps_around_new_year():
     born = ["1990-12-26", "1990-12-27", "2022-01-02", "1990-01-03"]
-    typed = users.retype_users(table("food_users", *(account(n, city_id=1, birth_date=day) for n, day in enumerate(born))))
-    found = users.birthdays_around(typed, 1, date(2021, 12, 30), 3)
+    raw = table("food_users", *(account(n, city_id=1, birth_date=day) for n, day in enumerate(born)))
+    found = users.birthdays_around(raw, 1, date(2021, 12, 30), 3)
     assert rows_of(found.drop("user_id")) == [(-3, True), (11_326, False)]
 
 
+def test_a_search_does_not_find_an_account_that_lost_its_id_to_another_spelling():
+    winner = {"user_id": account(1)["user_id"].upper(), "last_name": "B"}
+    raw = table("food_users", winner, account(1, last_name="A"), account(2, last_name="A"))
+    assert rows_of(users.users_by_surname(raw, ["A"]), "user_id") == [(account(2)["user_id"],)]
+
+
 def test_the_latest_status_is_not_always_the_highest(spark, inbox):
     placed = [{"order_id": 1, "user_id": "u"}, {"order_id": 2, "user_id": "u"}, {"order_id": 3, "user_id": "other"}]
     reached = [status(1, 3, 10), status(1, 2, 11), status(2, 1, 10), status(2, 9, 11), status(3, 1)]
