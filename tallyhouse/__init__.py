@@ -1,3 +1 @@
 """PySpark jobs that load, check, update and report on operational business data."""
-
-__version__ = "0.1.0"

@@ -1,6 +1,6 @@
 """Table constraints as queries, since Parquet enforces none.
 
-A check is a DataFrame of ``(rule, n_violations)``. ``audit`` reports checks and ``require`` enforces them.
+A check is a DataFrame of partial counts, ``(rule, n_violations)``. ``audit`` adds them up; ``require`` enforces them.
 """
 
 from collections.abc import Mapping, Sequence
@@ -28,8 +28,10 @@ def too_long(**limits: int) -> Column:
     return reduce(or_, (F.length(column) > limit for column, limit in limits.items()))
 
 
-def _total(counted: DataFrame, rule: str, count: Column) -> DataFrame:
-    return counted.select(F.lit(rule).alias("rule"), F.zeroifnull(F.sum(count)).alias("n_violations"))
+def _check(rule: str, offenders: DataFrame, count: str) -> DataFrame:
+    counts = offenders.selectExpr(f"{count} AS n_violations")
+    # A row with 0 keeps the rule in the audit even if nothing breaks it.
+    return counts.union(offenders.sparkSession.range(0, 1, 1, 1)).select(F.lit(rule).alias("rule"), "n_violations")
 
 
 def broken_rows(rows: DataFrame, **rules: Column) -> DataFrame:
@@ -41,19 +43,19 @@ def broken_rows(rows: DataFrame, **rules: Column) -> DataFrame:
 def repeated_keys(rule: str, rows: DataFrame, key: Sequence[str], nulls_match: bool = False) -> DataFrame:
     """Check a unique key: count the rows beyond the first of each key."""
     keyed = rows if nulls_match else rows.where(~any_null(*key))
-    return _total(keyed.groupBy(*key).count(), rule, F.col("count") - 1)
+    return _check(rule, keyed.groupBy(*key).count().where("count > 1"), "count - 1")
 
 
 def orphans(rule: str, rows: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Check a foreign key: count the rows whose non-null ``column`` is no ``parent_key``."""
     uses = rows.where(F.isnotnull(column)).groupBy(column).count()
     unknown = uses.join(parent.select(F.col(parent_key).alias(column)), column, "left_anti")
-    return _total(unknown, rule, F.col("count"))
+    return _check(rule, unknown, "count")
 
 
 def audit(*checks: DataFrame) -> DataFrame:
     """One row per rule, with 0 violations where it holds."""
-    return reduce(DataFrame.union, checks)
+    return reduce(DataFrame.union, checks).groupBy("rule").agg(F.sum("n_violations").alias("n_violations"))
 
 
 def require(*checks: DataFrame) -> None:

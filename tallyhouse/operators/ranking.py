@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import materialize_measuring
+from tallyhouse.operators.skew import same_key
+from tallyhouse.sources.scratch import materialize, materialize_measuring
 
 
 def ascending(*columns: str) -> list[Column]:
@@ -16,17 +17,27 @@ def greatest_first(column: str, *tie_breaks: str) -> list[Column]:
     return [F.desc_nulls_first(column), *ascending(*tie_breaks)]
 
 
-def top_k(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column], k: int, name: str, keep_ties: bool = False
-) -> DataFrame:
+def top_k(rows: DataFrame, key: Sequence[str], order: Sequence[Column], k: int, name: str) -> DataFrame:
     """The first ``k`` rows of each key, with their place under ``name``.
 
     Spark applies the limit in every task before the shuffle, so a hot key sends few rows to its reducer.
     """
-    place = (F.rank() if keep_ties else F.row_number()).over(Window.partitionBy(*key).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return rows.withColumn(name, place).where(F.col(name) <= k)
 
 
+def top_ranks(rows: DataFrame, key: Sequence[str], column: str, k: int) -> DataFrame:
+    """The rows whose ``rank`` within their key, greatest value first, is at most ``k``.
+
+    Any number of rows may tie, so the distinct values are ranked by their counts and joined back.
+    """
+    rows, order = materialize(rows), greatest_first(column)
+    best = top_k(rows.groupBy(*key, column).count(), key, order, k, "_place")
+    rank = F.sum("count").over(Window.partitionBy(*key).orderBy(*order)) - F.col("count") + 1
+    ranked = best.select(*key, column, rank.try_cast("int").alias("rank")).where(F.col("rank") <= k)
+    return same_key(rows, ranked, [*key, column], "inner")
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
     return top_k(rows, key, order, 1, "_place").drop("_place")
 

@@ -5,7 +5,8 @@ from tallyhouse.plans.duckdb_sql import audit, mean, ratio
 
 def _uuid(*parts: str) -> str:
     digest = f"sha256(to_json([{', '.join(parts)}])::VARCHAR)"
-    return f"printf('%s-%s-8%s-8%s-%s', {digest}[:8], {digest}[9:12], {digest}[13:15], {digest}[16:18], {digest}[19:30])"
+    groups = ", ".join(f"{digest}[{digits}]" for digits in ("1:8", "9:12", "13:15", "16:18", "19:30"))
+    return f"printf('%s-%s-8%s-8%s-%s', {groups})"
 
 
 _HAS_TYPE = "cafe_type IN ('coffee_shop', 'restaurant', 'bar', 'pizzeria')"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import rounded_mean, rounded_ratio
-from tallyhouse.operators.ranking import greatest_first, top_k
+from tallyhouse.operators.ranking import greatest_first, top_ranks
 from tallyhouse.operators.skew import splittable
 
 
@@ -14,8 +14,8 @@ def top_by_check(sales: DataFrame, venues: DataFrame, k: int) -> DataFrame:
         rounded_mean("avg_check", precision=6).alias("avg_check"),
         F.try_divide(F.sum("avg_check"), F.count("avg_check")).alias("exact_mean"),
     )
-    ranked = top_k(means.join(venues, "name"), ["cafe_type"], greatest_first("exact_mean"), k, "rank", keep_ties=True)
-    return ranked.select("name", "cafe_type", "avg_check", "rank")
+    typed = means.join(venues.select("name", "cafe_type"), "name")
+    return top_ranks(typed, ["cafe_type"], "exact_mean", k).select("name", "cafe_type", "avg_check", "rank")
 
 
 def yearly_check_change(sales: DataFrame, venues: DataFrame, skip_year: int) -> DataFrame:

@@ -23,10 +23,14 @@ def call_moment() -> Column:
     return F.struct(*CALL_ORDER)
 
 
+def deliveries_to(routine_calls: DataFrame, routine: str) -> DataFrame:
+    """The deliveries of one routine's calls, without the arguments of other routines."""
+    return routine_calls.where(F.col("call_name") == routine).select(*CALL_ORDER, "call_name", *ARGUMENTS[routine])
+
+
 def calls_to(routine_calls: DataFrame, routine: str) -> DataFrame:
-    """Each call of one routine once, with its time and its own arguments."""
-    delivered = routine_calls.where(F.col("call_name") == routine)
-    return delivered.select("call_id", "called_at", *ARGUMENTS[routine]).distinct()
+    """Each call of one routine once, with its time and its arguments."""
+    return deliveries_to(routine_calls, routine).drop("call_name").distinct()
 
 
 def claim_calls(commit: Commit, routine_calls: DataFrame, routine: str) -> DataFrame:

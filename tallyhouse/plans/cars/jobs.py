@@ -87,7 +87,8 @@ def car_shop_load(spark: SparkSession, csv_dir: str, output_dir: str | None = No
         commit.replace("colors", colors)
         commit.replace("models", tables.model_table(models, brands))
         commit.replace("invoices", tables.invoices(sales, clients, colors, models))
-        require(*(check for name in SHOP_TABLES for check in quality.key_checks(name, commit.read)))
+        written = {name: commit.read(name) for name in SHOP_TABLES}
+        require(*(check for name in written for check in quality.key_checks(name, written)))
 
     warehouse.run_step("tables", warehouse.marks["staging"], write)
     return tables.invoice_details(**{name: warehouse.read(name) for name in SHOP_TABLES})
@@ -145,7 +146,7 @@ def car_invoices(spark: SparkSession, data_dir: str, output_dir: str | None = No
         invoices = tables.invoices(sales, clients, colors, models)
         commit.replace("invoices", invoices)
         shop = {"invoices": invoices, "clients": clients, "colors": colors, "models": models}
-        require(*quality.key_checks("invoices", shop.get))
+        require(*quality.key_checks("invoices", shop))
     return warehouse.read("invoices")
 
 
@@ -156,7 +157,7 @@ def car_clients_merge(
 
     Known clients are skipped, stored rows never change and new ids continue from the greatest one.
     """
-    sales, warehouse = _sales(spark, data_dir), Warehouse(spark, output_dir)
+    sales, warehouse = _sales(spark, data_dir), Warehouse(spark, output_dir, owner="car_clients_merge")
     is_earlier = (F.col("sale_date") < batch_from).eqNullSafe(True)
     new_batch = f"sales from {batch_from}"
     merge_clients(warehouse, sales.where(is_earlier), f"sales before {batch_from}")

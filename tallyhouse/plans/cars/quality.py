@@ -1,6 +1,6 @@
 """What is wrong or ambiguous in the car sales, and the keys that the stored tables must keep."""
 
-from collections.abc import Callable
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,11 +32,11 @@ FOREIGN_KEYS = {
 REQUIRED = {"models": ["name", "brand_id"], "invoices": ["car_id", "color_id", "client_id"]}
 
 
-def key_checks(name: str, read: Callable[[str], DataFrame]) -> list[DataFrame]:
-    """The unique, not-null and foreign key checks of one table; ``read`` gives any table by its name."""
-    rows = read(name)
+def key_checks(name: str, shop: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """The unique, not-null and foreign key checks of one of the shop's tables."""
+    rows = shop[name]
     checks = [
-        orphans(f"{name}_{column}_fk", rows, column, read(parent), "id")
+        orphans(f"{name}_{column}_fk", rows, column, shop[parent], "id")
         for column, parent in FOREIGN_KEYS.get(name, {}).items()
     ]
     if name in UNIQUE_KEYS:

@@ -69,9 +69,10 @@ def model_table(models: DataFrame, brands: DataFrame) -> DataFrame:
 def invoices(sales: DataFrame, clients: DataFrame, colors: DataFrame, models: DataFrame) -> DataFrame:
     """One invoice per sale, numbered by date. A buyer without a phone is the first such client of that name."""
     keyed = invoiced(sales).withColumnRenamed("id", "sale_id")
+    # Clients come first: by the end of their shuffle Spark has measured the other two and can broadcast them.
+    keyed = lookup_id(keyed, clients, CLIENT_KEY, "client_id", strict=False)
     keyed = lookup_id(keyed, models, MODEL_KEY, "car_id")
     keyed = lookup_id(keyed, colors, ["color"], "color_id")
-    keyed = lookup_id(keyed, clients, CLIENT_KEY, "client_id", strict=False)
     order = ascending("sale_date", "sale_id", "car_id", "color_id", "client_id", "price", "discount")
     return number_rows(keyed.select("sale_id", *INVOICE_COLUMNS), order).drop("sale_id")
 

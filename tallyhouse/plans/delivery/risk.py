@@ -8,8 +8,9 @@ from datetime import date
 from itertools import accumulate
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import local_time
@@ -69,15 +70,11 @@ def score_orders(labelled: DataFrame, cutoff: date) -> DataFrame:
 
 
 def score_quality(scored: DataFrame) -> DataFrame:
-    """The exact area under the ROC curve, with the mean risk beside the share that was really unpaid.
-
-    Risks have six decimals, so the running total below sees at most a million rows for any number of orders.
-    """
-    levels = scored.groupBy("risk").agg(F.count_if("unpaid").alias("bad"), F.count_if(~F.col("unpaid")).alias("good"))
-    bad, good = F.col("bad"), F.col("good")
-    ranked = levels.withColumn("good_below", F.sum(good).over(Window.orderBy("risk")) - good / 2)
-    return ranked.agg(
-        F.try_divide(F.sum(bad * F.col("good_below")), F.sum(bad).cast("double") * F.sum(good)).alias("roc_auc"),
-        F.try_divide(F.sum((bad + good) * F.col("risk")), F.sum(bad + good)).alias("mean_risk"),
-        F.try_divide(F.sum(bad), F.sum(bad + good)).alias("unpaid_share"),
+    """The area under the ROC curve, and the mean risk beside the share that was really unpaid."""
+    labelled = scored.withColumn("label", F.col("unpaid").cast("double"))
+    area = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0).evaluate(labelled)
+    return labelled.agg(
+        F.when(F.min("label") < F.max("label"), area).alias("roc_auc"),
+        F.avg("risk").alias("mean_risk"),
+        F.avg("label").alias("unpaid_share"),
     )

@@ -17,7 +17,7 @@ from tallyhouse.session import in_parallel
 from tallyhouse.sources.inputs import input_fingerprint, read_input, read_inputs
 from tallyhouse.sources.layout import KeyLayout, MonthLayout
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import Commit, Warehouse, row_counts, store
+from tallyhouse.sources.warehouse import Commit, Warehouse, row_counts
 
 STORE_TABLES = [
     "users",

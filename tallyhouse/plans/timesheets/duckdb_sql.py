@@ -103,7 +103,7 @@ INDEXED_RATES = f"""
     FROM employees"""
 
 # In each step every employee takes their next change, and all take an indexation once none has one before it.
-REPLAYED_RATES = f"""
+_REPLAY = f"""
     WITH RECURSIVE indexations AS (SELECT * FROM {calls("index_rates")} WHERE index_pct IS NOT NULL),
     events AS (
         SELECT *, count(index_pct) OVER (ORDER BY called_at, call_id) AS epoch
@@ -122,8 +122,15 @@ REPLAYED_RATES = f"""
                     ELSE round(rate * (100 + index_pct + if(rate < {_MEAN_RATE}, 2, 0)) * 0.01)::BIGINT END,
                s.step + 1
         FROM steps s LEFT JOIN schedule e ON e.step = s.step + 1 AND (index_pct IS NOT NULL OR employee_id = id)
-        WHERE s.step < (SELECT max(step) FROM schedule))
-    SELECT id, name, rate FROM steps QUALIFY step = max(step) OVER ()"""
+        WHERE s.step < (SELECT max(step) FROM schedule))"""
+
+REPLAYED_RATES = f"{_REPLAY} SELECT id, name, rate FROM steps QUALIFY step = max(step) OVER ()"
+
+REPLAYED_HISTORY = f"""{_REPLAY}
+    SELECT row_number() OVER (ORDER BY s.step > 0, called_at, call_id, position, s.id) AS id, s.id AS employee_id,
+           rate, coalesce(called_at::DATE, DATE '2020-12-26') AS from_date
+    FROM steps s LEFT JOIN schedule e ON e.step = s.step AND (index_pct IS NOT NULL OR e.employee_id = s.id)
+    WHERE (s.step = 0 OR e.step IS NOT NULL) AND (rate > 0 OR rate IS NULL)"""
 
 CLOSED_PROJECTS = f"""
     SELECT id, estimated_time, if(count(call_id) > 0, false, p.is_active) AS is_active,

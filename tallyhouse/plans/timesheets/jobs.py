@@ -1,7 +1,7 @@
 """Timesheet jobs.
 
-Those that apply calls keep their tables in ``output_dir``. The first run starts from the input tables. Later
-runs start from what is stored and apply only the calls that are new, so a retry changes nothing.
+Those that apply calls keep their tables in an ``output_dir`` of their own. The first run starts from the input
+tables. Later runs start from what is stored and apply only the calls that are new, so a retry changes nothing.
 """
 
 from datetime import date
@@ -35,22 +35,18 @@ def hr_month_close(
     names = ("employees", "projects", "work_logs", "routine_calls")
     employees, projects, work_logs, calls = read_inputs(spark, data_dir, *names)
 
-    def settle_rates(commit: Commit) -> None:
-        writes = materialize(updates.replay_rates(commit, employees, calls).writes())
-        updates.record_history(commit, employees, writes, opening_day)
-
     def write(commit: Commit) -> None:
         commit.start_over()
         in_parallel(
             spark,
-            lambda: settle_rates(commit),
+            lambda: updates.replay_rates_with_history(commit, employees, calls, opening_day),
             lambda: updates.replay_timesheets(commit, projects, work_logs, calls),
         )
         final_state = commit.read("employees"), commit.read("work_logs")
         commit.replace("payroll", payroll.period_salary(*final_state, start, end))
         commit.replace("review_warnings", payroll.review_warnings(*final_state, start, end))
 
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse(spark, output_dir, owner="hr_month_close")
     token = f"{input_fingerprint(spark, data_dir, *names)}; {start} to {end}, opened {opening_day}"
     warehouse.run_step("month close", token, write)
     return warehouse.read("payroll")
@@ -58,7 +54,7 @@ def hr_month_close(
 
 def hr_rate_change_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse the JSON batches of rate changes into one row per change; invalid calls are set aside whole."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse(spark, output_dir, owner="hr_rate_change_items")
     with warehouse.commit() as commit:
         changes = updates.claim_rate_changes(commit, read_input(spark, data_dir, "routine_calls"))
         commit.append("rate_changes", changes)
@@ -68,7 +64,7 @@ def hr_rate_change_items(spark: SparkSession, data_dir: str, output_dir: str | N
 def hr_apply_rate_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the batches of percent changes to the rates, with rounding and a floor at every step."""
     employees, calls = read_inputs(spark, data_dir, "employees", "routine_calls")
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse(spark, output_dir, owner="hr_apply_rate_changes")
     with warehouse.commit() as commit:
         before = commit.before("employees", default=employees.withColumn("rate_fixed", F.col("rate")))
         commit.replace("employees", rates.apply_changes(before, updates.claim_rate_changes(commit, calls)))
@@ -87,7 +83,8 @@ def hr_index_rates(
         before = commit.before("employees", default=read_input(spark, data_dir, "employees"))
         commit.replace("employees", rates.index_rates(before, percent))
 
-    warehouse, step, token = Warehouse(spark, output_dir), f"indexation {request}", f"{percent}%"
+    warehouse = Warehouse(spark, output_dir, owner="hr_index_rates")
+    step, token = f"indexation {request}", f"{percent}%"
     if warehouse.marks.get(step, token) != token:
         raise ValueError(f"The request {request!r} was already applied with {warehouse.marks[step]}")
     warehouse.run_step(step, token, write)
@@ -97,7 +94,7 @@ def hr_index_rates(
 def hr_rate_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply rate changes and company-wide indexations in call order, and store the final rates."""
     employees, calls = read_inputs(spark, data_dir, "employees", "routine_calls")
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse(spark, output_dir, owner="hr_rate_replay")
     with warehouse.commit() as commit:
         updates.replay_rates(commit, commit.before("employees", default=employees), calls)
     return warehouse.read("employees")
@@ -107,7 +104,7 @@ def hr_rate_history_seed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, opening_day: date = history.OPENING_DAY
 ) -> DataFrame:
     """Open the rate history with one row per employee, unless it is open; rates must be positive."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse(spark, output_dir, owner="hr_rate_history")
     if "rate_history" not in warehouse.tables:
         opening = history.opening_writes(read_input(spark, data_dir, "employees"))
         accepted, refused = history.dated_writes(opening, opening_day)
@@ -122,7 +119,7 @@ def hr_rate_history(
 ) -> DataFrame:
     """Apply the rate changes and record each in the history, storing both together."""
     employees, calls = read_inputs(spark, data_dir, "employees", "routine_calls")
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse(spark, output_dir, owner="hr_rate_history")
     with warehouse.commit() as commit:
         before = commit.before("employees", default=employees)
         writes = materialize(rates.change_writes(before, updates.claim_rate_changes(commit, calls)))
@@ -131,6 +128,17 @@ def hr_rate_history(
     return warehouse.read("rate_history")
 
 
+def hr_rate_replay_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, opening_day: date = history.OPENING_DAY
+) -> DataFrame:
+    """Apply rate changes and indexations in call order, and record every write of either kind in the history."""
+    employees, calls = read_inputs(spark, data_dir, "employees", "routine_calls")
+    warehouse = Warehouse(spark, output_dir, owner="hr_rate_replay_history")
+    with warehouse.commit() as commit:
+        updates.replay_rates_with_history(commit, commit.before("employees", default=employees), calls, opening_day)
+    return warehouse.read("rate_history")
+
+
 def _daily_rates(spark: SparkSession, data_dir: str, opening_day: date) -> DataFrame:
     employees, calls = read_inputs(spark, data_dir, "employees", "routine_calls")
     changes = rate_changes.change_items(rate_changes.parse_rate_calls(calls_to(calls, "change_rates")))
@@ -154,7 +162,7 @@ def hr_project_labour_cost(
 
 def hr_close_projects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Close the requested projects, and count the requests that found a project closed already."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse(spark, output_dir, owner="hr_close_projects")
     with warehouse.commit() as commit:
         updates.close_projects(commit, *read_inputs(spark, data_dir, "projects", "routine_calls"))
     return work.with_notice_counts(warehouse.read("projects"), warehouse.read("refused_closures"))
@@ -163,7 +171,7 @@ def hr_close_projects(spark: SparkSession, data_dir: str, output_dir: str | None
 def hr_project_bonus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Close the requested projects and log a share of their saved hours for their workers, all at once."""
     projects, work_logs, calls = read_inputs(spark, data_dir, "projects", "work_logs", "routine_calls")
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse(spark, output_dir, owner="hr_project_bonus")
     with warehouse.commit() as commit:
         logs = commit.start_from("work_logs", work.imported_logs(work_logs))
         commit.append("work_logs", work.bonuses(updates.close_projects(commit, projects, calls), logs))
@@ -177,7 +185,7 @@ def hr_log_work(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     The stored flag is ``required_review_fixed``. The legacy ``required_review`` is null where that is false,
     which would keep every ordinary entry out of the payroll.
     """
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse(spark, output_dir, owner="hr_log_work")
     with warehouse.commit() as commit:
         updates.log_work(commit, *read_inputs(spark, data_dir, "projects", "routine_calls"))
     flagged = F.col("required_review")
@@ -194,7 +202,7 @@ def hr_log_work_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hr_timesheet_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply entries and project closures in call order, and return the log rows that they added."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse(spark, output_dir, owner="hr_timesheet_replay")
     with warehouse.commit() as commit:
         updates.replay_timesheets(commit, *read_inputs(spark, data_dir, "projects", "work_logs", "routine_calls"))
     return warehouse.read("work_logs").where(F.isnotnull("call_id"))

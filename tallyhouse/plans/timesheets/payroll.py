@@ -1,31 +1,32 @@
-"""Pay and hours, as functions from tables and parameters to a table."""
+"""Pay and hours: table functions that can be called from Python and from Spark SQL."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import add_percent
 from tallyhouse.operators.ranking import ascending, greatest_first, top_k
 
-# Above this many hours in a period, the whole pay rises by the premium, in percent.
+# Above this many hours in a period, the whole pay is multiplied by the factor.
 REGULAR_HOURS = 160
-OVERTIME_PREMIUM = 25
+OVERTIME_FACTOR = "1.25"
 
 REVIEW_WARNING = "Warning! Employee %s hours must be reviewed!"
 
+_SALARY = f"""
+    SELECT id, name AS employee, worked_hours,
+           bigint(round(worked_hours * rate * if(worked_hours > {REGULAR_HOURS}, {OVERTIME_FACTOR}, 1))) AS salary
+    FROM (SELECT employee_id AS id, sum(work_hours) AS worked_hours
+          FROM {{logs}}
+          WHERE work_date BETWEEN date({{start}}) AND date({{end}}) AND NOT required_review AND NOT is_paid
+          GROUP BY employee_id)
+    JOIN {{employees}} USING (id)"""
+
 
 def period_salary(employees: DataFrame, logs: DataFrame, start: date, end: date) -> DataFrame:
     """The pay for the hours from ``start`` to ``end`` that are known to be unpaid and to need no review."""
-    payable = logs.where(F.col("work_date").between(start, end)).where("NOT required_review AND NOT is_paid")
-    totals = payable.groupBy(F.col("employee_id").alias("id")).agg(F.sum("work_hours").alias("worked_hours"))
-    hours = F.col("worked_hours")
-    salary = add_percent(hours * F.col("rate"), F.when(hours > REGULAR_HOURS, OVERTIME_PREMIUM).otherwise(0))
-    return (
-        totals.join(employees, "id")
-        .select("id", F.col("name").alias("employee"), hours, salary.alias("salary"))
-        .orderBy(ascending("employee", "id"))
-    )
+    salaries = logs.sparkSession.sql(_SALARY, employees=employees, logs=logs, start=str(start), end=str(end))
+    return salaries.orderBy(ascending("employee", "id"))
 
 
 def review_warnings(employees: DataFrame, logs: DataFrame, start: date, end: date) -> DataFrame:
@@ -49,3 +50,18 @@ def top_workers(employees: DataFrame, logs: DataFrame, k: int, project_id: str |
     )
     best = top_k(by_name, ["project_id"], greatest_first("work_hours", "employee"), k, "place")
     return best.select("project_id", "place", "employee", "work_hours")
+
+
+def register_table_functions(employees: DataFrame, logs: DataFrame, k: int = 3) -> None:
+    """Let Spark SQL call ``period_salary(first_day, last_day)`` and ``top_workers(project)`` on these tables."""
+    employees.createOrReplaceTempView("payroll_employees")
+    logs.createOrReplaceTempView("payroll_logs")
+    top_workers(employees, logs, k).createOrReplaceTempView("payroll_top_workers")
+    bodies = {
+        "period_salary(first_day DATE, last_day DATE)": _SALARY.format(
+            employees="payroll_employees", logs="payroll_logs", start="first_day", end="last_day"
+        ),
+        "top_workers(project STRING)": "SELECT * FROM payroll_top_workers WHERE project_id = project",
+    }
+    for signature, body in bodies.items():
+        logs.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS TABLE RETURN {body}")

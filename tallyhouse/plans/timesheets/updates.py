@@ -39,6 +39,13 @@ def record_history(commit: Commit, employees: DataFrame, writes: DataFrame, open
     require(*history.history_checks(rows, employees))
 
 
+def replay_rates_with_history(
+    commit: Commit, employees: DataFrame, routine_calls: DataFrame, opening_day: date
+) -> None:
+    writes = materialize(replay_rates(commit, employees, routine_calls).writes())
+    record_history(commit, employees, writes, opening_day)
+
+
 def close_projects(commit: Commit, projects: DataFrame, routine_calls: DataFrame) -> DataFrame:
     """Close the newly requested projects, note refused requests, and return the projects with ``closed_by``."""
     requests = claim_calls(commit, routine_calls, "close_project")

@@ -11,24 +11,27 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
-def _checkpoint_folder(spark: SparkSession) -> str:
+def _shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names. Only a local session that names none gets a temporary one."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and context.master.partition("[")[0] != "local":
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tallyhouse-"))
-    return context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="tallyhouse-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{_checkpoint_folder(spark)}/tallyhouse-{uuid.uuid4().hex}"
+    return f"{_shared_folder(spark)}/tallyhouse-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and cut their lineage with a reliable checkpoint."""
-    _checkpoint_folder(rows.sparkSession)
+    _shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 

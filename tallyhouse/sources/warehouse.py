@@ -10,7 +10,7 @@ import posixpath
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
@@ -42,6 +42,20 @@ class _Table:
         return reader.parquet(*(f"{path}/{folder}" for folder in self.folders)).select(*schema.names)
 
 
+@dataclass(frozen=True)
+class _Manifest:
+    version: int
+    owner: str | None
+    marks: dict[str, str]
+    tables: dict[str, _Table]
+
+    @classmethod
+    def parse(cls, text: str) -> "_Manifest":
+        fields = json.loads(text)
+        tables = {name: _Table(**table) for name, table in fields.pop("tables").items()}
+        return cls(**fields, tables=tables)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
@@ -49,53 +63,59 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 class Warehouse:
-    """The published tables under ``root``; without a root, a new warehouse in the scratch folder."""
+    """The published tables under ``root``; without a root, a new warehouse in the scratch folder.
+
+    A job whose tables are its memory of earlier runs names itself as ``owner``. No other job can then write there.
+    """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, owner: str | None = None):
         self.spark = spark
         self.root = root or scratch_folder(spark)
-        self._version = 0
-        self._tables: dict[str, _Table] = {}
-        self.marks: dict[str, str] = {}
-        if latest := files.last_matching_name(spark, f"{self.root}/_manifests/*.json"):
-            manifest = json.loads(files.read_text(spark, f"{self.root}/_manifests/{latest}"))
-            self._version = manifest["version"]
-            self._tables = {name: _Table(**table) for name, table in manifest["tables"].items()}
-            self.marks = manifest["marks"]
+        self._owner = owner
+        latest = files.last_matching_name(spark, f"{self.root}/_manifests/*.json")
+        if latest is None:
+            self._manifest = _Manifest(version=0, owner=owner, marks={}, tables={})
+        else:
+            self._manifest = _Manifest.parse(files.read_text(spark, f"{self.root}/_manifests/{latest}"))
 
     @property
     def tables(self) -> list[str]:
-        return sorted(self._tables)
+        return sorted(self._manifest.tables)
 
-    def read(self, name: str, default: DataFrame | None = None) -> DataFrame:
-        """A published table, or ``default`` while there is none."""
-        if name in self._tables:
-            return self._tables[name].read(self.spark, f"{self.root}/{name}")
-        if default is None:
-            raise KeyError(f"No table {name!r} has been published in {self.root}")
-        return default
+    @property
+    def marks(self) -> Mapping[str, str]:
+        """The token with which each step of ``run_step`` was last finished."""
+        return self._manifest.marks
+
+    def read(self, name: str) -> DataFrame:
+        return self._table(name).read(self.spark, f"{self.root}/{name}")
+
+    def create_views(self) -> None:
+        """Make every table available to Spark SQL under its name."""
+        for name in self.tables:
+            self.read(name).createOrReplaceTempView(name)
 
     def folders(self, name: str) -> list[str]:
         """The Parquet folders that hold a table now, for readers other than Spark."""
-        return [f"{self.root}/{name}/{folder}" for folder in self._tables[name].folders]
+        return [f"{self.root}/{name}/{folder}" for folder in self._table(name).folders]
 
     def unused_folders(self, name: str) -> list[str]:
         """Loads of a table that were replaced or never published, for a retention job to reclaim."""
-        used = {folder.partition("/")[0] for folder in self._tables[name].folders}
+        used = {folder.partition("/")[0] for folder in self._table(name).folders}
         loads = files.matching_names(self.spark, f"{self.root}/{name}/load=*")
         return [f"{self.root}/{name}/{load}" for load in loads if load not in used]
 
-    @contextmanager
-    def commit(self, marks: Mapping[str, str] | None = None) -> Iterator["Commit"]:
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many small appends have built as one load of well-sized files."""
+        partition_by = self._table(name).partition_by
+        with self._publishing({}) as commit:
+            commit.replace(name, self.read(name).hint("rebalance", *filter(None, [partition_by])), partition_by)
+
+    def commit(self, marks: Mapping[str, str] | None = None) -> AbstractContextManager["Commit"]:
         """Publish all writes of the ``with`` block, and ``marks``, at its end; nothing if it raises."""
-        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-            commit = Commit(self, self._tables, pool)
-            yield commit
-            tables = commit.finish()
-        version, marks = self._version + 1, {**self.marks, **(marks or {})}
-        manifest = {"version": version, "marks": marks, "tables": {n: asdict(t) for n, t in tables.items()}}
-        files.create_text(self.spark, f"{self.root}/_manifests/{version:010}.json", json.dumps(manifest))
-        self._version, self._tables, self.marks = version, tables, marks
+        if self._owner != self._manifest.owner:
+            raise ValueError(f"{self.root} holds the tables of {self._manifest.owner or 'other jobs'}")
+        return self._publishing(marks or {})
 
     def run_step(self, step: str, token: str, write: Callable[["Commit"], None]) -> None:
         """Commit what ``write`` does, unless the step was last finished with the same ``token``.
@@ -106,6 +126,22 @@ class Warehouse:
             with self.commit({step: token}) as commit:
                 write(commit)
 
+    def _table(self, name: str) -> _Table:
+        if name not in self._manifest.tables:
+            raise KeyError(f"No table {name!r} has been published in {self.root}")
+        return self._manifest.tables[name]
+
+    @contextmanager
+    def _publishing(self, marks: Mapping[str, str]) -> Iterator["Commit"]:
+        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
+            commit = Commit(self, self._manifest.tables, pool)
+            yield commit
+            tables = commit.finish()
+        manifest = _Manifest(self._manifest.version + 1, self._manifest.owner, {**self.marks, **marks}, tables)
+        path = f"{self.root}/_manifests/{manifest.version:010}.json"
+        files.create_text(self.spark, path, json.dumps(asdict(manifest)))
+        self._manifest = manifest
+
 
 class Commit:
     """Writes that are published together. Each starts at once and runs in the background."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.constraints import any_null
+from tallyhouse.sources.inputs import stream_input
 from tallyhouse.sources.layout import KeyLayout
 from tallyhouse.sources.warehouse import Commit, Warehouse
 from tallyhouse.streaming.runner import CATCH_UP, Pace, run_stream, upsert
@@ -20,10 +20,7 @@ def _widest_spans(spans: DataFrame) -> DataFrame:
 
 def update_tenure(commit: Commit, reports: DataFrame) -> None:
     """Widen the stored span of each cafe and manager to cover some more reports."""
-    day = F.col("report_date")
-    spans = reports.where(~any_null("cafe_name", "manager", "report_date")).withColumns(
-        {"start_date": day, "end_date": day}
-    )
+    spans = reports.withColumns({"start_date": F.col("report_date"), "end_date": F.col("report_date")})
     upsert(commit, "tenure", _LAYOUT.with_partition(spans), _LAYOUT.partition, _widest_spans)
 
 
@@ -31,6 +28,7 @@ def cafe_tenure_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each manager's first and last day at each cafe current, however late a report comes."""
-    warehouse = Warehouse(spark, output_dir)
-    run_stream(warehouse, data_dir, "cafe_reports", update_tenure, pace)
+    reports = stream_input(spark, data_dir, "cafe_reports", pace.files_per_batch)
+    warehouse = Warehouse(spark, output_dir, owner="cafe_tenure_stream")
+    run_stream(reports.select("cafe_name", "manager", "report_date").dropna(), warehouse, update_tenure, pace)
     return warehouse.read("tenure").drop(_LAYOUT.partition)

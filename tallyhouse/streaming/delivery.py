@@ -10,9 +10,9 @@ from tallyhouse.operators.constraints import any_null, quarantine
 from tallyhouse.operators.skew import same_key
 from tallyhouse.plans.delivery import logs, tastes
 from tallyhouse.plans.delivery.parameters import LOG_YEAR
-from tallyhouse.plans.delivery.statuses import is_paid_status
+from tallyhouse.plans.delivery.statuses import STATUS_COLUMNS, is_paid_status
 from tallyhouse.plans.delivery.users import retype_users
-from tallyhouse.sources.inputs import read_inputs
+from tallyhouse.sources.inputs import read_inputs, stream_input
 from tallyhouse.sources.layout import QuarterLayout
 from tallyhouse.sources.scratch import materialize, materialize_measuring
 from tallyhouse.sources.warehouse import Commit, Warehouse
@@ -35,7 +35,7 @@ def _current_statuses(states: DataFrame) -> DataFrame:
 
 def update_order_statuses(commit: Commit, statuses: DataFrame) -> None:
     """Merge status events into each order's state. A late event never displaces a newer status."""
-    states = statuses.where(~any_null("order_id", "status_id")).withColumns(
+    states = statuses.withColumns(
         {
             "id_run": F.pmod(whole_quotient(F.col("order_id"), _IDS_PER_RUN), F.lit(_STATUS_PARTITIONS)),
             "max_status_id": F.col("status_id"),
@@ -49,8 +49,9 @@ def food_order_status_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each order's current status and paid state up to date as status events arrive."""
-    warehouse = Warehouse(spark, output_dir)
-    run_stream(warehouse, data_dir, "order_statuses", update_order_statuses, pace)
+    statuses = stream_input(spark, data_dir, "order_statuses", pace.files_per_batch).select(*STATUS_COLUMNS)
+    warehouse = Warehouse(spark, output_dir, owner="food_order_status_stream")
+    run_stream(statuses.where(~any_null("order_id", "status_id")), warehouse, update_order_statuses, pace)
     return warehouse.read("current_statuses").drop("id_run")
 
 
@@ -73,8 +74,9 @@ def food_logs_stream(
     log_year: int = LOG_YEAR,
 ) -> DataFrame:
     """Ingest the user log into quarter partitions without redelivered rows, and count it per day and event."""
-    quarters, warehouse = logs.quarters_of(log_year), Warehouse(spark, output_dir)
-    run_stream(warehouse, data_dir, "user_logs", partial(ingest_logs, quarters=quarters), pace)
+    user_logs = stream_input(spark, data_dir, "user_logs", pace.files_per_batch)
+    quarters, warehouse = logs.quarters_of(log_year), Warehouse(spark, output_dir, owner="food_logs_stream")
+    run_stream(user_logs, warehouse, partial(ingest_logs, quarters=quarters), pace)
     stored = warehouse.read("user_logs")
     return stored.groupBy(quarters.partition, "log_date", "event").agg(F.count("*").alias("n_rows"))
 
@@ -90,11 +92,12 @@ def food_taste_stream(
     """Keep the daily portions of spicy, fish and meat dishes per age band current as orders arrive."""
     dishes, raw_users = read_inputs(spark, data_dir, "dishes", "food_users")
     birth_dates = materialize(retype_users(raw_users).select("user_id", "birth_date"))
-    layout, warehouse = tastes.SUMMARY_LAYOUT, Warehouse(spark, output_dir)
+    layout, warehouse = tastes.SUMMARY_LAYOUT, Warehouse(spark, output_dir, owner="food_taste_stream")
 
     def apply(commit: Commit, orders: DataFrame) -> None:
         portions = layout.with_partition(tastes.taste_portions(orders, dishes, birth_dates))
         upsert(commit, "taste_portions", portions, layout.partition, _summed_portions)
 
-    run_stream(warehouse, data_dir, "food_orders", apply, pace)
+    arriving = stream_input(spark, data_dir, "food_orders", pace.files_per_batch)
+    run_stream(arriving.select("order_dt", "user_id", "order_items"), warehouse, apply, pace)
     return warehouse.read("taste_portions").drop(layout.partition)

@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.inputs import stream_input
 from tallyhouse.sources.scratch import materialize_measuring
 from tallyhouse.sources.warehouse import Commit, Warehouse, no_rows
 
+STEP = "stream"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -23,49 +24,43 @@ CATCH_UP = Pace()
 
 
 def run_stream(
-    warehouse: Warehouse, data_dir: str, table: str, apply: Callable[[Commit, DataFrame], None], pace: Pace
+    source: DataFrame, warehouse: Warehouse, apply: Callable[[Commit, DataFrame], object], pace: Pace
 ) -> None:
-    """Pass each batch of an input table to ``apply``, resuming where the last run on this warehouse stopped.
+    """Pass each batch of a stream to ``apply``, resuming where the last run on this warehouse stopped.
 
     Spark repeats a batch whose end it did not get to record. The batch number is published in the same commit
     as the batch's rows, so such a repeat is recognised and skipped.
+
+    Spark does not push filters or projections from ``apply`` into the scan, so they belong on ``source``.
     """
-    step = f"stream of {table}"
 
     def commit_batch(batch: DataFrame, number: int) -> None:
         checkpoint_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if not warehouse.marks.get(step, checkpoint_id).startswith(checkpoint_id):
-            raise RuntimeError(f"The {step} has lost its checkpoint; starting again would repeat stored rows")
-        warehouse.run_step(step, f"{checkpoint_id} batch {number}", lambda commit: apply(commit, batch))
+        if not warehouse.marks.get(STEP, checkpoint_id).startswith(checkpoint_id):
+            raise RuntimeError(f"{warehouse.root} has lost its checkpoint; starting again would repeat stored rows")
+        warehouse.run_step(STEP, f"{checkpoint_id} batch {number}", lambda commit: apply(commit, batch))
 
-    source = stream_input(warehouse.spark, data_dir, table, pace.files_per_batch)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = source.writeStream.foreachBatch(commit_batch).trigger(**trigger)
-    query = writer.option("checkpointLocation", f"{warehouse.root}/_checkpoints/{table}").start()
+    query = writer.option("checkpointLocation", f"{warehouse.root}/_checkpoint").start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
-    if step not in warehouse.marks:
+    if not warehouse.tables:
         # No file has arrived yet; an empty batch creates the tables.
         with warehouse.commit() as commit:
             apply(commit, no_rows(warehouse.spark, source.schema))
 
 
-def touched_rows(commit: Commit, name: str, rows: DataFrame, partition: str) -> tuple[DataFrame, DataFrame | None]:
-    """``rows``, and the stored rows of the partitions that they fall in; None if there is no table yet."""
-    stored = commit.before(name)
-    if stored is None:
-        return rows, None
-    rows, partitions = materialize_measuring(rows, F.collect_set(partition))
-    return rows, stored.where(F.col(partition).isin(list(partitions)))
-
+def upsert(commit: Commit, name: str, rows: DataFrame, partition: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge rows into a table, reading and rewriting only the partitions that they fall in.
 
-def upsert(
-    commit: Commit, name: str, rows: DataFrame, partition: str, merge: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Merge rows into a partitioned table. ``merge`` reduces any rows of that shape to one per key."""
-    batch, stored = touched_rows(commit, name, merge(rows), partition)
-    merged = batch if stored is None else merge(stored.unionByName(batch))
+    ``merge`` reduces rows, new or stored, to one per key. The partition must follow from that key.
+    """
+    merged, stored = merge(rows), commit.before(name)
+    if stored is not None:
+        merged, touched = materialize_measuring(merged, F.collect_set(partition))
+        merged = merge(stored.where(F.col(partition).isin(list(touched))).unionByName(merged))
     commit.replace_partitions(name, merged.hint("rebalance", partition), partition)

@@ -3,44 +3,47 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.plans.calls import deliveries_to
 from tallyhouse.plans.timesheets import rates, updates
-from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.layout import KeyLayout
+from tallyhouse.sources.inputs import read_input, stream_input
+from tallyhouse.sources.layout import MonthLayout
 from tallyhouse.sources.warehouse import Commit, Warehouse
-from tallyhouse.streaming.runner import CATCH_UP, Pace, run_stream, touched_rows
+from tallyhouse.streaming.runner import CATCH_UP, Pace, run_stream
 
-_HISTORY_LAYOUT = KeyLayout("employee_id")
+_HISTORY_LAYOUT = MonthLayout("called_at")
+
+
+def _revised_history(employees: DataFrame, stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The whole history from the month of the earliest new change on. Earlier months are settled."""
+    month = F.col(_HISTORY_LAYOUT.partition)
+    is_recent = month >= F.lit(changes.agg(F.min(month)).first()[0])
+    named = changes.select("employee_id").distinct()
+    theirs = stored.join(named, "employee_id", "left_semi")
+    starts = rates.after_writes(employees, theirs.where(~is_recent))
+    replayed = rates.change_writes(starts, changes.unionByName(theirs.where(is_recent).drop("rate")))
+    return replayed.unionByName(stored.where(is_recent).join(named, "employee_id", "left_anti"))
 
 
 def update_rate_history(commit: Commit, employees: DataFrame, routine_calls: DataFrame) -> None:
     """Add new changes to the stored history.
 
-    A late call alters every rate after it. So the history keeps each change beside its outcome, and the
-    employees that a batch names are replayed from their starting rate.
+    A late call alters every rate after it, so the history keeps each change beside its outcome, to replay it.
     """
-    partition = _HISTORY_LAYOUT.partition
     changes = _HISTORY_LAYOUT.with_partition(updates.claim_rate_changes(commit, routine_calls))
-    changes, stored = touched_rows(commit, "rate_history", changes, partition)
-    if stored is None:
-        history = rates.change_writes(employees, changes)
-    else:
-        named = changes.select("employee_id").distinct()
-        earlier = stored.join(named, "employee_id", "left_semi").drop("rate")
-        replayed = rates.change_writes(employees, changes.unionByName(earlier))
-        history = replayed.unionByName(stored.join(named, "employee_id", "left_anti"))
-    commit.replace_partitions("rate_history", history.hint("rebalance", partition), partition)
+    stored, partition = commit.before("rate_history"), _HISTORY_LAYOUT.partition
+    rows = rates.change_writes(employees, changes) if stored is None else _revised_history(employees, stored, changes)
+    commit.replace_partitions("rate_history", rows.hint("rebalance", partition), partition)
 
 
 def hr_rate_history_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the rate history current as calls arrive; a late call corrects the rows that follow it."""
-    employees, warehouse = read_input(spark, data_dir, "employees"), Warehouse(spark, output_dir)
+    employees = read_input(spark, data_dir, "employees")
+    calls = deliveries_to(stream_input(spark, data_dir, "routine_calls", pace.files_per_batch), "change_rates")
+    warehouse = Warehouse(spark, output_dir, owner="hr_rate_history_stream")
+    run_stream(calls, warehouse, lambda commit, batch: update_rate_history(commit, employees, batch), pace)
 
-    def apply(commit: Commit, calls: DataFrame) -> None:
-        update_rate_history(commit, employees, calls)
-
-    run_stream(warehouse, data_dir, "routine_calls", apply, pace)
     from_date = F.to_date("called_at").alias("from_date")
     return warehouse.read("rate_history").select("call_id", "position", "employee_id", "rate", from_date)
 
@@ -49,12 +52,11 @@ def hr_log_work_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Route timesheet entries to the log or to the refused ones as they arrive, and tally them per project."""
-    projects, warehouse = read_input(spark, data_dir, "projects"), Warehouse(spark, output_dir)
-
-    def apply(commit: Commit, calls: DataFrame) -> None:
-        updates.log_work(commit, projects, calls)
+    projects = read_input(spark, data_dir, "projects")
+    calls = deliveries_to(stream_input(spark, data_dir, "routine_calls", pace.files_per_batch), "log_work")
+    warehouse = Warehouse(spark, output_dir, owner="hr_log_work_stream")
+    run_stream(calls, warehouse, lambda commit, batch: updates.log_work(commit, projects, batch), pace)
 
-    run_stream(warehouse, data_dir, "routine_calls", apply, pace)
     entries = warehouse.read("work_logs").unionByName(warehouse.read("refused_entries"), allowMissingColumns=True)
     accepted = F.isnull("message")
     return entries.groupBy("project_id").agg(

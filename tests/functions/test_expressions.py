@@ -55,7 +55,8 @@ def test_adding_a_percent_is_exact_beyond_double_precision():
 
 def test_only_real_iso_dates_parse():
     bad = ["2021-02-30", "0000-01-01", "2021-1-01", "2021-01-01\n", "2021-01-01 00:00:00", ""]
-    assert evaluate(dates.parse_iso_date, ["2020-02-29", *bad]) == {"2020-02-29": date(2020, 2, 29), **dict.fromkeys(bad)}
+    cases = {"2020-02-29": date(2020, 2, 29), **dict.fromkeys(bad)}
+    assert evaluate(dates.parse_iso_date, cases) == cases
 
 
 def test_timestamps_parse_with_or_without_a_time():

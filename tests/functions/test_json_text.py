@@ -44,7 +44,7 @@ def test_strings_are_decoded_and_told_from_other_values():
 
 
 def test_the_last_of_a_repeated_key_counts():
-    document = r'{"b": 1, "a": 9, "a": 2, "b": null}'
+    document = r'{"b": 1, "a": 9, "\u0061": 2, "b": null}'
     members = evaluate(lambda text: json_text.members(json_text.as_object(json_text.tag_scalars(text))), [document])
     assert [(member.key, member.value) for member in members[document]] == [("a", "2:"), ("b", None)]
 

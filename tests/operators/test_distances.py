@@ -110,7 +110,8 @@ def test_one_pair_out_of_two_crowds_decides_whether_they_are_linked():
 
 
 def test_a_dense_crowd_does_not_cost_all_its_pairs(spark):
-    crowd = spark.range(60_000).selectExpr("id", "'a' AS group", "30 + rand(1) * 1e-5 AS lon", "50 + rand(2) * 1e-5 AS lat")
+    within_a_metre = ("30 + rand(1) * 1e-5 AS lon", "50 + rand(2) * 1e-5 AS lat")
+    crowd = spark.range(60_000).selectExpr("id", "'a' AS group", *within_a_metre)
     points = crowd.select("id", "group", position("lon", "lat").alias("position"))
     assert nearest_neighbours(points).where(F.col("distance") < 0.05).count() == 60_000
     assert rows_of(proximity_clusters(points, 100).select("cluster", "cluster_size").distinct()) == [(0, 60_000)]

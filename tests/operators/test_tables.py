@@ -10,7 +10,8 @@ from tests.support import frame, rows_of
 
 def test_inserts_skip_conflicts_but_null_keys_never_conflict():
     rows = frame("key int, value string", [(1, "b"), (1, "a"), (2, "c"), (None, "d"), (None, "d")])
-    accepted = dimensions.without_conflicts(rows, ["key"], ranking.ascending("value"), frame("key int", [(2,), (None,)]))
+    stored = frame("key int", [(2,), (None,)])
+    accepted = dimensions.without_conflicts(rows, ["key"], ranking.ascending("value"), stored)
     assert rows_of(accepted) == [(1, "a"), (None, "d"), (None, "d")]
 
 

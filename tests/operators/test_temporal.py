@@ -31,7 +31,9 @@ def test_as_of_join_finds_the_version_in_timelines_of_every_length():
         "day",
         "value",
     )
-    expected = [(key, day, max((v for k, d, v in versions if k == key and d <= day), default=None)) for key, day in asked]
+    expected = [
+        (key, day, max((v for k, d, v in versions if k == key and d <= day), default=None)) for key, day in asked
+    ]
     assert rows_of(joined) == [*expected, (17, None, None), (None, _day(3), None)]
 
 

@@ -41,7 +41,8 @@ def test_ranks_keep_ties_use_unrounded_means_and_put_null_first():
     ]
     raw = table("cafe_reports", *rows)
     top = reports.top_by_check(tables.daily_checks(raw), tables.venues(raw), 3)
-    assert rows_of(top, "rank", "name", "avg_check") == [(1, "none", None), (2, "high", 7), (3, "tie 1", 7), (3, "tie 2", 7)]
+    expected = [(1, "none", None), (2, "high", 7), (3, "tie 1", 7), (3, "tie 2", 7)]
+    assert rows_of(top, "rank", "name", "avg_check") == expected
 
 
 def test_yearly_change_reaches_across_gaps_and_never_divides_by_zero():
@@ -52,7 +53,7 @@ def test_yearly_change_reaches_across_gaps_and_never_divides_by_zero():
 
 
 def test_menus_with_repeated_keys_and_strange_prices():
-    menu = r"""{"P": {"gone": 1}, "text": "{\"x\": 1}", "list": [], "P": {
+    menu = r"""{"P": {"gone": 1}, "text": "{\"x\": 1}", "list": [], "\u0050": {
         "b": 1, "b": "070", "a": 70, "c": 99.0, "d": 1e2, "e": null, "f": 1234567890, "g": "99\n", "h": -5}}"""
     venues = frame("name string, cafe_type string, menu string", [("A", "bar", menu), ("B", "bar", '{"P": {}}')])
     prices = {"a": 70, "b": 70, **dict.fromkeys("cdefg"), "h": -5}
@@ -72,7 +73,10 @@ def test_the_build_explains_what_it_leaves_out_and_keeps_uuids_as_input_grows(sp
     overview = jobs.cafe_chain_build(spark, deliver(inbox, cafe_reports=rows), output_dir)
     assert rows_of(overview) == [("A", "bar", 1, 1, 1, DAY, DAY, 5)]
     first = Warehouse(spark, output_dir)
-    assert rows_of(first.read("rejected_reports"), "reason") == [("menu is not a JSON object",), ("unknown venue type",)]
+    assert rows_of(first.read("rejected_reports"), "cafe_name", "reason") == [
+        ("A", "menu is not a JSON object"),
+        ("B", "unknown venue type"),
+    ]
     assert rows_of(first.read("rejected_checks"), "reason", "avg_check") == [
         ("a greater check was sent for the day", 4),
         ("no date", None),
@@ -83,7 +87,8 @@ def test_the_build_explains_what_it_leaves_out_and_keeps_uuids_as_input_grows(sp
     assert Warehouse(spark, output_dir).folders("sales") == first.folders("sales")
 
     jobs.cafe_chain_build(spark, deliver(inbox, cafe_reports=[report(cafe_name="C")]), output_dir)
-    earlier, later = (rows_of(w.read("venues"), "name", "restaurant_uuid") for w in (first, Warehouse(spark, output_dir)))
+    earlier = rows_of(first.read("venues"), "name", "restaurant_uuid")
+    later = rows_of(Warehouse(spark, output_dir).read("venues"), "name", "restaurant_uuid")
     assert (later[:1], len(later)) == (earlier, 2)
 
 
@@ -111,7 +116,8 @@ def test_districts_of_the_sample_venues_by_exact_arithmetic(spark, samples):
 
 def test_distances_between_the_sample_venues(spark, rough_dir):
     places = _places(rough_dir)
-    pairs = sorted((brute_force.distance(p[2], q[2]), p[0], q[0], p[1]) for p, q in combinations(places, 2) if p[1] == q[1])
+    rivals = [(p, q) for p, q in combinations(places, 2) if p[1] == q[1]]
+    pairs = sorted((brute_force.distance(p[2], q[2]), p[0], q[0], p[1]) for p, q in rivals)
     assert rows_of(jobs.cafe_closest_pair(spark, rough_dir)) == [(*pairs[0][1:], pytest.approx(pairs[0][0]))]
 
     nearest = {name: distance for distance, *names, _ in reversed(pairs) for name in names}

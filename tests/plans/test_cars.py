@@ -71,7 +71,8 @@ def test_only_a_variant_that_never_sold_adds_a_null_year():
     sold = {"sale_date": date(2020, 1, 1), "price": Decimal(10)}
     unsold = {**sold, "person_name": None}
     rows = [sale(**sold), sale(**unsold), sale(auto="Ace A", **sold), sale(auto="Ace B", **unsold)]
-    assert rows_of(reports.brand_year_prices(sales(*rows))) == [("ACE", 2020, 10), ("ACE", None, None), ("VOLTA", 2020, 10)]
+    prices = reports.brand_year_prices(sales(*rows))
+    assert rows_of(prices) == [("ACE", 2020, 10), ("ACE", None, None), ("VOLTA", 2020, 10)]
 
 
 def test_prices_before_discount_skip_a_zero_divisor():

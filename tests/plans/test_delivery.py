@@ -5,7 +5,17 @@ from decimal import Decimal
 
 import pytest
 
-from tallyhouse.plans.delivery import dishes, duckdb_sql, orders, report_jobs, statuses, store_jobs, tastes, updates, users
+from tallyhouse.plans.delivery import (
+    dishes,
+    duckdb_sql,
+    orders,
+    report_jobs,
+    statuses,
+    store_jobs,
+    tastes,
+    updates,
+    users,
+)
 from tallyhouse.plans.delivery.parameters import ReportParameters
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, call, deliver, input_rows, rows_of, run_sql, table
@@ -27,7 +37,8 @@ def test_every_account_is_retyped_or_rejected_with_its_reason(spark, inbox, outp
         "city id does not fit 32 bits": account(4, city_id=2**31),
         "birth date is not a date": account(5, birth_date=" "),
     }
-    accepted = {"user_id": account(1)["user_id"].upper() + " ", "birth_date": "1500-02-28 ", "registration_date": "soon"}
+    padded_id = account(1)["user_id"].upper() + " "
+    accepted = {"user_id": padded_id, "birth_date": "1500-02-28 ", "registration_date": "soon"}
     retyped = store_jobs.food_retype_users(spark, deliver(inbox, food_users=[accepted, *rejected.values()]), output_dir)
     assert rows_of(retyped, "user_id", "birth_date", "registration_date_fixed") == [
         (account(1)["user_id"], date(1500, 2, 28), None)
@@ -89,7 +100,8 @@ def test_both_formulas_for_taste_shares():
     menu = table("dishes", {"object_id": "hot", "spicy": 1}, {"object_id": "plain", "spicy": 0})
     typed = users.retype_users(table("food_users", account(1, birth_date="2000-12-31")))
     shares = tastes.taste_shares(table("food_orders", order), menu, typed, date(2021, 1, 2))
-    assert rows_of(shares, "age", "portions", "spicy", "spicy_fixed", "fish") == [("20-30", 250, Decimal("0.5"), 60, None)]
+    assert rows_of(shares, "age", "portions") == [("20-30", 250)]
+    assert rows_of(shares, "spicy", "spicy_fixed", "fish") == [(Decimal("0.5"), 60, None)]
 
 
 def test_appends_continue_their_ids_and_never_repeat_a_call(spark, inbox, output_dir):

@@ -3,8 +3,8 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+import numpy as np
 import pytest
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.cafes import jobs as cafe_jobs
@@ -57,8 +57,8 @@ def test_risk_scores_rank_later_orders_well(spark, samples, output_dir):
     assert_matches_sql(scored.drop("risk"), labels, data_dir)
 
     quality = Warehouse(spark, output_dir).read("unpaid_risk_quality").first()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0)
-    assert quality.roc_auc == pytest.approx(evaluator.evaluate(scored.selectExpr("risk", "double(unpaid) AS label")))
+    unpaid, paid = (np.array(rows_of(scored.where(outcome), "risk")) for outcome in ("unpaid", "NOT unpaid"))
+    assert quality.roc_auc == pytest.approx((unpaid > paid.T).mean() + (unpaid == paid.T).mean() / 2)
     assert quality.roc_auc >= 0.68
     assert quality.mean_risk == pytest.approx(quality.unpaid_share, abs=0.02)
 
@@ -67,7 +67,8 @@ def test_risks_depend_neither_on_later_statuses_nor_on_partitioning(spark, rough
     cutoff = date(2021, 10, 1)
     labelled = risk.label_orders(*read_inputs(spark, rough_dir, "food_orders", "order_statuses"))
     flipped = labelled.withColumn("unpaid", F.expr(f"unpaid != (order_dt >= DATE '{cutoff}')")).repartition(5)
-    assert rows_of(risk.score_orders(flipped, cutoff).drop("unpaid")) == rows_of(risk.score_orders(labelled, cutoff).drop("unpaid"))
+    first, second = (risk.score_orders(rows, cutoff).drop("unpaid") for rows in (labelled, flipped))
+    assert rows_of(first) == rows_of(second)
 
 
 @pytest.mark.parametrize(("months", "expected"), [((11,), 0.5), ((1, 11), 1.0)])
@@ -102,9 +103,11 @@ def test_forecasts_depend_neither_on_later_checks_nor_on_partitioning(spark, rou
 
 def test_forecasts_stay_finite_and_not_negative_on_strange_histories():
     histories = {"zero": (0, -5), "soaring": ("0.01", 9999)}
-    rows = [(name, date(2000 + 20 * n, 1, 1), Decimal(c)) for name, checks in histories.items() for n, c in enumerate(checks)]
+    days = (date(2000, 1, 1), date(2020, 1, 1))
+    rows = [(name, day, Decimal(check)) for name, checks in histories.items() for day, check in zip(days, checks)]
     rows += [(name, date(9999, 1, 1), Decimal(1)) for name in (*histories, "new")]
-    forecast = forecast_checks(frame("cafe_name string, report_date date, avg_check decimal(6,2)", rows), date(2023, 1, 1))
+    checks = frame("cafe_name string, report_date date, avg_check decimal(6,2)", rows)
+    forecast = forecast_checks(checks, date(2023, 1, 1))
     assert rows_of(forecast, "cafe_name", "predicted") == [("soaring", 9999.99), ("zero", 0)]
 
 

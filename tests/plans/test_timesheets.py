@@ -7,8 +7,9 @@ from decimal import Decimal
 import pytest
 
 from tallyhouse.plans.timesheets import duckdb_sql, jobs, payroll, rate_changes
+from tallyhouse.sources.inputs import read_inputs
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, call, deliver, frame, rows_of, table
+from tests.support import assert_matches_sql, call, deliver, executed_plan, rows_of, table
 
 TODAY = date(2023, 10, 10)
 
@@ -19,7 +20,8 @@ def changes(call_id, *items, **values):
 
 
 def entry(call_id, **values):
-    return call(call_id, "log_work", **{"employee_id": "a", "project_id": "p", "work_date": TODAY, "work_hours": 8, **values})
+    ordinary = {"employee_id": "a", "project_id": "p", "work_date": TODAY, "work_hours": 8}
+    return call(call_id, "log_work", **{**ordinary, **values})
 
 
 def employees(**rates):
@@ -32,7 +34,7 @@ def log(**values):
 
 
 def _parsed(texts):
-    calls = frame("call_id long, called_at timestamp_ntz, rate_changes string", [(n, None, t) for n, t in enumerate(texts)])
+    calls = table("routine_calls", *(call(n, "change_rates", rate_changes=text) for n, text in enumerate(texts)))
     return rate_changes.parse_rate_calls(calls)
 
 
@@ -67,7 +69,8 @@ def test_changes_compound_with_a_floor_and_a_retry_applies_only_new_calls(spark,
     assert rows_of(jobs.hr_apply_rate_changes(spark, inbox, output_dir).drop("name")) == expected
 
     deliver(inbox, routine_calls=[first, changes(2, ("d", None))])
-    assert rows_of(jobs.hr_apply_rate_changes(spark, inbox, output_dir).drop("name")) == [*expected[:3], ("d", 100, 500)]
+    expected[3] = ("d", 100, 500)
+    assert rows_of(jobs.hr_apply_rate_changes(spark, inbox, output_dir).drop("name")) == expected
 
 
 def test_each_indexation_request_is_applied_once(spark, inbox, output_dir):
@@ -91,7 +94,8 @@ def test_the_history_continues_its_ids_and_records_writes_that_change_nothing(sp
     deliver(inbox, employees=employees(b=1000, a=None, c=0), routine_calls=[changes(1, ("b", 0), ("c", 5))])
     jobs.hr_rate_history(spark, inbox, output_dir)
     history = jobs.hr_rate_history(spark, deliver(inbox, routine_calls=[changes(2, ("c", 10))]), output_dir)
-    assert rows_of(history.drop("from_date")) == [(1, "a", None), (2, "b", 1000), (3, "b", 1000), (4, "c", 500), (5, "c", 550)]
+    expected = [(1, "a", None), (2, "b", 1000), (3, "b", 1000), (4, "c", 500), (5, "c", 550)]
+    assert rows_of(history.drop("from_date")) == expected
     warehouse = Warehouse(spark, output_dir)
     assert rows_of(warehouse.read("employees"), "id", "rate") == [("a", None), ("b", 1000), ("c", 550)]
     assert rows_of(warehouse.read("rejected_rates"), "employee_id", "rate") == [("c", 0)]
@@ -100,7 +104,10 @@ def test_the_history_continues_its_ids_and_records_writes_that_change_nothing(sp
 def test_entries_at_the_limits_are_stored_once(spark, inbox, output_dir):
     by_hours = [entry(hours, work_hours=hours) for hours in (0, 1, 16, 17, 24, 25)]
     by_age = [entry(100 + days, work_date=TODAY - timedelta(days)) for days in (-1, 7, 8)]
-    others = [entry(200, project_id="closed", work_hours=99), entry(201, project_id="?", work_hours=None, work_date=None)]
+    others = [
+        entry(200, project_id="closed", work_hours=99),
+        entry(201, project_id="unknown", work_hours=None, work_date=None),
+    ]
     projects = [{"id": "p", "is_active": None}, {"id": "closed", "is_active": False}]
     deliver(inbox, projects=projects, routine_calls=by_hours + by_age + others)
     flags = {1: None, 16: None, 17: True, 24: True, 99: True, 107: None, 108: True, 201: None}
@@ -118,7 +125,8 @@ def test_bonuses_are_rounded_down_capped_and_granted_once(spark, inbox, output_d
     deliver(inbox, projects=[{"id": name, "estimated_time": 100} for name in names], work_logs=logs)
     expected = sorted((f"spent {spent}", hours) for spent, hours in bonus_by_spent.items() for _ in range(3))
     for first_id in (0, 10):
-        deliver(inbox, routine_calls=[call(n, "close_project", project_id=name) for n, name in enumerate(names, first_id)])
+        requests = [call(n, "close_project", project_id=name) for n, name in enumerate(names, first_id)]
+        deliver(inbox, routine_calls=requests)
         assert rows_of(jobs.hr_project_bonus(spark, inbox, output_dir), "project_id", "work_hours") == expected
     assert Warehouse(spark, output_dir).read("refused_closures").count() == len(names)
 
@@ -140,11 +148,25 @@ def test_the_premium_applies_to_all_hours_and_unknown_flags_are_not_paid():
 
 def test_top_workers_of_one_project_merge_namesakes(spark, inbox):
     staff = [*employees(a=1, b=1), {"id": "a2", "name": "A"}]
-    logs = [log(work_hours=2), log(employee_id="a2", work_hours=2), log(employee_id="b", work_hours=3), log(project_id="q")]
+    hours = {"a": 2, "a2": 2, "b": 3}
+    logs = [log(project_id="q"), *(log(employee_id=worker, work_hours=n) for worker, n in hours.items())]
     best = jobs.hr_top_project_workers(spark, deliver(inbox, employees=staff, work_logs=logs), project_id="p")
     assert rows_of(best) == [("p", 1, "A", 4), ("p", 2, "B", 3)]
 
 
+def test_table_functions_can_be_called_from_sql_and_push_their_arguments_down(spark, rough_dir):
+    staff, logs = read_inputs(spark, rough_dir, "employees", "work_logs")
+    payroll.register_table_functions(staff, logs)
+    pay = spark.sql("SELECT * FROM period_salary(DATE '2023-10-01', DATE '2023-10-31')")
+    assert_matches_sql(pay, duckdb_sql.PERIOD_SALARY, rough_dir)
+    assert "GreaterThanOrEqual(work_date,2023-10-01)" in executed_plan(pay)
+
+    project = payroll.top_workers(staff, logs, 1).first().project_id
+    best = spark.sql(f"SELECT * FROM top_workers('{project}')")
+    assert rows_of(best) == rows_of(payroll.top_workers(staff, logs, 3, project))
+    assert f"EqualTo(project_id,{project})" in executed_plan(best)
+
+
 def test_a_month_close_is_all_or_nothing_and_gives_a_late_call_its_place(spark, inbox, output_dir, monkeypatch):
     calls = [call(2, "index_rates", index_pct=10), entry(3), entry(4, work_hours=20)]
     deliver(inbox, employees=employees(a=1000), projects=[], work_logs=[log(work_hours=2)], routine_calls=calls)

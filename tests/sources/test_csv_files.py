@@ -4,7 +4,8 @@ from tallyhouse.sources.csv_files import read_csv, write_csv
 from tests.support import frame, rows_of
 
 SCHEMA = "n int, first string, second string"
-AWKWARD = ["", " a ", None, 'a"b', '"', '""', "a\\", 'a\\"b', "a\\,", "x\ny", "x\r\ny", "\r", "#", ",", "\t", "ёЖ", "first"]
+QUOTES_AND_SLASHES = ['a"b', '"', '""', "a\\", 'a\\"b', "a\\,"]
+AWKWARD = [*QUOTES_AND_SLASHES, "", " a ", None, "x\ny", "x\r\ny", "\r", "#", ",", "\t", "ёЖ", "first"]
 
 
 def test_every_value_survives_an_export_to_several_files(spark, output_dir):

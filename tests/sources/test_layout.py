@@ -24,7 +24,8 @@ def test_a_key_lookup_gives_the_same_rows_from_a_fraction_of_the_table(visits, o
     stored = store(layout.arrange(visits, ["id"]), output_dir, "visits", layout.partition)
     assert stored.count() == visits.count()
     for visitor in ("v7", "crawler", "nobody"):
-        assert rows_of(layout.lookup(stored, visitor)) == rows_of(visits.where(visits.visitor == visitor), "visitor", "id")
+        expected = rows_of(visits.where(visits.visitor == visitor), "visitor", "id")
+        assert rows_of(layout.lookup(stored, visitor)) == expected
     assert _rows_scanned(layout.lookup(stored, "v7")) < visits.count() / 10
 
 

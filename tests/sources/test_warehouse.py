@@ -68,5 +68,19 @@ def test_the_second_of_two_writers_fails_instead_of_undoing_the_first(spark, out
     assert Warehouse(spark, output_dir).tables == ["a"]
 
 
-def test_without_a_root_tables_go_to_the_shared_checkpoint_folder(spark):
-    assert Warehouse(spark).root.startswith(spark.sparkContext.getCheckpointDir())
+def test_only_its_owner_writes_to_an_owned_warehouse_but_anyone_compacts_it(spark, output_dir):
+    for _ in range(3):
+        with Warehouse(spark, output_dir, owner="a job").commit() as commit:
+            commit.append("a", frame("part int, n int", [(1, 1), (2, 2)]), "part")
+    with pytest.raises(ValueError, match="holds the tables of a job"):
+        store(spark.range(1), output_dir, "b")
+    Warehouse(spark, output_dir).compact("a")
+    warehouse = Warehouse(spark, output_dir, owner="a job")
+    with warehouse.commit():
+        assert (len(warehouse.folders("a")), warehouse.read("a").count()) == (2, 6)
+
+
+def test_tables_can_be_queried_in_sql(spark, output_dir):
+    store(spark.range(3), output_dir, "numbers")
+    Warehouse(spark, output_dir).create_views()
+    assert rows_of(spark.sql("SELECT sum(id) FROM numbers")) == [(3,)]

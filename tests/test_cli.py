@@ -23,7 +23,7 @@ def test_grouped_parameters_become_options(spark, inbox, output_dir):
     for order_id in (1, 2):
         deliver(inbox, order_statuses=[{"order_id": order_id, "status_id": 1}])
     cli.main(["food_order_status_stream", inbox, "--output-dir", output_dir, "--files-per-batch", "1", "--show", "0"])
-    assert Warehouse(spark, output_dir).marks["stream of order_statuses"].endswith("batch 1")
+    assert Warehouse(spark, output_dir).marks["stream"].endswith("batch 1")
 
 
 def test_a_job_that_stores_tables_needs_an_output_folder(capsys):

@@ -1,16 +1,19 @@
 """Streams give the batch answer whatever the batch boundaries, and across stops at the worst moments."""
 
+import json
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.sources.inputs import stream_input
 from tallyhouse.sources.schemas import INPUT_SCHEMAS
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import cafes, cars, delivery, duckdb_sql, timesheets
-from tallyhouse.streaming.runner import Pace, run_stream
-from tests.support import assert_matches_sql, deliver, input_rows, rows_of
+from tallyhouse.streaming.runner import STEP, Pace, run_stream
+from tests.support import assert_matches_sql, call, deliver, input_rows, rows_of
 
 STREAMS = {
     cars.car_sales_stream: ("car_sales_raw", duckdb_sql.CLIENT_TOTALS_WITHOUT_IDS),
@@ -71,8 +74,22 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, inbox, ou
     assert [Path(folder).name for folder in folders[0] & folders[1]] == ["id_run=0"]
 
 
+def test_a_late_call_corrects_later_rates_and_leaves_settled_months_alone(spark, inbox, output_dir):
+    def change(month, employee, percent):
+        text = json.dumps([{"employee_id": employee, "rate_change": percent}])
+        return call(month, "change_rates", called_at=datetime(2022, month, 1), rate_changes=text)
+
+    deliver(inbox, employees=[{"id": "a", "rate": 1000}, {"id": "b", "rate": 1000}])
+    folders = []
+    for calls in ([change(1, "a", 100), change(3, "a", 10), change(4, "b", 1)], [change(2, "a", 50)]):
+        history = timesheets.hr_rate_history_stream(spark, deliver(inbox, routine_calls=calls), output_dir)
+        folders.append(set(Warehouse(spark, output_dir).folders("rate_history")))
+    assert rows_of(history, "call_id", "rate") == [(1, 2000), (2, 3000), (3, 3300), (4, 1010)]
+    assert [Path(folder).name for folder in folders[0] & folders[1]] == ["month=202201"]
+
+
 def test_a_stream_refuses_to_start_over_on_tables_from_another_checkpoint(spark, inbox, output_dir):
-    with Warehouse(spark, output_dir).commit({"stream of user_logs": "another checkpoint batch 7"}):
+    with Warehouse(spark, output_dir, owner="food_logs_stream").commit({STEP: "another checkpoint batch 7"}):
         pass
     with pytest.raises(StreamingQueryException, match="lost its checkpoint"):
         delivery.food_logs_stream(spark, deliver(inbox, user_logs=[{}]), output_dir)
@@ -85,6 +102,6 @@ def test_a_stream_with_an_interval_picks_up_files_while_it_runs(spark, inbox, ou
         commit.append("seen", batch)
         deliver(inbox, projects=[{"id": "b"}, {"id": "c"}])
 
-    deliver(inbox, projects=[{"id": "a"}])
+    projects = stream_input(spark, deliver(inbox, projects=[{"id": "a"}]), "projects", files_per_batch=1)
     with pytest.raises(StreamingQueryException, match="second batch of 2"):
-        run_stream(Warehouse(spark, output_dir), inbox, "projects", apply, Pace(interval="100 milliseconds"))
+        run_stream(projects, Warehouse(spark, output_dir), apply, Pace(interval="100 milliseconds"))
