@@ -102,7 +102,8 @@ VENUE_DISTRICTS = f"""
                (x2 - x1) * (latitude - y1) - (y2 - y1) * (longitude - x1) AS side,
                side = 0 AND longitude BETWEEN least(x1, x2) AND greatest(x1, x2) AS touches,
                (y1 > latitude) != (y2 > latitude) AND (side > 0) = (y2 > y1) AS crosses
-        FROM ({VENUES}) JOIN edges ON latitude BETWEEN least(y1, y2) AND greatest(y1, y2))
+        FROM ({VENUES}) JOIN edges ON latitude BETWEEN least(y1, y2) AND greatest(y1, y2)
+        WHERE isfinite(longitude))
     SELECT name, cafe_type, district_name FROM met GROUP BY name, cafe_type, district_name, shape
     HAVING count_if(crosses) % 2 = 1 AND NOT bool_or(touches)"""
 

@@ -13,6 +13,7 @@ from tallyhouse.sources.warehouse import Commit, Warehouse, store
 
 logger = logging.getLogger(__name__)
 
+# The year that the yearly summary leaves out, and the menu category that holds pizzas.
 UNFINISHED_YEAR = 2023
 PIZZAS = "Пицца"
 

@@ -8,6 +8,7 @@ from tallyhouse.functions.text import derived_uuid, with_country_code
 from tallyhouse.operators.constraints import any_null
 from tallyhouse.operators.skew import splittable
 
+# The labels that a venue's type may have, and the country code that every manager's phone is given.
 VENUE_TYPES = ("coffee_shop", "restaurant", "bar", "pizzeria")
 COUNTRY_CODE = "+7"
 

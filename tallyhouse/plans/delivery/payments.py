@@ -20,8 +20,11 @@ def booked_payments(statuses: DataFrame) -> DataFrame:
 
 
 def payment_range(orders: DataFrame, statuses: DataFrame, city_id: int) -> DataFrame:
-    in_city = _bookings(statuses).join(orders.where(F.col("city_id") == city_id), "order_id", "left_semi")
-    return in_city.agg(F.max("payment_sum").alias("max_payment"), F.min("payment_sum").alias("min_payment"))
+    ranges = _bookings(statuses).groupBy("order_id").agg(
+        F.max("payment_sum").alias("greatest"), F.min("payment_sum").alias("least")
+    )
+    in_city = ranges.join(orders.where(F.col("city_id") == city_id), "order_id")
+    return in_city.agg(F.max("greatest").alias("max_payment"), F.min("least").alias("min_payment"))
 
 
 def payment_quantiles(orders: DataFrame, payments: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.ranking import latest_rows
 from tallyhouse.operators.skew import repeat_rows
 
-# Status codes count from 1.
+# The names of the status codes 1 to 5.
 STATUS_NAMES = ("created", "paid", "cooking", "delivered", "cancelled")
 PAID = 2
 

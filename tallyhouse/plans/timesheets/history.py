@@ -10,6 +10,7 @@ from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.temporal import as_of_join, validity_intervals
 from tallyhouse.plans.timesheets.rates import CHANGE_ORDER, WRITE_COLUMNS
 
+# The day from which the rates that the history opens with are taken to apply.
 OPENING_DAY = date(2020, 12, 26)
 
 

@@ -16,6 +16,7 @@ from tallyhouse.sources.inputs import input_fingerprint, read_input, read_inputs
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Commit, Warehouse, store
 
+# The first and last day of the period that is paid by default.
 PERIOD_START, PERIOD_END = date(2023, 10, 1), date(2023, 10, 31)
 
 

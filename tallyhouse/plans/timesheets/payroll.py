@@ -11,6 +11,7 @@ from tallyhouse.operators.ranking import ascending, greatest_first, top_k
 REGULAR_HOURS = 160
 OVERTIME_FACTOR = "1.25"
 
+# The warning about hours that need review; the employee's name is filled in.
 REVIEW_WARNING = "Warning! Employee %s hours must be reviewed!"
 
 _SALARY = f"""

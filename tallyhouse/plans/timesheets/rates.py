@@ -16,6 +16,7 @@ from tallyhouse.operators.folding import OrderedSteps, pack_steps
 from tallyhouse.plans.calls import CALL_ORDER, call_moment
 from tallyhouse.sources.scratch import materialize_measuring, scratch_table
 
+# The least hourly rate that a change can leave.
 RATE_FLOOR = 500
 # Percentage points that an indexation adds for rates below the mean.
 CATCH_UP = 2

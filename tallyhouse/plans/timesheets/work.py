@@ -21,8 +21,9 @@ REVIEW_AFTER_DAYS = 7
 BONUS_SHARE = Decimal("0.75")
 BONUS_CAP = 16
 
+# The messages with which calls are refused.
 PROJECT_CLOSED = "Project closed"
-HOURS_OUT_OF_RANGE = f"Valid hour value: {LEAST_HOURS}-{MOST_HOURS}"
+HOURS_OUT_OF_RANGE = "Valid hour value: 1-24"
 
 ENTRY_COLUMNS = ("call_id", *ARGUMENTS["log_work"])
 LOG_COLUMNS = ("call_id", "source", *ARGUMENTS["log_work"], "required_review", "is_paid")

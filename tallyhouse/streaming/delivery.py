@@ -63,7 +63,8 @@ def ingest_logs(commit: Commit, user_logs: DataFrame, quarters: QuarterLayout) -
     if stored is not None:
         unseen, days = materialize_measuring(unseen, F.collect_set("log_date"))
         unseen = same_key(unseen, quarters.on_days(stored, days), user_logs.columns, "left_anti")
-    commit.append("user_logs", quarters.with_partition(unseen), quarters.partition)
+    by_day = quarters.with_partition(unseen).sortWithinPartitions(quarters.partition, "log_date")
+    commit.append("user_logs", by_day, quarters.partition)
 
 
 def food_logs_stream(

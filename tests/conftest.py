@@ -6,6 +6,7 @@ import pytest
 from tallyhouse.session import build_session
 from tallyhouse.sources.schemas import INPUT_SCHEMAS
 from tests.support import deliver, input_rows
+from tests.tangled_tables import tangled_tables
 
 # Tables whose first column is a unique key.
 KEYED_TABLES = {"employees", "projects", "food_users", "food_orders", "dishes"}
@@ -15,6 +16,7 @@ KEYED_TABLES = {"employees", "projects", "food_users", "food_orders", "dishes"}
 def spark():
     settings = {
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.ui.showConsoleProgress": "false",
@@ -85,6 +87,11 @@ def rough_dir(spark, samples, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def tangled_dir(spark, tmp_path_factory):
+    return deliver(tmp_path_factory.mktemp("tangled"), **tangled_tables(seed=1))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return deliver(tmp_path_factory.mktemp("empty"), **{name: [] for name in INPUT_SCHEMAS})
