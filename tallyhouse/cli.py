@@ -65,6 +65,7 @@ def _stores_tables(job: Callable[..., DataFrame]) -> bool:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A subcommand for each job, described by its docstring."""
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Run one of the Spark jobs.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
@@ -82,6 +83,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one job. A pure report is stored too if an output folder is given."""
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)

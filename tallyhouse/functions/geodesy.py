@@ -43,6 +43,7 @@ def _squares(a: str, sign: str, b: str, z_weight: float = 1.0) -> str:
 
 
 def chord_sql(a: str, b: str) -> str:
+    """``chord`` as SQL text, for use inside larger expressions."""
     return f"sqrt{_squares(a, '-', b)}"
 
 

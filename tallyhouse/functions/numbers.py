@@ -22,8 +22,10 @@ def rounded_ratio(dividend: Column, divisor: Column, precision: int = 18) -> Col
 
     Spark's ``/`` and ``avg`` round on their own first, which can move a result by a cent.
     """
-    truncated = whole_quotient(dividend * 1000, divisor) * Decimal("0.001")
-    return truncated.cast(f"decimal({precision},2)")
+    # Cutting the quotient off at three decimals is exact, and leaves enough to round it correctly.
+    scaled = dividend * Decimal(1000)
+    thousandths = F.try_divide(scaled - F.try_mod(scaled, divisor), divisor)
+    return (thousandths / 1000).cast(f"decimal({precision},2)")
 
 
 def rounded_mean(value: Column | str, precision: int = 18) -> Column:

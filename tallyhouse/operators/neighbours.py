@@ -21,9 +21,10 @@ from tallyhouse.functions.geodesy import AXES
 from tallyhouse.operators.ranking import top_k
 from tallyhouse.sources.scratch import materialize_measuring
 
-# Metres added to a reach, to cover the rounding of coordinates.
-_MARGIN = 1e-8
-_WHOLE_EARTH = 2 * geodesy.EQUATORIAL_RADIUS + 1
+# The Earth's curvature varies by a percent, so the site that is nearest over the surface may have a slightly
+# longer chord than another. A reach is widened by this factor, and by these metres for rounded coordinates.
+_SLACK, _MARGIN = 1.02, 1e-8
+_WHOLE_EARTH = 2 * geodesy.EQUATORIAL_RADIUS
 _CELL = [f"cell_{axis}" for axis in AXES]
 
 
@@ -50,6 +51,7 @@ def _z_order() -> dict[str, Column]:
 
 
 def _with_reach(sites: DataFrame) -> DataFrame:
+    """Add ``reach``. Any other site gives a valid one, so each range of the curve is handled on its own."""
     curve = _z_order()
     ranges = sites.withColumns(curve).repartitionByRange("group", *curve)
     along = Window.partitionBy("range", "group").orderBy(*curve)
@@ -57,7 +59,7 @@ def _with_reach(sites: DataFrame) -> DataFrame:
         {"before": F.lag("position").over(along), "after": F.lead("position").over(along)}
     )
     reach = F.least(geodesy.chord("position", "before"), geodesy.chord("position", "after"), F.lit(_WHOLE_EARTH))
-    return beside.select(*sites.columns, (reach + _MARGIN).alias("reach"))
+    return beside.select(*sites.columns, (reach * _SLACK + _MARGIN).alias("reach"))
 
 
 def _search(probes: DataFrame, sites: DataFrame, distance: Callable[[str, str], Column]) -> DataFrame:
@@ -119,8 +121,6 @@ def closest_pair(points: DataFrame) -> DataFrame:
         pairs = twins.withColumns({"neighbour": F.col("twin"), "distance": F.lit(0.0)})
     else:
         reach = _with_reach(sites).agg(F.min("reach")).first()[0] or _WHOLE_EARTH
-        # Beyond regional range, the shortest chord need not be the shortest way over the surface.
-        reach = reach * 1.0001 if reach < geodesy.REGIONAL_LIMIT else _WHOLE_EARTH
         pairs = _nearest_sites(sites.withColumn("reach", F.lit(reach)), sites)
     first, second = F.least("id", "neighbour").alias("first"), F.greatest("id", "neighbour").alias("second")
     return pairs.select(first, second, "group", "distance").orderBy("distance", "first", "second").limit(1)

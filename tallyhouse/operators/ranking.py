@@ -14,6 +14,7 @@ def ascending(*columns: str) -> list[Column]:
 
 
 def greatest_first(column: str, *tie_breaks: str) -> list[Column]:
+    """An order by ``column`` descending, then by the others ascending."""
     return [F.desc_nulls_first(column), *ascending(*tie_breaks)]
 
 
@@ -39,6 +40,7 @@ def top_ranks(rows: DataFrame, key: Sequence[str], column: str, k: int) -> DataF
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The first row of each key in ``order``."""
     return top_k(rows, key, order, 1, "_place").drop("_place")
 
 

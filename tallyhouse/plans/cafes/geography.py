@@ -41,6 +41,7 @@ def district_checks(placed: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def _points(venues: DataFrame) -> DataFrame:
+    """The venues that have a real place, in the shape that the distance operators take."""
     return venues.where(geodesy.is_on_earth("longitude", "latitude")).select(
         F.col("name").alias("id"),
         F.col("cafe_type").alias("group"),
@@ -49,12 +50,15 @@ def _points(venues: DataFrame) -> DataFrame:
 
 
 def closest_rivals(venues: DataFrame) -> DataFrame:
+    """The two venues of one type with the fewest metres between them."""
     return closest_pair(_points(venues)).toDF("name1", "name2", "cafe_type", "distance")
 
 
 def nearest_rivals(venues: DataFrame) -> DataFrame:
+    """Each venue's nearest other venue of its type, and the metres to it."""
     return nearest_neighbours(materialize(_points(venues))).toDF("name", "cafe_type", "rival", "distance")
 
 
 def rival_clusters(venues: DataFrame, radius: float) -> DataFrame:
+    """Each venue's cluster of rivals, named after the least name in it."""
     return proximity_clusters(_points(venues), radius).toDF("name", "cafe_type", "cluster", "cluster_size")

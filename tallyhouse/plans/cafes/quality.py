@@ -46,6 +46,7 @@ def unused_checks(reports: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def entity_checks(venues: DataFrame, managers: DataFrame) -> list[DataFrame]:
+    """No two venues, and no two managers, share a UUID."""
     return [
         repeated_keys("venues_key", venues, ["restaurant_uuid"]),
         repeated_keys("managers_key", managers, ["manager_uuid"]),
@@ -53,6 +54,7 @@ def entity_checks(venues: DataFrame, managers: DataFrame) -> list[DataFrame]:
 
 
 def tenure_checks(tenure: DataFrame, venues: DataFrame, managers: DataFrame) -> list[DataFrame]:
+    """Each pair of venue and manager appears once, and both exist."""
     return [
         repeated_keys("tenure_key", tenure, ["restaurant_uuid", "manager_uuid"]),
         orphans("tenure_venue_fk", tenure, "restaurant_uuid", venues, "restaurant_uuid"),
@@ -61,6 +63,7 @@ def tenure_checks(tenure: DataFrame, venues: DataFrame, managers: DataFrame) ->
 
 
 def sales_checks(sales: DataFrame, venues: DataFrame) -> list[DataFrame]:
+    """Each venue has one row a day, and exists."""
     return [
         repeated_keys("sales_key", sales, ["report_date", "restaurant_uuid"]),
         orphans("sales_venue_fk", sales, "restaurant_uuid", venues, "restaurant_uuid"),

@@ -91,5 +91,6 @@ def daily_checks(reports: DataFrame) -> DataFrame:
 
 
 def sales(reports: DataFrame, venues: DataFrame) -> DataFrame:
+    """The daily checks of the names that are venues, whatever type each report gave."""
     at_venues = daily_checks(reports).join(_venue_keys(venues), "cafe_name")
     return at_venues.select("report_date", "restaurant_uuid", "cafe_name", "avg_check")

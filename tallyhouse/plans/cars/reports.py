@@ -43,6 +43,7 @@ def brand_year_prices(sales: DataFrame) -> DataFrame:
 
 
 def monthly_prices(sales: DataFrame, year: int) -> DataFrame:
+    """The mean price in each month of a year that had sales."""
     # A date range reaches the Parquet scan, which a test on the extracted year would not.
     in_year = invoiced(sales).where(F.col("sale_date").between(date(year, 1, 1), date(year, 12, 31)))
     return (
@@ -96,5 +97,6 @@ def origin_price_ranges(sales: DataFrame) -> DataFrame:
 
 
 def clients_with_prefix(sales: DataFrame, prefix: str) -> DataFrame:
+    """The number of distinct clients whose phone, as written, starts with ``prefix``."""
     matching = with_buyer(sales).where(F.col("phone").startswith(prefix))
     return matching.agg(F.count_distinct(*CLIENT_KEY).alias("n_clients"))

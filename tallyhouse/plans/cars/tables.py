@@ -22,10 +22,12 @@ def clients(sales: DataFrame, stored: DataFrame | None = None, after: int = 0) -
 
 
 def colors(sales: DataFrame) -> DataFrame:
+    """The numbered colours. Nothing is trimmed, so the empty text can be one."""
     return extract_dimension(with_car(sales).select("color"))
 
 
 def countries(sales: DataFrame) -> DataFrame:
+    """The numbered origins of all sales, trimmed and upper-cased."""
     origins = sales.where(F.isnotnull("brand_origin"))
     return extract_dimension(origins.select(F.upper(F.trim("brand_origin")).alias("name")))
 
@@ -46,6 +48,7 @@ def brand_countries(sales: DataFrame) -> DataFrame:
 
 
 def numbered_brands(sales: DataFrame) -> DataFrame:
+    """``brand_countries`` with an id in the order of the brand names."""
     return number_rows(brand_countries(sales), ascending("brand"))
 
 

@@ -42,6 +42,7 @@ def mean_price(dishes: DataFrame, day: date, rest_id_part: str) -> DataFrame:
 
 
 def expensive_share(dishes: DataFrame, above: int) -> DataFrame:
+    """The fraction of open price entries above an amount; entries without a price count as not above."""
     return _open_prices(dishes).agg(F.try_divide(F.count_if(F.col("price") > above), F.count("*")).alias("share"))
 
 
@@ -56,9 +57,11 @@ def category_prices(dishes: DataFrame) -> DataFrame:
 
 
 def dishes_by_prefix(dishes: DataFrame, prefix: str) -> DataFrame:
+    """The dishes whose name starts with exactly this text."""
     return dishes.where(F.col("name").startswith(prefix)).select("object_id", "name")
 
 
 def partners_in_city(dishes: DataFrame, partner_type: str, city: str) -> DataFrame:
+    """Each partner of a type in a city once, however many dishes it has."""
     matching = dishes.where((F.col("partner_type") == partner_type) & (F.col("partner_city") == city))
     return matching.select("partner_id", F.col("partner_chain").alias("partner_name")).distinct()

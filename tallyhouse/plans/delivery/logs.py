@@ -24,6 +24,7 @@ _SKETCH_BITS = 14
 
 
 def quarters_of(year: int) -> QuarterLayout:
+    """The layout of one year's log: by the quarter in which a row was recorded."""
     return QuarterLayout("log_date", year, "log_quarter")
 
 
@@ -46,6 +47,7 @@ def partition_logs(logs: DataFrame, users: DataFrame, quarters: QuarterLayout) -
 
 
 def actions_on(logs: DataFrame, day: date) -> DataFrame:
+    """The rows whose action happened on a day, whenever it was recorded."""
     return logs.where(during(F.col("datetime"), day, day + timedelta(days=1)))
 
 

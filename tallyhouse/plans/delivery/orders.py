@@ -17,6 +17,7 @@ def order_lines(orders: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def orders_per_user(orders: DataFrame) -> DataFrame:
+    """The number of orders under each user id, with or without an account."""
     return orders.where(F.isnotnull("user_id")).groupBy("user_id").agg(F.count("*").alias("n_orders"))
 
 

@@ -9,6 +9,8 @@ LOG_YEAR = 2021
 
 @dataclass(frozen=True)
 class ReportParameters:
+    """The day, cities, names and limits that the daily reports are about."""
+
     today: date = date(2021, 12, 30)
     surnames: tuple[str, ...] = ("ВЕЛУМОРОВА", "ЗАРИТЕНИНА", "КУДЕЛОМОВА", "МИРОТАЛЁВА", "ТОЛИВАРСКАЯ", "ШЕНУКАРОВА")
     birthday_city: int = 1

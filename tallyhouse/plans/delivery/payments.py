@@ -20,6 +20,7 @@ def booked_payments(statuses: DataFrame) -> DataFrame:
 
 
 def payment_range(orders: DataFrame, statuses: DataFrame, city_id: int) -> DataFrame:
+    """The largest and smallest single payment in a city. An order enters the join as one row."""
     ranges = _bookings(statuses).groupBy("order_id").agg(
         F.max("payment_sum").alias("greatest"), F.min("payment_sum").alias("least")
     )

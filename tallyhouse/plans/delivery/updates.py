@@ -75,5 +75,6 @@ def write_logs(commit: Commit, user_logs: DataFrame, accepted_users: DataFrame,
 def write_taste_summary(
     commit: Commit, orders: DataFrame, dishes: DataFrame, accepted_users: DataFrame, today: date
 ) -> None:
+    """Store the taste shares up to yesterday, arranged for reading by date."""
     summary = tastes.taste_shares(orders, dishes, accepted_users, today)
     commit.replace("taste_summary", tastes.SUMMARY_LAYOUT.arrange(summary), tastes.SUMMARY_LAYOUT.partition)

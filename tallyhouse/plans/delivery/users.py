@@ -68,6 +68,7 @@ def _users_where(raw: DataFrame, condition: Column) -> DataFrame:
 
 
 def birthday_users(raw: DataFrame, city_id: int, day: date) -> DataFrame:
+    """A city's users who were born on this day and month, in any year."""
     celebrating = _users_where(raw, F.col("city_id") == city_id).where(has_anniversary("birth_date", day))
     return celebrating.select("user_id", "first_name", "last_name", "city_id", "gender")
 
@@ -84,5 +85,6 @@ def birthdays_around(raw: DataFrame, city_id: int, today: date, days: int) -> Da
 
 
 def users_by_surname(raw: DataFrame, surnames: Sequence[str]) -> DataFrame:
+    """The users with exactly one of these surnames, greatest id first."""
     named = _users_where(raw, F.col("last_name").isin(*surnames))
     return named.select("user_id", "first_name").orderBy(F.desc("user_id"))

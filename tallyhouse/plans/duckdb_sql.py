@@ -17,6 +17,7 @@ def mean(value: str, precision: int = 18) -> str:
 
 
 def calls(routine: str) -> str:
+    """Each call of one routine once."""
     return f"(SELECT DISTINCT * FROM routine_calls WHERE call_name = '{routine}')"
 
 

@@ -22,6 +22,7 @@ def opening_writes(employees: DataFrame) -> DataFrame:
 
 
 def with_opening(employees: DataFrame, writes: DataFrame) -> DataFrame:
+    """The opening writes of ``employees``, together with later ones."""
     return opening_writes(employees).union(writes.select(*WRITE_COLUMNS))
 
 
@@ -38,6 +39,7 @@ def history_rows(dated: DataFrame, after: int = 0) -> DataFrame:
 
 
 def history_checks(history: DataFrame, employees: DataFrame) -> list[DataFrame]:
+    """Every rate in the history is positive or unknown, and belongs to a known employee."""
     return [
         broken_rows(history, history_rate_positive=F.col("rate") <= 0),
         orphans("history_employee_fk", history, "employee_id", employees, "id"),
@@ -51,6 +53,7 @@ def daily_rates(dated: DataFrame) -> DataFrame:
 
 
 def rate_intervals(daily: DataFrame) -> DataFrame:
+    """The period for which each of ``daily_rates`` stayed in force."""
     return validity_intervals(daily, "employee_id", "from_date", "rate")
 
 

@@ -1,5 +1,7 @@
 """Parsing ``change_rates`` calls, whose argument is a JSON array of ``{employee_id, rate_change}``."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,28 +14,30 @@ CHANGE_LIMIT = 1_000_000
 _PLAIN_DECIMAL = r"\A[-+]?(?:\d+(?:\.\d*)?|\.\d+)\z"
 
 
-def _percent(tagged: Column) -> Column:
-    """A JSON number, or a string in plain decimal notation, that is within the limit; otherwise null."""
-    written = F.coalesce(
-        json_text.number_text(tagged), F.regexp_substr(json_text.string_value(tagged), F.lit(_PLAIN_DECIMAL))
-    )
-    # Sorting out by a double first keeps absurd exponents away from the exact casts.
-    rough = F.abs(written.cast("double"))
-    within_limit = (rough <= CHANGE_LIMIT) & (F.abs(written.try_cast("decimal(38,30)")) < CHANGE_LIMIT)
-    return F.when(rough < 1e-5, "0").when(within_limit, written).cast("decimal(12,4)")
+def _fields(element: Column) -> Column:
+    """The employee and the tagged change of one array element; null for an element that is no object."""
+    employee = F.lower(json_text.string_value(json_text.member(element, "employee_id")))
+    given = json_text.member(element, "rate_change")
+    return F.when(element.isNotNull(), F.struct(employee.alias("employee_id"), given.alias("given")))
 
 
-def parse_rate_calls(calls: DataFrame) -> DataFrame:
-    """The calls with their parsed ``changes``, and a ``reason`` on those that are invalid as a whole."""
+def _with_digits(change: Column) -> Column:
+    """Add ``digits``: the text of a JSON number, or of a string in plain decimal notation."""
+    quoted = F.regexp_substr(json_text.string_value(change["given"]), F.lit(_PLAIN_DECIMAL))
+    return change.withField("digits", F.coalesce(json_text.number_text(change["given"]), quoted))
 
-    def fields(element: Column) -> Column:
-        employee = F.lower(json_text.string_value(json_text.member(element, "employee_id")))
-        given = json_text.member(element, "rate_change")
-        return F.when(element.isNotNull(), F.struct(employee.alias("employee_id"), given.alias("given")))
 
-    def with_percent(change: Column) -> Column:
-        return change.withField("rate_change", _percent(change["given"]))
+def _with_percent(change: Column) -> Column:
+    """Add ``rate_change``: the digits at four decimals, if they are within the limit."""
+    digits = change["digits"]
+    # Sorting out by a double first keeps absurd exponents away from the exact casts.
+    rough = F.abs(digits.cast("double"))
+    within_limit = (rough <= CHANGE_LIMIT) & (F.abs(digits.try_cast("decimal(38,30)")) < CHANGE_LIMIT)
+    return change.withField("rate_change", F.when(rough < 1e-5, "0").when(within_limit, digits).cast("decimal(12,4)"))
+
 
+def parse_rate_calls(calls: DataFrame) -> DataFrame:
+    """The calls with their parsed ``changes``, and a ``reason`` on those that are invalid as a whole."""
     text, changes = F.col("rate_changes"), F.col("changes")
     elements = json_text.as_objects(F.when(json_text.is_array(text), json_text.tag_scalars(text)))
     faults = {
@@ -42,7 +46,7 @@ def parse_rate_calls(calls: DataFrame) -> DataFrame:
             changes, lambda change: change["given"].isNotNull() & change["rate_change"].isNull()
         ),
     }
-    parsed = calls.withColumn("changes", F.transform(F.transform(elements, fields), with_percent))
+    parsed = calls.withColumn("changes", reduce(F.transform, (_fields, _with_digits, _with_percent), elements))
     return parsed.withColumn("reason", first_reason(faults))
 
 
@@ -55,4 +59,5 @@ def change_items(parsed: DataFrame) -> DataFrame:
 
 
 def invalid_calls(parsed: DataFrame) -> DataFrame:
+    """The calls of which no change applies, with their text and the reason."""
     return parsed.where(F.isnotnull("reason")).drop("changes")

@@ -36,7 +36,7 @@ def _changed(rate: Column, change: Column) -> Column:
 
 
 def _mean_rate() -> Column:
-    return rounded_mean(F.col("rate").cast("decimal(19,0)"))
+    return rounded_mean(F.col("rate").cast("decimal(19,0)"), precision=21)
 
 
 def _indexed(percent: int, mean: Decimal | None) -> Column:

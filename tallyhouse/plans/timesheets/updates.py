@@ -42,6 +42,7 @@ def record_history(commit: Commit, employees: DataFrame, writes: DataFrame, open
 def replay_rates_with_history(
     commit: Commit, employees: DataFrame, routine_calls: DataFrame, opening_day: date
 ) -> None:
+    """``replay_rates``, with a history row for every write that it makes."""
     writes = materialize(replay_rates(commit, employees, routine_calls).writes())
     record_history(commit, employees, writes, opening_day)
 

@@ -65,6 +65,7 @@ def refused_closures(close_calls: DataFrame, closures: DataFrame) -> DataFrame:
 
 
 def with_notice_counts(projects: DataFrame, notices: DataFrame) -> DataFrame:
+    """Add ``n_notices``: how many requests to close a project were refused."""
     counts = notices.groupBy(F.col("project_id").alias("id")).count()
     return projects.join(counts, "id", "left").select(*projects.columns, F.zeroifnull("count").alias("n_notices"))
 
@@ -83,6 +84,7 @@ def judge_entries(entries: DataFrame, projects: DataFrame) -> DataFrame:
 
 
 def refused_entries(judged: DataFrame) -> DataFrame:
+    """The entries that do not reach the log, each with its message."""
     return judged.where(F.isnotnull("message")).drop("flagged")
 
 

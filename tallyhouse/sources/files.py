@@ -1,17 +1,22 @@
-"""Small metadata operations on any file system that the session's Hadoop configuration can reach."""
+"""Small metadata operations on any file system that the session's Hadoop configuration can reach.
+
+PySpark has no API for these, so this is the one module that calls into the JVM directly.
+"""
 
 import posixpath
 import uuid
+from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _matches(spark: SparkSession, pattern: str):
+def _matches(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
     file_system, location = _locate(spark, pattern)
     return file_system.globStatus(location) or []
 

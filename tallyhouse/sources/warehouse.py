@@ -30,6 +30,8 @@ _Keep = Callable[[list[str], list[str]], list[str]]
 
 @dataclass(frozen=True)
 class _Table:
+    """A table's entry in the manifest. Folders are relative to the table's own, one per load and partition."""
+
     schema: dict
     partition_by: str | None
     folders: list[str]
@@ -44,6 +46,8 @@ class _Table:
 
 @dataclass(frozen=True)
 class _Manifest:
+    """The whole warehouse after one commit."""
+
     version: int
     owner: str | None
     marks: dict[str, str]
@@ -200,6 +204,7 @@ class Commit:
         return self._tables[name].read(self._spark, f"{self._root}/{name}")
 
     def finish(self) -> dict[str, _Table]:
+        """Wait for all writes, and return the tables for the next manifest."""
         for name in list(self._running):
             self._await(name)
         return self._tables

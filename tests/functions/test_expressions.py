@@ -42,6 +42,11 @@ def test_ratios_round_once_and_away_from_zero(spark, dividend, divisor, expected
     assert ratio == (expected and Decimal(expected))
 
 
+def test_the_largest_ratio_that_fits_is_exact(spark):
+    ratio = numbers.rounded_ratio(F.lit(3 * 10**16 - 1), F.lit(3))
+    assert spark.range(1).select(ratio).first()[0] == Decimal("9999999999999999.67")
+
+
 def test_a_ratio_that_outgrows_its_type_fails(spark):
     with pytest.raises(ArithmeticException):
         spark.range(1).select(numbers.rounded_ratio(F.lit(10_000), F.lit(1), precision=6)).collect()

@@ -62,8 +62,9 @@ def test_nearest_neighbours_in_crowds_and_across_the_globe(scattered):
         assert (row.distance, distances[row.id][row.neighbour]) == (least, least)
 
 
-def test_far_neighbours_are_chosen_over_the_surface_not_through_the_earth():
-    places = [("a", 0, 0), ("a", 0, 50), ("a", 49.76, 0)]
+@pytest.mark.parametrize(("north", "east"), [(50, 49.76), (2.5, 2.4832790)])
+def test_neighbours_are_chosen_over_the_surface_not_through_the_earth(north, east):
+    places = [("a", 0, 0), ("a", 0, north), ("a", east, 0)]
     chords = _points(places).select("position.*").collect()
     assert math.dist(chords[0], chords[1]) < math.dist(chords[0], chords[2])
     assert min(_all_pairs(places))[1:] == (0, 2)

@@ -26,3 +26,13 @@ def test_hot_and_ordinary_keys_are_numbered_alike(spark, scattered):
     by_ranges = number_within(rows, ["key"], ascending("value"), "n", hot_rows=100)
     assert rows_of(by_ranges) == rows_of(by_window)
     assert largest_share(by_ranges) < 0.15 < largest_share(by_window)
+
+
+def test_numbers_survive_the_loss_of_everything_that_executors_hold(spark, scattered):
+    numbered = number_rows(spark.range(2000).selectExpr("uuid() AS token"), ascending("token"))
+    before = rows_of(numbered)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert rows_of(numbered) == before

@@ -92,6 +92,7 @@ def test_many_indexations_between_changes(spark, inbox):
 
 def test_the_history_continues_its_ids_and_records_writes_that_change_nothing(spark, inbox, output_dir):
     deliver(inbox, employees=employees(b=1000, a=None, c=0), routine_calls=[changes(1, ("b", 0), ("c", 5))])
+    jobs.hr_rate_history_seed(spark, inbox, output_dir)
     jobs.hr_rate_history(spark, inbox, output_dir)
     history = jobs.hr_rate_history(spark, deliver(inbox, routine_calls=[changes(2, ("c", 10))]), output_dir)
     expected = [(1, "a", None), (2, "b", 1000), (3, "b", 1000), (4, "c", 500), (5, "c", 550)]
