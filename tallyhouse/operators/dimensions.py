@@ -1,9 +1,10 @@
-"""Filling keyed tables: numbered dimensions, defaults, inserts that skip conflicts, and key lookups."""
+"""Filling keyed tables: numbered dimensions, types, defaults, inserts that skip conflicts, and key lookups."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.operators.constraints import any_null
 from tallyhouse.operators.numbering import number_rows
@@ -16,6 +17,11 @@ def extract_dimension(rows: DataFrame) -> DataFrame:
     return number_rows(rows.distinct(), ascending(*rows.columns))
 
 
+def as_declared(rows: DataFrame, schema: str) -> DataFrame:
+    """The columns of a declared table, in its order and types. A value that does not fit fails the job."""
+    return rows.to(StructType.fromDDL(schema))
+
+
 def with_defaults(rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
     """Add the default of each column that ``rows`` omit. An explicit null stays null."""
     return rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})

@@ -6,12 +6,21 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import json_text
 from tallyhouse.functions.text import derived_uuid, with_country_code
 from tallyhouse.operators.constraints import any_null
+from tallyhouse.operators.dimensions import as_declared
 from tallyhouse.operators.skew import splittable
 
 # The labels that a venue's type may have, and the country code that every manager's phone is given.
 VENUE_TYPES = ("coffee_shop", "restaurant", "bar", "pizzeria")
 COUNTRY_CODE = "+7"
 
+VENUES = "restaurant_uuid string, name string, cafe_type string, longitude double, latitude double, menu string"
+MANAGERS = "manager_uuid string, name string, phone string, phone_shared boolean"
+TENURE = """
+    restaurant_uuid string, manager_uuid string, cafe_name string, manager string, phone string,
+    start_date date, end_date date, experience string
+"""
+SALES = "report_date date, restaurant_uuid string, cafe_name string, avg_check decimal(6,2)"
+
 
 def has_venue_type() -> Column:
     return F.col("cafe_type").isin(*VENUE_TYPES)
@@ -43,7 +52,7 @@ def venues(reports: DataFrame) -> DataFrame:
         .groupBy("name")
         .agg(F.min(F.struct(age, "menu"))["menu"].alias("menu"))
     )
-    return places.join(menus, "name").select(derived_uuid("venue", "name").alias("restaurant_uuid"), "*")
+    return as_declared(places.join(menus, "name").withColumn("restaurant_uuid", derived_uuid("venue", "name")), VENUES)
 
 
 def manager_records(reports: DataFrame) -> DataFrame:
@@ -57,7 +66,7 @@ def flag_shared_phones(managers: DataFrame) -> DataFrame:
     """Add ``phone_shared``: whether another manager has the same non-null phone."""
     shared = managers.groupBy("phone").agg(F.count("*").alias("holders")).where("holders > 1")
     flagged = managers.join(splittable(shared), "phone", "left")
-    return flagged.select(*managers.columns, F.isnotnull("holders").alias("phone_shared"))
+    return as_declared(flagged.withColumn("phone_shared", F.isnotnull("holders")), MANAGERS)
 
 
 def service_spans(reports: DataFrame) -> DataFrame:
@@ -75,13 +84,13 @@ def _venue_keys(venues: DataFrame) -> DataFrame:
 
 def tenure(reports: DataFrame, venues: DataFrame, managers: DataFrame) -> DataFrame:
     """Each manager's time at each venue. Reports match managers by name, so two phones give two rows."""
-    return (
+    served = (
         service_spans(reports)
         .join(_venue_keys(venues), "cafe_name")
         .join(managers.withColumnRenamed("name", "manager"), "manager")
-        .select("restaurant_uuid", "manager_uuid", "cafe_name", "manager", "phone", "start_date", "end_date")
-        .withColumn("experience", F.datediff("end_date", "start_date").cast("string"))
+        .withColumn("experience", F.datediff("end_date", "start_date"))
     )
+    return as_declared(served, TENURE)
 
 
 def daily_checks(reports: DataFrame) -> DataFrame:
@@ -92,5 +101,4 @@ def daily_checks(reports: DataFrame) -> DataFrame:
 
 def sales(reports: DataFrame, venues: DataFrame) -> DataFrame:
     """The daily checks of the names that are venues, whatever type each report gave."""
-    at_venues = daily_checks(reports).join(_venue_keys(venues), "cafe_name")
-    return at_venues.select("report_date", "restaurant_uuid", "cafe_name", "avg_check")
+    return as_declared(daily_checks(reports).join(_venue_keys(venues), "cafe_name"), SALES)

@@ -35,10 +35,9 @@ REQUIRED = {"models": ["name", "brand_id"], "invoices": ["car_id", "color_id", "
 def key_checks(name: str, shop: Mapping[str, DataFrame]) -> list[DataFrame]:
     """The unique, not-null and foreign key checks of one of the shop's tables."""
     rows = shop[name]
-    checks = [
-        orphans(f"{name}_{column}_fk", rows, column, shop[parent], "id")
-        for column, parent in FOREIGN_KEYS.get(name, {}).items()
-    ]
+    checks = [repeated_keys(f"{name}_id_unique", rows, ["id"])]
+    for column, parent in FOREIGN_KEYS.get(name, {}).items():
+        checks.append(orphans(f"{name}_{column}_fk", rows, column, shop[parent], "id"))
     if name in UNIQUE_KEYS:
         checks.append(repeated_keys(f"{name}_unique", rows, UNIQUE_KEYS[name]))
     if name in REQUIRED:

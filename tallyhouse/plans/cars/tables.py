@@ -3,12 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.dimensions import extract_dimension, lookup_id, without_conflicts
+from tallyhouse.operators.dimensions import as_declared, extract_dimension, lookup_id, without_conflicts
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.ranking import ascending
 from tallyhouse.plans.cars.sales import CLIENT_KEY, MODEL_KEY, invoiced, with_buyer, with_car
 
-INVOICE_COLUMNS = ["car_id", "color_id", "client_id", "price", "discount", "sale_date"]
+CLIENTS = "id bigint, first_name string, last_name string, phone string"
+BRANDS = "id bigint, name string, country_id bigint"
+MODELS = "id bigint, name string, brand_id bigint, gasoline_consumption decimal(3,1)"
+INVOICES = """
+    id bigint, car_id bigint, color_id bigint, client_id bigint, price decimal(9,2), discount smallint, sale_date date
+"""
 
 
 def clients(sales: DataFrame, stored: DataFrame | None = None, after: int = 0) -> DataFrame:
@@ -18,7 +23,7 @@ def clients(sales: DataFrame, stored: DataFrame | None = None, after: int = 0) -
     """
     buyers = with_buyer(sales).select(*CLIENT_KEY, "person_name")
     unseen = without_conflicts(buyers, CLIENT_KEY, ascending("person_name"), stored)
-    return number_rows(unseen, ascending("person_name", "phone"), after=after).drop("person_name")
+    return as_declared(number_rows(unseen, ascending("person_name", "phone"), after=after), CLIENTS)
 
 
 def colors(sales: DataFrame) -> DataFrame:
@@ -60,13 +65,13 @@ def numbered_models(sales: DataFrame) -> DataFrame:
 def brand_table(brands: DataFrame, countries: DataFrame) -> DataFrame:
     """Numbered brands with their country as a key."""
     keyed = brands.join(countries.toDF("country_id", "country"), "country", "left")
-    return keyed.select("id", F.col("brand").alias("name"), "country_id")
+    return as_declared(keyed.withColumnRenamed("brand", "name"), BRANDS)
 
 
 def model_table(models: DataFrame, brands: DataFrame) -> DataFrame:
     """Numbered models with their brand as a key."""
     keyed = models.join(brands.select(F.col("id").alias("brand_id"), "brand"), "brand")
-    return keyed.select("id", F.col("model").alias("name"), "brand_id", "gasoline_consumption")
+    return as_declared(keyed.withColumnRenamed("model", "name"), MODELS)
 
 
 def invoices(sales: DataFrame, clients: DataFrame, colors: DataFrame, models: DataFrame) -> DataFrame:
@@ -76,8 +81,8 @@ def invoices(sales: DataFrame, clients: DataFrame, colors: DataFrame, models: Da
     keyed = lookup_id(keyed, clients, CLIENT_KEY, "client_id", strict=False)
     keyed = lookup_id(keyed, models, MODEL_KEY, "car_id")
     keyed = lookup_id(keyed, colors, ["color"], "color_id")
-    order = ascending("sale_date", "sale_id", "car_id", "color_id", "client_id", "price", "discount")
-    return number_rows(keyed.select("sale_id", *INVOICE_COLUMNS), order).drop("sale_id")
+    order = ("sale_date", "sale_id", "car_id", "color_id", "client_id", "price", "discount")
+    return as_declared(number_rows(keyed.select(*order), ascending(*order)), INVOICES)
 
 
 def invoice_details(

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.ranking import ascending
 from tallyhouse.operators.skew import sort_into_ranges, splittable
 from tallyhouse.plans.delivery import tastes, updates, users
+from tallyhouse.plans.delivery.logs import quarters_of
 from tallyhouse.plans.delivery.parameters import DEFAULTS, LOG_YEAR
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.inputs import input_fingerprint, read_input, read_inputs
 from tallyhouse.sources.layout import KeyLayout, MonthLayout
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Commit, Warehouse, row_counts
 
 STORE_TABLES = [
@@ -104,10 +104,15 @@ def food_partition_logs(
     logs, raw_users = read_inputs(spark, data_dir, "user_logs", "food_users")
     warehouse = Warehouse(spark, output_dir)
     with warehouse.commit() as commit:
-        updates.write_logs(commit, logs, materialize(users.retype_users(raw_users).select("user_id")), log_year)
+        updates.write_logs(commit, logs, users.accepted_ids(raw_users), log_year)
     return warehouse.read("user_logs")
 
 
+def stored_logs(warehouse: Warehouse, first: date, last: date, log_year: int = LOG_YEAR) -> DataFrame:
+    """The partitioned log from ``first`` to ``last`` inclusive. Only the quarters of those days are read."""
+    return quarters_of(log_year).between(warehouse.read("user_logs"), first, last)
+
+
 def food_taste_by_age(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = DEFAULTS.today
 ) -> DataFrame:

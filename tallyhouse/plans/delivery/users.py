@@ -52,6 +52,12 @@ def retype_users(raw: DataFrame) -> DataFrame:
     return first_per_key(typed, ["user_id"], [F.asc("raw_user_id")])
 
 
+def accepted_ids(raw: DataFrame) -> DataFrame:
+    """The ids of ``retype_users``, some more than once, without the work of choosing among their spellings."""
+    convertible, _ = quarantine(raw, _faults())
+    return convertible.select(cleaned_id().alias("user_id"))
+
+
 def rejected_users(raw: DataFrame, users: DataFrame) -> DataFrame:
     """The raw accounts that are not among ``users``, with the reason."""
     rejected = raw.join(users.select(F.col("raw_user_id").alias("user_id")), "user_id", "left_anti")

@@ -6,10 +6,11 @@ never overwritten while it is being read, and nothing is ever deleted. One job w
 """
 
 import json
+import logging
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
@@ -22,6 +23,8 @@ from pyspark.sql.types import StructType
 from tallyhouse.sources import files
 from tallyhouse.sources.scratch import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 _CONCURRENT_WRITES = 8
 
 # Given a table's folders and those of a new load, says which of the former stay.
@@ -126,9 +129,11 @@ class Warehouse:
 
         The token names the step's input, so a restarted job skips what is done and a retry changes nothing.
         """
-        if self.marks.get(step) != token:
-            with self.commit({step: token}) as commit:
-                write(commit)
+        if self.marks.get(step) == token:
+            logger.info("Skipping the step %r, which is already done for %s", step, token)
+            return
+        with self.commit({step: token}) as commit:
+            write(commit)
 
     def _table(self, name: str) -> _Table:
         if name not in self._manifest.tables:
@@ -139,12 +144,16 @@ class Warehouse:
     def _publishing(self, marks: Mapping[str, str]) -> Iterator["Commit"]:
         with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
             commit = Commit(self, self._manifest.tables, pool)
-            yield commit
-            tables = commit.finish()
+            try:
+                yield commit
+                tables = commit.finish()
+            finally:
+                commit.cancel()
         manifest = _Manifest(self._manifest.version + 1, self._manifest.owner, {**self.marks, **marks}, tables)
         path = f"{self.root}/_manifests/{manifest.version:010}.json"
         files.create_text(self.spark, path, json.dumps(asdict(manifest)))
         self._manifest = manifest
+        logger.info("Published version %d of %s", manifest.version, self.root)
 
 
 class Commit:
@@ -154,7 +163,7 @@ class Commit:
         self._spark, self._root = warehouse.spark, warehouse.root
         self._published = dict(tables)
         self._tables = dict(tables)
-        self._pool = pool
+        self._pool, self._job_tag = pool, f"commit-{uuid.uuid4().hex}"
         self._running: dict[str, list[tuple[Future, _Keep]]] = {}
 
     def before(self, name: str, default: DataFrame | None = None) -> DataFrame | None:
@@ -209,6 +218,12 @@ class Commit:
             self._await(name)
         return self._tables
 
+    def cancel(self) -> None:
+        """Stop the writes that are still running, so that a failed job does not wait for them."""
+        writes = [write for table_writes in self._running.values() for write, _ in table_writes]
+        while wait(writes, timeout=0.2).not_done:
+            self._spark.sparkContext.cancelJobsWithTag(self._job_tag)
+
     def _start(self, name: str, rows: DataFrame, keep: _Keep) -> None:
         spark, table = self._spark, self._tables[name]
         schema = StructType.fromJson(table.schema)
@@ -218,6 +233,7 @@ class Commit:
         path = f"{self._root}/{name}/{load}"
 
         def write() -> list[str]:
+            spark.sparkContext.addJobTag(self._job_tag)
             rows.to(schema).write.parquet(path, partitionBy=table.partition_by)
             if table.partition_by is None:
                 return [load]
@@ -227,9 +243,10 @@ class Commit:
         self._running.setdefault(name, []).append((running, keep))
 
     def _await(self, name: str) -> None:
-        for running, keep in self._running.pop(name, []):
+        for running, keep in self._running.get(name, []):
             table, written = self._tables[name], running.result()
             self._tables[name] = replace(table, folders=keep(table.folders, written) + written)
+        self._running.pop(name, None)
 
 
 def store(rows: DataFrame, output_dir: str | None, name: str, partition_by: str | None = None) -> DataFrame:

@@ -126,6 +126,8 @@ def test_the_partitioned_log_loses_no_row_and_a_rerun_replaces_it(spark, rough_d
     warehouse = Warehouse(spark, output_dir)
     assert stored.count() + warehouse.read("user_logs_rejected").count() == len(input_rows(rough_dir, "user_logs"))
     assert [folder[-13:] for folder in warehouse.folders("user_logs")] == [f"log_quarter={n}" for n in (1, 2, 3, 4)]
+    spring = store_jobs.stored_logs(warehouse, date(2021, 4, 1), date(2021, 6, 30))
+    assert rows_of(spring) == rows_of(stored.where("log_quarter = 2"))
 
 
 def test_lookups_by_any_key_share_one_copy_of_the_log(spark, inbox, output_dir):

@@ -28,6 +28,13 @@ def test_one_failed_write_publishes_none_of_the_tables(spark, output_dir):
     assert len(warehouse.unused_folders("a")) == 1
 
 
+def test_a_failed_commit_does_not_wait_for_its_other_writes(spark, output_dir):
+    endless = spark.range(10**18).where("xxhash64(id) = 0")
+    with pytest.raises(LookupError), Warehouse(spark, output_dir).commit() as commit:
+        commit.replace("a", endless)
+        raise LookupError
+
+
 def test_a_table_can_be_replaced_by_a_query_on_itself_and_nothing_is_deleted(spark, output_dir):
     first = store(spark.range(3), output_dir, "a")
     second = store(first.where("id > 0"), output_dir, "a")

@@ -88,7 +88,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, ordered: bool
     assert result.dtypes == types
     actual, expected = list(map(_comparable, result.collect())), list(map(_comparable, answer.fetchall()))
     extra, missing = Counter(actual) - Counter(expected), Counter(expected) - Counter(actual)
-    assert (list(extra)[:3], list(missing)[:3]) == ([], [])
+    assert (list(extra)[:3], list(missing)[:3]) == ([], []), f"extra and missing rows on {data_dir}"
     if ordered:
         assert actual == expected
 
