@@ -52,7 +52,7 @@ def number_text(tagged: Column) -> Column:
 
 def as_object(tagged: Column) -> Column:
     """An object as a map for ``member`` and ``members``; null for any other value."""
-    return F.from_json(F.when(_starts_with(tagged, "{"), tagged), "map<string,string>")
+    return F.from_json(tagged, "map<string,string>")
 
 
 def as_objects(tagged: Column) -> Column:

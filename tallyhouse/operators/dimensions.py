@@ -28,16 +28,22 @@ def with_defaults(rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
 
 
 def without_conflicts(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column], stored: DataFrame | None = None
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[Column],
+    stored: DataFrame | None = None,
+    nullable: Sequence[str] | None = None,
 ) -> DataFrame:
     """The rows that a table with a unique ``key`` accepts: the first of each key that is not yet ``stored``.
 
-    As under an SQL unique constraint, a key with a null in it never conflicts.
+    As under an SQL unique constraint, a key with a null in it never conflicts. Naming the ``nullable`` columns
+    of the key saves computing the others just to test them.
     """
-    keyed = first_per_key(rows.where(~any_null(*key)), key, order)
+    has_null = any_null(*(nullable or key))
+    keyed = first_per_key(rows.where(~has_null), key, order)
     if stored is not None:
         keyed = keyed.join(stored, list(key), "left_anti")
-    return keyed.unionByName(rows.where(any_null(*key)))
+    return keyed.unionByName(rows.where(has_null))
 
 
 def lookup_id(

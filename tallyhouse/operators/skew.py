@@ -37,21 +37,25 @@ def sort_into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFram
     return salted.repartitionByRange(*order, "_came_from").drop("_came_from").sortWithinPartitions(*order)
 
 
-def small_side(rows: DataFrame) -> DataFrame | None:
-    """Materialize the smaller side of a join, or give None if it is empty.
+def _measured_side(rows: DataFrame) -> tuple[DataFrame, int]:
+    size_as_text = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))))
+    rows, size = materialize_measuring(rows, size_as_text)
+    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows, size
+
+
+def small_side(rows: DataFrame) -> DataFrame:
+    """Compute the side of a join that should be small first, so that the other side need not be shuffled.
 
     It is broadcast only if its measured size allows. Otherwise the join shuffles and splits its hot keys.
     """
-    rows, size = materialize_measuring(rows, F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))))
-    if size is None:
-        return None
-    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
+    side, _ = _measured_side(rows)
+    return side
 
 
 def split_hot(rows: DataFrame, key: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
     """Separate the rows of keys with at most ``limit`` rows from the others, if there are any."""
-    hot_keys = small_side(rows.groupBy(*key).count().where(F.col("count") > limit).drop("count"))
-    if hot_keys is None:
+    hot_keys, size = _measured_side(rows.groupBy(*key).count().where(F.col("count") > limit).drop("count"))
+    if size == 0:
         return rows, None
     return same_key(rows, hot_keys, key, "left_anti"), same_key(rows, hot_keys, key, "left_semi")
 

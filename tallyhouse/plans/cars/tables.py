@@ -22,7 +22,7 @@ def clients(sales: DataFrame, stored: DataFrame | None = None, after: int = 0) -
     Buyers with the same names and phone are one client; without a phone, every sale has a client of its own.
     """
     buyers = with_buyer(sales).select(*CLIENT_KEY, "person_name")
-    unseen = without_conflicts(buyers, CLIENT_KEY, ascending("person_name"), stored)
+    unseen = without_conflicts(buyers, CLIENT_KEY, ascending("person_name"), stored, nullable=["phone"])
     return as_declared(number_rows(unseen, ascending("person_name", "phone"), after=after), CLIENTS)
 
 

@@ -36,12 +36,12 @@ def partition_logs(logs: DataFrame, users: DataFrame, quarters: QuarterLayout) -
     """
     user_ids = logs.where(F.isnotnull("user_id")).select("user_id").distinct()
     unknown = small_side(user_ids.join(users, "user_id", "left_anti").withColumn("is_unknown", F.lit(True)))
-    faults = {NO_QUARTER: ~quarters.fits(), "visitor or event is too long": too_long(**TEXT_LENGTHS)}
-    checked = logs
-    if unknown is not None:
-        checked = logs.join(unknown, "user_id", "left")
-        faults["unknown user"] = F.col("is_unknown")
-    accepted, rejected = quarantine(checked, faults)
+    faults = {
+        NO_QUARTER: ~quarters.fits(),
+        "visitor or event is too long": too_long(**TEXT_LENGTHS),
+        "unknown user": F.col("is_unknown"),
+    }
+    accepted, rejected = quarantine(logs.join(unknown, "user_id", "left"), faults)
     renumbered = accepted.select(*logs.columns).withColumn("log_id", F.monotonically_increasing_id() + 1)
     return quarters.with_partition(renumbered), rejected.select(*logs.columns, "reason")
 

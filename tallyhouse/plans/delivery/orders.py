@@ -70,13 +70,13 @@ def reprice_orders(orders: DataFrame, dishes: DataFrame) -> DataFrame:
         .groupBy("order_id")
         .agg(F.count("amount").cast("int").alias("n_priced"), F.sum("amount").alias("amount"))
     )
-    n_lines = F.zeroifnull(F.array_size("order_items"))
-    n_unpriced = n_lines - F.zeroifnull("n_priced")
+    billed = orders.select("order_id", "total_cost", F.zeroifnull(F.array_size("order_items")).alias("n_lines"))
+    n_unpriced = F.col("n_lines") - F.zeroifnull("n_priced")
     list_total = F.zeroifnull("amount").cast("decimal(28,2)")
     difference = F.when(n_unpriced == 0, F.col("total_cost") - list_total).cast("decimal(28,2)")
-    return orders.join(priced, "order_id", "left").select(
+    return billed.join(priced, "order_id", "left").select(
         "order_id",
-        n_lines.alias("n_lines"),
+        "n_lines",
         n_unpriced.alias("n_unpriced"),
         list_total.alias("list_total"),
         difference.alias("difference"),

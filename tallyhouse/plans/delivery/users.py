@@ -10,6 +10,7 @@ from tallyhouse.functions.dates import has_anniversary, parse_iso_date, parse_is
 from tallyhouse.functions.text import is_uuid
 from tallyhouse.operators.constraints import first_reason, quarantine, too_long
 from tallyhouse.operators.ranking import first_per_key
+from tallyhouse.operators.skew import small_side
 
 # The most characters that the retyped columns hold.
 TEXT_LENGTHS = {"first_name": 50, "last_name": 50, "gender": 6}
@@ -32,13 +33,10 @@ def _faults() -> dict[str, Column]:
     }
 
 
-def retype_users(raw: DataFrame) -> DataFrame:
-    """The convertible accounts, each with the ``raw_user_id`` it came from. Of one id's spellings the least wins.
-
-    The legacy ``registration_date`` is a copy of the birth date; ``registration_date_fixed`` is the real one.
-    """
-    convertible, _ = quarantine(raw, _faults())
-    typed = convertible.select(
+def _convertible(raw: DataFrame) -> DataFrame:
+    """The accounts without a fault in their new types, before one spelling of each id is chosen."""
+    sound, _ = quarantine(raw, _faults())
+    return sound.select(
         cleaned_id().alias("user_id"),
         "first_name",
         "last_name",
@@ -49,13 +47,23 @@ def retype_users(raw: DataFrame) -> DataFrame:
         parse_iso_timestamp(F.trim("registration_date")).alias("registration_date_fixed"),
         F.col("user_id").alias("raw_user_id"),
     )
-    return first_per_key(typed, ["user_id"], [F.asc("raw_user_id")])
+
+
+def _least_spellings(accounts: DataFrame) -> DataFrame:
+    return first_per_key(accounts, ["user_id"], [F.asc("raw_user_id")])
+
+
+def retype_users(raw: DataFrame) -> DataFrame:
+    """The convertible accounts, each with the ``raw_user_id`` it came from. Of one id's spellings the least wins.
+
+    The legacy ``registration_date`` is a copy of the birth date; ``registration_date_fixed`` is the real one.
+    """
+    return _least_spellings(_convertible(raw))
 
 
 def accepted_ids(raw: DataFrame) -> DataFrame:
     """The ids of ``retype_users``, some more than once, without the work of choosing among their spellings."""
-    convertible, _ = quarantine(raw, _faults())
-    return convertible.select(cleaned_id().alias("user_id"))
+    return _convertible(raw).select("user_id")
 
 
 def rejected_users(raw: DataFrame, users: DataFrame) -> DataFrame:
@@ -64,26 +72,27 @@ def rejected_users(raw: DataFrame, users: DataFrame) -> DataFrame:
     return rejected.withColumn("reason", first_reason({**_faults(), "id is taken by another spelling": F.lit(True)}))
 
 
-def _users_where(raw: DataFrame, condition: Column) -> DataFrame:
-    """The retyped users that meet a condition on columns which retyping leaves as they are.
+def _find_users(raw: DataFrame, condition: Column, birthdays: Sequence[date] = ()) -> DataFrame:
+    """The retyped users that meet a condition on their name or city and, if given, have one of the birthdays.
 
-    Only the ids that can meet it are converted, though in all their spellings, since one that doesn't may win.
+    Matches are found on the raw table, where the condition reaches the scan. Only their ids are then settled,
+    though in all spellings, since one that does not match may win.
     """
-    candidates = raw.where(condition).select(cleaned_id().alias("candidate"))
-    return retype_users(raw.join(candidates, cleaned_id() == F.col("candidate"), "left_semi")).where(condition)
+    celebrates = has_anniversary("birth_date", *birthdays) if birthdays else F.lit(True)
+    ids = small_side(_convertible(raw.where(condition)).where(celebrates).select("user_id"))
+    return _least_spellings(_convertible(raw).join(ids, "user_id", "left_semi")).where(condition & celebrates)
 
 
 def birthday_users(raw: DataFrame, city_id: int, day: date) -> DataFrame:
     """A city's users who were born on this day and month, in any year."""
-    celebrating = _users_where(raw, F.col("city_id") == city_id).where(has_anniversary("birth_date", day))
+    celebrating = _find_users(raw, F.col("city_id") == city_id, [day])
     return celebrating.select("user_id", "first_name", "last_name", "city_id", "gender")
 
 
 def birthdays_around(raw: DataFrame, city_id: int, today: date, days: int) -> DataFrame:
     """A city's users whose birthday is within ``days`` of today. ``born_in_window`` compares the year too."""
     window = [today + timedelta(offset) for offset in range(-days, days + 1)]
-    celebrating = _users_where(raw, F.col("city_id") == city_id).where(has_anniversary("birth_date", *window))
-    return celebrating.select(
+    return _find_users(raw, F.col("city_id") == city_id, window).select(
         "user_id",
         F.datediff(F.lit(today), "birth_date").alias("days_since_birth"),
         F.col("birth_date").between(window[0], window[-1]).alias("born_in_window"),
@@ -92,5 +101,5 @@ def birthdays_around(raw: DataFrame, city_id: int, today: date, days: int) -> Da
 
 def users_by_surname(raw: DataFrame, surnames: Sequence[str]) -> DataFrame:
     """The users with exactly one of these surnames, greatest id first."""
-    named = _users_where(raw, F.col("last_name").isin(*surnames))
+    named = _find_users(raw, F.col("last_name").isin(*surnames))
     return named.select("user_id", "first_name").orderBy(F.desc("user_id"))

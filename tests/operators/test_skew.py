@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import repeat_rows, same_key, splittable
+from tallyhouse.operators.skew import BROADCAST_BYTES, repeat_rows, same_key, small_side, splittable
 from tests.support import executed_plan, frame, largest_share, rows_of
 
 
@@ -21,3 +21,12 @@ def test_a_large_count_is_expanded_in_many_tasks():
     repeated = repeat_rows(frame("key string, n long", counts), "n")
     assert rows_of(repeated.groupBy("key").agg(F.count("*"))) == counts
     assert largest_share(repeated) < 0.3
+
+
+def test_a_side_is_broadcast_only_while_its_measured_size_allows(spark, scattered):
+    def plan(length):
+        side = spark.range(4).withColumn("text", F.repeat(F.lit("x"), length))
+        return executed_plan(spark.range(10).join(small_side(side), "id", "left_semi"))
+
+    assert "BroadcastHashJoin" in plan(100)
+    assert "Broadcast" not in plan(BROADCAST_BYTES // 4)

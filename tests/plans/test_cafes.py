@@ -53,7 +53,7 @@ def test_yearly_change_reaches_across_gaps_and_never_divides_by_zero():
 
 
 def test_menus_with_repeated_keys_and_strange_prices():
-    menu = r"""{"P": {"gone": 1}, "text": "{\"x\": 1}", "list": [], "\u0050": {
+    menu = r"""{"P": {"gone": 1}, "text": "{\"x\": 1}", "list": [{"x": 1}], "number": 5, "\u0050": {
         "b": 1, "b": "070", "a": 70, "c": 99.0, "d": 1e2, "e": null, "f": 1234567890, "g": "99\n", "h": -5}}"""
     venues = frame("name string, cafe_type string, menu string", [("A", "bar", menu), ("B", "bar", '{"P": {}}')])
     prices = {"a": 70, "b": 70, **dict.fromkeys("cdefg"), "h": -5}

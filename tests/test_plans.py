@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job still works on large tables."""
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tallyhouse.plans.cafes import jobs as cafe_jobs
 from tallyhouse.plans.cars import jobs as car_jobs
@@ -26,16 +27,37 @@ EXPECTED_IN_PLAN = {
 }
 
 
+@pytest.fixture
+def plans_of(spark, monkeypatch):
+    """Run a job, and give the plans of its result and of everything that it checkpoints on the way."""
+    plans, checkpoint = [], DataFrame.checkpoint
+
+    def recording_checkpoint(rows):
+        kept = checkpoint(rows)
+        plans.append(executed_plan(rows))
+        return kept
+
+    def run(job, data_dir):
+        plans.append(executed_plan(job(spark, data_dir)))
+        return "\n".join(plans)
+
+    monkeypatch.setattr(DataFrame, "checkpoint", recording_checkpoint)
+    return run
+
+
 @pytest.mark.parametrize("job", EXPECTED_IN_PLAN, ids=lambda job: job.__name__)
-def test_filters_columns_and_limits_are_applied_early(spark, samples, job):
-    assert EXPECTED_IN_PLAN[job] in executed_plan(job(spark, f"{samples}/sf0.01"))
+def test_filters_columns_and_limits_are_applied_early(plans_of, samples, job):
+    assert EXPECTED_IN_PLAN[job] in plans_of(job, f"{samples}/sf0.01")
 
 
 @pytest.mark.parametrize(
     "job",
     [
         car_jobs.car_origin_price_range,
+        car_jobs.car_invoices,
         cafe_jobs.cafe_district_checks,
+        cafe_jobs.cafe_nearest_rival,
+        cafe_jobs.cafe_venue_clusters,
         cafe_jobs.cafe_top_by_check,
         timesheet_jobs.hr_project_labour_cost,
         report_jobs.food_order_latest_status,
@@ -46,7 +68,7 @@ def test_filters_columns_and_limits_are_applied_early(spark, samples, job):
     ],
     ids=lambda job: job.__name__,
 )
-def test_joins_work_on_keys_and_need_no_broadcast(spark, samples, scattered, job):
-    plan = executed_plan(job(spark, f"{samples}/sf0.001"))
+def test_joins_work_on_keys_and_need_no_broadcast(plans_of, samples, scattered, job):
+    plan = plans_of(job, f"{samples}/sf0.001")
     assert "Join" in plan
     assert [slow for slow in ("Cartesian", "NestedLoop", "Broadcast", "EvalPython") if slow in plan] == []
