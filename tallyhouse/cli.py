@@ -76,6 +76,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output-dir", required=_stores_tables(job), help="the warehouse to store tables in")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         command.add_argument("--show", type=int, default=20, metavar="N", help="result rows to print")
+        command.add_argument("--explain", action="store_true", help="print the plan of the result")
         for parameter in optional:
             if parameter.name != "output_dir":
                 _add_option(command, parameter.name, parameter.annotation, parameter.default)
@@ -90,6 +91,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     job = JOBS[options["job"]]
     result = job(build_session(options["master"]), *(_argument(parameter, options) for parameter in _parameters(job)))
+    if options["explain"]:
+        result.explain("formatted")
     if options["output_dir"] and not _stores_tables(job):
         result = store(result, options["output_dir"], options["job"])
     if options["show"]:

@@ -27,6 +27,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str = "id", afte
     part = F.shiftright("_place", _PLACE_BITS).cast("int")
     placed, last_part = materialize_measuring(placed, F.max(part))
 
+    # One number per partition is all that is collected.
     sizes = dict(placed.groupBy(part).count().collect()) if last_part else {}
     firsts = accumulate((sizes.get(earlier, 0) for earlier in range(last_part or 0)), initial=after + 1)
     first_of_part = literal_array(firsts, "bigint")[part]

@@ -29,7 +29,10 @@ def payment_range(orders: DataFrame, statuses: DataFrame, city_id: int) -> DataF
 
 
 def payment_quantiles(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Each city's exact range of payments and estimated quantiles, from summaries of bounded size."""
+    """Each city's exact range of payments and estimated quantiles, from summaries of bounded size.
+
+    Every quantile is one of the payments, as long as sums have no more than the 15 digits that a double keeps.
+    """
     estimates = F.percentile_approx("payment_sum", list(QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
         payments.where(F.isnotnull("payment_sum"))

@@ -41,15 +41,15 @@ def _active_features() -> Column:
 def _fitted_risk(past: DataFrame) -> Column:
     """Fit the model and return it as an expression; with nothing to learn from, the risk is one half."""
     cells = past.groupBy("active", F.col("unpaid").cast("double").alias("label")).count()
+    one_hot = F.expr(f"transform(sequence(0, {_N_FEATURES - 1}), i -> double(array_contains(active, i)))")
     # The cells are bounded in number, and summing them in one fixed order makes the fit exactly repeatable.
     ordered = cells.repartition(1).sortWithinPartitions("active", "label")
-    cells, labels = materialize_measuring(ordered, F.collect_set("label"))
+    encoded = ordered.withColumn("features", array_to_vector(one_hot))
+    cells, labels = materialize_measuring(encoded, F.collect_set("label"))
     if len(labels) < 2:
         return F.lit(labels[0] if labels else 0.5)
 
-    one_hot = F.expr(f"transform(sequence(0, {_N_FEATURES - 1}), i -> double(array_contains(active, i)))")
-    regression = LogisticRegression(weightCol="count", regParam=_REGULARISATION, tol=_TOLERANCE)
-    model = regression.fit(cells.withColumn("features", array_to_vector(one_hot)))
+    model = LogisticRegression(weightCol="count", regParam=_REGULARISATION, tol=_TOLERANCE).fit(cells)
     weights = literal_array(model.coefficients.toArray().tolist(), "double")
     log_odds = F.aggregate("active", F.lit(model.intercept), lambda total, feature: total + weights[feature])
     return 1 / (1 + F.exp(-log_odds))

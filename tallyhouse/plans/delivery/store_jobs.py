@@ -133,14 +133,16 @@ def food_clustered_lookup(
     value: str = "7e57ab1e-20c4-4d19-8b63-5a90f2d7c002",
     include: tuple[str, ...] = ("event", "datetime"),
     order_by: str = "datetime",
+    buckets: int = KeyLayout.buckets,
 ) -> DataFrame:
     """Fetch one visitor's events from a copy of the log that is arranged for such lookups.
 
-    The copy is written on first use and whenever the log has changed.
+    The copy is written on first use and whenever the log has changed. A lookup opens one of its ``buckets``
+    and skips the row groups of other keys there, so a large log deserves more of them.
     """
-    layout, warehouse, table = KeyLayout(key), Warehouse(spark, output_dir), f"user_logs_by_{key}"
+    layout, warehouse, table = KeyLayout(key, buckets), Warehouse(spark, output_dir), f"user_logs_by_{key}"
     arranged = layout.arrange(read_input(spark, data_dir, "user_logs"), include)
-    token = f"{input_fingerprint(spark, data_dir, 'user_logs')}; with {', '.join(include)}"
+    token = f"{input_fingerprint(spark, data_dir, 'user_logs')}; {buckets} buckets with {', '.join(include)}"
     warehouse.run_step(table, token, lambda commit: commit.replace(table, arranged, layout.partition))
     return sort_into_ranges(layout.lookup(warehouse.read(table), value), ascending(order_by))
 

@@ -78,7 +78,8 @@ def test_risk_with_nothing_or_only_one_outcome_to_learn_from(months, expected):
     assert rows_of(risk.score_orders(labelled, date(2021, 10, 1))) == [(11, True, expected)]
 
 
-def test_the_forecast_beats_each_cafes_mean(spark, samples, output_dir):
+def test_the_forecast_beats_each_cafes_mean(spark, samples, output_dir, caplog):
+    caplog.set_level("INFO", logger="tallyhouse")
     data_dir = f"{samples}/sf0.01"
     forecast = cafe_jobs.cafe_check_forecast(spark, data_dir, output_dir)
     days = """SELECT cafe_name, report_date, max(avg_check) AS actual,
@@ -92,6 +93,7 @@ def test_the_forecast_beats_each_cafes_mean(spark, samples, output_dir):
     assert model_error < 0.65 * baseline_error
     reported = Warehouse(spark, output_dir).read("check_forecast_errors").first()
     assert (reported.model_error, reported.baseline_error) == pytest.approx((model_error, baseline_error))
+    assert str(reported.model_error) in caplog.text
 
 
 def test_forecasts_depend_neither_on_later_checks_nor_on_partitioning(spark, rough_dir):

@@ -19,6 +19,11 @@ def test_a_report_takes_typed_options_and_is_stored_on_request(spark, samples, o
     assert rows_of(Warehouse(spark, output_dir).read("car_monthly_price"), "year") == [(2019,)] * 12
 
 
+def test_a_plan_can_be_shown_without_running_the_report(samples, capsys):
+    cli.main(["food_dishes_by_prefix", f"{samples}/sf0.001", "--prefix", "sup", "--explain", "--show", "0"])
+    assert "StringStartsWith(name,sup)" in capsys.readouterr().out
+
+
 def test_grouped_parameters_become_options(spark, inbox, output_dir):
     for order_id in (1, 2):
         deliver(inbox, order_statuses=[{"order_id": order_id, "status_id": 1}])
