@@ -20,17 +20,19 @@ def _stars(edges: DataFrame, seed: int) -> DataFrame:
     """For each task and each ``node`` that it sees, the ``centre`` that its edges connect the node to."""
 
     # Nested, so that it is sent to the executors by value and they need not have this package.
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_centres(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
         if not batches:
             return
         part = pa.Table.from_batches(batches)
+        # Nodes are numbered in the order of their ranks, so the least number of a component is its centre.
         by_rank = np.argsort(np.concatenate([part["a_rank"], part["b_rank"]]))
         ends = pa.concat_arrays(part["a"].chunks + part["b"].chunks).take(by_rank).dictionary_encode()
         codes = np.empty(len(by_rank), np.int64)
         codes[by_rank] = ends.indices
         a, b = np.split(codes, 2)
         centre = np.arange(len(ends.dictionary))
+        # Hook the greater end of each edge onto the lesser one, then shorten all paths, until no edge is left.
         while (a != b).any():
             np.minimum.at(centre, np.maximum(a, b), np.minimum(a, b))
             while (centre != centre[centre]).any():
@@ -44,7 +46,7 @@ def _stars(edges: DataFrame, seed: int) -> DataFrame:
     ranked = both_ways.hint("rebalance", "a").withColumns(
         {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in "ab"}
     )
-    return ranked.mapInArrow(contract, f"node {node_type}, centre {node_type}")
+    return ranked.mapInArrow(find_centres, f"node {node_type}, centre {node_type}")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -27,12 +27,14 @@ _BLOCK = 6
 # In boxes of this size in metres, a witness stands for every point to well within a millimetre.
 _FINEST_BOX = 1e-4
 
+# The least distance that any two points of the boxes ``a`` and ``b`` can have.
 _GAP = "sqrt({})".format(
     " + ".join(f"pow(greatest(a.low.{c} - b.high.{c}, b.low.{c} - a.high.{c}, 0), 2)" for c in AXES)
 )
 
 
 def _box_name(side: float) -> str:
+    """SQL for the name of the box with this side that a point of its group lies in."""
     return f"concat_ws(' ', {', '.join(f'floor(position.{axis} / {side}D)' for axis in AXES)}, `group`)"
 
 
@@ -56,6 +58,7 @@ def _nearby_cubes(cubes: DataFrame, side: float, radius: float) -> DataFrame:
     block = _BLOCK * side
     probes, homes = cubes.select("group", F.col("box").alias("a")), cubes.select("group", F.col("box").alias("b"))
     for axis in AXES:
+        # A cube lives in the block of its low corner, which may be a side further away than its nearest point.
         first, last = f"a.low.{axis} - {radius + side}D", f"a.high.{axis} + {radius}D"
         blocks = f"sequence(floor(({first}) / {block}D), floor(({last}) / {block}D))"
         probes = probes.withColumn(axis, F.explode(F.expr(blocks)))
@@ -71,9 +74,10 @@ def _nearby_parts(undecided: DataFrame, boxes: DataFrame) -> DataFrame:
     return undecided
 
 
-def _judge(pairs: DataFrame, radius: float) -> DataFrame:
+def _decide(pairs: DataFrame, radius: float) -> DataFrame:
     """The pairs of boxes that are ``linked`` or may yet be, with their cubes as ``a`` and ``b``."""
     linked = f"exists(a.witnesses, p -> exists(b.witnesses, q -> {chord_sql('p', 'q')} <= {radius}D))"
+    # Exploding drops the pairs that are settled as apart; a filter would compare their witnesses a second time.
     verdict = f"CASE WHEN {linked} THEN array(true) WHEN NOT (a.complete AND b.complete) THEN array(false) END"
     return pairs.where(f"{_GAP} <= {radius}D").selectExpr(
         "a.cube AS a", "b.cube AS b", "a.name AS a_name", "b.name AS b_name", f"explode({verdict}) AS linked"
@@ -81,18 +85,19 @@ def _judge(pairs: DataFrame, radius: float) -> DataFrame:
 
 
 def _linked_cubes(points: DataFrame, side: float, radius: float) -> DataFrame:
+    """The pairs ``(a, b)`` of cubes that have two points within the radius. Each pass halves the open boxes."""
     any_open = ~F.bool_and("linked")
     pairs = _nearby_cubes(materialize(_boxes(points, side)), side, radius)
-    judged, unsettled = materialize_measuring(_judge(pairs, radius), any_open)
-    links = judged.where("linked").select("a", "b")
+    decided, unsettled = materialize_measuring(_decide(pairs, radius), any_open)
+    links = decided.where("linked").select("a", "b")
     while unsettled and side > _FINEST_BOX:
-        undecided = judged.where("NOT linked").join(links, ["a", "b"], "left_anti")
+        undecided = decided.where("NOT linked").join(links, ["a", "b"], "left_anti")
         wanted = undecided.select(F.explode(F.array("a_name", "b_name")).alias("wanted")).distinct()
         points = scratch_table(points.join(splittable(wanted), F.expr(f"{_box_name(side)} = wanted"), "left_semi"))
         side /= 2
         pairs = _nearby_parts(undecided, scratch_table(_boxes(points, side)))
-        judged, unsettled = materialize_measuring(_judge(pairs, radius), any_open, scratch_table)
-        links = links.union(judged.where("linked").select("a", "b").distinct())
+        decided, unsettled = materialize_measuring(_decide(pairs, radius), any_open, scratch_table)
+        links = links.union(decided.where("linked").select("a", "b").distinct())
     return links
 
 

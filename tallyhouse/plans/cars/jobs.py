@@ -14,8 +14,7 @@ from tallyhouse.plans.cars import quality, reports, tables
 from tallyhouse.plans.cars.sales import parse_sales, uninvoiced
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.csv_files import read_csv, write_csv
-from tallyhouse.sources.files import fingerprint
-from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.inputs import fingerprint, read_input
 from tallyhouse.sources.schemas import INPUT_SCHEMAS
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.warehouse import Commit, Warehouse, store

@@ -52,11 +52,3 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(path)
-
-
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """The path with its file count, size and modification time."""
-    file_system, location = _locate(spark, path)
-    summary = file_system.getContentSummary(location)
-    modified = file_system.getFileStatus(location).getModificationTime()
-    return f"{path}: {summary.getFileCount()} files, {summary.getLength()} bytes, modified {modified}"

@@ -1,8 +1,8 @@
 """Input tables: ``<data_dir>/<table>.parquet``, either one file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.sources import files
 from tallyhouse.sources.schemas import INPUT_SCHEMAS
 
 
@@ -26,6 +26,13 @@ def stream_input(spark: SparkSession, data_dir: str, table: str, files_per_batch
     return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
 
 
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """Text that changes with the name, size or time of any file under the paths. No content is read."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    n_files, digest = found.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{n_files} files with digest {digest}"
+
+
 def input_fingerprint(spark: SparkSession, data_dir: str, *tables: str) -> str:
-    """Text that changes when one of the tables does, so that a rerun can tell old input from new."""
-    return "; ".join(files.fingerprint(spark, input_path(data_dir, table)) for table in tables)
+    """The fingerprint of input tables, by which a rerun tells old input from new."""
+    return fingerprint(spark, *(input_path(data_dir, table) for table in tables))

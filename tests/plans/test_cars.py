@@ -106,3 +106,13 @@ def test_a_load_with_a_broken_key_publishes_no_table_and_resumes_after_staging(s
     finished = Warehouse(spark, output_dir)
     assert finished.folders("staging") == stopped.folders("staging")
     assert rows_of(finished.read("rejected_sales"), "reason") == [("no buyer",), ("no car",)]
+
+
+def test_an_export_that_was_corrected_in_place_is_staged_again(spark, tmp_path, output_dir):
+    export = tmp_path / "csv" / "sales.csv"
+    export.parent.mkdir()
+    header = "id,auto,gasoline_consumption,price,sale_date,person_name,phone,discount,brand_origin"
+    for price in (10, 20):
+        export.write_text(f'{header}\n1,"Volta One, red",null,{price},2022-01-01,ann lee,1,0,null\n')
+        staged = jobs.stage_sales(Warehouse(spark, output_dir), str(export.parent))
+        assert rows_of(staged, "price") == [(price,)]
