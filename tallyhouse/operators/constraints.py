@@ -72,5 +72,5 @@ def first_reason(faults: Mapping[str, Column]) -> Column:
 
 def quarantine(rows: DataFrame, faults: Mapping[str, Column]) -> tuple[DataFrame, DataFrame]:
     """Split rows into the sound ones and the others, which gain a ``reason``. Each row is in one part."""
-    judged = rows.withColumn("reason", first_reason(faults))
-    return judged.where(F.isnull("reason")).drop("reason"), judged.where(F.isnotnull("reason"))
+    assessed = rows.withColumn("reason", first_reason(faults))
+    return assessed.where(F.isnull("reason")).drop("reason"), assessed.where(F.isnotnull("reason"))

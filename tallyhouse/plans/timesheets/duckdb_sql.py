@@ -144,7 +144,7 @@ _CLOSURES = f"""(
 
 PROJECT_BONUSES = f"SELECT * EXCLUDE (call_id) FROM ({_bonuses('SELECT * FROM work_logs')})"
 
-JUDGED_ENTRIES = f"""(
+ASSESSED_ENTRIES = f"""(
     SELECT call_id, called_at, employee_id, project_id, work_date, work_hours,
            (work_hours > 16 OR called_at::DATE - work_date NOT BETWEEN 0 AND 7) IS true AS flagged,
            CASE WHEN NOT is_active THEN 'Project closed'
@@ -154,14 +154,14 @@ JUDGED_ENTRIES = f"""(
 ACCEPTED_ENTRIES = f"""
     SELECT call_id, employee_id, project_id, work_date, work_hours, nullif(flagged, false) AS required_review,
            flagged AS required_review_fixed
-    FROM {JUDGED_ENTRIES} WHERE message IS NULL"""
+    FROM {ASSESSED_ENTRIES} WHERE message IS NULL"""
 
-REFUSED_ENTRIES = f"SELECT * EXCLUDE (called_at, flagged) FROM {JUDGED_ENTRIES} WHERE message IS NOT NULL"
+REFUSED_ENTRIES = f"SELECT * EXCLUDE (called_at, flagged) FROM {ASSESSED_ENTRIES} WHERE message IS NOT NULL"
 
 _TIMELY_ENTRIES = f"""
     SELECT e.call_id, 'entry' AS source, employee_id, project_id, work_date, work_hours,
            flagged AS required_review, false AS is_paid
-    FROM {JUDGED_ENTRIES} e LEFT JOIN {_CLOSURES} c USING (project_id)
+    FROM {ASSESSED_ENTRIES} e LEFT JOIN {_CLOSURES} c USING (project_id)
     WHERE message IS NULL AND (c.call_id IS NULL OR (e.called_at, e.call_id) < (c.called_at, c.call_id))"""
 
 REPLAYED_LOGS = f"""

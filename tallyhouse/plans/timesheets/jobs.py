@@ -198,7 +198,7 @@ def hr_log_work(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def hr_log_work_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the entries that are refused, each with the reason."""
     projects, calls = read_inputs(spark, data_dir, "projects", "routine_calls")
-    return work.refused_entries(work.judge_entries(calls_to(calls, "log_work"), projects))
+    return work.refused_entries(work.assess_entries(calls_to(calls, "log_work"), projects))
 
 
 def hr_timesheet_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -58,10 +58,10 @@ def close_projects(commit: Commit, projects: DataFrame, routine_calls: DataFrame
 
 def log_work(commit: Commit, projects: DataFrame, routine_calls: DataFrame) -> DataFrame:
     """Append the new entries to the log or to the refused ones, and return the log rows added."""
-    judged = work.judge_entries(claim_calls(commit, routine_calls, "log_work"), projects)
-    accepted = work.accepted_entries(judged)
+    assessed = work.assess_entries(claim_calls(commit, routine_calls, "log_work"), projects)
+    accepted = work.accepted_entries(assessed)
     commit.append("work_logs", accepted)
-    commit.append("refused_entries", work.refused_entries(judged))
+    commit.append("refused_entries", work.refused_entries(assessed))
     return accepted
 
 
@@ -69,7 +69,7 @@ def replay_timesheets(commit: Commit, projects: DataFrame, work_logs: DataFrame,
     """Apply new entries and closures as if one by one.
 
     Only a project's first closure matters, and it never depends on an entry. So closures are settled first,
-    entries are judged against them, and every accepted entry of a closing project counts toward its bonus.
+    entries are assessed against them, and every accepted entry of a closing project counts toward its bonus.
     """
     earlier = commit.start_from("work_logs", work.imported_logs(work_logs))
     closures = close_projects(commit, projects, routine_calls)

@@ -70,7 +70,7 @@ def with_notice_counts(projects: DataFrame, notices: DataFrame) -> DataFrame:
     return projects.join(counts, "id", "left").select(*projects.columns, F.zeroifnull("count").alias("n_notices"))
 
 
-def judge_entries(entries: DataFrame, projects: DataFrame) -> DataFrame:
+def assess_entries(entries: DataFrame, projects: DataFrame) -> DataFrame:
     """Give each entry a ``message`` if it is refused, and say whether it is ``flagged`` for review.
 
     Pass the projects through ``with_closures`` to let a closure stop the entries that come after it.
@@ -83,9 +83,9 @@ def judge_entries(entries: DataFrame, projects: DataFrame) -> DataFrame:
     )
 
 
-def refused_entries(judged: DataFrame) -> DataFrame:
+def refused_entries(assessed: DataFrame) -> DataFrame:
     """The entries that do not reach the log, each with its message."""
-    return judged.where(F.isnotnull("message")).drop("flagged")
+    return assessed.where(F.isnotnull("message")).drop("flagged")
 
 
 def _as_log_rows(rows: DataFrame, source: str) -> DataFrame:
@@ -103,20 +103,19 @@ def imported_logs(work_logs: DataFrame) -> DataFrame:
     return _as_log_rows(work_logs, "import")
 
 
-def accepted_entries(judged: DataFrame) -> DataFrame:
+def accepted_entries(assessed: DataFrame) -> DataFrame:
     """The accepted entries as unpaid log rows."""
-    return _as_log_rows(judged.where(F.isnull("message")).withColumnRenamed("flagged", "required_review"), "entry")
+    return _as_log_rows(assessed.where(F.isnull("message")).withColumnRenamed("flagged", "required_review"), "entry")
 
 
 def bonuses(closures: DataFrame, logs: DataFrame) -> DataFrame:
     """Log rows that share the saved hours of each closing project equally among those who worked on it."""
     closing = closures.where(~any_null("closed_by", "estimated_time")).withColumnRenamed("id", "project_id")
-    workers = (
+    workers = materialize(
         logs.groupBy("project_id", "employee_id")
         .agg(F.sum("work_hours").alias("hours"))
         .join(closing, "project_id", "left_semi")
     )
-    workers = materialize(workers)
     teams = workers.groupBy("project_id").agg(F.sum("hours").alias("spent"), F.count("employee_id").alias("n_workers"))
     saved = F.col("estimated_time") - F.col("spent")
     # With no known hours at all the saving is unknown, and the bonus is the cap.

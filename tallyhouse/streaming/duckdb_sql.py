@@ -2,7 +2,7 @@
 
 from tallyhouse.plans.cars.duckdb_sql import INVOICED_SALES
 from tallyhouse.plans.delivery.duckdb_sql import TASTED_LINES
-from tallyhouse.plans.timesheets.duckdb_sql import JUDGED_ENTRIES, RATE_STEPS
+from tallyhouse.plans.timesheets.duckdb_sql import ASSESSED_ENTRIES, RATE_STEPS
 
 CLIENT_TOTALS_WITHOUT_IDS = f"""
     SELECT first_name, last_name, phone, count(*) AS n_invoices,
@@ -22,7 +22,7 @@ ENTRY_TALLIES = f"""
     SELECT project_id, count(*) - count(message) AS n_accepted,
            count(*) FILTER (flagged AND message IS NULL) AS n_flagged, count(message) AS n_refused,
            coalesce(sum(work_hours) FILTER (message IS NULL), 0)::BIGINT AS accepted_hours
-    FROM {JUDGED_ENTRIES} GROUP BY 1"""
+    FROM {ASSESSED_ENTRIES} GROUP BY 1"""
 
 CURRENT_STATUSES = """
     SELECT order_id, status_id, status_dt, max(status_id) OVER per_order AS max_status_id,

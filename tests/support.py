@@ -43,6 +43,12 @@ def deliver(data_dir: Path | str, **tables: Iterable[Mapping]) -> str:
     return str(data_dir)
 
 
+def link_tables(source_dir: str, data_dir: Path, without: str) -> None:
+    """Make all input tables of one folder but one appear in another."""
+    for name in INPUT_SCHEMAS.keys() - {without}:
+        (data_dir / f"{name}.parquet").symlink_to(Path(source_dir, f"{name}.parquet").resolve())
+
+
 def call(call_id: int, routine: str, **values) -> dict:
     """A row of ``routine_calls``. All share one time unless told otherwise, so their ids order them."""
     return {"call_id": call_id, "called_at": datetime(2023, 10, 10, 12), "call_name": routine, **values}

@@ -7,7 +7,7 @@ from tallyhouse.plans.cafes import jobs as cafe_jobs
 from tallyhouse.plans.cars import jobs as car_jobs
 from tallyhouse.plans.delivery import report_jobs, store_jobs
 from tallyhouse.plans.timesheets import jobs as timesheet_jobs
-from tests.support import executed_plan
+from tests.support import deliver, executed_plan, input_rows, link_tables
 
 EXPECTED_IN_PLAN = {
     car_jobs.car_monthly_price: "GreaterThanOrEqual(sale_date,2022-01-01)",
@@ -26,6 +26,16 @@ EXPECTED_IN_PLAN = {
     store_jobs.food_clustered_lookup: "EqualTo(visitor_uuid,",
 }
 
+# The table, and the columns of it, in which one value may take a large share of a join's rows.
+HOT_KEYS = {
+    car_jobs.car_invoices: ("car_sales_raw", "person_name", "phone"),
+    timesheet_jobs.hr_project_labour_cost: ("work_logs", "employee_id"),
+    timesheet_jobs.hr_log_work_rejects: ("routine_calls", "project_id"),
+    report_jobs.food_order_repricing: ("food_orders", "order_items"),
+    report_jobs.food_order_latest_status: ("order_statuses", "order_id", "status_dt"),
+    report_jobs.food_payment_quantiles: ("order_statuses", "order_id"),
+}
+
 
 @pytest.fixture
 def plans_of(spark, monkeypatch):
@@ -72,3 +82,17 @@ def test_joins_work_on_keys_and_need_no_broadcast(plans_of, samples, scattered,
     plan = plans_of(job, f"{samples}/sf0.001")
     assert "Join" in plan
     assert [slow for slow in ("Cartesian", "NestedLoop", "Broadcast", "EvalPython") if slow in plan] == []
+
+
+@pytest.mark.parametrize("job", HOT_KEYS, ids=lambda job: job.__name__)
+def test_a_key_with_a_third_of_the_rows_is_split(plans_of, samples, tmp_path, skew_sensitive, settings, job):
+    # Skew is measured in compressed bytes, in which a hot key stands out only among many partitions, as on a cluster.
+    settings({"spark.sql.shuffle.partitions": "128"})
+    name, *key = HOT_KEYS[job]
+    link_tables(f"{samples}/sf0.1", tmp_path, without=name)
+    rows = input_rows(f"{samples}/sf0.1", name)
+    for row in rows[::3]:
+        row.update({column: rows[0][column] for column in key})
+    for part in range(8):
+        deliver(tmp_path, **{name: rows[part::8]})
+    assert "skew=true" in plans_of(job, str(tmp_path))

@@ -9,11 +9,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.sources.inputs import stream_input
-from tallyhouse.sources.schemas import INPUT_SCHEMAS
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import cafes, cars, delivery, duckdb_sql, timesheets
 from tallyhouse.streaming.runner import STEP, Pace, run_stream
-from tests.support import assert_matches_sql, call, deliver, input_rows, rows_of
+from tests.support import assert_matches_sql, call, deliver, input_rows, link_tables, rows_of
 
 STREAMS = {
     cars.car_sales_stream: ("car_sales_raw", duckdb_sql.CLIENT_TOTALS_WITHOUT_IDS),
@@ -40,8 +39,7 @@ def _crash_after_publishing(patch):
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 def test_shuffled_batches_with_a_crash_give_the_batch_answer(spark, rough_dir, tmp_path, output_dir, monkeypatch, job):
     streamed, sql = STREAMS[job]
-    for name in INPUT_SCHEMAS.keys() - {streamed}:
-        (tmp_path / f"{name}.parquet").symlink_to(Path(rough_dir, f"{name}.parquet"))
+    link_tables(rough_dir, tmp_path, without=streamed)
     rows = input_rows(rough_dir, streamed)
     run = partial(job, spark, str(tmp_path), output_dir, Pace(files_per_batch=1))
 
