@@ -5,21 +5,37 @@ share a node become the edges of the next, smaller graph. Ranks are hashes that
 the number of passes grows with the logarithm of the graph's size, even for one long chain.
 """
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import splittable
 from tallyhouse.sources.scratch import materialize, materialize_measuring
 
+# Task code is sent to the executors by value, so they need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def least_reachable(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For each of the nodes 0 to ``n_nodes - 1`` of a graph that one task holds, the least node it can reach."""
+    centre = np.arange(n_nodes)
+    # Hook the greater end of each edge onto the lesser one, then shorten all paths, until no edge is left.
+    while (a != b).any():
+        np.minimum.at(centre, np.maximum(a, b), np.minimum(a, b))
+        while (centre != centre[centre]).any():
+            centre = centre[centre]
+        a, b = centre[a], centre[b]
+    return centre
+
 
 def _stars(edges: DataFrame, seed: int) -> DataFrame:
     """For each task and each ``node`` that it sees, the ``centre`` that its edges connect the node to."""
 
-    # Nested, so that it is sent to the executors by value and they need not have this package.
     def find_centres(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
         if not batches:
@@ -30,14 +46,7 @@ def _stars(edges: DataFrame, seed: int) -> DataFrame:
         ends = pa.concat_arrays(part["a"].chunks + part["b"].chunks).take(by_rank).dictionary_encode()
         codes = np.empty(len(by_rank), np.int64)
         codes[by_rank] = ends.indices
-        a, b = np.split(codes, 2)
-        centre = np.arange(len(ends.dictionary))
-        # Hook the greater end of each edge onto the lesser one, then shorten all paths, until no edge is left.
-        while (a != b).any():
-            np.minimum.at(centre, np.maximum(a, b), np.minimum(a, b))
-            while (centre != centre[centre]).any():
-                centre = centre[centre]
-            a, b = centre[a], centre[b]
+        centre = least_reachable(*np.split(codes, 2), len(ends.dictionary))
         yield pa.record_batch({"node": ends.dictionary, "centre": ends.dictionary.take(centre)})
 
     node_type = edges.schema["a"].dataType.simpleString()

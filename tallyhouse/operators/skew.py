@@ -5,11 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import materialize_measuring
+from tallyhouse.sources.scratch import materialize, materialize_measuring
 
 BROADCAST_BYTES = 10 * 2**20
 
 _COPIES_PER_PIECE = 10_000
+_LEAST_SLICE_ROWS = 100
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def same_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
@@ -60,10 +65,50 @@ def split_hot(rows: DataFrame, key: Sequence[str], limit: int) -> tuple[DataFram
     return same_key(rows, hot_keys, key, "left_anti"), same_key(rows, hot_keys, key, "left_semi")
 
 
+class HotKeys:
+    """The keys that hold more rows than a shuffle partition's fair share, and how many slices each one needs.
+
+    Fewer keys than there are partitions can exceed that share, and only their hashes are kept, so the list is
+    always small enough to broadcast.
+    """
+
+    def __init__(self, rows: DataFrame, key: Sequence[str]):
+        self._key_hash = F.xxhash64(*key)
+        fair_share = max(rows.count() // shuffle_partitions(rows) + 1, _LEAST_SLICE_ROWS)
+        needed = F.ceil(F.count("*") / fair_share).cast("int").alias("_slices")
+        sizes = rows.groupBy(self._key_hash.alias("_hot_key")).agg(needed)
+        self._slices = materialize(sizes.where(F.col("_slices") > 1).repartition(1))
+        self.found = not self._slices.isEmpty()
+
+    def _with_slices(self, rows: DataFrame) -> DataFrame:
+        if not self.found:
+            return rows.withColumn("_slices", F.lit(1))
+        joined = rows.join(F.broadcast(self._slices), self._key_hash == F.col("_hot_key"), "left")
+        return joined.drop("_hot_key").fillna({"_slices": 1})
+
+    def scatter(self, rows: DataFrame, spread: Column) -> DataFrame:
+        """Add ``_slices``, which is 1 for an ordinary key, and the ``_slice`` that ``spread`` deals the row to."""
+        return self._with_slices(rows).withColumn("_slice", F.pmod(F.hash(spread), F.col("_slices")))
+
+    def replicate(self, per_key: DataFrame) -> DataFrame:
+        """Copy each row to every ``_slice`` of its key."""
+        every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+        return self._with_slices(per_key).withColumn("_slice", every_slice).drop("_slices")
+
+
+def salted_join(
+    rows: DataFrame, per_key: DataFrame, key: Sequence[str], spread: Column, how: str = "left"
+) -> DataFrame:
+    """Inner or left join in which a hot key of ``rows`` is shared among tasks by the values of ``spread``."""
+    hot = HotKeys(rows, key)
+    if not hot.found:
+        return rows.join(per_key, list(key), how)
+    return hot.scatter(rows, spread).join(hot.replicate(per_key), [*key, "_slice"], how).drop("_slice", "_slices")
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Expand each row into as many copies as its positive ``times`` says, sharing large counts out."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     remaining = F.explode(F.sequence(F.col(times), F.lit(1), F.lit(-_COPIES_PER_PIECE)))
-    pieces = rows.withColumn(times, remaining).repartition(partitions, *rows.columns)
+    pieces = rows.withColumn(times, remaining).repartition(shuffle_partitions(rows), *rows.columns)
     copies = F.sequence(F.lit(1), F.least(F.col(times), F.lit(_COPIES_PER_PIECE)))
     return pieces.withColumn(times, F.explode(copies)).drop(times)
