@@ -28,12 +28,13 @@ def capitalize(text: Column) -> Column:
     Spark's ``initcap`` starts a new word only after a space.
     """
 
-    def upper_initial(run: Column) -> Column:
-        return F.concat(F.upper(F.substring(run, 1, 1)), F.substr(run, F.lit(2)))
+    def recase(run: Column) -> Column:
+        # A letter can grow when its case changes: the lower case of İ is an i and a combining dot.
+        initial = F.substring(run, 1, 1)
+        return F.concat(F.upper(initial), F.substr(F.lower(run), F.length(F.lower(initial)) + 1))
 
-    lowered = F.lower(text)
-    each_run = F.array_join(F.transform(F.split(lowered, f"(?<={_SEPARATOR})"), upper_initial), "")
-    return F.when(lowered.rlike(_SEPARATOR), each_run).otherwise(upper_initial(lowered))
+    each_run = F.array_join(F.transform(F.split(text, f"(?<={_SEPARATOR})"), recase), "")
+    return F.when(text.rlike(_SEPARATOR), each_run).otherwise(recase(text))
 
 
 def with_country_code(phone: Column | str, code: str) -> Column:

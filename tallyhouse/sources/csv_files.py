@@ -1,6 +1,10 @@
 """CSV files with a header, the bare token ``null`` for missing values and doubled inner quotes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DecimalType, IntegralType, StringType, StructField, StructType
+
+from tallyhouse.functions.dates import parse_iso_date
 
 _DIALECT = {
     "header": True,
@@ -17,6 +21,23 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.options(**_DIALECT, lineSep="\n").csv(folder)
 
 
+def _typed(field: StructField) -> Column:
+    """A field's text in its declared type. Spark's own parsers would read ``7,5`` as 75 and ``2022`` as a day."""
+    text, kind = F.col(field.name), field.dataType
+    if isinstance(kind, StringType):
+        return text
+    if isinstance(kind, DateType):
+        value = parse_iso_date(text)
+    elif isinstance(kind, DecimalType):
+        value = F.when(text.rlike(rf"\A[-+]?\d+(?:\.\d{{0,{kind.scale}}}0*)?\z"), text.try_cast(kind))
+    elif isinstance(kind, IntegralType):
+        value = F.when(text.rlike(r"\A[-+]?\d+\z"), text.try_cast(kind))
+    else:
+        raise TypeError(f"There is no strict CSV notation for {kind.simpleString()}")
+    misfit = F.concat(F.lit(f"A value does not fit {field.simpleString()}: "), text)
+    return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(misfit))).alias(field.name)
+
+
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read typed rows. A header or a record that does not fit ``schema`` fails the job.
 
@@ -24,4 +45,6 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     Text that itself reads ``null`` comes back as a missing value.
     """
     strict = {"multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
-    return spark.read.schema(schema).options(**_DIALECT, **strict).csv(path)
+    declared = StructType.fromDDL(schema)
+    as_text = StructType([StructField(name, StringType()) for name in declared.names])
+    return spark.read.schema(as_text).options(**_DIALECT, **strict).csv(path).select(*map(_typed, declared))

@@ -15,6 +15,11 @@ def test_capitalize_starts_a_word_after_any_separator():
     assert evaluate(text.capitalize, cases) == cases
 
 
+def test_capitalize_keeps_a_run_whole_when_a_letter_changes_shape():
+    cases = {"İvan": "İvan", "a-İVAN": "A-İvan", "ΟΣ": "Ος"}
+    assert evaluate(text.capitalize, cases) == cases
+
+
 def test_words_are_cut_at_single_spaces_without_trimming():
     assert evaluate(text.first_word, [" a b", "a", "a  b"]) == {" a b": "", "a": "a", "a  b": "a"}
     assert evaluate(text.last_word, ["a b ", "a", "a\tb c"]) == {"a b ": "", "a": "a", "a\tb c": "c"}

@@ -1,3 +1,6 @@
+from datetime import date
+from decimal import Decimal
+
 import pytest
 
 from tallyhouse.sources.csv_files import read_csv, write_csv
@@ -20,8 +23,29 @@ def test_files_with_windows_line_ends_load(spark, tmp_path):
 
 
 # Broken on purpose, made up for the test.
-@pytest.mark.parametrize("content", ["n,first,second\nten,a,b\n", "n,first,second\n1,a\n", "n,second,first\n1,a,b\n"])
+@pytest.mark.parametrize("content", ["n,first,second\n1,a\n", "n,second,first\n1,a,b\n"])
 def test_a_record_or_header_that_does_not_fit_fails_the_load(spark, tmp_path, content):
     (tmp_path / "export.csv").write_text(content)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_csv(spark, str(tmp_path), SCHEMA).collect()
+
+
+# Broken on purpose, made up for the test.
+MISFITS = {
+    "int": ["ten", "1.5", " 1", "9999999999"],
+    "decimal(9,2)": ["1999,50", "1e2", "1.005", "10000000", ""],
+    "date": ["2022", "2022-01-01 junk", "2022-1-1", "2022-02-30"],
+}
+
+
+@pytest.mark.parametrize("kind, text", [(kind, text) for kind, texts in MISFITS.items() for text in texts])
+def test_a_value_is_never_bent_to_fit_its_type(spark, tmp_path, kind, text):
+    (tmp_path / "export.csv").write_text(f'value,note\n"{text}",x\n')
+    with pytest.raises(Exception, match="does not fit value"):
+        read_csv(spark, str(tmp_path), f"value {kind}, note string").collect()
+
+
+def test_plain_numbers_and_dates_load(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("n,price,day\n-7,+1999.500,2024-02-29\nnull,3,null\n")
+    loaded = read_csv(spark, str(tmp_path), "n smallint, price decimal(9,2), day date")
+    assert rows_of(loaded) == [(-7, Decimal("1999.5"), date(2024, 2, 29)), (None, 3, None)]
