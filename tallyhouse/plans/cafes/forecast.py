@@ -1,6 +1,7 @@
 """A forecast of each cafe's daily check.
 
-The logarithm of a check is modelled as the cafe's own level and trend plus month and weekday effects that the
+A check is measured against its cafe's usual one, through the inverse hyperbolic sine, which grows like a logarithm
+but also admits zero. That size is modelled as the cafe's own level and trend plus month and weekday effects that the
 whole chain shares. A cafe's trend is pulled toward the chain's, so a short history cannot send it far astray.
 Spark reduces the checks to sums per cafe and per calendar cell; only the 84 cells are fitted locally.
 """
@@ -18,6 +19,8 @@ TREND_PRIOR = 10.0
 GREATEST_CHECK = 9999.99
 
 _MONTHS, _WEEKDAYS = 12, 7
+# A size that is beyond any check, yet far from overflowing.
+_GREATEST_SIZE = 50.0
 
 
 def _calendar_cell() -> Column:
@@ -31,9 +34,9 @@ def _chain_pattern(training: DataFrame) -> tuple[float, list[float]]:
         cafe = Window.partitionBy("cafe_name")
         return (F.col(name) - repeatable_sum(F.col(name), cafe) / F.count("*").over(cafe)).alias(name)
 
-    x, y = F.col("years"), F.col("log_check")
+    x, y = F.col("years"), F.col("size")
     cells = (
-        training.select(_calendar_cell().alias("cell"), centred("years"), centred("log_check"))
+        training.select(_calendar_cell().alias("cell"), centred("years"), centred("size"))
         .groupBy("cell")
         .agg(F.count("*"), *map(repeatable_sum, (x, y, x * x, x * y)))
     )
@@ -53,14 +56,14 @@ def _chain_pattern(training: DataFrame) -> tuple[float, list[float]]:
 def forecast_checks(checks: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the checks before ``cutoff`` and predict the later ones of every cafe seen by then.
 
-    ``checks`` has one row per cafe and day. A cafe that never had a positive check is predicted to take 0.
+    ``checks`` has one row per cafe and day. Every check counts, and a cafe that only ever took 0 is predicted 0.
     ``baseline``, for comparison, is the cafe's mean check before the cutoff.
     """
-    days = checks.where(F.isnotnull("avg_check")).withColumns(
-        {"years": F.datediff("report_date", F.lit(cutoff)) / 365.25, "log_check": F.ln("avg_check")}
-    )
-    past = days.where(F.col("report_date") < cutoff)
-    chain_trend, effects = _chain_pattern(past.where("avg_check > 0"))
+    days = checks.where(F.isnotnull("avg_check")).withColumn("years", F.datediff("report_date", F.lit(cutoff)) / 365.25)
+    usual = F.avg(F.abs("avg_check")).over(Window.partitionBy("cafe_name")).cast("double")
+    past = days.where(F.col("report_date") < cutoff).withColumn("usual", usual)
+    past = past.withColumn("size", F.asinh(F.zeroifnull(F.try_divide("avg_check", "usual"))))
+    chain_trend, effects = _chain_pattern(past)
     season = literal_array(effects, "double")[_calendar_cell()]
 
     x, y, n = F.col("x"), F.col("y"), F.count("y")
@@ -69,8 +72,8 @@ def forecast_checks(checks: DataFrame, cutoff: date) -> DataFrame:
     variation = repeatable_sum(x * x) - n * mean_x * mean_x
     trend = (covariation + TREND_PRIOR * chain_trend) / (variation + TREND_PRIOR)
     cafes = (
-        past.withColumns({"x": F.when(F.col("avg_check") > 0, F.col("years")), "y": F.col("log_check") - season})
-        .groupBy("cafe_name")
+        past.withColumns({"x": F.col("years"), "y": F.col("size") - season})
+        .groupBy("cafe_name", "usual")
         .agg(
             (mean_y - trend * mean_x).alias("level"),
             trend.alias("trend"),
@@ -78,7 +81,8 @@ def forecast_checks(checks: DataFrame, cutoff: date) -> DataFrame:
         )
     )
 
-    expected = F.zeroifnull(F.exp(F.col("level") + F.col("trend") * F.col("years") + season))
+    size = F.col("level") + F.col("trend") * F.col("years") + season
+    expected = F.col("usual") * F.sinh(F.least(F.greatest(size, F.lit(0.0)), F.lit(_GREATEST_SIZE)))
     return (
         days.where(F.col("report_date") >= cutoff)
         .join(cafes, "cafe_name")

@@ -103,6 +103,16 @@ def test_forecasts_depend_neither_on_later_checks_nor_on_partitioning(spark, rou
     assert rows_of(first) == rows_of(second)
 
 
+def test_a_zero_check_lowers_the_forecast_and_a_missing_one_does_not():
+    def predicted(check):
+        rows = [("a", date(2022, 1, day), Decimal(100) if day != 15 else check) for day in range(1, 30)]
+        rows.append(("a", date(2023, 1, 7), 1))
+        checks = frame("cafe_name string, report_date date, avg_check decimal(6,2)", rows)
+        return forecast_checks(checks, date(2023, 1, 1)).first().predicted
+
+    assert 0 < predicted(Decimal(0)) < 99 < predicted(None) < 101
+
+
 def test_forecasts_stay_finite_and_not_negative_on_strange_histories():
     histories = {"zero": (0, -5), "soaring": ("0.01", 9999)}
     days = (date(2000, 1, 1), date(2020, 1, 1))
