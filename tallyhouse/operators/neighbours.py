@@ -8,7 +8,7 @@ Points are rows of a unique ``id``, a non-null ``group`` and a ``position`` (see
 3. Each site probes the at most eight grid cells that its reach touches, in a grid as coarse as that reach.
 
 A site has a long reach only if it is alone in a large cell. So however crowded a cell is, only a bounded
-number of sites probe it, and the candidates grow linearly with the sites.
+number of sites probe it, and the candidates grow linearly with the sites. A crowded cell is sliced over many tasks.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import geodesy
 from tallyhouse.functions.geodesy import AXES
 from tallyhouse.operators.ranking import top_k
-from tallyhouse.sources.scratch import materialize_measuring
+from tallyhouse.operators.skew import salted_join
+from tallyhouse.sources.scratch import materialize, materialize_measuring
 
 # The Earth's curvature varies by a percent, so the site that is nearest over the surface may have a slightly
 # longer chord than another. A reach is widened by this factor, and by these metres for rounded coordinates.
@@ -50,29 +51,43 @@ def _z_order() -> dict[str, Column]:
     }
 
 
-def _with_reach(sites: DataFrame) -> DataFrame:
-    """Add ``reach``. Any other site gives a valid one, so each range of the curve is handled on its own."""
+def _nearer_on_curve(sites: DataFrame, *stretch: str) -> DataFrame:
+    """Lower ``gap`` to the chords to each site's neighbours within a stretch of the curve, and mark its two ends."""
+    along = Window.partitionBy(*stretch).orderBy(*_z_order())
+    beside = sites.withColumns({"before": F.lag("position").over(along), "after": F.lead("position").over(along)})
+    gap = F.least(geodesy.chord("position", "before"), geodesy.chord("position", "after"), "gap")
+    return beside.withColumns({"gap": gap, "is_end": F.isnull("before") | F.isnull("after")}).drop("before", "after")
+
+
+def _gaps_within_ranges(sites: DataFrame) -> DataFrame:
+    """Add ``gap``, a chord that some other site is within. Each range of the curve is handled on its own."""
     curve = _z_order()
     ranges = sites.withColumns(curve).repartitionByRange("group", *curve)
-    along = Window.partitionBy("range", "group").orderBy(*curve)
-    beside = ranges.withColumn("range", F.spark_partition_id()).withColumns(
-        {"before": F.lag("position").over(along), "after": F.lead("position").over(along)}
-    )
-    reach = F.least(geodesy.chord("position", "before"), geodesy.chord("position", "after"), F.lit(_WHOLE_EARTH))
-    return beside.select(*sites.columns, (reach * _SLACK + _MARGIN).alias("reach"))
+    unbounded = ranges.withColumns({"range": F.spark_partition_id(), "gap": F.lit(_WHOLE_EARTH)})
+    return _nearer_on_curve(unbounded, "range", "group")
+
 
+def _with_reach(sites: DataFrame) -> DataFrame:
+    """Add ``reach``. The two ends of each range also meet those of the ranges beside it, so none is left alone."""
+    gaps = materialize(_gaps_within_ranges(sites))
+    stitched = gaps.where("NOT is_end").unionByName(_nearer_on_curve(gaps.where("is_end"), "group"))
+    return stitched.select(*sites.columns, (F.col("gap") * _SLACK + _MARGIN).alias("reach"))
+
+
+def _search(probes: DataFrame, sites: DataFrame, distance: Callable[[str, str], Column], sparse: bool) -> DataFrame:
+    """For each probe with another site within its ``reach``, the nearest one by ``distance``.
 
-def _search(probes: DataFrame, sites: DataFrame, distance: Callable[[str, str], Column]) -> DataFrame:
-    """For each probe with another site within its ``reach``, the nearest one by ``distance``."""
+    ``sparse`` promises that no reach is much longer than the shortest gap, so that no cell can be crowded.
+    """
     sized = probes.select("id", "group", "position", "reach", F.expr("pow(4, ceil(log(4, 2 * reach))) AS size"))
     probing, sizes = materialize_measuring(sized, F.collect_set("size"))
     for axis, cell in zip(AXES, _CELL):
         first, last = (f"floor((position.{axis} {sign} reach) / size)" for sign in "-+")
         probing = probing.withColumn(cell, F.expr(f"explode(sequence({first}, {last}))"))
 
-    candidates = probing.join(_in_cells(sites, sizes), ["group", "size", *_CELL]).where(
-        (F.col("id") != F.col("neighbour")) & (geodesy.chord("position", "there") <= F.col("reach"))
-    )
+    targets, key = _in_cells(sites, sizes), ["group", "size", *_CELL]
+    met = targets.join(probing, key) if sparse else salted_join(targets, probing, key, F.col("neighbour"), "inner")
+    candidates = met.where((F.col("id") != F.col("neighbour")) & (geodesy.chord("position", "there") <= F.col("reach")))
     best = F.min(F.struct(distance("position", "there").alias("distance"), "neighbour", "there", "position"))
     return candidates.groupBy("id", "group").agg(best.alias("best")).select("id", "group", "best.*")
 
@@ -84,13 +99,13 @@ def _in_cells(sites: DataFrame, sizes: Sequence[float]) -> DataFrame:
     return targets.withColumns({cell: F.expr(f"floor(there.{axis} / size)") for axis, cell in zip(AXES, _CELL)})
 
 
-def _nearest_sites(probes: DataFrame, sites: DataFrame) -> DataFrame:
+def _nearest_sites(probes: DataFrame, sites: DataFrame, sparse: bool = False) -> DataFrame:
     """Search with the cheap distance, then again with the exact one for the few that are far from all."""
     is_far = F.col("distance") > geodesy.REGIONAL_LIMIT
-    found, any_far = materialize_measuring(_search(probes, sites, geodesy.regional_distance), F.bool_or(is_far))
+    found, any_far = materialize_measuring(_search(probes, sites, geodesy.regional_distance, sparse), F.bool_or(is_far))
     if any_far:
         reach = geodesy.longest_chord(geodesy.geodesic_distance("position", "there")) + 1
-        far = _search(found.where(is_far).withColumn("reach", reach), sites, geodesy.geodesic_distance)
+        far = _search(found.where(is_far).withColumn("reach", reach), sites, geodesy.geodesic_distance, sparse)
         found = found.where(~is_far).unionByName(far)
     return found.select("id", "group", "neighbour", "distance")
 
@@ -120,7 +135,7 @@ def closest_pair(points: DataFrame) -> DataFrame:
         twins = sites.where(F.isnotnull("twin"))
         pairs = twins.withColumns({"neighbour": F.col("twin"), "distance": F.lit(0.0)})
     else:
-        reach = _with_reach(sites).agg(F.min("reach")).first()[0] or _WHOLE_EARTH
-        pairs = _nearest_sites(sites.withColumn("reach", F.lit(reach)), sites)
+        gap = _gaps_within_ranges(sites).agg(F.min("gap")).first()[0] or 0.0
+        pairs = _nearest_sites(sites.withColumn("reach", F.lit(gap * _SLACK + _MARGIN)), sites, sparse=True)
     first, second = F.least("id", "neighbour").alias("first"), F.greatest("id", "neighbour").alias("second")
     return pairs.select(first, second, "group", "distance").orderBy("distance", "first", "second").limit(1)
