@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import literal_array
 from tallyhouse.operators.ranking import ascending
 from tallyhouse.operators.skew import same_key, small_side, sort_into_ranges, split_hot
-from tallyhouse.sources.scratch import materialize_measuring
+from tallyhouse.sources.scratch import materialize
 
 HOT_GROUP_ROWS = 100_000
 
@@ -23,13 +23,12 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str = "id", afte
     The rows are sorted into ranges, counted within each range and shifted by the sizes of the earlier ranges.
     Range bounds come from a sample, so the sorted rows are materialized before any number is handed out.
     """
-    placed = sort_into_ranges(rows, order).withColumn("_place", F.monotonically_increasing_id())
-    part = F.shiftright("_place", _PLACE_BITS).cast("int")
-    placed, last_part = materialize_measuring(placed, F.max(part))
+    placed = materialize(sort_into_ranges(rows, order).withColumn("_place", F.monotonically_increasing_id()))
+    part, last_part = F.shiftright("_place", _PLACE_BITS).cast("int"), placed.rdd.getNumPartitions() - 1
 
     # One number per partition is all that is collected.
-    sizes = dict(placed.groupBy(part).count().collect()) if last_part else {}
-    firsts = accumulate((sizes.get(earlier, 0) for earlier in range(last_part or 0)), initial=after + 1)
+    sizes = dict(placed.groupBy(part).count().collect()) if last_part > 0 else {}
+    firsts = accumulate((sizes.get(earlier, 0) for earlier in range(last_part)), initial=after + 1)
     first_of_part = literal_array(firsts, "bigint")[part]
     return placed.select((first_of_part + F.col("_place") % 2**_PLACE_BITS).alias(name), *rows.columns)
 

@@ -21,9 +21,31 @@ def _matches(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
     return file_system.globStatus(location) or []
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """Sorted names of the files and folders that match a glob pattern."""
-    return [status.getPath().getName() for status in _matches(spark, pattern)]
+def sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The paths in a folder that match a glob pattern, relative to that folder, with their bytes."""
+    depth = pattern.count("/") + 1
+    statuses = _matches(spark, f"{folder}/{pattern}")
+    return {"/".join(status.getPath().toString().split("/")[-depth:]): status.getLen() for status in statuses}
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def rename_once(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder, unless the target shows that this was done before. Nothing is overwritten."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if not file_system.exists(new):
+        file_system.mkdirs(new.getParent())
+        if not file_system.rename(old, new) and not file_system.exists(new):
+            raise OSError(f"Could not rename {source} to {target}")
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder, if it is there. Only for folders that this run has named and made itself."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
 
 
 def last_matching_name(spark: SparkSession, pattern: str) -> str | None:

@@ -15,27 +15,65 @@ from tallyhouse.operators.skew import sort_into_ranges
 
 @dataclass(frozen=True)
 class KeyLayout:
-    """Hash buckets of a key as folders, sorted by the key inside, for fetching one key's rows."""
+    """Hash buckets of a key as folders, sorted by the key inside, for fetching one key's rows.
+
+    A composite key continues with ``further`` columns, which cut each bucket into ``splits`` folders. A lookup by the
+    first column opens one bucket, and a lookup by all columns one of its folders.
+    """
 
     key: str
     buckets: int = 16
+    further: tuple[str, ...] = ()
+    splits: int = 4
     partition = "bucket"
 
-    def bucket_of(self, value: Column) -> Column:
-        return F.pmod(F.xxhash64(value), F.lit(self.buckets))
-
-    def with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self.partition, self.bucket_of(F.col(self.key)))
+    def _folders_of(self, first: Column, *rest: Column) -> tuple[Column, Column]:
+        """The first and the last folder that can hold a key which begins with these values."""
+        splits = self.splits if self.further else 1
+        start = F.pmod(F.xxhash64(first), F.lit(self.buckets)) * splits
+        if rest and len(rest) == len(self.further):
+            folder = start + F.pmod(F.xxhash64(*rest), F.lit(splits))
+            return folder, folder
+        return start, start + (splits - 1)
 
     def arrange(self, rows: DataFrame, include: Sequence[str]) -> DataFrame:
         """The key and the ``include`` columns, ordered so that each file holds a narrow range of keys."""
-        bucketed = self.with_partition(rows.select(self.key, *include))
-        return sort_into_ranges(bucketed, [self.partition, self.key])
+        key = [self.key, *self.further]
+        folder, _ = self._folders_of(*map(F.col, key))
+        return sort_into_ranges(rows.select(*key, *include, folder.alias(self.partition)), [self.partition, *key])
+
+    def lookup(self, stored: DataFrame, *values: object) -> DataFrame:
+        """The rows whose key begins with ``values``. ``None`` finds the rows with a null there."""
+        names = [self.key, *self.further][: len(values)]
+        wanted = [F.lit(value).cast(stored.schema[name].dataType) for name, value in zip(names, values, strict=True)]
+        found = stored.where(F.col(self.partition).between(*self._folders_of(*wanted)))
+        for name, value in zip(names, wanted):
+            found = found.where(F.when(value.isNull(), F.isnull(name)).otherwise(F.col(name) == value))
+        return found.drop(self.partition)
+
 
-    def lookup(self, stored: DataFrame, value: object) -> DataFrame:
-        wanted = F.lit(value).cast(stored.schema[self.key].dataType)
-        in_bucket = F.col(self.partition) == self.bucket_of(wanted)
-        return stored.where(in_bucket & (F.col(self.key) == wanted)).drop(self.partition)
+@dataclass(frozen=True)
+class HashLayout:
+    """Files sorted by a hash of the key, for fetching the rows of a batch of keys from a table that only grows."""
+
+    key: tuple[str, ...]
+    most_keys: int = 1000
+    column = "key_hash"
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        return sort_into_ranges(rows.withColumn(self.column, F.xxhash64(*self.key)), [self.column])
+
+    def narrow(self, stored: DataFrame, wanted: DataFrame) -> DataFrame:
+        """Stored rows among which are all those with a key of ``wanted``.
+
+        Up to ``most_keys`` hashes become a filter by which Parquet skips all other pages. More keys than that would
+        touch most pages anyway, and get the whole table.
+        """
+        hashes = wanted.select(F.xxhash64(*self.key)).distinct().limit(self.most_keys + 1).collect()
+        if len(hashes) <= self.most_keys:
+            # A long IN list would reach the pages only as the range from its least value to its greatest.
+            stored = stored.where(" OR ".join(f"{self.column} = {value}L" for (value,) in hashes) or "false")
+        return stored.drop(self.column)
 
 
 @dataclass(frozen=True)

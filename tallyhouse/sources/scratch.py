@@ -8,7 +8,12 @@ import uuid
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from tallyhouse.sources import files
+
+# The name, within the shared folder, of the folder that this process makes for itself.
+_OWN_FOLDER = f"tallyhouse-{uuid.uuid4().hex}"
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -26,7 +31,12 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{_shared_folder(spark)}/tallyhouse-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    return f"{_shared_folder(spark)}/{_OWN_FOLDER}/{uuid.uuid4().hex}"
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove what this process has written to its scratch folders. Results that read from them become unusable."""
+    files.remove(spark, f"{_shared_folder(spark)}/{_OWN_FOLDER}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -48,7 +58,6 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 def materialize_measuring(
     rows: DataFrame, aggregate: Column, keep: Callable[[DataFrame], DataFrame] = materialize
 ) -> tuple[DataFrame, Any]:
-    """Compute ``rows`` once and, in the same pass, the value of one small aggregate over them."""
-    observation = Observation()
-    kept = keep(rows.observe(observation, aggregate.alias("value")))
-    return kept, observation.get["value"]
+    """Compute ``rows`` once, and the value of one small aggregate over them."""
+    kept = keep(rows)
+    return kept, kept.agg(aggregate).first()[0]

@@ -1,18 +1,20 @@
 """A folder of Parquet output tables that change together or not at all.
 
-Spark writes every load to a new folder, ``<root>/<table>/load=<id>``. A small JSON manifest, created last,
-says which folders make up each table. A job that stops half way therefore publishes nothing, a table is
-never overwritten while it is being read, and nothing is ever deleted. One job writes at a time.
+Each table is a plain Parquet folder, ``<root>/<table>``, that holds its current rows and nothing else. Spark writes
+new rows under ``_drafts``. A small JSON manifest, created last, lists the renames that put them in place and move
+what they replace to ``_retired``. A job that stops before its manifest publishes nothing, and the renames of one that
+stops after it are finished when the warehouse is next opened. No stored row is deleted. One job writes at a time.
 """
 
 import json
 import logging
 import posixpath
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import AbstractContextManager, contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field
 from functools import reduce
 
 from pyspark import inheritable_thread_target
@@ -25,36 +27,41 @@ from tallyhouse.sources.scratch import scratch_folder
 
 logger = logging.getLogger(__name__)
 
+SMALL_FILE_BYTES = 16 * 2**20
+
 _CONCURRENT_WRITES = 8
 
-# Given a table's folders and those of a new load, says which of the former stay.
-_Keep = Callable[[list[str], list[str]], list[str]]
+Rewrite = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class _Table:
-    """A table's entry in the manifest. Folders are relative to the table's own, one per load and partition."""
+    """A table's entry in the manifest."""
 
     schema: dict
     partition_by: str | None
-    folders: list[str]
 
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
+    def read(self, spark: SparkSession, folder: str, only: list[str] | None = None) -> DataFrame:
+        """The rows in a folder of this table's shape, or ``only`` those in some of its files."""
         schema = StructType.fromJson(self.schema)
-        if not self.folders:
+        paths = [folder] if only is None else [f"{folder}/{name}" for name in only]
+        if not paths:
             return no_rows(spark, schema)
-        reader = spark.read.schema(schema).option("basePath", path)
-        return reader.parquet(*(f"{path}/{folder}" for folder in self.folders)).select(*schema.names)
+        return spark.read.schema(schema).option("basePath", folder).parquet(*paths).select(*schema.names)
+
+    def file_sizes(self, spark: SparkSession, folder: str) -> dict[str, int]:
+        return files.sizes(spark, folder, "*=*/part-*" if self.partition_by else "part-*")
 
 
 @dataclass(frozen=True)
 class _Manifest:
-    """The whole warehouse after one commit."""
+    """The whole warehouse after one commit, and the renames, relative to the root, that bring it about."""
 
     version: int
     owner: str | None
     marks: dict[str, str]
     tables: dict[str, _Table]
+    renames: list[tuple[str, str]]
 
     @classmethod
     def parse(cls, text: str) -> "_Manifest":
@@ -65,7 +72,7 @@ class _Manifest:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
     return spark.range(1).select(*nulls).limit(0)
 
 
@@ -81,9 +88,10 @@ class Warehouse:
         self._owner = owner
         latest = files.last_matching_name(spark, f"{self.root}/_manifests/*.json")
         if latest is None:
-            self._manifest = _Manifest(version=0, owner=owner, marks={}, tables={})
+            self._manifest = _Manifest(version=0, owner=owner, marks={}, tables={}, renames=[])
         else:
             self._manifest = _Manifest.parse(files.read_text(spark, f"{self.root}/_manifests/{latest}"))
+            self._finish_renames()
 
     @property
     def tables(self) -> list[str]:
@@ -91,10 +99,11 @@ class Warehouse:
 
     @property
     def marks(self) -> Mapping[str, str]:
-        """The token with which each step of ``run_step`` was last finished."""
+        """Short notes that commits have left, such as the token with which each step was last finished."""
         return self._manifest.marks
 
     def read(self, name: str) -> DataFrame:
+        """The table's current rows. They can be read until a later commit replaces them."""
         return self._table(name).read(self.spark, f"{self.root}/{name}")
 
     def create_views(self) -> None:
@@ -102,21 +111,28 @@ class Warehouse:
         for name in self.tables:
             self.read(name).createOrReplaceTempView(name)
 
-    def folders(self, name: str) -> list[str]:
-        """The Parquet folders that hold a table now, for readers other than Spark."""
-        return [f"{self.root}/{name}/{folder}" for folder in self._table(name).folders]
+    def files(self, name: str) -> list[str]:
+        """The Parquet files that hold a table now, relative to its folder."""
+        return sorted(self._table(name).file_sizes(self.spark, f"{self.root}/{name}"))
 
-    def unused_folders(self, name: str) -> list[str]:
-        """Loads of a table that were replaced or never published, for a retention job to reclaim."""
-        used = {folder.partition("/")[0] for folder in self._table(name).folders}
-        loads = files.matching_names(self.spark, f"{self.root}/{name}/load=*")
-        return [f"{self.root}/{name}/{load}" for load in loads if load not in used]
+    def unused_folders(self, name: str = "*") -> list[str]:
+        """Rows of one table, or of all, that were replaced or never published, for a retention job to reclaim."""
+        return [f"{self.root}/{path}" for path in files.sizes(self.spark, self.root, f"_{{drafts,retired}}/*/{name}")]
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many small appends have built as one load of well-sized files."""
-        partition_by = self._table(name).partition_by
-        with self._publishing({}) as commit:
-            commit.replace(name, self.read(name).hint("rebalance", *filter(None, [partition_by])), partition_by)
+    def compact(self, name: str, rewrite: Rewrite | None = None) -> None:
+        """Merge the small files that appends have left side by side. Well-sized files are not touched.
+
+        ``rewrite`` may sort the rows, or reduce them in a way that is right for any part of the table.
+        """
+        table = self._table(name)
+        sizes = table.file_sizes(self.spark, f"{self.root}/{name}")
+        small = [path for path, size in sizes.items() if size < SMALL_FILE_BYTES]
+        per_folder = Counter(map(posixpath.dirname, small))
+        if crowded := [path for path in small if per_folder[posixpath.dirname(path)] > 1]:
+            rows = table.read(self.spark, f"{self.root}/{name}", crowded)
+            merged = rewrite(rows) if rewrite else rows.hint("rebalance", *filter(None, [table.partition_by]))
+            with self._publishing({}) as commit:
+                commit.replace_files(name, merged, crowded)
 
     def commit(self, marks: Mapping[str, str] | None = None) -> AbstractContextManager["Commit"]:
         """Publish all writes of the ``with`` block, and ``marks``, at its end; nothing if it raises."""
@@ -143,28 +159,47 @@ class Warehouse:
     @contextmanager
     def _publishing(self, marks: Mapping[str, str]) -> Iterator["Commit"]:
         with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-            commit = Commit(self, self._manifest.tables, pool)
+            commit = Commit(self, self._manifest, pool)
+            commit.marks.update(marks)
             try:
                 yield commit
-                tables = commit.finish()
+                manifest = commit.finish()
             finally:
                 commit.cancel()
-        manifest = _Manifest(self._manifest.version + 1, self._manifest.owner, {**self.marks, **marks}, tables)
         path = f"{self.root}/_manifests/{manifest.version:010}.json"
         files.create_text(self.spark, path, json.dumps(asdict(manifest)))
         self._manifest = manifest
+        self._finish_renames()
+        commit.remove_emptied_drafts()
         logger.info("Published version %d of %s", manifest.version, self.root)
 
+    def _finish_renames(self) -> None:
+        """Renames run in order, and the last one's source is never used again, so it tells whether all are done."""
+        renames = [(f"{self.root}/{source}", f"{self.root}/{target}") for source, target in self._manifest.renames]
+        if renames and files.exists(self.spark, renames[-1][0]):
+            for source, target in renames:
+                files.rename_once(self.spark, source, target)
+
+
+@dataclass
+class _Change:
+    """What a commit does to one table: the writes of its drafts, and which of its stored files they replace."""
+
+    drafts: dict[str, Future] = field(default_factory=dict)
+    replaces_all: bool = False
+    replaces_partitions: bool = False
+    replaced_files: set[str] = field(default_factory=set)
+
 
 class Commit:
-    """Writes that are published together. Each starts at once and runs in the background."""
+    """Writes that are published together, with the ``marks``. Each starts at once and runs in the background."""
 
-    def __init__(self, warehouse: Warehouse, tables: dict[str, _Table], pool: ThreadPoolExecutor):
-        self._spark, self._root = warehouse.spark, warehouse.root
-        self._published = dict(tables)
-        self._tables = dict(tables)
-        self._pool, self._job_tag = pool, f"commit-{uuid.uuid4().hex}"
-        self._running: dict[str, list[tuple[Future, _Keep]]] = {}
+    def __init__(self, warehouse: Warehouse, previous: _Manifest, pool: ThreadPoolExecutor):
+        self.version, self.marks = previous.version + 1, dict(previous.marks)
+        self._spark, self._root, self._previous = warehouse.spark, warehouse.root, previous
+        self._published, self._tables = dict(previous.tables), dict(previous.tables)
+        self._pool, self._id = pool, f"commit-{uuid.uuid4().hex}"
+        self._changes: dict[str, _Change] = {}
 
     def before(self, name: str, default: DataFrame | None = None) -> DataFrame | None:
         """The table as it was when the commit began, or ``default`` if there was none."""
@@ -172,34 +207,36 @@ class Commit:
             return default
         return self._published[name].read(self._spark, f"{self._root}/{name}")
 
-    def start_over(self) -> None:
-        """Build on an empty warehouse, so that this commit's tables take the place of all earlier ones."""
-        self._published.clear()
-        self._tables.clear()
+    def start_over(self, *names: str) -> None:
+        """Build as if the named tables, or all of them, had never been stored."""
+        for name in names or list(self._published):
+            self._published.pop(name, None)
+            self._tables.pop(name, None)
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._tables[name] = _Table(rows.schema.toNullable().jsonValue(), partition_by, [])
-        self._start(name, rows, lambda old, new: [])
+        if name not in self._previous.tables and files.exists(self._spark, f"{self._root}/{name}"):
+            raise FileExistsError(f"{self._root}/{name} is not a table of this warehouse")
+        self._tables[name] = _Table(rows.schema.toNullable().jsonValue(), partition_by)
+        self._changes[name] = _Change(replaces_all=True)
+        self._start(name, rows)
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add rows, cast to the table's types, without rewriting it. The first rows create the table."""
         if name in self._tables:
-            self._start(name, rows, lambda old, new: old)
+            self._start(name, rows)
         else:
             self.replace(name, rows, partition_by)
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> None:
         """Replace the partitions that ``rows`` fall in and keep the others."""
+        self.append(name, rows, partition_by)
+        self._changes[name].replaces_partitions = True
 
-        def untouched(old: list[str], new: list[str]) -> list[str]:
-            touched = {posixpath.basename(folder) for folder in new}
-            return [folder for folder in old if posixpath.basename(folder) not in touched]
-
-        if name in self._tables:
-            self._start(name, rows, untouched)
-        else:
-            self.replace(name, rows, partition_by)
+    def replace_files(self, name: str, rows: DataFrame, stored_files: list[str]) -> None:
+        """Put ``rows`` in the place of some of a table's files."""
+        self._start(name, rows)
+        self._changes[name].replaced_files.update(stored_files)
 
     def start_from(self, name: str, initial: DataFrame) -> DataFrame:
         """The table as it was before this commit. On first use it is created as a copy of ``initial``."""
@@ -208,45 +245,81 @@ class Commit:
         return self.before(name, default=initial)
 
     def read(self, name: str) -> DataFrame:
-        """The table as it will be published, once its running writes have ended."""
-        self._await(name)
-        return self._tables[name].read(self._spark, f"{self._root}/{name}")
-
-    def finish(self) -> dict[str, _Table]:
-        """Wait for all writes, and return the tables for the next manifest."""
-        for name in list(self._running):
-            self._await(name)
-        return self._tables
+        """The table as it will be published, once its running writes have ended. Valid until the commit ends."""
+        table, change = self._tables[name], self._changes.get(name, _Change())
+        parts = [table.read(self._spark, f"{self._root}/{draft}") for draft in self._written(name)]
+        if not change.replaces_all:
+            staying = table.file_sizes(self._spark, f"{self._root}/{name}").keys() - self._replaced_files(name)
+            parts.append(table.read(self._spark, f"{self._root}/{name}", sorted(staying)))
+        return reduce(DataFrame.union, parts)
+
+    def withhold_partition(self, name: str, value: int) -> DataFrame:
+        """Keep one partition of a table's single write from being published, and return its rows.
+
+        One pass over a large input can so fill a table and set aside the rows that don't belong in it.
+        """
+        table, (draft,) = self._tables[name], self._written(name)
+        source, aside = f"{self._root}/{draft}", f"{self._root}/{draft}-withheld"
+        found = list(files.sizes(self._spark, source, f"{table.partition_by}={value}"))
+        for partition in found:
+            files.rename_once(self._spark, f"{source}/{partition}", f"{aside}/{partition}")
+        return table.read(self._spark, aside, found)
+
+    def finish(self) -> _Manifest:
+        """Wait for all writes, and return the next manifest."""
+        retiring, arriving = sorted(self._previous.tables.keys() - self._tables.keys()), []
+        for name, change in self._changes.items():
+            drafts = self._written(name)
+            if not change.replaces_all:
+                retiring += [f"{name}/{path}" for path in sorted(self._replaced_files(name))]
+            else:
+                retiring += [name] if name in self._previous.tables else []
+                arriving.append((drafts.pop(0), name))
+            for draft in drafts:
+                paths = self._tables[name].file_sizes(self._spark, f"{self._root}/{draft}")
+                arriving += [(f"{draft}/{path}", f"{name}/{path}") for path in paths]
+        renames = [(path, f"_retired/{self.version:010}/{path}") for path in retiring] + arriving
+        return _Manifest(self.version, self._previous.owner, self.marks, self._tables, renames)
 
     def cancel(self) -> None:
         """Stop the writes that are still running, so that a failed job does not wait for them."""
-        writes = [write for table_writes in self._running.values() for write, _ in table_writes]
+        writes = [write for change in self._changes.values() for write in change.drafts.values()]
         while wait(writes, timeout=0.2).not_done:
-            self._spark.sparkContext.cancelJobsWithTag(self._job_tag)
+            self._spark.sparkContext.cancelJobsWithTag(self._id)
 
-    def _start(self, name: str, rows: DataFrame, keep: _Keep) -> None:
+    def remove_emptied_drafts(self) -> None:
+        """Remove the folder that this commit made for its drafts, once they are published."""
+        files.remove(self._spark, f"{self._root}/_drafts/{self._id}")
+
+    def _start(self, name: str, rows: DataFrame) -> None:
         spark, table = self._spark, self._tables[name]
         schema = StructType.fromJson(table.schema)
         if set(rows.columns) != set(schema.names):
             raise ValueError(f"Table {name!r} has the columns {schema.names}, not {rows.columns}")
-        load = f"load=v{uuid.uuid4().hex}"
-        path = f"{self._root}/{name}/{load}"
+        draft = f"_drafts/{self._id}/{name}/{uuid.uuid4().hex}"
 
-        def write() -> list[str]:
-            spark.sparkContext.addJobTag(self._job_tag)
-            rows.to(schema).write.parquet(path, partitionBy=table.partition_by)
-            if table.partition_by is None:
-                return [load]
-            return [f"{load}/{part}" for part in files.matching_names(spark, f"{path}/*=*")]
+        def write() -> None:
+            spark.sparkContext.addJobTag(self._id)
+            rows.to(schema).write.parquet(f"{self._root}/{draft}", partitionBy=table.partition_by)
 
         running = self._pool.submit(inheritable_thread_target(spark)(write))
-        self._running.setdefault(name, []).append((running, keep))
-
-    def _await(self, name: str) -> None:
-        for running, keep in self._running.get(name, []):
-            table, written = self._tables[name], running.result()
-            self._tables[name] = replace(table, folders=keep(table.folders, written) + written)
-        self._running.pop(name, None)
+        self._changes.setdefault(name, _Change()).drafts[draft] = running
+
+    def _written(self, name: str) -> list[str]:
+        """A table's drafts, once their writes have succeeded."""
+        drafts = self._changes.get(name, _Change()).drafts
+        for running in drafts.values():
+            running.result()
+        return list(drafts)
+
+    def _replaced_files(self, name: str) -> set[str]:
+        table, change = self._tables[name], self._changes.get(name, _Change())
+        if not change.replaces_partitions:
+            return change.replaced_files
+        written = (table.file_sizes(self._spark, f"{self._root}/{draft}") for draft in self._written(name))
+        partitions = {posixpath.dirname(path) for paths in written for path in paths}
+        stored = (files.sizes(self._spark, f"{self._root}/{name}", f"{partition}/part-*") for partition in partitions)
+        return change.replaced_files.union(*stored)
 
 
 def store(rows: DataFrame, output_dir: str | None, name: str, partition_by: str | None = None) -> DataFrame:

@@ -62,6 +62,8 @@ def skew_sensitive(scattered, settings):
 @pytest.fixture(scope="session")
 def samples():
     """The folder that holds the sample tables in three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 

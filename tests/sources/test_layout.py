@@ -2,9 +2,9 @@ from datetime import date
 
 import pytest
 
-from tallyhouse.sources.layout import KeyLayout, MonthLayout, QuarterLayout
+from tallyhouse.sources.layout import HashLayout, KeyLayout, MonthLayout, QuarterLayout
 from tallyhouse.sources.warehouse import store
-from tests.support import largest_share, rows_of
+from tests.support import largest_share, rows_of, rows_scanned
 
 
 @pytest.fixture
@@ -13,12 +13,6 @@ def visits(spark):
     return spark.range(0, 36_500, 1, 16).selectExpr("id", visitor, "date_add('2021-01-01', int(id % 365)) AS day")
 
 
-def _rows_scanned(result):
-    result.collect()
-    scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
-    return scan.metrics().apply("numOutputRows").value()
-
-
 def test_a_key_lookup_gives_the_same_rows_from_a_fraction_of_the_table(visits, output_dir):
     layout = KeyLayout("visitor")
     stored = store(layout.arrange(visits, ["id"]), output_dir, "visits", layout.partition)
@@ -26,7 +20,25 @@ def test_a_key_lookup_gives_the_same_rows_from_a_fraction_of_the_table(visits, o
     for visitor in ("v7", "crawler", "nobody"):
         expected = rows_of(visits.where(visits.visitor == visitor), "visitor", "id")
         assert rows_of(layout.lookup(stored, visitor)) == expected
-    assert _rows_scanned(layout.lookup(stored, "v7")) < visits.count() / 10
+    assert rows_scanned(layout.lookup(stored, "v7")) < visits.count() / 10
+
+
+def test_a_composite_key_skips_data_by_its_first_column_and_more_by_both(visits, output_dir):
+    layout, day = KeyLayout("visitor", further=("day",)), date(2021, 1, 4)
+    stored = store(layout.arrange(visits, ["id"]), output_dir, "visits", layout.partition)
+    conditions = {(None,): "visitor IS NULL", ("crawler", day): f"visitor = 'crawler' AND day = '{day}'"}
+    for key, condition in conditions.items():
+        assert rows_of(layout.lookup(stored, *key), "id") == rows_of(visits.where(condition), "id") != []
+    by_first, by_both = (rows_scanned(layout.lookup(stored, "crawler", *rest)) for rest in ([], [day]))
+    assert 3 * by_both < by_first < visits.count() / 2
+
+
+def test_a_few_keys_read_a_few_pages_and_many_keys_lose_nothing(spark, output_dir):
+    layout = HashLayout(("id",), most_keys=12)
+    stored = store(layout.arrange(spark.range(2_000_000)), output_dir, "numbers")
+    few = layout.narrow(stored, spark.range(12))
+    assert rows_of(few) == rows_of(spark.range(12)) and rows_scanned(few) <= 12 * 20_000
+    assert layout.narrow(stored, spark.range(13)).count() == 2_000_000
 
 
 def test_arranging_spreads_a_hot_key(visits, scattered):
@@ -37,7 +49,7 @@ def test_a_day_is_read_from_its_month_only(visits, output_dir):
     layout = MonthLayout("day")
     found = layout.lookup(store(layout.arrange(visits), output_dir, "visits", layout.partition), date(2021, 3, 5))
     assert found.count() == 100
-    assert _rows_scanned(found) <= 3100
+    assert rows_scanned(found) <= 3100
 
 
 def test_a_date_range_touches_only_its_quarters(visits, output_dir):
@@ -45,5 +57,5 @@ def test_a_date_range_touches_only_its_quarters(visits, output_dir):
     stored = store(layout.with_partition(visits), output_dir, "visits", layout.partition)
     found = layout.between(stored, date(2020, 11, 1), date(2021, 4, 1))
     assert found.count() == 9100
-    assert _rows_scanned(found) <= 18_100
-    assert _rows_scanned(layout.on_days(stored, [date(2021, 3, 31)])) <= 9000
+    assert rows_scanned(found) <= 18_100
+    assert rows_scanned(layout.on_days(stored, [date(2021, 3, 31)])) <= 9000

@@ -1,8 +1,9 @@
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.scratch import release_scratch, scratch_folder, scratch_table
 
 
 def _session(master, checkpoint_dir):
@@ -27,3 +28,11 @@ def test_a_cluster_never_gets_a_machine_local_folder(master):
 def test_a_local_session_without_the_setting_gets_a_temporary_folder(tmp_path, monkeypatch):
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
     assert scratch_folder(_session("local[4]", None)).startswith(str(tmp_path))
+
+
+def test_releasing_scratch_removes_only_what_this_process_wrote(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.scratch._shared_folder", lambda _: str(tmp_path))
+    Path(tmp_path, "tallyhouse-of-another-run").mkdir()
+    scratch_table(spark.range(1))
+    release_scratch(spark)
+    assert [path.name for path in tmp_path.iterdir()] == ["tallyhouse-of-another-run"]

@@ -3,6 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.sources import files
 from tallyhouse.sources.warehouse import Warehouse, store
 from tests.support import frame, rows_of
 
@@ -26,6 +27,7 @@ def test_one_failed_write_publishes_none_of_the_tables(spark, output_dir):
     warehouse = Warehouse(spark, output_dir)
     assert (warehouse.tables, warehouse.read("a").count()) == (["a"], 1)
     assert len(warehouse.unused_folders("a")) == 1
+    assert spark.read.parquet(f"{output_dir}/a").count() == 1
 
 
 def test_a_failed_commit_does_not_wait_for_its_other_writes(spark, output_dir):
@@ -38,7 +40,30 @@ def test_a_failed_commit_does_not_wait_for_its_other_writes(spark, output_dir):
 def test_a_table_can_be_replaced_by_a_query_on_itself_and_nothing_is_deleted(spark, output_dir):
     first = store(spark.range(3), output_dir, "a")
     second = store(first.where("id > 0"), output_dir, "a")
-    assert (first.count(), second.count()) == (3, 2)
+    retired = spark.read.parquet(*Warehouse(spark, output_dir).unused_folders())
+    assert (retired.count(), second.count()) == (3, 2)
+    assert rows_of(spark.read.parquet(f"{output_dir}/a")) == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("n_renames", range(3))
+def test_a_commit_that_stops_between_its_renames_is_finished_by_the_next_reader(
+    spark, output_dir, monkeypatch, n_renames
+):
+    for name in "ab":
+        store(spark.range(1), output_dir, name)
+    allowed = [files.rename_once] * n_renames
+    with monkeypatch.context() as patch, pytest.raises(IndexError), Warehouse(spark, output_dir).commit() as commit:
+        patch.setattr(files, "rename_once", lambda *arguments: allowed.pop()(*arguments))
+        commit.replace("a", spark.range(5))
+        commit.append("b", spark.range(5))
+    warehouse = Warehouse(spark, output_dir)
+    assert (warehouse.read("a").count(), warehouse.read("b").count()) == (5, 6)
+
+
+def test_a_folder_that_the_warehouse_did_not_write_is_left_alone(spark, output_dir):
+    Path(output_dir, "a").mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="not a table"):
+        store(spark.range(1), output_dir, "a")
 
 
 def test_appended_rows_take_the_stored_types_and_must_have_the_stored_columns(spark, output_dir):
@@ -54,11 +79,11 @@ def test_appended_rows_take_the_stored_types_and_must_have_the_stored_columns(sp
 def test_replacing_partitions_leaves_the_others_in_place(spark, output_dir):
     store(frame("part int, n int", [(1, 1), (2, 2), (None, 3)]), output_dir, "a", "part")
     warehouse = Warehouse(spark, output_dir)
-    before = set(warehouse.folders("a"))
+    before = set(warehouse.files("a"))
     with warehouse.commit() as commit:
         commit.replace_partitions("a", frame("part int, n int", [(2, 20), (4, 40)]), "part")
     assert rows_of(warehouse.read("a")) == [(1, 1), (2, 20), (4, 40), (None, 3)]
-    assert [Path(folder).name for folder in before - set(warehouse.folders("a"))] == ["part=2"]
+    assert [Path(file).parent.name for file in before - set(warehouse.files("a"))] == ["part=2"]
 
 
 def test_a_step_runs_again_only_for_another_token(spark, output_dir):
@@ -84,7 +109,7 @@ def test_only_its_owner_writes_to_an_owned_warehouse_but_anyone_compacts_it(spar
     Warehouse(spark, output_dir).compact("a")
     warehouse = Warehouse(spark, output_dir, owner="a job")
     with warehouse.commit():
-        assert (len(warehouse.folders("a")), warehouse.read("a").count()) == (2, 6)
+        assert (len(warehouse.files("a")), warehouse.read("a").count()) == (2, 6)
 
 
 def test_tables_can_be_queried_in_sql(spark, output_dir):

@@ -103,3 +103,11 @@ def executed_plan(result: DataFrame) -> str:
     """Run a query and return its final physical plan."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def rows_scanned(result: DataFrame) -> int:
+    """How many rows a query without a shuffle takes from its files."""
+    fresh = result.select("*")
+    fresh.collect()
+    scan = fresh._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
