@@ -1,11 +1,17 @@
 """Write requests. A call may be delivered twice or late, so it is known by its id and ordered by its time."""
 
+import logging
+from collections.abc import Sequence
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.scratch import materialize, materialize_measuring
 from tallyhouse.sources.warehouse import Commit
 
+logger = logging.getLogger(__name__)
+
 CALL_ORDER = ("called_at", "call_id")
 
 ARGUMENTS = {
@@ -33,17 +39,60 @@ def calls_to(routine_calls: DataFrame, routine: str) -> DataFrame:
     return deliveries_to(routine_calls, routine).drop("call_name").distinct()
 
 
+def _ledger(routine: str) -> str:
+    return f"applied_{routine}"
+
+
 def claim_calls(commit: Commit, routine_calls: DataFrame, routine: str) -> DataFrame:
     """The calls of one routine that the warehouse has not applied yet.
 
-    Their ids join a ledger in the same commit as their effects, so no retry or redelivery applies one twice.
+    They join a ledger in the same commit as their effects, so no retry or redelivery applies one twice.
     """
-    calls, ledger = calls_to(routine_calls, routine), f"applied_{routine}"
+    calls, ledger = calls_to(routine_calls, routine), _ledger(routine)
     applied = commit.before(ledger)
     if applied is not None:
         calls, (least, greatest) = materialize_measuring(calls, F.array(F.min("call_id"), F.max("call_id")))
         # Ids rise roughly with time, so this range lets the scan skip most of an old ledger.
         calls = calls.join(applied.where(F.col("call_id").between(least, greatest)), "call_id", "left_anti")
     calls = materialize(calls)
-    commit.append(ledger, calls.select("call_id"))
+    commit.append(ledger, calls)
     return calls
+
+
+def _any_late(deliveries: DataFrame, applied: DataFrame) -> bool:
+    """Whether a call that is not yet applied belongs before one that is."""
+    earlier = deliveries.where(call_moment() < applied.agg(F.max(call_moment())).scalar())
+    return not earlier.join(applied, "call_id", "left_anti").isEmpty()
+
+
+def base_mark(routines: Sequence[str]) -> str:
+    """The mark that says which input the stored effects of some routines' calls were built on."""
+    return f"base of {' and '.join(routines)}"
+
+
+def resume_or_replay(
+    commit: Commit,
+    base: str,
+    routine_calls: DataFrame,
+    routines: Sequence[str],
+    tables: Sequence[str] | None = None,
+    order_matters: bool = True,
+) -> DataFrame:
+    """Let a commit go on from its stored tables if that gives what a first run would, and otherwise start over.
+
+    ``base`` is the fingerprint of the input tables that the calls act on. If it has changed, or if ``order_matters``
+    and a call has come late, the ``tables`` (by default all) are built anew. Returns the calls to claim from. For a
+    replay those include the ledger's, so calls that have since left the input are not lost.
+    """
+    union = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
+    ledgers = {routine: commit.before(_ledger(routine)) for routine in routines}
+    applied = [calls.withColumn("call_name", F.lit(name)) for name, calls in ledgers.items() if calls is not None]
+    deliveries = routine_calls.where(F.col("call_name").isin(*routines))
+
+    mark = base_mark(routines)
+    changed, commit.marks[mark] = commit.marks.get(mark, base) != base, base
+    if not changed and not (order_matters and applied and _any_late(deliveries, union(applied))):
+        return deliveries
+    logger.info("Replaying all calls of %s: %s", routines, "the input has changed" if changed else "one came late")
+    commit.start_over(*([] if tables is None else [*tables, *map(_ledger, routines)]))
+    return union([deliveries, *applied])

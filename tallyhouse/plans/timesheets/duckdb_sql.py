@@ -76,6 +76,24 @@ RATE_HISTORY = f"""
            employee_id, rate, coalesce(called_at::DATE, DATE '2020-12-26') AS from_date
     FROM {RATE_STEPS} WHERE rate > 0 OR rate IS NULL"""
 
+MERGED_STAFF_HISTORY = f"""
+    WITH RECURSIVE staff AS MATERIALIZED (
+        SELECT *, NOT EXISTS (FROM work_logs WHERE employee_id = id AND work_date < DATE '2022-01-01') AS hired
+        FROM employees),
+    changes AS MATERIALIZED (
+        SELECT c.*, row_number() OVER (PARTITION BY employee_id ORDER BY called_at, call_id, position) AS step
+        FROM ({RATE_CHANGE_ITEMS}) c JOIN staff ON id = employee_id WHERE NOT hired OR called_at >= '2022-01-01'),
+    steps AS (
+        SELECT id AS employee_id, hired, 0::BIGINT AS step, rate::BIGINT AS rate FROM staff
+        UNION ALL
+        SELECT s.employee_id, hired, c.step, {_changed("rate")}
+        FROM steps s JOIN changes c ON c.employee_id = s.employee_id AND c.step = s.step + 1)
+    SELECT row_number() OVER (ORDER BY coalesce(called_at >= '2022-01-01', hired), step > 0,
+                                       called_at, call_id, position, employee_id) AS id,
+           employee_id, rate, coalesce(called_at::DATE, if(hired, DATE '2022-01-01', DATE '2020-12-26')) AS from_date,
+           CASE WHEN step > 0 THEN 'change' WHEN hired THEN 'hire' ELSE 'opening' END AS source
+    FROM steps LEFT JOIN changes USING (employee_id, step) WHERE rate > 0 OR rate IS NULL"""
+
 OPENING_HISTORY = """
     SELECT row_number() OVER (ORDER BY e.id) AS id, e.id AS employee_id, rate::BIGINT AS rate,
            DATE '2020-12-26' AS from_date

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import any_null, broken_rows, orphans, quarantine
@@ -32,10 +32,10 @@ def dated_writes(writes: DataFrame, opening_day: date) -> tuple[DataFrame, DataF
     return quarantine(dated, {"rate is not positive": F.col("rate") <= 0})
 
 
-def history_rows(dated: DataFrame, after: int = 0) -> DataFrame:
-    """Number dated writes in the order in which they happened."""
+def history_rows(dated: DataFrame, *more: Column, after: int = 0) -> DataFrame:
+    """Number dated writes in the order in which they happened, with any ``more`` columns."""
     order = [F.asc_nulls_first(name) for name in (*CHANGE_ORDER, "employee_id")]
-    return number_rows(dated, order, after=after).select("id", "employee_id", "rate", "from_date")
+    return number_rows(dated, order, after=after).select("id", "employee_id", "rate", "from_date", *more)
 
 
 def history_checks(history: DataFrame, employees: DataFrame) -> list[DataFrame]:

@@ -1,24 +1,36 @@
 """Timesheet jobs.
 
 Those that apply calls keep their tables in an ``output_dir`` of their own. The first run starts from the input
-tables. Later runs start from what is stored and apply only the calls that are new, so a retry changes nothing.
+tables. Later runs start from what is stored and apply only the calls that are new, so a retry changes nothing. If
+the input tables have changed or a call has come late, all calls are replayed, so a rerun equals a first run.
 """
 
+import json
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.calls import calls_to
+from tallyhouse.functions.dates import local_time
+from tallyhouse.plans.calls import base_mark, calls_to, resume_or_replay
 from tallyhouse.plans.timesheets import history, payroll, rate_changes, rates, updates, work
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.inputs import input_fingerprint, read_input, read_inputs
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_table
 from tallyhouse.sources.warehouse import Commit, Warehouse, store
 
 # The first and last day of the period that is paid by default.
 PERIOD_START, PERIOD_END = date(2023, 10, 1), date(2023, 10, 31)
 
+_CHANGES = ["change_rates"]
+_RATE_CALLS = ["change_rates", "index_rates"]
+_CLOSURES = ["close_project"]
+_TIMESHEET_CALLS = ["log_work", "close_project"]
+
+
+def _history_base(spark: SparkSession, data_dir: str, opening_day: date) -> str:
+    return f"{input_fingerprint(spark, data_dir, 'employees')}; opened {opening_day}"
+
 
 def hr_month_close(
     spark: SparkSession,
@@ -30,8 +42,7 @@ def hr_month_close(
 ) -> DataFrame:
     """Apply all rate and timesheet calls in order, store every resulting table at once, and pay a period.
 
-    Unlike the other jobs this one always replays from the input tables, so that a call which arrives after a
-    first close still takes its proper place. On unchanged input a rerun does nothing.
+    A close is always computed from the input tables as they are now. On unchanged input a rerun does nothing.
     """
     names = ("employees", "projects", "work_logs", "routine_calls")
     employees, projects, work_logs, calls = read_inputs(spark, data_dir, *names)
@@ -67,6 +78,7 @@ def hr_apply_rate_changes(spark: SparkSession, data_dir: str, output_dir: str |
     employees, calls = read_inputs(spark, data_dir, "employees", "routine_calls")
     warehouse = Warehouse(spark, output_dir, owner="hr_apply_rate_changes")
     with warehouse.commit() as commit:
+        calls = resume_or_replay(commit, input_fingerprint(spark, data_dir, "employees"), calls, _CHANGES)
         before = commit.before("employees", default=employees.withColumn("rate_fixed", F.col("rate")))
         commit.replace("employees", rates.apply_changes(before, updates.claim_rate_changes(commit, calls)))
     return warehouse.read("employees")
@@ -77,18 +89,24 @@ def hr_index_rates(
 ) -> DataFrame:
     """Raise all rates by a percent, and those below the mean by two points more.
 
-    Each ``request`` is applied once, so a retry is harmless and a further indexation needs a new name.
+    Each ``request`` is applied once, so a retry is harmless and a further indexation needs a new name. If the
+    input table has changed, all requests so far are applied to it again, in their order.
     """
-
-    def write(commit: Commit) -> None:
-        before = commit.before("employees", default=read_input(spark, data_dir, "employees"))
-        commit.replace("employees", rates.index_rates(before, percent))
-
     warehouse = Warehouse(spark, output_dir, owner="hr_index_rates")
-    step, token = f"indexation {request}", f"{percent}%"
-    if warehouse.marks.get(step, token) != token:
-        raise ValueError(f"The request {request!r} was already applied with {warehouse.marks[step]}")
-    warehouse.run_step(step, token, write)
+    base, applied = input_fingerprint(spark, data_dir, "employees"), json.loads(warehouse.marks.get("requests", "{}"))
+    if applied.get(request, percent) != percent:
+        raise ValueError(f"The request {request!r} was already applied with {applied[request]}%")
+
+    requests = {**applied, request: percent}
+    if warehouse.marks.get("base") == base:
+        employees, due = warehouse.read("employees"), list(requests.values())[len(applied) :]
+    else:
+        employees, due = read_input(spark, data_dir, "employees"), list(requests.values())
+    if due:
+        for earlier in due[:-1]:
+            employees = scratch_table(rates.index_rates(employees, earlier))
+        with warehouse.commit({"base": base, "requests": json.dumps(requests)}) as commit:
+            commit.replace("employees", rates.index_rates(employees, due[-1]))
     return warehouse.read("employees")
 
 
@@ -97,6 +115,7 @@ def hr_rate_replay(spark: SparkSession, data_dir: str, output_dir: str | None =
     employees, calls = read_inputs(spark, data_dir, "employees", "routine_calls")
     warehouse = Warehouse(spark, output_dir, owner="hr_rate_replay")
     with warehouse.commit() as commit:
+        calls = resume_or_replay(commit, input_fingerprint(spark, data_dir, "employees"), calls, _RATE_CALLS)
         updates.replay_rates(commit, commit.before("employees", default=employees), calls)
     return warehouse.read("employees")
 
@@ -104,14 +123,21 @@ def hr_rate_replay(spark: SparkSession, data_dir: str, output_dir: str | None =
 def hr_rate_history_seed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, opening_day: date = history.OPENING_DAY
 ) -> DataFrame:
-    """Open the rate history with one row per employee, unless it is open; rates must be positive."""
-    warehouse = Warehouse(spark, output_dir, owner="hr_rate_history")
-    if "rate_history" not in warehouse.tables:
+    """Open the rate history with one row per employee; rates must be positive.
+
+    A changed staff list opens it anew, unless changes are recorded already. Then ``hr_rate_history`` must take it in.
+    """
+
+    def write(commit: Commit) -> None:
+        if commit.before("employees") is not None:
+            raise ValueError("The opening rows of a history that holds changes are out of date; run hr_rate_history")
         opening = history.opening_writes(read_input(spark, data_dir, "employees"))
         accepted, refused = history.dated_writes(opening, opening_day)
-        with warehouse.commit() as commit:
-            commit.replace("rejected_rates", refused)
-            commit.replace("rate_history", history.history_rows(accepted))
+        commit.replace("rejected_rates", refused)
+        commit.replace("rate_history", history.history_rows(accepted))
+
+    warehouse = Warehouse(spark, output_dir, owner="hr_rate_history")
+    warehouse.run_step(base_mark(_CHANGES), _history_base(spark, data_dir, opening_day), write)
     return warehouse.read("rate_history")
 
 
@@ -122,6 +148,7 @@ def hr_rate_history(
     employees, calls = read_inputs(spark, data_dir, "employees", "routine_calls")
     warehouse = Warehouse(spark, output_dir, owner="hr_rate_history")
     with warehouse.commit() as commit:
+        calls = resume_or_replay(commit, _history_base(spark, data_dir, opening_day), calls, _CHANGES)
         before = commit.before("employees", default=employees)
         writes = materialize(rates.change_writes(before, updates.claim_rate_changes(commit, calls)))
         commit.replace("employees", rates.after_writes(before, writes))
@@ -136,10 +163,31 @@ def hr_rate_replay_history(
     employees, calls = read_inputs(spark, data_dir, "employees", "routine_calls")
     warehouse = Warehouse(spark, output_dir, owner="hr_rate_replay_history")
     with warehouse.commit() as commit:
+        calls = resume_or_replay(commit, _history_base(spark, data_dir, opening_day), calls, _RATE_CALLS)
         updates.replay_rates_with_history(commit, commit.before("employees", default=employees), calls, opening_day)
     return warehouse.read("rate_history")
 
 
+def hr_staff_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date | None = None
+) -> DataFrame:
+    """Merge the staff list and the new rate changes into the store. Unknown employees are hired as of today."""
+    warehouse = Warehouse(spark, output_dir, owner="hr_staff_load")
+    return updates.merge_staff(warehouse, *read_inputs(spark, data_dir, "employees", "routine_calls"), today)
+
+
+def hr_staff_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, hire_day: date = date(2022, 1, 1)
+) -> DataFrame:
+    """Store those who worked before a day with the changes until then; then hire the rest and apply the others."""
+    employees, logs, calls = read_inputs(spark, data_dir, "employees", "work_logs", "routine_calls")
+    worked = logs.where(F.col("work_date") < hire_day).select(F.col("employee_id").alias("id")).distinct()
+    earlier_calls = calls.where(F.col("called_at") < local_time(hire_day))
+    warehouse = Warehouse(spark, output_dir, owner="hr_staff_load")
+    updates.merge_staff(warehouse, employees.join(worked, "id", "left_semi"), earlier_calls, hire_day)
+    return updates.merge_staff(warehouse, employees, calls, hire_day)
+
+
 def _daily_rates(spark: SparkSession, data_dir: str, opening_day: date) -> DataFrame:
     employees, calls = read_inputs(spark, data_dir, "employees", "routine_calls")
     changes = rate_changes.change_items(rate_changes.parse_rate_calls(calls_to(calls, "change_rates")))
@@ -163,9 +211,11 @@ def hr_project_labour_cost(
 
 def hr_close_projects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Close the requested projects, and count the requests that found a project closed already."""
+    projects, calls = read_inputs(spark, data_dir, "projects", "routine_calls")
     warehouse = Warehouse(spark, output_dir, owner="hr_close_projects")
     with warehouse.commit() as commit:
-        updates.close_projects(commit, *read_inputs(spark, data_dir, "projects", "routine_calls"))
+        calls = resume_or_replay(commit, input_fingerprint(spark, data_dir, "projects"), calls, _CLOSURES)
+        updates.close_projects(commit, projects, calls)
     return work.with_notice_counts(warehouse.read("projects"), warehouse.read("refused_closures"))
 
 
@@ -174,6 +224,7 @@ def hr_project_bonus(spark: SparkSession, data_dir: str, output_dir: str | None
     projects, work_logs, calls = read_inputs(spark, data_dir, "projects", "work_logs", "routine_calls")
     warehouse = Warehouse(spark, output_dir, owner="hr_project_bonus")
     with warehouse.commit() as commit:
+        calls = resume_or_replay(commit, input_fingerprint(spark, data_dir, "projects", "work_logs"), calls, _CLOSURES)
         logs = commit.start_from("work_logs", work.imported_logs(work_logs))
         commit.append("work_logs", work.bonuses(updates.close_projects(commit, projects, calls), logs))
     granted = warehouse.read("work_logs").where(F.col("source") == "bonus")
@@ -203,9 +254,11 @@ def hr_log_work_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hr_timesheet_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply entries and project closures in call order, and return the log rows that they added."""
+    projects, work_logs, calls = read_inputs(spark, data_dir, "projects", "work_logs", "routine_calls")
+    base = input_fingerprint(spark, data_dir, "projects", "work_logs")
     warehouse = Warehouse(spark, output_dir, owner="hr_timesheet_replay")
     with warehouse.commit() as commit:
-        updates.replay_timesheets(commit, *read_inputs(spark, data_dir, "projects", "work_logs", "routine_calls"))
+        updates.replay_timesheets(commit, projects, work_logs, resume_or_replay(commit, base, calls, _TIMESHEET_CALLS))
     return warehouse.read("work_logs").where(F.isnotnull("call_id"))
 
 

@@ -5,16 +5,19 @@ A *write* is a row of ``WRITE_COLUMNS``: the rate that one call, at one position
 
 from dataclasses import dataclass
 from decimal import Decimal
-from functools import reduce
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import local_time
-from tallyhouse.functions.numbers import add_percent, rounded_mean
+from tallyhouse.functions.numbers import add_percent, rounded_ratio
 from tallyhouse.operators.folding import OrderedSteps, pack_steps
-from tallyhouse.plans.calls import CALL_ORDER, call_moment
-from tallyhouse.sources.scratch import materialize_measuring, scratch_table
+from tallyhouse.operators.numbering import number_rows
+from tallyhouse.operators.ranking import ascending
+from tallyhouse.operators.skew import same_key, splittable
+from tallyhouse.plans.calls import CALL_ORDER
+from tallyhouse.sources.scratch import scratch_folder
 
 # The least hourly rate that a change can leave.
 RATE_FLOOR = 500
@@ -35,8 +38,10 @@ def _changed(rate: Column, change: Column) -> Column:
     return F.greatest(add_percent(rate, change["rate_change"]), F.lit(RATE_FLOOR))
 
 
-def _mean_rate() -> Column:
-    return rounded_mean(F.col("rate").cast("decimal(19,0)"), precision=21)
+def _mean_rate(n_employees: Column) -> Column:
+    """Aggregate: the mean known rate, over rows that each stand for some employees."""
+    total = F.sum(F.col("rate").cast("decimal(19,0)") * n_employees).cast("decimal(29,0)")
+    return rounded_ratio(total, F.sum(F.when(F.isnotnull("rate"), n_employees)), precision=21)
 
 
 def _indexed(percent: int, mean: Decimal | None) -> Column:
@@ -62,7 +67,7 @@ def apply_changes(employees: DataFrame, changes: DataFrame) -> DataFrame:
 
 def index_rates(employees: DataFrame, percent: int) -> DataFrame:
     """Raise all rates by ``percent``, and those below the mean by a little more. Keeps the ``old_rate``."""
-    mean = employees.agg(_mean_rate()).first()[0]
+    mean = employees.agg(_mean_rate(F.lit(1))).first()[0]
     return employees.select("id", "name", F.col("rate").alias("old_rate"), _indexed(percent, mean).alias("rate"))
 
 
@@ -78,46 +83,71 @@ def after_writes(employees: DataFrame, writes: DataFrame) -> DataFrame:
     return employees.join(last, "id", "left").select("id", "name", rate.alias("rate"))
 
 
-def _call_of(indexation: Row) -> list[Column]:
-    call_id = F.lit(indexation.call_id).cast("bigint")
-    return [local_time(indexation.called_at).alias("called_at"), call_id.alias("call_id")]
+def _opened_by(indexation: Row | None) -> dict[str, Column]:
+    called_at = local_time(indexation.called_at) if indexation else F.lit(None).cast("timestamp_ntz")
+    return {"called_at": called_at, "call_id": F.lit(indexation and indexation.call_id).cast("bigint")}
 
 
 @dataclass(frozen=True)
 class Replay:
-    """The outcome of ``replay``. Indexations cut time into epochs, numbered from 0."""
+    """The outcome of ``replay``. Indexations cut time into epochs, numbered from 0.
 
-    indexations: list[Row]
-    epoch_starts: list[DataFrame]
+    ``states`` has, per ``epoch`` and ``id``, the rate that it opened with and the ``rate`` at its end. ``members``
+    says for each ``employee_id`` which ``id`` stands for them there.
+    """
+
+    members: DataFrame
+    states: DataFrame
     steps: OrderedSteps
-    employees: DataFrame
+    last_epoch: int
+
+    @property
+    def employees(self) -> DataFrame:
+        final = self.members.join(self.states.where(F.col("epoch") == self.last_epoch), "id")
+        return final.select(F.col("employee_id").alias("id"), "name", "rate")
 
     def writes(self) -> DataFrame:
         """Every write on the way. An indexation writes to every employee."""
-        changed = self.steps.running(reduce(DataFrame.union, self.epoch_starts), "rate", _changed)
-        indexed = (
-            employees.select("id", "rate", *_call_of(indexation), F.lit(0))
-            for indexation, employees in zip(self.indexations, self.epoch_starts[1:], strict=True)
-        )
-        return reduce(DataFrame.union, indexed, changed.select("id", "rate", *CHANGE_ORDER)).toDF(*WRITE_COLUMNS)
+        openings = self.states.withColumn("rate", F.col("opening_rate"))
+        changed = self.steps.running(openings, "rate", _changed).withColumnRenamed("id", "employee_id")
+        indexed = self.members.join(openings.where("epoch > 0"), "id").withColumn("position", F.lit(0))
+        return changed.select(*WRITE_COLUMNS).union(indexed.select(*WRITE_COLUMNS))
+
+
+def _stand_ins(employees: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``members`` of a replay and its first state. One stands for all who share a rate and have no changes."""
+    named = changes.select(F.col("employee_id").alias("id"), F.col("employee_id").alias("own")).distinct()
+    marked = with_wide_rates(employees).join(named, "id", "left").withColumnRenamed("id", "employee_id")
+    state = marked.groupBy("own", "rate").agg(F.min("employee_id").alias("id"), F.count("*").alias("n_employees"))
+    members = same_key(marked, splittable(state), ["own", "rate"], "inner").select("employee_id", "name", "id")
+    return members, state.drop("own")
 
 
 def replay(employees: DataFrame, changes: DataFrame, index_calls: DataFrame) -> Replay:
     """Apply changes and company-wide indexations in call order.
 
-    An indexation depends on the mean of all rates at its moment, so each is a parameter of one more pass over
-    the employees. The changes are packed only once, however many indexations lie between them.
+    An indexation depends on the mean that all earlier calls left, so there is one step per epoch. Each reads the
+    state of the epoch before and adds its own to one partitioned table, and the indexations are fetched a partition
+    at a time. Neither the plans nor the memory of the submitting process grow with their number.
     """
-    indexations = sorted(index_calls.where(F.isnotnull("index_pct")).select(*CALL_ORDER, "index_pct").collect())
-    moments = F.array(*(F.struct(*_call_of(indexation)) for indexation in indexations))
-    n_earlier = F.size(F.filter(moments, lambda moment: moment < call_moment()))
-    steps = _steps(changes.withColumn("epoch", n_earlier), "epoch").stored()
-    starts = [with_wide_rates(employees).withColumn("epoch", F.lit(0))]
-
-    def end_of(epoch: int) -> DataFrame:
-        return steps.where(F.col("epoch") == epoch).final(starts[epoch], "rate", _changed)
-
-    for epoch, indexation in enumerate(indexations):
-        changed, mean = materialize_measuring(end_of(epoch), _mean_rate(), scratch_table)
-        starts.append(changed.withColumns({"rate": _indexed(indexation.index_pct, mean), "epoch": F.lit(epoch + 1)}))
-    return Replay(indexations, starts, steps, end_of(len(indexations)).drop("epoch"))
+    spark, indexations = employees.sparkSession, index_calls.where(F.isnotnull("index_pct"))
+    both = changes.unionByName(indexations.select(*CALL_ORDER, "index_pct"), allowMissingColumns=True)
+    timeline = number_rows(both, ascending(*CHANGE_ORDER), "place")
+    # A change's place among all, less its place among the changes, counts the indexations before it.
+    counted = number_rows(timeline.where(F.isnull("index_pct")), ascending("place"), "nth")
+    steps = _steps(counted.select(*changes.columns, F.expr("place - nth AS epoch")), "epoch").stored()
+
+    members, state = _stand_ins(employees, counted)
+    folder = scratch_folder(spark)
+    in_order = timeline.where(F.isnotnull("index_pct")).toLocalIterator()
+    for epoch, (opening, closing) in enumerate(pairwise(chain([None], in_order, [None]))):
+        state = state.withColumns({"opening_rate": F.col("rate"), **_opened_by(opening)})
+        if not (opening and closing and closing.place == opening.place + 1):
+            in_epoch = steps.where(F.col("epoch") == epoch)
+            state = in_epoch.final(state.withColumn("epoch", F.lit(epoch)), "rate", _changed).drop("epoch")
+        state.write.parquet(f"{folder}/epoch={epoch}")
+        state = spark.read.schema(state.schema).parquet(f"{folder}/epoch={epoch}")
+        if closing:
+            mean = state.agg(_mean_rate(F.col("n_employees"))).first()[0]
+            state = state.withColumn("rate", _indexed(closing.index_pct, mean))
+    return Replay(members, spark.read.schema(state.schema.add("epoch", "long")).parquet(folder), steps, epoch)

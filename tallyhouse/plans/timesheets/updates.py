@@ -3,13 +3,14 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import require
 from tallyhouse.operators.numbering import greatest_id
 from tallyhouse.plans.calls import claim_calls
 from tallyhouse.plans.timesheets import history, rate_changes, rates, work
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import Commit
+from tallyhouse.sources.warehouse import Commit, Warehouse
 
 
 def claim_rate_changes(commit: Commit, routine_calls: DataFrame) -> DataFrame:
@@ -47,6 +48,32 @@ def replay_rates_with_history(
     record_history(commit, employees, writes, opening_day)
 
 
+def merge_staff(
+    warehouse: Warehouse, staff: DataFrame, routine_calls: DataFrame, hire_day: date | None = None
+) -> DataFrame:
+    """Hire the listed employees who are not stored yet, apply the new rate changes, and return the whole history.
+
+    Stored employees keep their rate, and stored history rows never change, so a late call applies when it arrives.
+    The first load opens the history. Later hires are dated ``hire_day``, by default today. A retry adds nothing.
+    """
+    with warehouse.commit() as commit:
+        stored, hires = commit.before("employees"), rates.with_wide_rates(staff)
+        if stored is None:
+            everyone, entry, day = hires, "opening", history.OPENING_DAY
+        else:
+            hires = hires.join(stored, "id", "left_anti")
+            everyone, entry, day = stored.unionByName(hires), "hire", hire_day or date.today()
+        writes = materialize(rates.change_writes(everyone, claim_rate_changes(commit, routine_calls)))
+        commit.replace("employees", rates.after_writes(everyone, writes))
+
+        accepted, refused = history.dated_writes(history.with_opening(hires, writes), day)
+        source = F.when(F.isnull("call_id"), entry).otherwise("change").alias("source")
+        last_id = greatest_id(commit.before("rate_history"))
+        commit.append("rejected_rates", refused)
+        commit.append("rate_history", history.history_rows(accepted, source, after=last_id))
+    return warehouse.read("rate_history")
+
+
 def close_projects(commit: Commit, projects: DataFrame, routine_calls: DataFrame) -> DataFrame:
     """Close the newly requested projects, note refused requests, and return the projects with ``closed_by``."""
     requests = claim_calls(commit, routine_calls, "close_project")

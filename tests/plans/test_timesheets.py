@@ -2,11 +2,12 @@
 
 import json
 from datetime import date, datetime, timedelta
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from tallyhouse.plans.timesheets import duckdb_sql, jobs, payroll, rate_changes
+from tallyhouse.plans.calls import calls_to
+from tallyhouse.plans.timesheets import duckdb_sql, jobs, payroll, rate_changes, rates
 from tallyhouse.sources.inputs import read_inputs
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, call, deliver, executed_plan, rows_of, table
@@ -24,8 +25,12 @@ def entry(call_id, **values):
     return call(call_id, "log_work", **{**ordinary, **values})
 
 
-def employees(**rates):
-    return [{"id": employee, "name": employee.upper(), "rate": rate} for employee, rate in rates.items()]
+def closing(call_id, project):
+    return call(call_id, "close_project", project_id=project)
+
+
+def employees(**pay):
+    return [{"id": employee, "name": employee.upper(), "rate": rate} for employee, rate in pay.items()]
 
 
 def log(**values):
@@ -90,6 +95,126 @@ def test_many_indexations_between_changes(spark, inbox):
     assert_matches_sql(jobs.hr_rate_replay(spark, inbox), duckdb_sql.REPLAYED_RATES, inbox)
 
 
+def test_a_hundred_indexations_match_a_plain_loop_and_leave_the_plan_as_small(spark):
+    def rounded(amount, unit="1"):
+        return amount.quantize(Decimal(unit), ROUND_HALF_UP)
+
+    def replayed(n_calls):
+        opening = {"a": 900, "b": 1000, "c": 1000}
+        calls, expected, current = [], [], dict(opening)
+        for n in range(n_calls):
+            if n % 26 == 1:
+                calls.append(changes(n, ("a", 7)))
+                percents = {"a": 7}
+            else:
+                calls.append(call(n, "index_rates", index_pct=n % 5 - 2))
+                mean = rounded(Decimal(sum(current.values())) / 3, "0.01")
+                percents = {name: n % 5 - 2 + 2 * (rate < mean) for name, rate in current.items()}
+            for name, percent in percents.items():
+                current[name] = int(rounded(Decimal(current[name]) * (100 + percent) / 100))
+                expected.append((n, name, current[name]))
+        delivered = table("routine_calls", *calls)
+        items = rate_changes.change_items(rate_changes.parse_rate_calls(calls_to(delivered, "change_rates")))
+        writes = rates.replay(table("employees", *employees(**opening)), items, delivered).writes()
+        assert rows_of(writes, "call_id", "employee_id", "rate") == expected
+        return writes._jdf.queryExecution().optimizedPlan().toString().count("\n")
+
+    assert replayed(104) == replayed(4)
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.hr_apply_rate_changes, jobs.hr_rate_history, jobs.hr_rate_replay, jobs.hr_rate_replay_history]
+)
+def test_a_rerun_takes_in_late_calls_and_new_employees(spark, inbox, output_dir, job):
+    def stored_rates():
+        stored = Warehouse(spark, output_dir).read("employees")
+        return rows_of(stored, "id", stored.columns[-1])
+
+    job(spark, deliver(inbox, employees=employees(a=1000), routine_calls=[changes(2, ("a", 10))]), output_dir)
+    job(spark, deliver(inbox, routine_calls=[changes(1, ("a", -90))]), output_dir)
+    assert stored_rates() == [("a", 550)]
+    rerun = job(spark, deliver(inbox, employees=employees(b=600), routine_calls=[changes(3, ("b", 50))]), output_dir)
+    assert stored_rates() == [("a", 550), ("b", 900)]
+    assert rows_of(rerun) == rows_of(job(spark, inbox))
+
+
+def test_a_replay_remembers_calls_that_have_left_the_input(spark, tmp_path, output_dir):
+    for number, percent in ((2, 10), (1, -90)):
+        calls = [changes(number, ("a", percent))]
+        inbox = deliver(tmp_path / str(number), employees=employees(a=1000), routine_calls=calls)
+        changed = jobs.hr_apply_rate_changes(spark, inbox, output_dir)
+    assert rows_of(changed, "rate_fixed") == [(550,)]
+
+
+def test_an_entry_delivered_after_its_projects_closure_is_logged_and_lowers_the_bonus(spark, inbox, output_dir):
+    deliver(inbox, projects=[{"id": "p", "estimated_time": 30}], work_logs=[log(work_hours=10)])
+    first = jobs.hr_timesheet_replay(spark, deliver(inbox, routine_calls=[closing(2, "p")]), output_dir)
+    assert rows_of(first, "source", "work_hours") == [("bonus", 15)]
+    second = jobs.hr_timesheet_replay(spark, deliver(inbox, routine_calls=[entry(1)]), output_dir)
+    assert rows_of(second, "source", "work_hours") == [("bonus", 9), ("entry", 8)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.hr_close_projects,
+        jobs.hr_project_bonus,
+        jobs.hr_timesheet_replay,
+        jobs.hr_index_rates,
+        jobs.hr_rate_history_seed,
+    ],
+)
+def test_a_rerun_takes_in_new_rows_of_the_input_tables(spark, inbox, output_dir, job):
+    for n, name in enumerate("pq"):
+        deliver(inbox, employees=employees(**{name: 600 + n}), projects=[{"id": name, "estimated_time": 30}])
+        deliver(inbox, work_logs=[log(project_id=name, work_hours=20)], routine_calls=[closing(n, name)])
+        rerun = job(spark, inbox, output_dir)
+    assert rerun.count() == 2 and rows_of(rerun) == rows_of(job(spark, inbox))
+
+
+def test_hires_get_a_history_row_and_stored_rows_stay(spark, inbox, output_dir):
+    deliver(inbox, employees=employees(b=1000), routine_calls=[changes(1, ("b", 10), ("a", 50))])
+    jobs.hr_staff_load(spark, inbox, output_dir)
+    deliver(inbox, employees=employees(a=600, c=0, d=None), routine_calls=[changes(2, ("b", 10), ("c", 1))])
+    for today in (date(2024, 1, 1), None):
+        assert rows_of(jobs.hr_staff_load(spark, inbox, output_dir, today)) == [
+            (1, "b", 1000, date(2020, 12, 26), "opening"),
+            (2, "b", 1100, TODAY, "change"),
+            (3, "a", 600, date(2024, 1, 1), "hire"),
+            (4, "d", None, date(2024, 1, 1), "hire"),
+            (5, "b", 1210, TODAY, "change"),
+            (6, "c", 500, TODAY, "change"),
+        ]
+
+
+def test_requests_to_close_a_closed_project_are_counted(spark, inbox):
+    projects = [{"id": name, "is_active": state} for name, state in zip("pqrs", (True, False, None, None))]
+    deliver(inbox, projects=projects, routine_calls=[closing(n, name) for n, name in enumerate([*"ppqqr?", None])] * 2)
+    closed = jobs.hr_close_projects(spark, inbox).drop("estimated_time")
+    assert rows_of(closed) == [("p", False, 1), ("q", False, 2), ("r", False, 0), ("s", None, 0)]
+
+
+def test_hours_cost_the_rate_of_their_day_from_the_day_of_a_change(spark, inbox):
+    logs = [log(work_hours=1, work_date=TODAY - timedelta(1)), log(work_hours=2), log(work_hours=None)]
+    logs += [log(work_hours=4, employee_id=None), log(work_hours=8, work_date=date(2020, 12, 25))]
+    deliver(inbox, employees=employees(a=1000), work_logs=logs, routine_calls=[changes(1, ("a", 10), ("a", 10))])
+    cost = jobs.hr_project_labour_cost(spark, inbox)
+    assert rows_of(cost) == [("p", date(2020, 12, 1), 8, 8, 0), ("p", date(2023, 10, 1), 7, 4, 3420)]
+
+
+def test_the_audit_counts_each_broken_rule(spark, inbox):
+    logs = [log(work_hours=24), log(work_hours=25, project_id="?"), log(work_hours=0, employee_id="?"), *[log()] * 3]
+    deliver(inbox, employees=employees(a=1, b=0, c=None), projects=[{"id": "p"}], work_logs=logs)
+    assert dict(jobs.hr_constraint_audit(spark, inbox).collect()) == {
+        "rate_positive": 1,
+        "log_employee_fk": 1,
+        "log_project_fk": 1,
+        "log_not_null": 3,
+        "hours_range": 2,
+        "log_repeat": 2,
+    }
+
+
 def test_the_history_continues_its_ids_and_records_writes_that_change_nothing(spark, inbox, output_dir):
     deliver(inbox, employees=employees(b=1000, a=None, c=0), routine_calls=[changes(1, ("b", 0), ("c", 5))])
     jobs.hr_rate_history_seed(spark, inbox, output_dir)
