@@ -45,8 +45,13 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column])
 
 
 def latest_rows(rows: DataFrame, key: str, time: str) -> DataFrame:
-    """All rows with their key's greatest non-null time. A join, since any number of rows may tie."""
-    return rows.join(rows.groupBy(key).agg(F.max(time).alias(time)), [key, time], "left_semi")
+    """The distinct rows with their key's greatest non-null time, each with the ``count`` of its copies.
+
+    Copies collapse first, and every task drops its older rows before they meet, so a hot key stays small.
+    """
+    counted = rows.where(F.isnotnull(time)).groupBy(*rows.columns).count()
+    rank = F.rank().over(Window.partitionBy(key).orderBy(F.desc(time)))
+    return counted.withColumn("_rank", rank).where(F.isnotnull(key) & (F.col("_rank") == 1)).drop("_rank")
 
 
 def greatest_rows(rows: DataFrame, column: str) -> DataFrame:

@@ -38,25 +38,32 @@ def as_of_join(rows: DataFrame, on_day: str, versions: DataFrame, key: str, day:
     return searched.select(*rows.columns, F.get("_timeline", "_found")[value].alias(value))
 
 
+def time_slot(time: str, minutes: int) -> Column:
+    """The number of the stretch of so many minutes that a time falls in."""
+    return F.expr(f"({time} - TIMESTAMP_NTZ '0001-01-01') div INTERVAL {minutes:d} MINUTES")
+
+
+def number_sessions(slots: DataFrame, key: str, gap_minutes: int) -> DataFrame:
+    """Add ``_session`` to a key's disjoint spans from ``started_at`` to ``ended_at``. It rises after a long pause."""
+    in_time = Window.partitionBy(key).orderBy("started_at")
+    after_pause = F.col("started_at") > F.lag("ended_at").over(in_time) + F.expr(f"INTERVAL {gap_minutes:d} MINUTES")
+    pauses_so_far = F.count_if("_after_pause").over(in_time.rowsBetween(Window.unboundedPreceding, 0))
+    return slots.withColumn("_after_pause", after_pause).withColumn("_session", pauses_so_far).drop("_after_pause")
+
+
 def sessionize(events: DataFrame, key: str, time: str, gap_minutes: int, **counters: Column) -> DataFrame:
     """One row per run of a key's events with no pause longer than the gap.
 
     A session has ``started_at``, ``ended_at`` and, for each counter, the number of events it is true for.
     Events are first reduced to slots as long as the gap, inside which no session can end.
     """
-    gap = f"INTERVAL {gap_minutes:d} MINUTES"
-    slot = F.expr(f"({time} - TIMESTAMP_NTZ '0001-01-01') div {gap}")
-    slots = events.groupBy(key, slot).agg(
+    slots = events.groupBy(key, time_slot(time, gap_minutes)).agg(
         F.min(time).alias("started_at"),
         F.max(time).alias("ended_at"),
         *(F.count_if(condition).alias(name) for name, condition in counters.items()),
     )
-    in_time = Window.partitionBy(key).orderBy("started_at")
-    after_pause = F.col("started_at") > F.lag("ended_at").over(in_time) + F.expr(gap)
-    pauses_so_far = F.count_if("_after_pause").over(in_time.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        slots.withColumn("_after_pause", after_pause)
-        .withColumn("_session", pauses_so_far)
+        number_sessions(slots, key, gap_minutes)
         .groupBy(key, "_session")
         .agg(
             F.min("started_at").alias("started_at"),

@@ -233,3 +233,53 @@ DELIVERY_VIOLATIONS = audit(
     log_key_repeat="""SELECT count(*) - count(DISTINCT (log_id, log_date)) FROM user_logs
         WHERE log_id IS NOT NULL AND log_date IS NOT NULL""",
 )
+
+KEYED_LOOKUPS = f"""
+    SELECT 'paid' AS lookup, order_id, NULL::VARCHAR AS user_id, NULL::INT AS quantity
+    FROM order_statuses WHERE status_id = 2
+    UNION ALL
+    SELECT 'paid_order', order_id, NULL, NULL FROM order_statuses WHERE status_id = 2
+    QUALIFY order_id = max(order_id) OVER ()
+    UNION ALL SELECT 'city_orders', order_id, user_id, NULL FROM food_orders WHERE city_id = 1
+    UNION ALL SELECT 'city_users', NULL, user_id, NULL FROM {_USERS} WHERE city_id = 4
+    UNION ALL
+    SELECT 'dish_lines', order_id, NULL, line.quantity FROM (SELECT *, unnest(order_items) AS line FROM food_orders)
+    WHERE line.item = 'd15b00c4e97a3f6128b5a005'"""
+
+ORDER_FUNNEL = f"""
+    WITH RECURSIVE sessions AS MATERIALIZED ({VISITOR_SESSIONS}),
+    reached AS (
+        SELECT visitor_uuid, started_at, ended_at, 0 AS step, started_at AS moment FROM sessions
+        UNION ALL
+        SELECT visitor_uuid, started_at, ended_at, step + 1, min(datetime)
+        FROM reached JOIN user_logs USING (visitor_uuid)
+        WHERE datetime BETWEEN moment AND ended_at
+          AND event = ['restaurant_view', 'dish_view', 'cart_add', 'checkout', 'order_submit'][step + 1]
+        GROUP BY ALL),
+    counts AS (
+        SELECT session_date, step, count(visitor_uuid) AS n_sessions, count(DISTINCT visitor_uuid) AS n_visitors
+        FROM (SELECT DISTINCT started_at::DATE AS session_date, unnest(range(6))::INT AS step FROM sessions)
+        LEFT JOIN (SELECT *, started_at::DATE AS session_date FROM reached) USING (session_date, step) GROUP BY ALL)
+    SELECT *, n_sessions / nullif(lag(n_sessions) OVER (PARTITION BY session_date ORDER BY step), 0) AS conversion
+    FROM counts"""
+
+FULFILMENT_TIMES = """
+    SELECT city_id, date_trunc('month', order_dt)::DATE AS month, status_id, count(*) AS n_orders,
+           sum(micros) / count(*) / 1e6 AS mean_seconds,
+           list_sort(list(micros))[(50 * count(*) + 99) // 100] / 1e6 AS p50_seconds,
+           list_sort(list(micros))[(90 * count(*) + 99) // 100] / 1e6 AS p90_seconds
+    FROM (SELECT city_id, order_dt, status_id, epoch_us(min(status_dt)) - epoch_us(order_dt) AS micros
+          FROM food_orders JOIN order_statuses USING (order_id) WHERE status_id BETWEEN 2 AND 5
+          GROUP BY order_id, city_id, order_dt, status_id)
+    WHERE micros >= 0 GROUP BY 1, 2, 3"""
+
+DISH_COMPANIONS = """
+    WITH baskets AS MATERIALIZED (
+        SELECT *, count(*) OVER (PARTITION BY dish) AS n_holding
+        FROM (SELECT DISTINCT order_id, unnest(order_items).item AS dish FROM food_orders)
+        WHERE dish IN (SELECT object_id FROM dishes))
+    SELECT a.dish AS dish_id, row_number() OVER (PARTITION BY a.dish ORDER BY count(*) DESC, b.dish)::INT AS place,
+           b.dish AS companion_id, count(*) AS n_together, count(*) / a.n_holding AS confidence,
+           count(*) / a.n_holding / (b.n_holding / (SELECT count(DISTINCT order_id) FROM baskets)) AS lift
+    FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.dish != b.dish
+    GROUP BY a.dish, b.dish, a.n_holding, b.n_holding QUALIFY place <= 5"""

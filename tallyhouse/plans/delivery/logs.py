@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import during
-from tallyhouse.operators.constraints import any_null, quarantine, too_long
+from tallyhouse.operators.constraints import any_null, first_reason, too_long
 from tallyhouse.operators.numbering import number_within
 from tallyhouse.operators.ranking import ascending
 from tallyhouse.operators.skew import small_side
@@ -18,6 +18,7 @@ TEXT_LENGTHS = {"visitor_uuid": 128, "event": 128}
 
 ORDER_EVENT = "order_submit"
 NO_QUARTER = "log date fits no quarter"
+REJECTED_PARTITION = 0
 
 # 2 ** 14 registers give a standard error under one percent in at most 16 KB.
 _SKETCH_BITS = 14
@@ -28,22 +29,33 @@ def quarters_of(year: int) -> QuarterLayout:
     return QuarterLayout("log_date", year, "log_quarter")
 
 
-def partition_logs(logs: DataFrame, users: DataFrame, quarters: QuarterLayout) -> tuple[DataFrame, DataFrame]:
-    """The rows that the partitioned log accepts, with their quarter and a fresh id, and the others with a reason.
+def _rejection_reason(quarters: QuarterLayout, unknown_user: Column) -> Column:
+    faults = {NO_QUARTER: ~quarters.fits(), "visitor or event is too long": too_long(**TEXT_LENGTHS)}
+    return first_reason({**faults, "unknown user": unknown_user})
+
+
+def partition_logs(logs: DataFrame, users: DataFrame, quarters: QuarterLayout) -> DataFrame:
+    """The rows with their quarter and a fresh id. Those that don't belong keep theirs, in ``REJECTED_PARTITION``.
 
     Ids have to be distinct but may leave gaps, so each task hands out its own. The log is joined with its few
     unknown user ids rather than with all users, so it is normally copied without a shuffle.
     """
     user_ids = logs.where(F.isnotnull("user_id")).select("user_id").distinct()
-    unknown = small_side(user_ids.join(users, "user_id", "left_anti").withColumn("is_unknown", F.lit(True)))
-    faults = {
-        NO_QUARTER: ~quarters.fits(),
-        "visitor or event is too long": too_long(**TEXT_LENGTHS),
-        "unknown user": F.col("is_unknown"),
+    unknown = small_side(user_ids.join(users, "user_id", "left_anti").selectExpr("*", "0 AS salt", "true AS unknown"))
+    # Signed-out rows match nothing, so if the join has to shuffle they are scattered instead of meeting in one task.
+    salt = F.when(F.isnull("user_id"), F.hash("log_id", "datetime", F.spark_partition_id())).otherwise(0)
+    accepted = _rejection_reason(quarters, F.col("unknown")).isNull()
+    placed = {
+        "log_id": F.when(accepted, F.monotonically_increasing_id() + 1).otherwise(F.col("log_id")),
+        quarters.partition: F.when(accepted, F.col(quarters.partition)).otherwise(REJECTED_PARTITION),
     }
-    accepted, rejected = quarantine(logs.join(unknown, "user_id", "left"), faults)
-    renumbered = accepted.select(*logs.columns).withColumn("log_id", F.monotonically_increasing_id() + 1)
-    return quarters.with_partition(renumbered), rejected.select(*logs.columns, "reason")
+    met = quarters.with_partition(logs).withColumn("salt", salt).join(unknown, ["user_id", "salt"], "left")
+    return met.withColumns(placed).select(*logs.columns, quarters.partition)
+
+
+def with_rejection_reason(rejected: DataFrame, quarters: QuarterLayout) -> DataFrame:
+    """The rows of ``REJECTED_PARTITION`` with their ``reason``. One without a fault of its own has an unknown user."""
+    return rejected.drop(quarters.partition).withColumn("reason", _rejection_reason(quarters, F.lit(True)))
 
 
 def actions_on(logs: DataFrame, day: date) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import parse_day_first
-from tallyhouse.plans.delivery import dishes, logs, orders, payments, quality, risk, statuses, users
+from tallyhouse.plans.delivery import behaviour, dishes, logs, orders, payments, quality, risk, statuses, users
 from tallyhouse.plans.delivery.parameters import DEFAULTS, ReportParameters
-from tallyhouse.session import in_parallel
+from tallyhouse.plans.report_sets import publish_reports
 from tallyhouse.sources.inputs import read_input, read_inputs
 from tallyhouse.sources.warehouse import Warehouse, row_counts
 
@@ -61,12 +61,7 @@ def food_report_run(
     """
     reports = _daily_reports(parameters)
     warehouse = Warehouse(spark, output_dir and f"{output_dir}/{parameters.today}")
-    with warehouse.commit() as commit:
-
-        def write(name: str) -> None:
-            commit.replace(name, reports[name](spark, data_dir))
-
-        in_parallel(spark, *(partial(write, name) for name in reports))
+    publish_reports(warehouse, {name: partial(report, spark, data_dir) for name, report in reports.items()})
     return row_counts(warehouse, list(reports), "report")
 
 
@@ -224,3 +219,18 @@ def food_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count violations of the delivery tables' primary keys, foreign keys and code lists."""
     tables = read_inputs(spark, data_dir, "food_users", "food_orders", "order_statuses", "dishes", "user_logs")
     return quality.delivery_violations(*tables)
+
+
+def food_order_funnel(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Follow each day's sessions from viewing a restaurant to submitting an order, to see where they drop out."""
+    return behaviour.order_funnel(read_input(spark, data_dir, "user_logs"), gap_minutes)
+
+
+def food_fulfilment_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure, per city and month, how long orders take to be paid, cooked, delivered or cancelled."""
+    return behaviour.fulfilment_times(*_orders_and_statuses(spark, data_dir))
+
+
+def food_dish_companions(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Find the dishes that are most often ordered with each dish, with confidence and lift."""
+    return behaviour.dish_companions(*read_inputs(spark, data_dir, "food_orders", "dishes"), k)

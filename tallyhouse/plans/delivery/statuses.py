@@ -27,15 +27,16 @@ def of_user(orders: DataFrame, statuses: DataFrame, user_id: str) -> tuple[DataF
     return own, statuses.join(own, "order_id", "left_semi")
 
 
-def _named(orders: DataFrame, chosen: DataFrame) -> DataFrame:
+def _named(orders: DataFrame, chosen: DataFrame, *more: str) -> DataFrame:
     name = F.get(F.lit(list(STATUS_NAMES)), F.col("status_id") - 1).alias("status_name")
     listed = chosen.where(has_listed_code()).join(orders, "order_id")
-    return listed.select("user_id", "order_id", "order_dt", "final_cost", name)
+    return listed.select("user_id", "order_id", "order_dt", "final_cost", name, *more)
 
 
 def latest_status(orders: DataFrame, statuses: DataFrame) -> DataFrame:
     """Orders with their most recent status. Ties give several rows, and unlisted codes none."""
-    return _named(orders, latest_rows(statuses, "order_id", "status_dt"))
+    latest = latest_rows(statuses.select(*STATUS_COLUMNS), "order_id", "status_dt")
+    return repeat_rows(_named(orders, latest, "count"), "count")
 
 
 def highest_status(orders: DataFrame, statuses: DataFrame) -> DataFrame:

@@ -1,19 +1,25 @@
 """Delivery jobs that store tables in ``output_dir``.
 
 Those that apply calls start from the input tables on their first run. Later runs start from what is stored
-and apply only the calls that are new, so a retry changes nothing.
+and apply only the calls that are new, so a retry changes nothing. If an input table has changed, what was built on it
+is built again with all calls so far, and the appended ids continue from its new greatest one.
 """
 
+from collections.abc import Sequence
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.numbering import greatest_id
 from tallyhouse.operators.ranking import ascending
 from tallyhouse.operators.skew import sort_into_ranges, splittable
 from tallyhouse.plans.delivery import tastes, updates, users
 from tallyhouse.plans.delivery.logs import quarters_of
+from tallyhouse.plans.delivery.orders import order_lines
 from tallyhouse.plans.delivery.parameters import DEFAULTS, LOG_YEAR
+from tallyhouse.plans.delivery.statuses import PAID
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.inputs import input_fingerprint, read_input, read_inputs
 from tallyhouse.sources.layout import KeyLayout, MonthLayout
@@ -30,6 +36,23 @@ STORE_TABLES = [
     "taste_summary",
 ]
 
+LOOKUP_LAYOUTS = {
+    "statuses_by_code": KeyLayout("status_id", further=("order_id",)),
+    "orders_by_city": KeyLayout("city_id"),
+    "users_by_city": KeyLayout("city_id"),
+    "lines_by_item": KeyLayout("item"),
+}
+
+
+def _add_orders(commit: Commit, spark: SparkSession, data_dir: str) -> None:
+    orders, calls = read_inputs(spark, data_dir, "food_orders", "routine_calls")
+    updates.append_orders(commit, orders, input_fingerprint(spark, data_dir, "food_orders"), calls)
+
+
+def _add_payments(commit: Commit, spark: SparkSession, data_dir: str) -> None:
+    statuses, calls = read_inputs(spark, data_dir, "order_statuses", "routine_calls")
+    updates.append_payments(commit, statuses, input_fingerprint(spark, data_dir, "order_statuses"), calls)
+
 
 def food_store_migration(
     spark: SparkSession,
@@ -45,21 +68,16 @@ def food_store_migration(
     """
     copied = ("food_users", "user_logs", "food_orders", "dishes")
     raw_users, logs, orders, dishes = read_inputs(spark, data_dir, *copied)
-    statuses, calls = read_inputs(spark, data_dir, "order_statuses", "routine_calls")
 
     def copy(commit: Commit) -> None:
         accepted = updates.write_users(commit, raw_users)
-        updates.write_logs(commit, logs, accepted, log_year)
         updates.write_taste_summary(commit, orders, dishes, accepted, today)
+        updates.write_logs(commit, logs, accepted, log_year)
 
     warehouse = Warehouse(spark, output_dir)
     warehouse.run_step("copy", f"{input_fingerprint(spark, data_dir, *copied)}; {today}, {log_year}", copy)
     with warehouse.commit() as commit:
-        in_parallel(
-            spark,
-            lambda: updates.append_orders(commit, orders, calls),
-            lambda: updates.append_payments(commit, statuses, calls),
-        )
+        in_parallel(spark, *(partial(append, commit, spark, data_dir) for append in (_add_orders, _add_payments)))
     return row_counts(warehouse, STORE_TABLES, "table_name")
 
 
@@ -75,14 +93,14 @@ def food_append_orders(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Append the requested orders, with ids that continue from the greatest stored one."""
     warehouse = Warehouse(spark, output_dir)
     with warehouse.commit() as commit:
-        updates.append_orders(commit, *read_inputs(spark, data_dir, "food_orders", "routine_calls"))
+        _add_orders(commit, spark, data_dir)
     return warehouse.read("orders")
 
 
 def _book_payments(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
     warehouse = Warehouse(spark, output_dir)
     with warehouse.commit() as commit:
-        updates.append_payments(commit, *read_inputs(spark, data_dir, "order_statuses", "routine_calls"))
+        _add_payments(commit, spark, data_dir)
     return warehouse
 
 
@@ -147,6 +165,51 @@ def food_clustered_lookup(
     return sort_into_ranges(layout.lookup(warehouse.read(table), value), ascending(order_by))
 
 
+def write_lookup_copy(
+    commit: Commit, name: str, rows: DataFrame, layout: KeyLayout, include: Sequence[str] | None = None
+) -> None:
+    """Store all rows arranged for lookups by the layout's key, with the ``include`` columns or else all others."""
+    others = rows.drop(layout.key, *layout.further).columns if include is None else include
+    commit.replace(name, layout.arrange(rows, others), layout.partition)
+
+
+def look_up(warehouse: Warehouse, copy: str, *key: object) -> DataFrame:
+    """The rows of one of the copies of ``food_lookup_store`` whose key begins with the given values."""
+    return LOOKUP_LAYOUTS[copy].lookup(warehouse.read(copy), *key)
+
+
+def food_lookup_store(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    order_city: int = 1,
+    user_city: int = 4,
+    item: str = "d15b00c4e97a3f6128b5a005",
+) -> DataFrame:
+    """Store lookup copies of statuses, orders, users and order lines, and answer five lookups from them.
+
+    They ask for all paid statuses, those of the last paid order, a city's orders, a city's users and a dish's lines.
+    """
+    statuses, orders, raw_users = read_inputs(spark, data_dir, "order_statuses", "food_orders", "food_users")
+    originals = statuses, orders, users.retype_users(raw_users).drop("raw_user_id"), order_lines(orders, "order_id")
+    warehouse = Warehouse(spark, output_dir)
+    with warehouse.commit() as commit:
+        for (name, layout), rows in zip(LOOKUP_LAYOUTS.items(), originals, strict=True):
+            write_lookup_copy(commit, name, rows, layout)
+
+    paid = look_up(warehouse, "statuses_by_code", PAID)
+    answers = {
+        "paid": paid,
+        "paid_order": look_up(warehouse, "statuses_by_code", PAID, greatest_id(paid, "order_id")),
+        "city_orders": look_up(warehouse, "orders_by_city", order_city),
+        "city_users": look_up(warehouse, "users_by_city", user_city),
+        "dish_lines": look_up(warehouse, "lines_by_item", item),
+    }
+    named = (rows.withColumn("lookup", F.lit(name)) for name, rows in answers.items())
+    found = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+    return found.select("lookup", "order_id", "user_id", "quantity")
+
+
 def food_logs_by_date(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = DEFAULTS.today
 ) -> DataFrame:

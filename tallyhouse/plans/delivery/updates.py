@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.constraints import broken_rows, require
+from tallyhouse.operators.constraints import repeated_keys, require
 from tallyhouse.operators.dimensions import with_defaults
 from tallyhouse.operators.numbering import greatest_id, number_rows
 from tallyhouse.operators.ranking import ascending
-from tallyhouse.plans.calls import ARGUMENTS, CALL_ORDER, claim_calls
+from tallyhouse.plans.calls import ARGUMENTS, CALL_ORDER, claim_calls, resume_or_replay
 from tallyhouse.plans.delivery import logs, tastes, users
 from tallyhouse.plans.delivery.payments import PAYMENT_COLUMNS, booked_payments
 from tallyhouse.plans.delivery.statuses import PAID, STATUS_COLUMNS
@@ -18,10 +18,6 @@ from tallyhouse.sources.warehouse import Commit
 ORDER_COLUMNS = ("order_id", "order_dt", *ARGUMENTS["add_order"])
 
 
-def _numbered_calls(calls: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    return number_rows(calls, ascending(*CALL_ORDER), key, after=greatest_id(stored, key))
-
-
 def write_users(commit: Commit, raw_users: DataFrame) -> DataFrame:
     """Store the retyped users and the rejected accounts, and return the former."""
     commit.replace("users", users.retype_users(raw_users))
@@ -30,10 +26,14 @@ def write_users(commit: Commit, raw_users: DataFrame) -> DataFrame:
     return accepted
 
 
-def append_orders(commit: Commit, orders: DataFrame, routine_calls: DataFrame) -> None:
-    """Append the newly requested orders to the stored ones, which start out as ``orders``."""
-    stored = commit.start_from("orders", orders.select(*ORDER_COLUMNS))
-    added = _numbered_calls(claim_calls(commit, routine_calls, "add_order"), stored, "order_id")
+def append_orders(commit: Commit, orders: DataFrame, base: str, routine_calls: DataFrame) -> None:
+    """Append the newly requested orders to the stored ones, which start out as ``orders``.
+
+    ``base`` is the fingerprint of ``orders``. When it changes, all requested orders are appended to them anew.
+    """
+    calls = resume_or_replay(commit, base, routine_calls, ["add_order"], ["orders"], order_matters=False)
+    last_id = greatest_id(commit.start_from("orders", orders.select(*ORDER_COLUMNS)), "order_id")
+    added = number_rows(claim_calls(commit, calls, "add_order"), ascending(*CALL_ORDER), "order_id", last_id)
     commit.append("orders", with_defaults(added, {"order_dt": F.col("called_at")}).select(*ORDER_COLUMNS))
 
 
@@ -46,30 +46,34 @@ def append_paid_statuses(commit: Commit, statuses: DataFrame, routine_calls: Dat
     return requests
 
 
-def append_payments(commit: Commit, statuses: DataFrame, routine_calls: DataFrame) -> None:
+def append_payments(commit: Commit, statuses: DataFrame, base: str, routine_calls: DataFrame) -> None:
     """Book each new payment request together with its paid status.
 
-    A booked id that is not unique fails the commit. Ids that already clash in ``statuses`` cannot be helped,
-    so they are only listed in ``clashing_payment_ids``.
+    ``base`` is the fingerprint of ``statuses``. When it changes, all requests are booked on them anew. A booked id
+    that is not unique fails the commit. Ids that already clash in ``statuses`` cannot be helped, so they are only
+    listed in ``clashing_payment_ids``.
     """
+    tables = ["payments", "order_statuses", "clashing_payment_ids"]
+    calls = resume_or_replay(commit, base, routine_calls, ["add_payment"], tables, order_matters=False)
     commit.start_from("payments", booked_payments(statuses).withColumn("call_id", F.lit(None).cast("bigint")))
-    requests = append_paid_statuses(commit, statuses, routine_calls)
-    added = _numbered_calls(requests, commit.before("payments", default=statuses), "payment_id")
-    commit.append("payments", added.select(*PAYMENT_COLUMNS, "call_id"))
+    requests = append_paid_statuses(commit, statuses, calls)
 
-    uses = commit.read("payments").groupBy("payment_id").agg(
-        F.count("*").alias("n_payments"), F.count("call_id").alias("n_booked")
-    )
-    commit.replace("clashing_payment_ids", uses.where("n_payments > 1"))
-    require(broken_rows(commit.read("clashing_payment_ids"), payment_id_unique=F.col("n_booked") > 0))
+    earlier = commit.read("payments")
+    uses = earlier.groupBy("payment_id").agg(F.count("*").alias("n_payments"))
+    commit.start_from("clashing_payment_ids", uses.where("n_payments > 1"))
+    last_id = greatest_id(earlier, "payment_id")
+    added = number_rows(requests, ascending(*CALL_ORDER), "payment_id", last_id)
+    commit.append("payments", added.select(*PAYMENT_COLUMNS, "call_id"))
+    booked = commit.read("payments").where(F.col("payment_id") > last_id)
+    require(repeated_keys("payment_id_unique", booked, ["payment_id"]))
 
 
 def write_logs(commit: Commit, user_logs: DataFrame, accepted_users: DataFrame, year: int) -> None:
-    """Store a year's log in quarter partitions, and the rows that don't belong in it."""
+    """Store a year's log in quarter partitions, and the rows that don't belong in it, from one pass over its rows."""
     quarters = logs.quarters_of(year)
-    accepted, rejected = logs.partition_logs(user_logs, accepted_users, quarters)
-    commit.replace("user_logs", accepted, quarters.partition)
-    commit.replace("user_logs_rejected", rejected)
+    commit.replace("user_logs", logs.partition_logs(user_logs, accepted_users, quarters), quarters.partition)
+    strays = commit.withhold_partition("user_logs", logs.REJECTED_PARTITION)
+    commit.replace("user_logs_rejected", logs.with_rejection_reason(strays, quarters))
 
 
 def write_taste_summary(

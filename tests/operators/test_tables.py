@@ -50,7 +50,7 @@ def test_quarantine_gives_the_first_reason_and_lets_unknowns_pass():
 
 def test_all_latest_rows_survive_a_tie():
     rows = frame("key int, time int", [(1, 5), (1, 5), (1, 4), (1, None), (2, None)])
-    assert rows_of(ranking.latest_rows(rows, "key", "time")) == [(1, 5), (1, 5)]
+    assert rows_of(ranking.latest_rows(rows, "key", "time")) == [(1, 5, 2)]
 
 
 def test_extremes_collapse_when_one_row_is_both():

@@ -1,11 +1,12 @@
 """Delivery cases worked out by hand. All accounts are made up for the test."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
 
 from tallyhouse.plans.delivery import (
+    behaviour,
     dishes,
     duckdb_sql,
     orders,
@@ -125,7 +126,7 @@ def test_the_partitioned_log_loses_no_row_and_a_rerun_replaces_it(spark, rough_d
     assert stored.where("log_id > 0").select("log_id").distinct().count() == stored.count()
     warehouse = Warehouse(spark, output_dir)
     assert stored.count() + warehouse.read("user_logs_rejected").count() == len(input_rows(rough_dir, "user_logs"))
-    assert [folder[-13:] for folder in warehouse.folders("user_logs")] == [f"log_quarter={n}" for n in (1, 2, 3, 4)]
+    assert {file[:13] for file in warehouse.files("user_logs")} == {f"log_quarter={n}" for n in (1, 2, 3, 4)}
     spring = store_jobs.stored_logs(warehouse, date(2021, 4, 1), date(2021, 6, 30))
     assert rows_of(spring) == rows_of(stored.where("log_quarter = 2"))
 
@@ -146,16 +147,145 @@ def test_a_stopped_migration_resumes_without_copying_or_appending_twice(spark, s
         store_jobs.food_store_migration(spark, data_dir, output_dir)
     stopped = Warehouse(spark, output_dir)
     assert {"orders", "payments", "order_statuses"}.isdisjoint(stopped.tables)
+    copied = stopped.files("user_logs")
     for _ in range(2):
         counts = store_jobs.food_store_migration(spark, data_dir, output_dir)
         assert_matches_sql(counts, duckdb_sql.STORE_ROW_COUNTS, data_dir)
-    assert Warehouse(spark, output_dir).folders("user_logs") == stopped.folders("user_logs")
+    assert Warehouse(spark, output_dir).files("user_logs") == copied
 
 
-def test_running_the_reports_again_replaces_those_of_the_day(spark, samples, output_dir):
+def test_running_the_reports_again_replaces_those_of_the_day(spark, samples, output_dir, monkeypatch):
     data_dir = f"{samples}/sf0.001"
     first = dict(report_jobs.food_report_run(spark, data_dir, output_dir).collect())
     second = dict(report_jobs.food_report_run(spark, data_dir, output_dir, ReportParameters(dish_prefix="")).collect())
     [(n_named,)] = run_sql("SELECT count(name) FROM dishes", data_dir).fetchall()
     assert second == {**first, "food_dishes_by_prefix": n_named}
     assert Warehouse(spark, f"{output_dir}/2021-12-30").tables == sorted(first)
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(orders, "above_average_dishes", lambda *_: 1 / 0)
+        report_jobs.food_report_run(spark, data_dir, output_dir)
+    assert {name: spark.read.parquet(f"{output_dir}/2021-12-30/{name}").count() for name in second} == second
+
+
+def test_a_migration_takes_in_rows_that_arrived_since_the_last_one(spark, inbox, output_dir):
+    calls = [call(1, "add_order", user_id="requested"), call(2, "add_payment", order_id=1)]
+    deliver(inbox, food_users=[], user_logs=[], dishes=[], routine_calls=calls)
+    for n in (1, 2):
+        deliver(inbox, food_orders=[{"order_id": n}], order_statuses=[status(n, 2, payment_id=n)])
+        store_jobs.food_store_migration(spark, inbox, output_dir)
+    warehouse = Warehouse(spark, output_dir)
+    assert rows_of(warehouse.read("orders"), "order_id", "user_id") == [(1, None), (2, None), (3, "requested")]
+    assert rows_of(warehouse.read("payments"), "payment_id", "call_id") == [(1, None), (2, None), (3, 2)]
+    assert rows_of(warehouse.read("order_statuses"), "order_id") == [(1,), (1,), (2,)]
+
+
+def test_rejected_log_rows_keep_their_id_and_say_why(spark, inbox, output_dir):
+    sound = {"log_date": date(2021, 12, 31)}
+    rows = [{"log_date": date(2022, 1, 1)}, {}, {**sound, "event": "x" * 129}, {**sound, "user_id": "?"}, sound]
+    deliver(inbox, food_users=[], user_logs=[{"log_id": 10 + n, **row} for n, row in enumerate(rows)])
+    assert rows_of(store_jobs.food_partition_logs(spark, inbox, output_dir), "log_quarter") == [(4,)]
+    reasons = ["log date fits no quarter"] * 2 + ["visitor or event is too long", "unknown user"]
+    rejected = Warehouse(spark, output_dir).read("user_logs_rejected")
+    assert rows_of(rejected, "log_id", "reason") == list(enumerate(reasons, 10))
+
+
+def test_payments_are_ranged_by_city_and_reconciled_by_order(spark, inbox):
+    costs = {1: 10, 2: 10, 3: 10, 4: None, 5: 10}
+    placed = [{"order_id": n, "city_id": 2 if n < 3 else None, "final_cost": cost} for n, cost in costs.items()]
+    sums = [(1, 4), (1, 6), (2, None), (3, 11), (4, 1), (9, 99)]
+    paid = [status(order, 2, payment_id=n, payment_sum=s and Decimal(s)) for n, (order, s) in enumerate(sums)]
+    deliver(inbox, food_orders=placed, order_statuses=[*paid, paid[0], status(1, 2, payment_sum=Decimal(500))])
+    assert rows_of(report_jobs.food_city_payment_range(spark, inbox, 2)) == [(6, 4)]
+    assert rows_of(report_jobs.food_city_payment_range(spark, inbox, 7)) == [(None, None)]
+    assert rows_of(report_jobs.food_payment_reconciliation(spark, inbox)) == [
+        (1, 10, 2, 10, "settled"),
+        (2, 10, 1, 0, "underpaid"),
+        (3, 10, 1, 11, "overpaid"),
+        (4, None, 1, 1, "no_cost"),
+        (5, 10, 0, 0, "unpaid"),
+        (9, None, 1, 99, "unknown_order"),
+    ]
+
+
+def test_cities_rank_within_a_half_open_period_with_an_unknown_total_first():
+    start, end = datetime(2021, 1, 1), datetime(2021, 1, 2)
+    sales = [("B", start, 5), ("A", start, 2), ("A", start, 3), ("A", end, 100), ("C", start, None), (None, start, 9)]
+    placed = [{"city_name": city, "order_dt": time, "final_cost": cost and Decimal(cost)} for city, time, cost in sales]
+    ranking = orders.city_ranking(table("food_orders", *placed), start, end)
+    assert rows_of(ranking) == [(1, "C", None), (2, "A", 5), (3, "B", 5)]
+
+
+def test_only_open_prices_count_toward_shares_and_categories():
+    day = date(2021, 1, 1)
+    menu = table(
+        "dishes",
+        {"fish": 1, "spicy": 1, "prices": [(Decimal(1000), day, None), (Decimal(5000), day, day), (None, day, None)]},
+        {"fish": None, "meat": 0, "prices": [(Decimal("1000.01"), day, None), (Decimal(1), None, None)]},
+    )
+    assert rows_of(dishes.expensive_share(menu, 1000)) == [(0.25,)]
+    assert dishes.category_prices(menu).collect() == [
+        ("average price of spicy food", 1000),
+        ("average price with fish", 1000),
+        ("average price with meat", None),
+    ]
+
+
+def test_a_partner_is_listed_once_and_only_on_an_exact_match():
+    partners = [(1, "A", "Town"), (1, "A", "Town"), (2, None, "Town"), (3, "C", "town"), (4, "D", None)]
+    rows = [dict(zip(("partner_id", "partner_chain", "partner_city"), row), partner_type="bakery") for row in partners]
+    assert rows_of(dishes.partners_in_city(table("dishes", *rows), "bakery", "Town")) == [(1, "A"), (2, None)]
+
+
+def test_the_audit_counts_each_broken_rule_and_lets_nulls_pass(spark, inbox):
+    logged = {"log_id": 1, "log_date": date(2021, 1, 1)}
+    deliver(
+        inbox,
+        food_users=[{"user_id": " ID "}],
+        dishes=[{"object_id": "a"}],
+        food_orders=[{"order_id": 1, "user_id": "id"}, {"order_id": 2, "user_id": "?", "order_items": [("?", 1)] * 2}],
+        order_statuses=[status(1, 5, payment_id=1), status(3, 6, payment_id=1), status(None, 0), status(1, None)],
+        user_logs=[logged, logged, logged, {"user_id": "?"}],
+    )
+    assert dict(report_jobs.food_constraint_audit(spark, inbox).collect()) == {
+        "order_user_fk": 1,
+        "log_user_fk": 1,
+        "item_dish_fk": 2,
+        "status_order_fk": 1,
+        "status_code": 2,
+        "payment_key_repeat": 1,
+        "log_key_null": 1,
+        "log_key_repeat": 2,
+    }
+
+
+def test_funnel_steps_count_in_time_order_and_within_one_session():
+    visits = {
+        "all at once": [(0, 3), (0, 2), (0, 1)],
+        "second try": [(0, 2), (5, 1), (9, 3), (1809, 2)],
+        "long pause": [(0, 1), (1801, 2)],
+    }
+    start = datetime(2021, 1, 1)
+    rows = [
+        {"visitor_uuid": name, "datetime": start + timedelta(seconds=at), "event": behaviour.FUNNEL_EVENTS[step - 1]}
+        for name, events in visits.items()
+        for at, step in events
+    ]
+    funnel = behaviour.order_funnel(table("user_logs", *rows), 30).drop("session_date")
+    expected = [(0, 4, 3, None), (1, 3, 3, 0.75), (2, 2, 2, 2 / 3), (3, 1, 1, 0.5), (4, 0, 0, 0), (5, 0, 0, None)]
+    assert rows_of(funnel) == expected
+
+
+def test_waits_run_to_the_first_time_of_a_status_and_percentiles_are_waits():
+    placed = table("food_orders", *({"order_id": n, "order_dt": datetime(2021, 1, 1, 1)} for n in range(11)))
+    reached = table("order_statuses", *(status(n, 2, n) for n in range(11)), status(0, 2, 5), status(1, 2, 20))
+    waits = behaviour.fulfilment_times(placed, reached)
+    assert rows_of(waits) == [(None, date(2021, 1, 1), 2, 10, 16200, 14400, 28800)]
+
+
+def test_companions_count_baskets_and_break_ties_by_id():
+    baskets = ["aab", "ac?", "c", "?", ""]
+    placed = [{"order_id": n, "order_items": [(item, None) for item in items]} for n, items in enumerate(baskets)]
+    menu = table("dishes", *({"object_id": item} for item in "abc"))
+    found = behaviour.dish_companions(table("food_orders", *placed), menu, 1)
+    assert rows_of(found) == [("a", 1, "b", 1, 0.5, 1.5), ("b", 1, "a", 1, 1, 1.5), ("c", 1, "a", 1, 0.5, 0.75)]
