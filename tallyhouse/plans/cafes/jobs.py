@@ -4,9 +4,11 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import require
 from tallyhouse.plans.cafes import forecast, geography, menus, quality, reports, tables
+from tallyhouse.plans.report_sets import publish_reports, report_measures
 from tallyhouse.sources.inputs import input_fingerprint, read_input
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Commit, Warehouse, store
@@ -32,23 +34,22 @@ def _write_managers(commit: Commit, raw: DataFrame) -> DataFrame:
     return managers
 
 
-def cafe_chain_build(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, skip_year: int = UNFINISHED_YEAR
-) -> DataFrame:
-    """Build the venue, manager, tenure, sales and yearly tables, and return an overview of each venue.
+def _write_sales(commit: Commit, raw: DataFrame, venues: DataFrame) -> DataFrame:
+    days = materialize(tables.reported_days(raw, venues))
+    commit.replace("sales", tables.sales(days))
+    commit.replace("rejected_checks", quality.unused_checks(raw, days))
+    return commit.read("sales")
 
-    The tables appear together and only if all their keys hold. A rerun on the same input changes nothing.
-    """
-    raw, warehouse = _reports(spark, data_dir), Warehouse(spark, output_dir)
+
+def _build_chain(warehouse: Warehouse, data_dir: str, skip_year: int) -> None:
+    raw = _reports(warehouse.spark, data_dir)
 
     def write(commit: Commit) -> None:
         commit.replace("venues", tables.venues(raw))
         commit.replace("rejected_reports", quality.invalid_reports(raw))
         managers, venues = _write_managers(commit, raw), commit.read("venues")
-        commit.replace("sales", tables.sales(raw, venues))
         commit.replace("tenure", tables.tenure(raw, venues, managers))
-        sales = commit.read("sales")
-        commit.replace("rejected_checks", quality.unused_checks(raw, sales))
+        sales = _write_sales(commit, raw, venues)
         commit.replace("yearly_checks", reports.yearly_check_change(sales, venues, skip_year))
         require(
             *quality.entity_checks(venues, commit.read("managers")),
@@ -56,11 +57,54 @@ def cafe_chain_build(
             *quality.sales_checks(sales, venues),
         )
 
-    token = f"{input_fingerprint(spark, data_dir, 'cafe_reports')}; without {skip_year}"
+    token = f"{input_fingerprint(warehouse.spark, data_dir, 'cafe_reports')}; without {skip_year}"
     warehouse.run_step("tables", token, write)
+
+
+def cafe_chain_build(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, skip_year: int = UNFINISHED_YEAR
+) -> DataFrame:
+    """Build the venue, manager, tenure, sales and yearly tables, and return an overview of each venue.
+
+    The tables appear together and only if all their keys hold. A rerun on the same input changes nothing.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    _build_chain(warehouse, data_dir, skip_year)
     return reports.venue_overview(*map(warehouse.read, ("venues", "tenure", "sales", "yearly_checks")))
 
 
+def report_on_chain(chain: Warehouse, districts: DataFrame, output_dir: str | None = None, k: int = 3) -> DataFrame:
+    """Store the seven reports on a stored chain, each in its own folder, and return them as one row per measure."""
+    venues, tenure, sales = map(chain.read, ("venues", "tenure", "sales"))
+    yearly = reports.yearly_check_change(sales, venues, UNFINISHED_YEAR)
+    dearest = menus.priciest_dishes(venues, "pizzeria", PIZZAS)
+    due = {
+        "cafe_top_by_check": lambda: reports.top_by_check(sales, venues, k),
+        "cafe_yearly_check_change": lambda: yearly.drop("restaurant_uuid"),
+        "cafe_manager_turnover": lambda: reports.most_managers(tenure, F.count("*"), k),
+        "cafe_largest_menu": lambda: menus.largest_menus(venues, "pizzeria", PIZZAS),
+        "cafe_priciest_dish": lambda: dearest.withColumnRenamed("dish", "pizza_name"),
+        "cafe_closest_pair": lambda: geography.closest_rivals(venues),
+        "cafe_district_extremes": lambda: geography.district_extremes(geography.venue_districts(venues, districts)),
+    }
+    warehouse = Warehouse(chain.spark, output_dir)
+    publish_reports(warehouse, due)
+    labels = {
+        **dict.fromkeys(["name", "name1", "district_name"], "subject"),
+        **dict.fromkeys(["pizza_name", "name2"], "detail"),
+        **{name: name for name in ("cafe_type", "year", "category")},
+    }
+    measures = report_measures(warehouse, list(due), labels).withColumnRenamed("number_value", "value")
+    return measures.select("report", "subject", "detail", "cafe_type", "year", "measure", "value")
+
+
+def cafe_report_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the chain's tables unless they are current, and store all seven reports on them beside them."""
+    chain = Warehouse(spark, output_dir)
+    _build_chain(chain, data_dir, UNFINISHED_YEAR)
+    return report_on_chain(chain, read_input(spark, data_dir, "cafe_districts"), chain.root)
+
+
 def cafe_restaurants(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the venues with their type, point and menu; reports with a bad type or menu are set aside."""
     raw, warehouse = _reports(spark, data_dir), Warehouse(spark, output_dir)
@@ -94,10 +138,7 @@ def cafe_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None
     raw, warehouse = _reports(spark, data_dir), Warehouse(spark, output_dir)
     venues = materialize(tables.venues(raw).select("restaurant_uuid", "name"))
     with warehouse.commit() as commit:
-        commit.replace("sales", tables.sales(raw, venues))
-        sales = commit.read("sales")
-        commit.replace("rejected_checks", quality.unused_checks(raw, sales))
-        require(*quality.sales_checks(sales, venues))
+        require(*quality.sales_checks(_write_sales(commit, raw, venues), venues))
     return warehouse.read("sales")
 
 
@@ -182,7 +223,7 @@ def cafe_check_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = date(2023, 1, 1)
 ) -> DataFrame:
     """Forecast every cafe's daily checks from a day on, and store the forecast with its errors."""
-    checks = materialize(tables.daily_checks(_reports(spark, data_dir)))
+    checks = materialize(tables.daily_checks(_reports(spark, data_dir)).drop("disputed"))
     warehouse = Warehouse(spark, output_dir)
     with warehouse.commit() as commit:
         commit.replace("check_forecast", forecast.forecast_checks(checks, cutoff))

@@ -12,6 +12,7 @@ from tallyhouse.operators.constraints import (
     repeated_keys,
     too_long,
 )
+from tallyhouse.operators.skew import small_side
 from tallyhouse.plans.cafes.tables import has_menu, has_venue_type
 
 NAME_LENGTH = 50
@@ -32,16 +33,21 @@ def invalid_reports(reports: DataFrame) -> DataFrame:
     return invalid
 
 
-def unused_checks(reports: DataFrame, sales: DataFrame) -> DataFrame:
-    """The reported checks that are not in ``sales``, with the reason."""
+def unused_checks(reports: DataFrame, days: DataFrame) -> DataFrame:
+    """The reported checks that give no sale, with the reason. ``days`` are those of ``tables.reported_days``.
+
+    The reports meet only the few days that are disputed or not a venue's, so they are normally not shuffled.
+    """
     day = ["cafe_name", "report_date"]
-    kept = sales.withColumnRenamed("avg_check", "kept_check")
+    doubtful = days.where("disputed OR restaurant_uuid IS NULL").select(
+        *day, F.isnull("restaurant_uuid").alias("no_venue"), "disputed", F.col("avg_check").alias("kept_check")
+    )
     faults = {
         "no date": F.isnull("report_date"),
-        "not a venue": F.isnull("restaurant_uuid"),
-        "a greater check was sent for the day": ~F.col("avg_check").eqNullSafe(F.col("kept_check")),
+        "not a venue": F.isnull("cafe_name") | F.col("no_venue"),
+        "a greater check was sent for the day": F.col("disputed") & ~F.col("avg_check").eqNullSafe(F.col("kept_check")),
     }
-    _, unused = quarantine(reports.select(*day, "avg_check").join(kept, day, "left"), faults)
+    _, unused = quarantine(reports.select(*day, "avg_check").join(small_side(doubtful), day, "left"), faults)
     return unused.select(*day, "avg_check", "reason")
 
 

@@ -1,6 +1,6 @@
 """Reports on venues. ``sales`` has one row per ``cafe_name`` and day, and is reduced before any join."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import rounded_mean, rounded_ratio
@@ -34,18 +34,17 @@ def yearly_check_change(sales: DataFrame, venues: DataFrame, skip_year: int) ->
     )
 
 
+def most_managers(served: DataFrame, n_managers: Column, k: int) -> DataFrame:
+    """The ``k`` cafes for whose rows an aggregate counts the most managers. Ties go to the first names."""
+    counts = served.groupBy(F.col("cafe_name").alias("name")).agg(n_managers.alias("n_managers"))
+    return counts.orderBy(greatest_first("n_managers", "name")).limit(k)
+
+
 def manager_turnover(spans: DataFrame, venues: DataFrame, managers: DataFrame, k: int) -> DataFrame:
     """The ``k`` venues with the most managers. Namesakes are counted, not paired with each of their venues."""
     namesakes = managers.groupBy(F.col("name").alias("manager")).agg(F.count("*").alias("n"))
-    return (
-        spans.join(splittable(namesakes), "manager")
-        .groupBy(F.col("cafe_name").alias("name"))
-        .agg(F.sum("n").alias("n_managers"))
-        .join(venues, "name")
-        .select("name", "n_managers")
-        .orderBy(greatest_first("n_managers", "name"))
-        .limit(k)
-    )
+    at_venues = spans.join(splittable(namesakes), "manager").join(venues, F.col("cafe_name") == F.col("name"))
+    return most_managers(at_venues.drop("name"), F.sum("n"), k)
 
 
 def venue_overview(venues: DataFrame, tenure: DataFrame, sales: DataFrame, years: DataFrame) -> DataFrame:

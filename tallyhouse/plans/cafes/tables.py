@@ -94,11 +94,18 @@ def tenure(reports: DataFrame, venues: DataFrame, managers: DataFrame) -> DataFr
 
 
 def daily_checks(reports: DataFrame) -> DataFrame:
-    """One row per name and day. Of several checks sent for a day the greatest counts."""
+    """One row per name and day. If different checks were sent for it, it is ``disputed`` and the greatest counts."""
+    check = F.col("avg_check")
+    disputed = (F.min(check) < F.max(check)) | F.count(check).between(1, F.count("*") - 1)
     dated = reports.where(~any_null("cafe_name", "report_date"))
-    return dated.groupBy("cafe_name", "report_date").agg(F.max("avg_check").alias("avg_check"))
+    return dated.groupBy("cafe_name", "report_date").agg(F.max(check).alias("avg_check"), disputed.alias("disputed"))
 
 
-def sales(reports: DataFrame, venues: DataFrame) -> DataFrame:
-    """The daily checks of the names that are venues, whatever type each report gave."""
-    return as_declared(daily_checks(reports).join(_venue_keys(venues), "cafe_name"), SALES)
+def reported_days(reports: DataFrame, venues: DataFrame) -> DataFrame:
+    """``daily_checks`` with the ``restaurant_uuid`` of the names that are venues, whatever type each report gave."""
+    return daily_checks(reports).join(_venue_keys(venues), "cafe_name", "left")
+
+
+def sales(days: DataFrame) -> DataFrame:
+    """Those of ``reported_days`` that belong to a venue."""
+    return as_declared(days.where(F.isnotnull("restaurant_uuid")), SALES)

@@ -1,11 +1,11 @@
 """What the car sales jobs return, stated in DuckDB SQL."""
 
-from tallyhouse.plans.duckdb_sql import audit, mean, ratio
+from tallyhouse.plans.duckdb_sql import audit, mean, measures, ratio
 
 
 def _capitalized(word: str) -> str:
     return rf"""coalesce(array_to_string(list_transform(
-        regexp_extract_all(lower({word}), '[\pL\pN]+|[^\pL\pN]+'), lambda run: upper(run[1]) || run[2:]), ''),
+        regexp_extract_all({word}, '[\pL\pN]+|[^\pL\pN]+'), lambda run: upper(run[1]) || lower(run[2:])), ''),
         {word})"""
 
 
@@ -138,3 +138,23 @@ ORIGIN_PRICE_RANGES = f"""
     JOIN {_BRAND_COUNTRIES} USING (brand) WHERE brand_country IS NOT NULL GROUP BY 1 ORDER BY 1"""
 
 CLIENTS_WITH_PREFIX = f"SELECT count(*) AS n_clients FROM ({CLIENTS}) WHERE starts_with(phone, '+1')"
+
+
+def _measures(report: str, query: str, *names: str, subject="NULL", year="NULL", month="NULL") -> str:
+    labels = f"{subject}::VARCHAR AS subject, {year}::INT AS year, {month}::INT AS month"
+    number, text = ("NULL", "{}") if names == ("cars",) else ("{}", "NULL")
+    return measures(report, query, labels, f"{number}::DOUBLE AS number_value, {text}::VARCHAR AS text_value", *names)
+
+
+_PRICE_RANGE = "price_max", "price_min", "price_max_fixed", "price_min_fixed"
+
+REPORT_MEASURES = " UNION ALL ".join(
+    [
+        _measures("car_null_consumption_pct", MISSING_CONSUMPTION_SHARE, "n_models", "n_without", "pct", "pct_fixed"),
+        _measures("car_brand_year_price", BRAND_YEAR_PRICES, "price_avg", subject="brand_name", year="year"),
+        _measures("car_monthly_price", MONTHLY_PRICES, "price_avg", year="year", month="month"),
+        _measures("car_client_purchases", PURCHASES_BY_NAME, "cars", subject="person"),
+        _measures("car_origin_price_range", ORIGIN_PRICE_RANGES, *_PRICE_RANGE, subject="brand_origin"),
+        _measures("car_clients_by_prefix", CLIENTS_WITH_PREFIX, "n_clients"),
+    ]
+)

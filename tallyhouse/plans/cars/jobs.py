@@ -1,6 +1,5 @@
 """Car sales jobs. Those that store tables publish them in ``output_dir``."""
 
-from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -11,12 +10,13 @@ from tallyhouse.operators.constraints import require, too_long
 from tallyhouse.operators.dimensions import extract_dimension
 from tallyhouse.operators.numbering import greatest_id
 from tallyhouse.plans.cars import quality, reports, tables
-from tallyhouse.plans.cars.sales import parse_sales, uninvoiced
+from tallyhouse.plans.cars.sales import CLIENT_KEY, count_cars, invoiced, parse_sales, uninvoiced, with_buyer, with_car
+from tallyhouse.plans.report_sets import publish_reports, report_measures
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.csv_files import read_csv, write_csv
-from tallyhouse.sources.inputs import fingerprint, read_input
+from tallyhouse.sources.inputs import fingerprint, input_fingerprint, read_input
 from tallyhouse.sources.schemas import INPUT_SCHEMAS
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.scratch import materialize, scratch_folder
 from tallyhouse.sources.warehouse import Commit, Warehouse, store
 
 SHOP_TABLES = ("invoices", "clients", "colors", "countries", "brands", "models")
@@ -26,8 +26,8 @@ def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_sales(read_input(spark, data_dir, "car_sales_raw"))
 
 
-def _extract(sales: DataFrame, *dimensions: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
-    return in_parallel(sales.sparkSession, *(partial(dimension, sales) for dimension in dimensions))
+def _cars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return count_cars(read_input(spark, data_dir, "car_sales_raw"))
 
 
 def _write_clients(commit: Commit, clients: DataFrame) -> None:
@@ -35,10 +35,35 @@ def _write_clients(commit: Commit, clients: DataFrame) -> None:
     commit.replace("clients_with_long_names", clients.where(too_long(**quality.CLIENT_LENGTHS)))
 
 
-def _write_brands(commit: Commit, brands: DataFrame, countries: DataFrame) -> None:
+def _write_brands(commit: Commit, cars: DataFrame) -> DataFrame:
+    dimensions = partial(tables.numbered_brands, cars), partial(tables.countries, cars)
+    brands, countries = in_parallel(cars.sparkSession, *dimensions)
     commit.replace("countries", countries)
     commit.replace("brands", tables.brand_table(brands, countries))
     commit.replace("brands_with_disputed_country", brands.where("n_countries > 1"))
+    return brands
+
+
+def _write_shop(commit: Commit, raw: DataFrame) -> None:
+    """Write the six tables and check their keys. ``raw`` is read for the rejects, for the cars and for the buyers."""
+    commit.replace("rejected_sales", uninvoiced(raw))
+    spark = raw.sparkSession
+    sales, cars = in_parallel(
+        spark, lambda: materialize(parse_sales(with_buyer(raw))), lambda: materialize(count_cars(raw))
+    )
+    clients, colors, models, brands = in_parallel(
+        spark,
+        partial(tables.clients, sales),
+        partial(tables.colors, cars),
+        partial(tables.numbered_models, cars),
+        partial(_write_brands, commit, cars),
+    )
+    _write_clients(commit, clients)
+    commit.replace("colors", colors)
+    commit.replace("models", tables.model_table(models, brands))
+    commit.replace("invoices", tables.invoices(sales, clients, colors, models))
+    written = {name: commit.read(name) for name in SHOP_TABLES}
+    require(*(check for name in written for check in quality.key_checks(name, written)))
 
 
 def export_sales(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> str:
@@ -56,15 +81,38 @@ def stage_sales(warehouse: Warehouse, csv_dir: str) -> DataFrame:
     return warehouse.read("staging")
 
 
-def merge_clients(warehouse: Warehouse, sales: DataFrame, batch: str) -> None:
-    """Add the unseen clients of some sales to the stored ones. A ``batch`` name is merged only once."""
+def _stage_own_export(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    """Export the raw sales and stage that export, unless these same sales were staged before."""
+    spark, schema = warehouse.spark, INPUT_SCHEMAS["car_sales_raw"]
 
     def write(commit: Commit) -> None:
+        commit.replace("staging", read_csv(spark, export_sales(spark, data_dir), schema))
+
+    warehouse.run_step("staging", input_fingerprint(spark, data_dir, "car_sales_raw"), write)
+    return warehouse.read("staging")
+
+
+def _normalise(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    warehouse.run_step("tables", warehouse.marks["staging"], partial(_write_shop, raw=staged))
+    return tables.invoice_details(**{name: warehouse.read(name) for name in SHOP_TABLES})
+
+
+def merge_clients(warehouse: Warehouse, sales: DataFrame, batch: str, token: str) -> None:
+    """Add the unseen clients of a ``batch`` of sales, unless it was merged when its sales had the same ``token``.
+
+    Each sale without a phone is a client of its own, so a batch that has grown adds only those beyond the ones it had.
+    """
+
+    def write(commit: Commit) -> None:
+        buyers = with_buyer(sales).select("person_name", *CLIENT_KEY, F.lit(batch).alias("batch"))
+        phoneless, merged = buyers.where(F.isnull("phone")), commit.before("phoneless_sales")
+        unseen = phoneless if merged is None else phoneless.exceptAll(merged)
+        commit.append("phoneless_sales", unseen)
         stored = commit.before("clients")
-        added = tables.clients(sales, stored, after=greatest_id(stored))
+        added = tables.clients(buyers.where(F.isnotnull("phone")).union(unseen), stored, after=greatest_id(stored))
         commit.append("clients", added.withColumn("batch", F.lit(batch)))
 
-    warehouse.run_step(f"merge {batch}", "done", write)
+    warehouse.run_step(f"merge {batch}", token, write)
 
 
 def car_shop_load(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -73,34 +121,52 @@ def car_shop_load(spark: SparkSession, csv_dir: str, output_dir: str | None = No
     The six tables appear together and only if all their keys hold. A restart keeps a finished staging table.
     """
     warehouse = Warehouse(spark, output_dir)
-    raw = stage_sales(warehouse, csv_dir)
-
-    def write(commit: Commit) -> None:
-        commit.replace("rejected_sales", uninvoiced(raw))
-        sales = parse_sales(raw)
-        clients, colors, countries, brands, models = _extract(
-            sales, tables.clients, tables.colors, tables.countries, tables.numbered_brands, tables.numbered_models
-        )
-        _write_clients(commit, clients)
-        _write_brands(commit, brands, countries)
-        commit.replace("colors", colors)
-        commit.replace("models", tables.model_table(models, brands))
-        commit.replace("invoices", tables.invoices(sales, clients, colors, models))
-        written = {name: commit.read(name) for name in SHOP_TABLES}
-        require(*(check for name in written for check in quality.key_checks(name, written)))
-
-    warehouse.run_step("tables", warehouse.marks["staging"], write)
-    return tables.invoice_details(**{name: warehouse.read(name) for name in SHOP_TABLES})
+    return _normalise(warehouse, stage_sales(warehouse, csv_dir))
 
 
 def car_shop_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the raw sales as CSV and run the whole load of ``car_shop_load`` on that export."""
-    return car_shop_load(spark, export_sales(spark, data_dir), output_dir)
+    warehouse = Warehouse(spark, output_dir)
+    return _normalise(warehouse, _stage_own_export(warehouse, data_dir))
 
 
 def car_raw_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the raw sales as CSV and load that export into the typed staging table, value for value."""
-    return stage_sales(Warehouse(spark, output_dir), export_sales(spark, data_dir))
+    return _stage_own_export(Warehouse(spark, output_dir), data_dir)
+
+
+def car_shop_reports(
+    spark: SparkSession, shop_dir: str, output_dir: str | None = None, year: int = 2022, prefix: str = "+1"
+) -> DataFrame:
+    """Store the six reports on a stored shop, each in its own folder, and return them as one row per measure."""
+    shop = Warehouse(spark, shop_dir)
+    invoices, clients = shop.read("invoices"), shop.read("clients").withColumnRenamed("id", "client_id")
+    cars = tables.model_details(*map(shop.read, ("models", "brands", "countries")))
+    sold, brands = invoices.join(cars, "car_id"), cars.select("brand", "country").distinct()
+    # Every model also appears once without an invoice, which counts only if it has never been sold.
+    offered = sold.unionByName(cars, allowMissingColumns=True)
+    due = {
+        "car_null_consumption_pct": partial(reports.missing_consumption_share, cars),
+        "car_brand_year_price": partial(reports.brand_year_prices, offered, F.isnotnull("id")),
+        "car_monthly_price": partial(reports.monthly_prices, invoices, year),
+        "car_client_purchases": partial(reports.purchases_by_name, sold.join(clients, "client_id")),
+        "car_origin_price_range": partial(reports.origin_price_ranges, sold, brands),
+        "car_clients_by_prefix": partial(reports.clients_with_prefix, clients, prefix),
+    }
+    warehouse = Warehouse(spark, output_dir)
+    publish_reports(warehouse, due)
+    labels = {**dict.fromkeys(["brand_name", "person", "brand_origin"], "subject"), "year": "year", "month": "month"}
+    measures = report_measures(warehouse, list(due), labels)
+    return measures.select("report", "subject", "year", "month", "measure", "number_value", "text_value")
+
+
+def car_report_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = 2022, prefix: str = "+1"
+) -> DataFrame:
+    """Store the shop's tables straight from the raw sales, and beside them the reports of ``car_shop_reports``."""
+    warehouse, raw = Warehouse(spark, output_dir), read_input(spark, data_dir, "car_sales_raw")
+    warehouse.run_step("tables", input_fingerprint(spark, data_dir, "car_sales_raw"), partial(_write_shop, raw=raw))
+    return car_shop_reports(spark, warehouse.root, warehouse.root, year, prefix)
 
 
 def car_clients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -113,25 +179,25 @@ def car_clients(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def car_colors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the numbered colours: the last word of each car description."""
-    return store(tables.colors(_sales(spark, data_dir)), output_dir, "colors")
+    return store(tables.colors(_cars(spark, data_dir)), output_dir, "colors")
 
 
 def car_countries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the numbered countries that brands come from."""
-    return store(tables.countries(read_input(spark, data_dir, "car_sales_raw")), output_dir, "countries")
+    return store(tables.countries(_cars(spark, data_dir)), output_dir, "countries")
 
 
 def car_brands(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the numbered brands with their country, and list those whose sales disagree about it."""
     warehouse = Warehouse(spark, output_dir)
     with warehouse.commit() as commit:
-        _write_brands(commit, *_extract(_sales(spark, data_dir), tables.numbered_brands, tables.countries))
+        _write_brands(commit, materialize(_cars(spark, data_dir)))
     return warehouse.read("brands")
 
 
 def car_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the numbered models with their brand and fuel consumption."""
-    models = tables.numbered_models(_sales(spark, data_dir))
+    models = tables.numbered_models(_cars(spark, data_dir))
     return store(tables.model_table(models, extract_dimension(models.select("brand"))), output_dir, "models")
 
 
@@ -141,7 +207,10 @@ def car_invoices(spark: SparkSession, data_dir: str, output_dir: str | None = No
     sales, warehouse = parse_sales(raw), Warehouse(spark, output_dir)
     with warehouse.commit() as commit:
         commit.replace("rejected_sales", uninvoiced(raw))
-        clients, colors, models = _extract(sales, tables.clients, tables.colors, tables.numbered_models)
+        cars = materialize(count_cars(raw))
+        clients, colors, models = in_parallel(
+            spark, partial(tables.clients, sales), partial(tables.colors, cars), partial(tables.numbered_models, cars)
+        )
         invoices = tables.invoices(sales, clients, colors, models)
         commit.replace("invoices", invoices)
         shop = {"invoices": invoices, "clients": clients, "colors": colors, "models": models}
@@ -158,9 +227,9 @@ def car_clients_merge(
     """
     sales, warehouse = _sales(spark, data_dir), Warehouse(spark, output_dir, owner="car_clients_merge")
     is_earlier = (F.col("sale_date") < batch_from).eqNullSafe(True)
-    new_batch = f"sales from {batch_from}"
-    merge_clients(warehouse, sales.where(is_earlier), f"sales before {batch_from}")
-    merge_clients(warehouse, sales.where(~is_earlier), new_batch)
+    new_batch, token = f"sales from {batch_from}", input_fingerprint(spark, data_dir, "car_sales_raw")
+    merge_clients(warehouse, sales.where(is_earlier), f"sales before {batch_from}", token)
+    merge_clients(warehouse, sales.where(~is_earlier), new_batch, token)
     return warehouse.read("clients").withColumn("is_new", F.col("batch") == new_batch).drop("batch")
 
 
@@ -181,29 +250,30 @@ def car_client_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def car_null_consumption_pct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the share of models without a fuel consumption figure."""
-    return reports.missing_consumption_share(_sales(spark, data_dir))
+    return reports.missing_consumption_share(with_car(_sales(spark, data_dir)))
 
 
 def car_brand_year_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the mean sale price of each brand in each year."""
-    return reports.brand_year_prices(_sales(spark, data_dir))
+    return reports.brand_year_prices(with_car(_sales(spark, data_dir)), F.isnotnull("person_name"))
 
 
 def car_monthly_price(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFrame:
     """Report the mean sale price in each month of a year."""
-    return reports.monthly_prices(read_input(spark, data_dir, "car_sales_raw"), year)
+    return reports.monthly_prices(invoiced(read_input(spark, data_dir, "car_sales_raw")), year)
 
 
 def car_client_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all cars bought under each buyer's name."""
-    return reports.purchases_by_name(_sales(spark, data_dir))
+    return reports.purchases_by_name(invoiced(_sales(spark, data_dir)))
 
 
 def car_origin_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the range of prices before discount for each country of origin."""
-    return reports.origin_price_ranges(_sales(spark, data_dir))
+    brands = tables.brand_countries(_cars(spark, data_dir))
+    return reports.origin_price_ranges(invoiced(_sales(spark, data_dir)), brands)
 
 
 def car_clients_by_prefix(spark: SparkSession, data_dir: str, prefix: str = "+1") -> DataFrame:
     """Count the clients whose phone starts with a country prefix."""
-    return reports.clients_with_prefix(_sales(spark, data_dir), prefix)
+    return reports.clients_with_prefix(with_buyer(_sales(spark, data_dir)), prefix)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.components import label_groups
 from tallyhouse.operators.constraints import any_null, audit, broken_rows, orphans, repeated_keys, too_long
 from tallyhouse.operators.skew import splittable
-from tallyhouse.plans.cars.sales import CLIENT_KEY, MODEL_KEY, with_buyer, with_car
+from tallyhouse.plans.cars.sales import CLIENT_KEY, MODEL_KEY, count_cars, with_buyer, with_car
 from tallyhouse.plans.cars.tables import country_votes
 from tallyhouse.sources.scratch import materialize
 
@@ -68,7 +68,7 @@ def lookup_conflicts(sales: DataFrame) -> DataFrame:
     matches = (
         clients.select(F.lit("client"), "first_name", "last_name", "n")
         .union(variants.select(F.lit("model"), "brand", "model", F.lit(1)))
-        .union(country_votes(sales).select(F.lit("brand"), "brand", F.lit(""), F.lit(1)))
+        .union(country_votes(count_cars(sales)).select(F.lit("brand"), "brand", F.lit(""), F.lit(1)))
         .toDF("kind", "key1", "key2", "n")
     )
     return matches.groupBy("kind", "key1", "key2").agg(F.sum("n").alias("n_matches")).where("n_matches > 1")

@@ -1,4 +1,4 @@
-"""Reports on parsed car sales. They group by natural keys, so none has to number or join the dimensions."""
+"""Reports on car sales. They group by names, not ids, so parsed sales and the stored shop both serve as input."""
 
 from datetime import date
 
@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import rounded_mean, rounded_ratio, whole_quotient
 from tallyhouse.operators.ranking import ascending
-from tallyhouse.plans.cars.sales import CLIENT_KEY, MODEL_KEY, invoiced, with_buyer, with_car
-from tallyhouse.plans.cars.tables import brand_countries
+from tallyhouse.plans.cars.sales import CLIENT_KEY, MODEL_KEY
 
 
-def missing_consumption_share(sales: DataFrame) -> DataFrame:
+def missing_consumption_share(cars: DataFrame) -> DataFrame:
     """How many model names lack a consumption figure.
 
     ``pct`` is the legacy formula, a percentage only for exactly 100 models; ``pct_fixed`` is the true one.
     """
-    models = with_car(sales).groupBy("model").agg(F.bool_or(F.isnull("gasoline_consumption")).alias("lacks"))
+    models = cars.groupBy("model").agg(F.bool_or(F.isnull("gasoline_consumption")).alias("lacks"))
     counts = models.agg(F.count("*").alias("n_models"), F.count_if("lacks").alias("n_without"))
     n_models, n_without = F.col("n_models"), F.col("n_without")
     return counts.withColumns(
@@ -24,14 +23,11 @@ def missing_consumption_share(sales: DataFrame) -> DataFrame:
     )
 
 
-def brand_year_prices(sales: DataFrame) -> DataFrame:
-    """The mean price per brand and year. Undated sales and never-sold variants give the brand a null year."""
-    sold = F.isnotnull("person_name")
+def brand_year_prices(cars: DataFrame, sold: Column) -> DataFrame:
+    """The mean price of the ``sold`` cars per brand and year. Undated ones and never-sold variants give a null year."""
     price = F.when(sold, F.col("price"))
-    variant_years = (
-        with_car(sales)
-        .groupBy(*MODEL_KEY, sold.alias("sold"), F.when(sold, F.year("sale_date")).alias("year"))
-        .agg(F.sum(price).alias("total"), F.count(price).alias("n_prices"))
+    variant_years = cars.groupBy(*MODEL_KEY, sold.alias("sold"), F.when(sold, F.year("sale_date")).alias("year")).agg(
+        F.sum(price).alias("total"), F.count(price).alias("n_prices")
     )
     return (
         variant_years.withColumn("ever_sold", F.bool_or("sold").over(Window.partitionBy(*MODEL_KEY)))
@@ -42,10 +38,10 @@ def brand_year_prices(sales: DataFrame) -> DataFrame:
     )
 
 
-def monthly_prices(sales: DataFrame, year: int) -> DataFrame:
+def monthly_prices(invoices: DataFrame, year: int) -> DataFrame:
     """The mean price in each month of a year that had sales."""
     # A date range reaches the Parquet scan, which a test on the extracted year would not.
-    in_year = invoiced(sales).where(F.col("sale_date").between(date(year, 1, 1), date(year, 12, 31)))
+    in_year = invoices.where(F.col("sale_date").between(date(year, 1, 1), date(year, 12, 31)))
     return (
         in_year.groupBy(F.month("sale_date").alias("month"), F.year("sale_date").alias("year"))
         .agg(rounded_mean("price", precision=9).alias("price_avg"))
@@ -53,13 +49,13 @@ def monthly_prices(sales: DataFrame, year: int) -> DataFrame:
     )
 
 
-def purchases_by_name(sales: DataFrame) -> DataFrame:
+def purchases_by_name(invoices: DataFrame) -> DataFrame:
     """Everything bought under each name, as one text ordered by brand and model.
 
     Repeats travel as counts, so a fleet buyer's list has one entry per model until the text is written out.
     """
     person = F.concat_ws(" ", "first_name", "last_name").alias("person")
-    counted = invoiced(sales).groupBy(person, "brand", "model").agg(F.count("*").cast("int").alias("n"))
+    counted = invoices.groupBy(person, "brand", "model").agg(F.count("*").cast("int").alias("n"))
 
     def written_out(car: Column) -> Column:
         item = F.concat_ws(" ", car["brand"], car["model"])
@@ -71,12 +67,12 @@ def purchases_by_name(sales: DataFrame) -> DataFrame:
     return by_person.agg(F.array_join(cars, ", ").alias("cars")).orderBy("person")
 
 
-def origin_price_ranges(sales: DataFrame) -> DataFrame:
+def origin_price_ranges(invoices: DataFrame, brands: DataFrame) -> DataFrame:
     """The highest and lowest price before discount for each brand country.
 
     The legacy columns count only whole hundreds of the discount; the ``_fixed`` ones undo all of it.
     """
-    ranges = invoiced(sales).groupBy("brand", "discount").agg(F.array(F.min("price"), F.max("price")).alias("ends"))
+    ranges = invoices.groupBy("brand", "discount").agg(F.array(F.min("price"), F.max("price")).alias("ends"))
     prices = ranges.select("brand", "discount", F.explode("ends").alias("price"))
 
     def before(discount: Column) -> Column:
@@ -84,7 +80,7 @@ def origin_price_ranges(sales: DataFrame) -> DataFrame:
 
     legacy, fixed = before(whole_quotient(F.col("discount"), 100)), before(F.col("discount"))
     return (
-        prices.join(brand_countries(sales).where(F.isnotnull("country")), "brand")
+        prices.join(brands.where(F.isnotnull("country")), "brand")
         .groupBy(F.col("country").alias("brand_origin"))
         .agg(
             F.max(legacy).alias("price_max"),
@@ -96,7 +92,7 @@ def origin_price_ranges(sales: DataFrame) -> DataFrame:
     )
 
 
-def clients_with_prefix(sales: DataFrame, prefix: str) -> DataFrame:
+def clients_with_prefix(buyers: DataFrame, prefix: str) -> DataFrame:
     """The number of distinct clients whose phone, as written, starts with ``prefix``."""
-    matching = with_buyer(sales).where(F.col("phone").startswith(prefix))
+    matching = buyers.where(F.col("phone").startswith(prefix))
     return matching.agg(F.count_distinct(*CLIENT_KEY).alias("n_clients"))

@@ -1,6 +1,6 @@
 """What a raw sale says. ``auto`` reads "Brand Model words, colour" and ``person_name`` is free text."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import after_last, capitalize, first_word, last_word
@@ -10,22 +10,27 @@ CLIENT_KEY = ["first_name", "last_name", "phone"]
 MODEL_KEY = ["brand", "model", "gasoline_consumption"]
 
 
+def _car_columns() -> dict[str, Column]:
+    """An origin with outer spaces names no country, since countries are listed trimmed but matched as written."""
+    brand_word, origin = first_word("auto"), F.col("brand_origin")
+    return {
+        "brand": F.upper(brand_word),
+        "model": F.trim(after_last(F.substring_index("auto", ",", 1), brand_word)),
+        "color": F.lower(last_word("auto")),
+        "country": F.when(origin == F.trim(origin), F.upper(origin)),
+    }
+
+
 def parse_sales(raw: DataFrame) -> DataFrame:
-    """The raw columns plus ``brand``, ``model``, ``color``, ``country``, ``first_name`` and ``last_name``.
+    """The raw columns plus ``brand``, ``model``, ``color``, ``country``, ``first_name`` and ``last_name``."""
+    names = {"first_name": capitalize(first_word("person_name")), "last_name": capitalize(last_word("person_name"))}
+    return raw.withColumns({**_car_columns(), **names})
 
-    An origin with outer spaces names no country, since countries are listed trimmed but matched as written.
-    """
-    brand_word, origin = first_word("auto"), F.col("brand_origin")
-    return raw.withColumns(
-        {
-            "brand": F.upper(brand_word),
-            "model": F.trim(after_last(F.substring_index("auto", ",", 1), brand_word)),
-            "color": F.lower(last_word("auto")),
-            "country": F.when(origin == F.trim(origin), F.upper(origin)),
-            "first_name": capitalize(first_word("person_name")),
-            "last_name": capitalize(last_word("person_name")),
-        }
-    )
+
+def count_cars(raw: DataFrame) -> DataFrame:
+    """Each distinct way in which the sales describe a car, parsed once, with its ``n_sales``."""
+    counted = raw.groupBy("auto", "gasoline_consumption", "brand_origin").agg(F.count("*").alias("n_sales"))
+    return counted.withColumns(_car_columns())
 
 
 def with_car(sales: DataFrame) -> DataFrame:

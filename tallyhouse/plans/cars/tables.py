@@ -1,4 +1,7 @@
-"""The car shop's dimensions and invoices, from parsed sales. Ids depend on the data alone, not its order."""
+"""The car shop's dimensions and invoices. Ids depend on the data alone, not its order.
+
+``sales`` are the rows of ``parse_sales``, and ``cars`` those of ``count_cars``.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,40 +29,40 @@ def clients(sales: DataFrame, stored: DataFrame | None = None, after: int = 0) -
     return as_declared(number_rows(unseen, ascending("person_name", "phone"), after=after), CLIENTS)
 
 
-def colors(sales: DataFrame) -> DataFrame:
+def colors(cars: DataFrame) -> DataFrame:
     """The numbered colours. Nothing is trimmed, so the empty text can be one."""
-    return extract_dimension(with_car(sales).select("color"))
+    return extract_dimension(with_car(cars).select("color"))
 
 
-def countries(sales: DataFrame) -> DataFrame:
+def countries(cars: DataFrame) -> DataFrame:
     """The numbered origins of all sales, trimmed and upper-cased."""
-    origins = sales.where(F.isnotnull("brand_origin"))
+    origins = cars.where(F.isnotnull("brand_origin"))
     return extract_dimension(origins.select(F.upper(F.trim("brand_origin")).alias("name")))
 
 
-def country_votes(sales: DataFrame) -> DataFrame:
+def country_votes(cars: DataFrame) -> DataFrame:
     """How many of a brand's sales name each country; those that name none vote for null."""
-    return with_car(sales).groupBy("brand", "country").agg(F.count("*").alias("n_sales"))
+    return with_car(cars).groupBy("brand", "country").agg(F.sum("n_sales").alias("n_sales"))
 
 
-def brand_countries(sales: DataFrame) -> DataFrame:
+def brand_countries(cars: DataFrame) -> DataFrame:
     """Each brand with the country named most often, the least of equals, and how many countries are named."""
     vote = F.when(F.isnotnull("country"), F.struct(-F.col("n_sales"), "country"))
     return (
-        country_votes(sales)
+        country_votes(cars)
         .groupBy("brand")
         .agg(F.min(vote)["country"].alias("country"), F.count("country").alias("n_countries"))
     )
 
 
-def numbered_brands(sales: DataFrame) -> DataFrame:
+def numbered_brands(cars: DataFrame) -> DataFrame:
     """``brand_countries`` with an id in the order of the brand names."""
-    return number_rows(brand_countries(sales), ascending("brand"))
+    return number_rows(brand_countries(cars), ascending("brand"))
 
 
-def numbered_models(sales: DataFrame) -> DataFrame:
+def numbered_models(cars: DataFrame) -> DataFrame:
     """One row per brand, model and consumption; an unknown consumption is a variant of its own."""
-    return extract_dimension(with_car(sales).select(*MODEL_KEY))
+    return extract_dimension(with_car(cars).select(*MODEL_KEY))
 
 
 def brand_table(brands: DataFrame, countries: DataFrame) -> DataFrame:
@@ -85,6 +88,15 @@ def invoices(sales: DataFrame, clients: DataFrame, colors: DataFrame, models: Da
     return as_declared(number_rows(keyed.select(*order), ascending(*order)), INVOICES)
 
 
+def model_details(models: DataFrame, brands: DataFrame, countries: DataFrame) -> DataFrame:
+    """Stored models under their ``car_id``, with the names of their ``brand`` and its ``country``."""
+    return (
+        models.toDF("car_id", "model", "brand_id", "gasoline_consumption")
+        .join(brands.toDF("brand_id", "brand", "country_id"), "brand_id")
+        .join(countries.toDF("country_id", "country"), "country_id", "left")
+    )
+
+
 def invoice_details(
     invoices: DataFrame,
     clients: DataFrame,
@@ -94,15 +106,10 @@ def invoice_details(
     models: DataFrame,
 ) -> DataFrame:
     """Stored invoices with every key replaced by what it stands for in the stored dimensions."""
-    cars = (
-        models.toDF("car_id", "model", "brand_id", "gasoline_consumption")
-        .join(brands.toDF("brand_id", "brand", "country_id"), "brand_id")
-        .join(countries.toDF("country_id", "country"), "country_id", "left")
-    )
     return (
         invoices.withColumnRenamed("id", "invoice_id")
         .join(clients.withColumnRenamed("id", "client_id"), "client_id")
         .join(colors.withColumnRenamed("id", "color_id"), "color_id")
-        .join(cars, "car_id")
+        .join(model_details(models, brands, countries), "car_id")
         .select("invoice_id", "brand", "model", "color", "country", *CLIENT_KEY, "price", "discount", "sale_date")
     )

@@ -26,3 +26,9 @@ def audit(**counts: str) -> str:
     return " UNION ALL ".join(
         f"SELECT '{rule}' AS rule, coalesce(({count}), 0)::BIGINT AS n_violations" for rule, count in counts.items()
     )
+
+
+def measures(report: str, query: str, labels: str, value: str, *names: str) -> str:
+    """One row per row of a report and named measure. ``value`` is the SQL of the value columns, with {} for it."""
+    each = (f"SELECT '{report}' AS report, {labels}, '{n}' AS measure, {value.format(n)} FROM r" for n in names)
+    return f"(WITH r AS MATERIALIZED ({query}) {' UNION ALL '.join(each)})"

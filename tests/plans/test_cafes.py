@@ -1,5 +1,6 @@
 """Cafe chain cases worked out by hand, and the distance reports against all-pairs search."""
 
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 from itertools import combinations
@@ -83,11 +84,11 @@ def test_the_build_explains_what_it_leaves_out_and_keeps_uuids_as_input_grows(sp
         ("not a venue", None),
     ]
 
+    sales_files, earlier = first.files("sales"), rows_of(first.read("venues"), "name", "restaurant_uuid")
     jobs.cafe_chain_build(spark, inbox, output_dir)
-    assert Warehouse(spark, output_dir).folders("sales") == first.folders("sales")
+    assert Warehouse(spark, output_dir).files("sales") == sales_files
 
     jobs.cafe_chain_build(spark, deliver(inbox, cafe_reports=[report(cafe_name="C")]), output_dir)
-    earlier = rows_of(first.read("venues"), "name", "restaurant_uuid")
     later = rows_of(Warehouse(spark, output_dir).read("venues"), "name", "restaurant_uuid")
     assert (later[:1], len(later)) == (earlier, 2)
 
@@ -127,3 +128,55 @@ def test_distances_between_the_sample_venues(spark, rough_dir):
         expected = brute_force.groups([p[0] for p in places], [pair[1:3] for pair in pairs if pair[0] <= radius])
         clusters = jobs.cafe_venue_clusters(spark, rough_dir, radius).collect()
         assert {row.name: (row.cluster, row.cluster_size) for row in clusters} == expected
+
+
+def test_managers_share_phones_across_formats_and_turnover_ties_go_by_name(spark, inbox):
+    # The managers and their phones are made up for the test.
+    staff = [("B", "Ann", "8 (1) 23"), ("B", "Bo", "+7123"), ("A", "Cy", None), ("A", "Di", None), ("C", "Ed", "85")]
+    rows = [report(cafe_name=cafe, manager=name, manager_phone=phone) for cafe, name, phone in staff]
+    deliver(inbox, cafe_reports=rows)
+    assert rows_of(jobs.cafe_managers(spark, inbox), "name", "phone", "phone_shared") == [
+        ("Ann", "+7123", True),
+        ("Bo", "+7123", True),
+        ("Cy", None, False),
+        ("Di", None, False),
+        ("Ed", "+75", False),
+    ]
+    assert jobs.cafe_manager_turnover(spark, inbox, k=2).collect() == [("A", 2), ("B", 2)]
+
+
+def test_district_checks_leave_out_venues_on_the_border_and_count_days_without_a_check(spark, inbox):
+    square = [[(0.0, 0.0), (2.0, 0.0), (2.0, 2.0), (0.0, 2.0), (0.0, 0.0)]]
+    days = [("in", 1.0, 1, Decimal(1)), ("in", 1.0, 2, Decimal("1.01")), ("in too", 0.5, 1, None), ("on", 2.0, 1, 9)]
+    rows = [
+        report(cafe_name=name, longitude=lon, latitude=1.0, report_date=date(2021, 1, day), avg_check=check)
+        for name, lon, day, check in days
+    ]
+    deliver(inbox, cafe_reports=rows, cafe_districts=[{"district_name": "D", "district_geom": square}])
+    assert rows_of(jobs.cafe_district_checks(spark, inbox)) == [("D", "bar", 2021, 2, 3, Decimal("1.01"))]
+
+
+def test_the_audit_counts_each_broken_rule(spark, inbox):
+    rows = [report(manager="m" * 50), report(cafe_type="Bar", menu="[]"), report(cafe_name="n" * 51, menu=None)]
+    deliver(inbox, cafe_reports=[*rows, report(cafe_name=None, cafe_type=None), report(report_date=None)])
+    assert dict(jobs.cafe_constraint_audit(spark, inbox).collect()) == {
+        "type_label": 1,
+        "name_length": 1,
+        "menu_json": 1,
+        "sales_key_null": 2,
+        "sales_key_repeat": 1,
+        "venue_conflict": 1,
+        "menu_missing": 1,
+    }
+
+
+def test_reports_on_the_stored_chain_equal_those_on_the_raw_reports(spark, rough_dir, output_dir):
+    measures = jobs.cafe_report_run(spark, rough_dir, output_dir).collect()
+    names = {row.report for row in measures}
+    assert len(names) == 7
+    for name in names:
+        stored, direct = spark.read.parquet(f"{output_dir}/{name}"), getattr(jobs, name)(spark, rough_dir)
+        assert (stored.dtypes, rows_of(stored)) == (direct.dtypes, rows_of(direct))
+        numeric = [column for column, kind in stored.dtypes if kind != "string" and column != "year"]
+        expected = Counter((n, row[n] and float(row[n])) for row in stored.collect() for n in numeric)
+        assert Counter((row.measure, row.value) for row in measures if row.report == name) == expected

@@ -61,23 +61,27 @@ def test_merging_continues_ids_and_a_retry_adds_nothing(spark, inbox, output_dir
         merged = jobs.car_clients_merge(spark, inbox, output_dir)
         assert rows_of(merged) == [(1, "Zoe", "Zoe", "1", False), (2, "Al", "Al", None, True)]
 
+    grown = jobs.car_clients_merge(spark, deliver(inbox, car_sales_raw=[*rows, sale(person_name="bo")]), output_dir)
+    assert rows_of(grown, "id", "first_name") == [(1, "Zoe"), (2, "Al"), (3, "Al"), (4, "Bo")]
+
 
 def test_both_formulas_for_the_share_without_consumption():
     rows = [sale(auto=f"Volta M{n}", gasoline_consumption=Decimal(5) if n else None) for n in range(4)]
     assert rows_of(reports.missing_consumption_share(sales(*rows))) == [(4, 1, 0.04, 25.0)]
 
 
-def test_only_a_variant_that_never_sold_adds_a_null_year():
+def test_only_a_variant_that_never_sold_adds_a_null_year(spark, inbox):
     sold = {"sale_date": date(2020, 1, 1), "price": Decimal(10)}
     unsold = {**sold, "person_name": None}
     rows = [sale(**sold), sale(**unsold), sale(auto="Ace A", **sold), sale(auto="Ace B", **unsold)]
-    prices = reports.brand_year_prices(sales(*rows))
+    prices = jobs.car_brand_year_price(spark, deliver(inbox, car_sales_raw=rows))
     assert rows_of(prices) == [("ACE", 2020, 10), ("ACE", None, None), ("VOLTA", 2020, 10)]
 
 
-def test_prices_before_discount_skip_a_zero_divisor():
+def test_prices_before_discount_skip_a_zero_divisor(spark, inbox):
     rows = [sale(brand_origin="Zed", price=Decimal(price), discount=off) for price, off in ((900, 10), (99, 100))]
-    assert rows_of(reports.origin_price_ranges(sales(*rows))) == [("ZED", 900, 100, 1000, 1000)]
+    ranges = jobs.car_origin_price_range(spark, deliver(inbox, car_sales_raw=rows))
+    assert rows_of(ranges) == [("ZED", 900, 100, 1000, 1000)]
 
 
 def test_purchases_keep_repeats_in_brand_and_model_order():
@@ -99,12 +103,13 @@ def test_a_load_with_a_broken_key_publishes_no_table_and_resumes_after_staging(s
         jobs.car_shop_load(spark, csv_dir, output_dir)
     stopped = Warehouse(spark, output_dir)
     assert stopped.tables == ["staging"]
+    staged = stopped.files("staging")
 
     for _ in range(2):
         invoices = jobs.car_shop_load(spark, csv_dir, output_dir)
         assert rows_of(invoices) == [(1, "VOLTA", "One", "red", None, "Ann", "Lee", "1", None, None, None)]
     finished = Warehouse(spark, output_dir)
-    assert finished.folders("staging") == stopped.folders("staging")
+    assert finished.files("staging") == staged
     assert rows_of(finished.read("rejected_sales"), "reason") == [("no buyer",), ("no car",)]
 
 
@@ -116,3 +121,24 @@ def test_an_export_that_was_corrected_in_place_is_staged_again(spark, tmp_path,
         export.write_text(f'{header}\n1,"Volta One, red",null,{price},2022-01-01,ann lee,1,0,null\n')
         staged = jobs.stage_sales(Warehouse(spark, output_dir), str(export.parent))
         assert rows_of(staged, "price") == [(price,)]
+
+
+def test_a_build_on_unchanged_sales_skips_all_its_steps(spark, inbox, output_dir):
+    deliver(inbox, car_sales_raw=[sale()])
+    for _ in range(2):
+        assert jobs.car_shop_build(spark, inbox, output_dir).count() == 1
+    assert Warehouse(spark, output_dir).unused_folders() == []
+
+
+def test_the_audit_counts_what_lies_beyond_a_limit_and_lets_nulls_pass(spark, inbox):
+    on_limits = sale(id=1, discount=99, phone="1" * 25, person_name="a" * 50)
+    beyond = [sale(id=1, discount=100), sale(phone="1" * 26), sale(person_name="a" * 51), sale(auto="V " + "x" * 31)]
+    deliver(inbox, car_sales_raw=[on_limits, *beyond, sale(auto=None)])
+    assert dict(jobs.car_constraint_audit(spark, inbox).collect()) == {
+        "export_length": 2,
+        "client_length": 1,
+        "car_length": 1,
+        "invoice_not_null": 1,
+        "discount_range": 1,
+        "sale_id_repeat": 1,
+    }
