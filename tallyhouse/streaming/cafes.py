@@ -4,24 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.inputs import stream_input
-from tallyhouse.sources.layout import KeyLayout
 from tallyhouse.sources.warehouse import Commit, Warehouse
-from tallyhouse.streaming.runner import CATCH_UP, Pace, run_stream, upsert
-
-_LAYOUT = KeyLayout("cafe_name")
+from tallyhouse.streaming.runner import CATCH_UP, Pace, run_stream
 
 
 def _widest_spans(spans: DataFrame) -> DataFrame:
-    start, end = F.min("start_date"), F.max("end_date")
-    return spans.groupBy(_LAYOUT.partition, "cafe_name", "manager").agg(
-        start.alias("start_date"), end.alias("end_date"), F.datediff(end, start).alias("experience_days")
-    )
+    widest = F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date")
+    return spans.groupBy("cafe_name", "manager").agg(*widest)
 
 
 def update_tenure(commit: Commit, reports: DataFrame) -> None:
-    """Widen the stored span of each cafe and manager to cover some more reports."""
+    """Widen the stored span of each cafe and manager to cover some more reports.
+
+    The batch's own spans are appended without reading any others. Reading and compaction merge them.
+    """
     spans = reports.withColumns({"start_date": F.col("report_date"), "end_date": F.col("report_date")})
-    upsert(commit, "tenure", _LAYOUT.with_partition(spans), _LAYOUT.partition, _widest_spans)
+    commit.append("tenure_spans", _widest_spans(spans))
+
+
+def stored_tenure(warehouse: Warehouse) -> DataFrame:
+    """One row per cafe and manager, current as of the last batch."""
+    spans = _widest_spans(warehouse.read("tenure_spans"))
+    return spans.withColumn("experience_days", F.datediff("end_date", "start_date"))
 
 
 def cafe_tenure_stream(
@@ -30,5 +34,6 @@ def cafe_tenure_stream(
     """Keep each manager's first and last day at each cafe current, however late a report comes."""
     reports = stream_input(spark, data_dir, "cafe_reports", pace.files_per_batch)
     warehouse = Warehouse(spark, output_dir, owner="cafe_tenure_stream")
-    run_stream(reports.select("cafe_name", "manager", "report_date").dropna(), warehouse, update_tenure, pace)
-    return warehouse.read("tenure").drop(_LAYOUT.partition)
+    complete = reports.select("cafe_name", "manager", "report_date").dropna()
+    run_stream(complete, warehouse, update_tenure, pace, {"tenure_spans": _widest_spans})
+    return stored_tenure(warehouse)

@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.numbering import greatest_id, number_rows
+from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.ranking import ascending
 from tallyhouse.plans.cars.sales import CLIENT_KEY, MODEL_KEY, invoiced, parse_sales, uninvoiced
 from tallyhouse.sources.inputs import stream_input
+from tallyhouse.sources.layout import HashLayout
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Commit, Warehouse, no_rows
 from tallyhouse.streaming.runner import CATCH_UP, Pace, run_stream
 
+_CLIENT_LAYOUT = HashLayout(tuple(CLIENT_KEY))
+_LAST_CLIENT_ID = "last client id"
 _CLIENT_SCHEMA = "client_id bigint, first_name string, last_name string, phone string"
 _SALE_COLUMNS = ("sale_id", *MODEL_KEY, "color", "price", "discount", "sale_date")
 
@@ -28,13 +31,15 @@ def load_sales(commit: Commit, raw: DataFrame) -> None:
         returning = no_rows(raw.sparkSession, StructType.fromDDL(_CLIENT_SCHEMA))
     else:
         # Narrowing the stored clients to this batch's buyers first lets them be scanned without a shuffle.
-        returning = materialize(stored.join(buyers, CLIENT_KEY, "left_semi"))
+        returning = materialize(_CLIENT_LAYOUT.narrow(stored, buyers).join(buyers, CLIENT_KEY, "left_semi"))
     unseen = buyers.join(returning, CLIENT_KEY, "left_anti")
     # A sale without a phone is its own client, so it is numbered whole and needs no lookup afterwards.
     newcomers = unseen.unionByName(sales.where(~has_phone), allowMissingColumns=True)
-    numbered = number_rows(newcomers, ascending(*CLIENT_KEY), "client_id", greatest_id(stored, "client_id"))
+    last_id = int(commit.marks.get(_LAST_CLIENT_ID, 0))
+    numbered = number_rows(newcomers, ascending(*CLIENT_KEY), "client_id", last_id)
+    commit.marks[_LAST_CLIENT_ID] = str(last_id + numbered.count())
     added = numbered.select("client_id", *CLIENT_KEY)
-    commit.append("clients", added)
+    commit.append("clients", _CLIENT_LAYOUT.arrange(added))
 
     invoices = sales.join(added.unionByName(returning), CLIENT_KEY).unionByName(numbered.where(~has_phone))
     commit.append("invoices", invoices.select("client_id", *_SALE_COLUMNS))
@@ -45,10 +50,11 @@ def car_sales_stream(
 ) -> DataFrame:
     """Load car sales as they arrive, and return each stored client with the count and total of their invoices."""
     warehouse = Warehouse(spark, output_dir, owner="car_sales_stream")
-    run_stream(stream_input(spark, data_dir, "car_sales_raw", pace.files_per_batch), warehouse, load_sales, pace)
+    arriving = stream_input(spark, data_dir, "car_sales_raw", pace.files_per_batch)
+    run_stream(arriving, warehouse, load_sales, pace, {"clients": _CLIENT_LAYOUT.arrange})
 
     invoices = warehouse.read("invoices")
     totals = invoices.groupBy("client_id").agg(
         F.count("*").alias("n_invoices"), F.zeroifnull(F.sum("price")).cast("decimal(28,2)").alias("price_total")
     )
-    return warehouse.read("clients").join(totals, "client_id")
+    return warehouse.read("clients").drop(_CLIENT_LAYOUT.column).join(totals, "client_id")

@@ -1,13 +1,13 @@
 """Running a file stream into a warehouse, exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.scratch import materialize_measuring
-from tallyhouse.sources.warehouse import Commit, Warehouse, no_rows
+from tallyhouse.sources.warehouse import Commit, Rewrite, Warehouse, no_rows
 
 STEP = "stream"
 
@@ -18,19 +18,27 @@ class Pace:
 
     files_per_batch: int = 1000
     interval: str | None = None
+    batches_per_compaction: int = 16
 
 
 CATCH_UP = Pace()
 
 
 def run_stream(
-    source: DataFrame, warehouse: Warehouse, apply: Callable[[Commit, DataFrame], object], pace: Pace
+    source: DataFrame,
+    warehouse: Warehouse,
+    apply: Callable[[Commit, DataFrame], object],
+    pace: Pace,
+    rewrites: Mapping[str, Rewrite] | None = None,
 ) -> None:
     """Pass each batch of a stream to ``apply``, resuming where the last run on this warehouse stopped.
 
     Spark repeats a batch whose end it did not get to record. The batch number is published in the same commit
     as the batch's rows, so such a repeat is recognised and skipped.
 
+    Every so many batches the small files of all tables are merged, through a table's entry in ``rewrites`` if it has
+    one, so the number of files follows the size of a table and not the age of the stream.
+
     Spark does not push filters or projections from ``apply`` into the scan, so they belong on ``source``.
     """
 
@@ -39,6 +47,9 @@ def run_stream(
         if not warehouse.marks.get(STEP, checkpoint_id).startswith(checkpoint_id):
             raise RuntimeError(f"{warehouse.root} has lost its checkpoint; starting again would repeat stored rows")
         warehouse.run_step(STEP, f"{checkpoint_id} batch {number}", lambda commit: apply(commit, batch))
+        if (number + 1) % pace.batches_per_compaction == 0:
+            for name in warehouse.tables:
+                warehouse.compact(name, (rewrites or {}).get(name))
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = source.writeStream.foreachBatch(commit_batch).trigger(**trigger)

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.calls import deliveries_to
+from tallyhouse.plans.calls import call_moment, deliveries_to
 from tallyhouse.plans.timesheets import rates, updates
 from tallyhouse.sources.inputs import read_input, stream_input
-from tallyhouse.sources.layout import MonthLayout
+from tallyhouse.sources.layout import HashLayout, MonthLayout
+from tallyhouse.sources.scratch import materialize, materialize_measuring
 from tallyhouse.sources.warehouse import Commit, Warehouse
 from tallyhouse.streaming.runner import CATCH_UP, Pace, run_stream
 
 _HISTORY_LAYOUT = MonthLayout("called_at")
+_LATEST_LAYOUT = HashLayout(("employee_id",))
 
 
 def _revised_history(employees: DataFrame, stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -24,15 +26,34 @@ def _revised_history(employees: DataFrame, stored: DataFrame, changes: DataFrame
     return replayed.unionByName(stored.where(is_recent).join(named, "employee_id", "left_anti"))
 
 
+def _latest(writes: DataFrame) -> DataFrame:
+    """Each employee's last write, as the latest ``version`` of the warehouse left it."""
+    last = F.max(F.struct("version", *rates.CHANGE_ORDER, "rate"))
+    return writes.groupBy("employee_id").agg(last.alias("last")).select("employee_id", "last.*")
+
+
 def update_rate_history(commit: Commit, employees: DataFrame, routine_calls: DataFrame) -> None:
     """Add new changes to the stored history.
 
-    A late call alters every rate after it, so the history keeps each change beside its outcome, to replay it.
+    Changes normally go on from their employees' latest writes, which are kept apart for lookups, and the history is
+    only appended to. A late call alters every rate after it, so the history keeps each change beside its outcome.
     """
     changes = _HISTORY_LAYOUT.with_partition(updates.claim_rate_changes(commit, routine_calls))
-    stored, partition = commit.before("rate_history"), _HISTORY_LAYOUT.partition
-    rows = rates.change_writes(employees, changes) if stored is None else _revised_history(employees, stored, changes)
-    commit.replace_partitions("rate_history", rows.hint("rebalance", partition), partition)
+    starts, any_late, latest = employees, False, commit.before("latest_writes")
+    if latest is not None:
+        firsts = changes.groupBy("employee_id").agg(F.min(call_moment()).alias("first_new"))
+        theirs = _latest(_LATEST_LAYOUT.narrow(latest, firsts).join(firsts, "employee_id", "left_semi"))
+        is_late = F.col("first_new") < call_moment()
+        theirs, any_late = materialize_measuring(theirs.join(firsts, "employee_id"), F.bool_or(is_late))
+        starts = rates.after_writes(employees, theirs)
+
+    if any_late:
+        writes, put = _revised_history(employees, commit.before("rate_history"), changes), commit.replace_partitions
+    else:
+        writes, put = rates.change_writes(starts, changes), commit.append
+    writes, partition = materialize(writes), _HISTORY_LAYOUT.partition
+    put("rate_history", writes.hint("rebalance", partition), partition)
+    commit.append("latest_writes", _LATEST_LAYOUT.arrange(_latest(writes.withColumn("version", F.lit(commit.version)))))
 
 
 def hr_rate_history_stream(
@@ -42,7 +63,8 @@ def hr_rate_history_stream(
     employees = read_input(spark, data_dir, "employees")
     calls = deliveries_to(stream_input(spark, data_dir, "routine_calls", pace.files_per_batch), "change_rates")
     warehouse = Warehouse(spark, output_dir, owner="hr_rate_history_stream")
-    run_stream(calls, warehouse, lambda commit, batch: update_rate_history(commit, employees, batch), pace)
+    rewrites = {"latest_writes": lambda writes: _LATEST_LAYOUT.arrange(_latest(writes))}
+    run_stream(calls, warehouse, lambda commit, batch: update_rate_history(commit, employees, batch), pace, rewrites)
 
     from_date = F.to_date("called_at").alias("from_date")
     return warehouse.read("rate_history").select("call_id", "position", "employee_id", "rate", from_date)

@@ -1,7 +1,7 @@
 """Streams give the batch answer whatever the batch boundaries, and across stops at the worst moments."""
 
 import json
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -9,10 +9,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.sources.inputs import stream_input
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.layout import HashLayout
+from tallyhouse.sources.warehouse import Commit, Warehouse
 from tallyhouse.streaming import cafes, cars, delivery, duckdb_sql, timesheets
 from tallyhouse.streaming.runner import STEP, Pace, run_stream
-from tests.support import assert_matches_sql, call, deliver, input_rows, link_tables, rows_of
+from tests.support import assert_matches_sql, call, deliver, input_rows, link_tables, rows_of, rows_scanned, table
 
 STREAMS = {
     cars.car_sales_stream: ("car_sales_raw", duckdb_sql.CLIENT_TOTALS_WITHOUT_IDS),
@@ -41,7 +42,7 @@ def test_shuffled_batches_with_a_crash_give_the_batch_answer(spark, rough_dir, t
     streamed, sql = STREAMS[job]
     link_tables(rough_dir, tmp_path, without=streamed)
     rows = input_rows(rough_dir, streamed)
-    run = partial(job, spark, str(tmp_path), output_dir, Pace(files_per_batch=1))
+    run = partial(job, spark, str(tmp_path), output_dir, Pace(files_per_batch=1, batches_per_compaction=2))
 
     assert run().isEmpty()
     deliver(tmp_path, **{streamed: rows[0::3]})
@@ -64,26 +65,68 @@ def test_stored_clients_keep_their_ids(spark, inbox, output_dir):
 
 
 def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, inbox, output_dir):
-    folders = []
+    files = []
     for order_ids in ((1, 5_000_000), (5_000_001,)):
         deliver(inbox, order_statuses=[{"order_id": order_id, "status_id": 1} for order_id in order_ids])
         delivery.food_order_status_stream(spark, inbox, output_dir)
-        folders.append(set(Warehouse(spark, output_dir).folders("current_statuses")))
-    assert [Path(folder).name for folder in folders[0] & folders[1]] == ["id_run=0"]
+        files.append(set(Warehouse(spark, output_dir).files("current_statuses")))
+    assert [Path(file).parent.name for file in files[0] & files[1]] == ["id_run=0"]
 
 
-def test_a_late_call_corrects_later_rates_and_leaves_settled_months_alone(spark, inbox, output_dir):
-    def change(month, employee, percent):
-        text = json.dumps([{"employee_id": employee, "rate_change": percent}])
-        return call(month, "change_rates", called_at=datetime(2022, month, 1), rate_changes=text)
+def change(month, employee, percent):
+    text = json.dumps([{"employee_id": employee, "rate_change": percent}])
+    return call(month, "change_rates", called_at=datetime(2022, month, 1), rate_changes=text)
 
+
+def test_a_late_call_corrects_later_rates_and_leaves_settled_months_alone(spark, inbox, output_dir, monkeypatch):
     deliver(inbox, employees=[{"id": "a", "rate": 1000}, {"id": "b", "rate": 1000}])
-    folders = []
+    files = []
     for calls in ([change(1, "a", 100), change(3, "a", 10), change(4, "b", 1)], [change(2, "a", 50)]):
         history = timesheets.hr_rate_history_stream(spark, deliver(inbox, routine_calls=calls), output_dir)
-        folders.append(set(Warehouse(spark, output_dir).folders("rate_history")))
+        files.append(set(Warehouse(spark, output_dir).files("rate_history")))
     assert rows_of(history, "call_id", "rate") == [(1, 2000), (2, 3000), (3, 3300), (4, 1010)]
-    assert [Path(folder).name for folder in folders[0] & folders[1]] == ["month=202201"]
+    assert [Path(file).parent.name for file in files[0] & files[1]] == ["month=202201"]
+
+    # A call in order goes on from the corrected rate without reading or rewriting the history.
+    opened, before = [], Commit.before
+    monkeypatch.setattr(Commit, "before", lambda commit, name: opened.append(name) or before(commit, name))
+    history = timesheets.hr_rate_history_stream(spark, deliver(inbox, routine_calls=[change(5, "a", 10)]), output_dir)
+    assert rows_of(history, "call_id", "rate")[-1] == (5, 3630)
+    assert "rate_history" not in opened and files[1] < set(Warehouse(spark, output_dir).files("rate_history"))
+
+
+def test_fifty_small_batches_write_what_they_hold_and_leave_few_files(spark, inbox, output_dir, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.warehouse.SMALL_FILE_BYTES", 10_000)
+    first_day = date(2021, 1, 1)
+    many = [{"cafe_name": str(n), "manager": "m", "report_date": first_day} for n in range(50_000)]
+    cafes.cafe_tenure_stream(spark, deliver(inbox, cafe_reports=many), output_dir)
+    large = set(Warehouse(spark, output_dir).files("tenure_spans"))
+    for days in range(1, 51):
+        deliver(inbox, cafe_reports=[{"cafe_name": "7", "manager": "m", "report_date": first_day + timedelta(days)}])
+    tenure = cafes.cafe_tenure_stream(spark, inbox, output_dir, Pace(files_per_batch=1))
+
+    assert rows_of(tenure.where("experience_days > 0"), "cafe_name", "experience_days") == [("7", 50)]
+    warehouse = Warehouse(spark, output_dir)
+    assert large < set(warehouse.files("tenure_spans")) and len(warehouse.files("tenure_spans")) <= len(large) + 16
+    assert warehouse.read("tenure_spans").count() <= 50_016
+
+
+def test_a_small_batch_of_sales_reads_few_of_the_stored_clients(spark, output_dir, monkeypatch):
+    warehouse, scanned, narrow = Warehouse(spark, output_dir), [], HashLayout.narrow
+    many = spark.range(1, 1_000_001).selectExpr("id client_id", "'A' first_name", "'A' last_name", "string(id) phone")
+    with warehouse.commit({cars._LAST_CLIENT_ID: "1000000"}) as commit:
+        commit.replace("clients", cars._CLIENT_LAYOUT.arrange(many))
+
+    def measured(*arguments):
+        scanned.append(rows_scanned(narrow(*arguments)))
+        return narrow(*arguments)
+
+    monkeypatch.setattr(HashLayout, "narrow", measured)
+    with warehouse.commit() as commit:
+        sales = ({"auto": "A", "person_name": "a", "phone": phone} for phone in ("77", "new"))
+        cars.load_sales(commit, table("car_sales_raw", *sales))
+    assert rows_of(warehouse.read("invoices"), "client_id") == [(77,), (1_000_001,)]
+    assert sum(scanned) <= 2 * 20_000
 
 
 def test_a_stream_refuses_to_start_over_on_tables_from_another_checkpoint(spark, inbox, output_dir):
