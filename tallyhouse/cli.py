@@ -1,6 +1,6 @@
 """Command line: ``python -m tallyhouse <job> <input folder> [options]``.
 
-Every job is a subcommand, and its keyword parameters are the options.
+Every job is a subcommand, and its keyword parameters are the options. ``--today`` defaults to the clock.
 """
 
 import argparse
@@ -18,6 +18,7 @@ from tallyhouse.plans.cars import jobs as car_jobs
 from tallyhouse.plans.delivery import report_jobs, store_jobs
 from tallyhouse.plans.timesheets import jobs as timesheet_jobs
 from tallyhouse.session import build_session
+from tallyhouse.sources.scratch import release_scratch
 from tallyhouse.sources.warehouse import store
 from tallyhouse.streaming import cafes, cars, delivery, timesheets
 
@@ -34,7 +35,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 _OPTION_TYPES = {
     int: {"type": int},
     float: {"type": float},
-    date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    **dict.fromkeys([date, date | None], {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}),
     tuple[str, ...]: {"nargs": "+"},
 }
 
@@ -49,6 +50,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, annotation: Any, de
         for field in dataclasses.fields(annotation):
             _add_option(command, field.name, field.type, getattr(default, field.name))
     else:
+        default = date.today() if name == "today" else default
         flag = f"--{name.replace('_', '-')}"
         command.add_argument(flag, default=default, help="default: %(default)s", **_OPTION_TYPES.get(annotation, {}))
 
@@ -77,6 +79,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         command.add_argument("--show", type=int, default=20, metavar="N", help="result rows to print")
         command.add_argument("--explain", action="store_true", help="print the plan of the result")
+        command.add_argument("--release-scratch", action="store_true", help="remove this run's intermediate tables")
         for parameter in optional:
             if parameter.name != "output_dir":
                 _add_option(command, parameter.name, parameter.annotation, parameter.default)
@@ -97,3 +100,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result = store(result, options["output_dir"], options["job"])
     if options["show"]:
         result.show(options["show"], truncate=60)
+    if options["release_scratch"]:
+        release_scratch(result.sparkSession)

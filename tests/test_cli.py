@@ -1,3 +1,5 @@
+from datetime import date
+
 import pytest
 
 from tallyhouse import cli
@@ -24,6 +26,13 @@ def test_a_plan_can_be_shown_without_running_the_report(samples, capsys):
     assert "StringStartsWith(name,sup)" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("job", ["food_report_run", "food_logs_by_date", "hr_staff_load"])
+def test_today_comes_from_the_clock_unless_it_is_given(job):
+    before, arguments = date.today(), [job, "input", "--output-dir", "output"]
+    assert before <= cli.build_parser().parse_args(arguments).today <= date.today()
+    assert cli.build_parser().parse_args([*arguments, "--today", "2021-12-30"]).today == date(2021, 12, 30)
+
+
 def test_grouped_parameters_become_options(spark, inbox, output_dir):
     for order_id in (1, 2):
         deliver(inbox, order_statuses=[{"order_id": order_id, "status_id": 1}])

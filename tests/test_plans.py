@@ -1,13 +1,20 @@
 """Properties of the physical plans that decide whether a job still works on large tables."""
 
+from datetime import datetime
+
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
+from tallyhouse.functions.geodesy import position
+from tallyhouse.operators import neighbours
+from tallyhouse.operators.skew import salted_join, splittable
 from tallyhouse.plans.cafes import jobs as cafe_jobs
 from tallyhouse.plans.cars import jobs as car_jobs
-from tallyhouse.plans.delivery import report_jobs, store_jobs
+from tallyhouse.plans.delivery import logs, report_jobs, store_jobs, tastes, users
 from tallyhouse.plans.timesheets import jobs as timesheet_jobs
-from tests.support import deliver, executed_plan, input_rows, link_tables
+from tallyhouse.sources.inputs import read_inputs
+from tests.support import deliver, executed_plan, input_rows, largest_share, link_tables
 
 EXPECTED_IN_PLAN = {
     car_jobs.car_monthly_price: "GreaterThanOrEqual(sale_date,2022-01-01)",
@@ -26,13 +33,26 @@ EXPECTED_IN_PLAN = {
     store_jobs.food_clustered_lookup: "EqualTo(visitor_uuid,",
 }
 
+
+def tastes_by_user(spark, data_dir):
+    orders, dishes, raw_users = read_inputs(spark, data_dir, "food_orders", "dishes", "food_users")
+    return tastes.taste_portions(orders, dishes, splittable(users.retype_users(raw_users)))
+
+
+def tastes_by_dish(spark, data_dir):
+    orders, dishes, raw_users = read_inputs(spark, data_dir, "food_orders", "dishes", "food_users")
+    return tastes.taste_portions(orders, dishes, users.retype_users(raw_users).limit(0))
+
+
 # The table, and the columns of it, in which one value may take a large share of a join's rows.
 HOT_KEYS = {
     car_jobs.car_invoices: ("car_sales_raw", "person_name", "phone"),
     timesheet_jobs.hr_project_labour_cost: ("work_logs", "employee_id"),
     timesheet_jobs.hr_log_work_rejects: ("routine_calls", "project_id"),
     report_jobs.food_order_repricing: ("food_orders", "order_items"),
-    report_jobs.food_order_latest_status: ("order_statuses", "order_id", "status_dt"),
+    tastes_by_user: ("food_orders", "user_id"),
+    tastes_by_dish: ("food_orders", "order_items"),
+    car_jobs.car_shop_build: ("car_sales_raw", "person_name", "phone"),
     report_jobs.food_payment_quantiles: ("order_statuses", "order_id"),
 }
 
@@ -96,3 +116,37 @@ def test_a_key_with_a_third_of_the_rows_is_split(plans_of, samples, tmp_path, sk
     for part in range(8):
         deliver(tmp_path, **{name: rows[part::8]})
     assert "skew=true" in plans_of(job, str(tmp_path))
+
+
+def test_the_latest_status_scans_once_and_collapses_a_hot_order_first(spark, inbox, scattered, monkeypatch):
+    # Pieces are dealt by their hash, which evens out only over many of them.
+    monkeypatch.setattr("tallyhouse.operators.skew._COPIES_PER_PIECE", 100)
+    hot = {"order_id": 1, "status_id": 2, "status_dt": datetime(2021, 1, 1)}
+    deliver(inbox, food_orders=[{"order_id": 1}], order_statuses=[hot] * 20_000)
+    latest = report_jobs.food_order_latest_status(spark, inbox)
+    plan = executed_plan(latest)
+    assert plan.count("order_statuses.parquet") == 1 and "partial_count" in plan and "1, Partial" in plan
+    assert latest.count() == 20_000 and largest_share(latest) < 0.25
+
+
+def test_a_remote_venue_does_not_put_a_whole_town_into_one_task(spark, scattered, settings, monkeypatch):
+    settings({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.skewJoin.enabled": "false"})
+    shares = []
+
+    def measured(*arguments):
+        joined = salted_join(*arguments)
+        shares.append(largest_share(joined.select("neighbour")))
+        return joined
+
+    monkeypatch.setattr(neighbours, "salted_join", measured)
+    town = spark.range(5000).selectExpr("id", "if(id = 0, 61, 60 + hash(id) / 1e11) lon", "57 + hash(-id) / 1e11 lat")
+    points = town.select("id", F.lit("bar").alias("group"), position("lon", "lat").alias("position"))
+    assert neighbours.nearest_neighbours(points).count() == 5000
+    assert max(shares) < 0.07
+
+
+def test_signed_out_log_rows_do_not_meet_in_one_task(spark, samples, scattered, monkeypatch):
+    monkeypatch.setattr("tallyhouse.operators.skew.BROADCAST_BYTES", -1)
+    user_logs, raw_users = read_inputs(spark, f"{samples}/sf0.01", "user_logs", "food_users")
+    placed = logs.partition_logs(user_logs, users.accepted_ids(raw_users), logs.quarters_of(2021))
+    assert largest_share(placed) < 0.25
