@@ -106,6 +106,14 @@ def salted_join(
     return hot.scatter(rows, spread).join(hot.replicate(per_key), [*key, "_slice"], how).drop("_slice", "_slices")
 
 
+def lookup_join(
+    rows: DataFrame, per_key: DataFrame, key: Sequence[str], spread: Column, how: str = "left"
+) -> DataFrame:
+    """Broadcast ``per_key`` if its measured size allows, so that ``rows`` stay in place; else ``salted_join``."""
+    side, size = _measured_side(per_key)
+    return rows.join(side, list(key), how) if size <= BROADCAST_BYTES else salted_join(rows, side, key, spread, how)
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Expand each row into as many copies as its positive ``times`` says, sharing large counts out."""
     remaining = F.explode(F.sequence(F.col(times), F.lit(1), F.lit(-_COPIES_PER_PIECE)))

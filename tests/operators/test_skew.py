@@ -1,6 +1,7 @@
+import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import BROADCAST_BYTES, repeat_rows, salted_join, same_key, small_side, splittable
+from tallyhouse.operators.skew import BROADCAST_BYTES, lookup_join, repeat_rows, same_key, small_side, splittable
 from tests.support import executed_plan, frame, largest_share, rows_of
 
 
@@ -32,10 +33,12 @@ def test_a_side_is_broadcast_only_while_its_measured_size_allows(spark, scattere
     assert "Broadcast" not in plan(BROADCAST_BYTES // 4)
 
 
-def test_a_salted_join_shares_out_a_hot_key_without_adaptive_help(spark, scattered, settings):
+@pytest.mark.parametrize("limit", [BROADCAST_BYTES, 0], ids=["broadcast", "salted"])
+def test_a_lookup_shares_out_a_hot_key_without_adaptive_help(spark, scattered, settings, monkeypatch, limit):
+    monkeypatch.setattr("tallyhouse.operators.skew.BROADCAST_BYTES", limit)
     settings({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.skewJoin.enabled": "false"})
-    rows = spark.range(0, 30_000, 1, 4).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "id")
+    rows = spark.range(0, 30_000, 1, 8).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "id")
     names = spark.range(0, 30_000, 2).selectExpr("id AS key", "-id AS name")
-    joined = salted_join(rows, names, ["key"], F.col("id"))
+    joined = lookup_join(rows, names, ["key"], F.col("id"))
     assert rows_of(joined) == rows_of(rows.join(names, "key", "left"))
     assert largest_share(joined) < 0.15
