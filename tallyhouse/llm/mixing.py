@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import WORD, constant, count_matches, or_empty
-from tallyhouse.operators.skew import salted_join, small_side
+from tallyhouse.operators.skew import lookup_join, small_side
 from tallyhouse.sources.scratch import scratch_table
 
 _LEVELS = ["domain", "lang", "source"]
@@ -58,6 +58,11 @@ def _weight(recipe: Recipe, level: str) -> Column:
     return _look_up(recipe.weights[level], F.col(level), 1.0, "double")
 
 
+def _node_name(path: list[str]) -> Column:
+    """A path as one join key, in which null is a name like any other."""
+    return F.to_json(F.array(*path))
+
+
 def _place_in_tree(docs: DataFrame, recipe: Recipe, tokens: Column | None) -> DataFrame:
     """The whole ``row`` with its path, its ``leaf``, its ``n_tokens`` and an ``identity`` to shuffle by."""
     tokens = count_matches(or_empty("text"), WORD) if tokens is None else tokens
@@ -69,7 +74,7 @@ def _place_in_tree(docs: DataFrame, recipe: Recipe, tokens: Column | None) -> Da
         F.greatest(tokens.cast("bigint"), F.lit(0)).alias("n_tokens"),
         F.xxhash64("doc_id", "text").alias("identity"),
     )
-    return placed.withColumn("leaf", F.to_json(F.array(*_LEVELS)))
+    return placed.withColumn("leaf", _node_name(_LEVELS))
 
 
 def _share_out(nodes: DataFrame, parent: list[str]) -> DataFrame:
@@ -95,13 +100,16 @@ def _leaf_budgets(ledger: DataFrame, recipe: Recipe) -> DataFrame:
         total = recipe.budget_share * (leaves.agg(F.sum("supply")).first()[0] or 0)
 
     usable = leaves.where(F.least("supply", *(_weight(recipe, level) for level in _LEVELS)) > 0)
-    budgets = ledger.sparkSession.range(1).select(F.lit("[]").alias("node"), F.lit(float(total)).alias("budget"))
+    budgets = None
     for depth, level in enumerate(_LEVELS):
         parent, path = _LEVELS[:depth], _LEVELS[: depth + 1]
         nodes = usable.groupBy(*path).agg((F.sum("supply") * recipe.max_epochs).alias("capacity"))
-        nodes = nodes.join(budgets.toDF("parent", "parent_budget"), F.to_json(F.array(*parent)) == F.col("parent"))
+        if budgets is None:
+            nodes = nodes.withColumn("parent_budget", F.lit(float(total)))
+        else:
+            nodes = nodes.join(budgets.toDF("parent", "parent_budget"), _node_name(parent) == F.col("parent"))
         shared = _share_out(nodes.withColumn("weight", _weight(recipe, level)), parent)
-        budgets = shared.select(F.to_json(F.array(*path)).alias("node"), "budget")
+        budgets = shared.select(_node_name(path).alias("node"), "budget")
     budgeted = leaves.join(budgets.toDF("leaf", "budget"), "leaf", "left")
     return budgeted.withColumn("budget", F.zeroifnull(F.round("budget")).cast("bigint"))
 
@@ -124,7 +132,7 @@ def _crossing(parts: DataFrame, order: str) -> DataFrame:
 
 
 def _per_leaf(rows: DataFrame, leaves: DataFrame) -> DataFrame:
-    return salted_join(rows, small_side(leaves), ["leaf"], F.col("identity"), "inner")
+    return lookup_join(rows, leaves, ["leaf"], F.col("identity"), "inner")
 
 
 def _reading_plan(ledger: DataFrame, recipe: Recipe) -> DataFrame:

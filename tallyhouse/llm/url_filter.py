@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import ascii_lower, constant, matches, or_empty
 from tallyhouse.llm.link_graph import propagate
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.skew import lookup_join
 
 # Words that make a host a blocked seed if they stand in its name.
 SPAM_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "warez", "xxx")
@@ -93,7 +93,7 @@ def judge_urls(
     """
     ruled = match_rules(pages, rules)
     scores = propagate(host_edges(pages), seed_hosts(ruled) if seeds is None else seeds)
-    scored = salted_join(ruled, scores, ["host"], F.struct("page_id", F.spark_partition_id()))
+    scored = lookup_join(ruled, scores, ["host"], F.struct("page_id", F.spark_partition_id()))
     suspect = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
     verdict = F.coalesce("verdict", F.when(suspect, "block").otherwise("allow"))
     return scored.fillna(0.0, ["trust", "distrust"]).withColumn("verdict", verdict).select(
