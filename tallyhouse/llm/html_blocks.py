@@ -1,15 +1,10 @@
-"""A page as a chain of leaf blocks, the runs of text between block-level tags, with the features of each."""
+"""A page as its leaf blocks, the runs of text between block-level tags, each with what its ancestors say about it."""
 
 import html
 import re
 from collections import Counter
 from dataclasses import dataclass
 
-from tallyhouse.llm.crf import Chain
-
-# How a block is attached to the one before it.
-SAME_CONTAINER, SAME_REGION, OTHER_REGION = JOINTS = range(3)
-
 # Labelled pages set this attribute to "yes" or "no" on an element, for all that it holds. It is never a feature.
 LABEL_ATTRIBUTE = "data-main-text"
 
@@ -115,6 +110,11 @@ class Block:
     link_share: float
     element: _Element
 
+    @property
+    def prose(self) -> float:
+        """The characters that are not in links."""
+        return len(self.text) * (1 - self.link_share)
+
 
 class _BlockReader:
     """Follows the open elements of one page, mending missing and stray end tags, and gathers its blocks."""
@@ -176,57 +176,3 @@ def leaf_blocks(page: str) -> list[Block]:
     reader.text(page[position:])
     reader.end_block()
     return reader.blocks
-
-
-def _telling_regions(blocks: list[Block]) -> list[list[str]]:
-    """The parts of the page that each block lies in, without a form or the like that merely wraps all other parts."""
-    n_blocks = Counter(region for block in blocks for region in block.element.regions)
-    wrappers = {region for region, n in n_blocks.items() if n == len(blocks) and region[0] not in CONTENT_REGIONS}
-    if len(wrappers) == len(n_blocks):
-        wrappers.clear()
-    return [[region[0] for region in block.element.regions if region not in wrappers] for block in blocks]
-
-
-def describe(blocks: list[Block]) -> Chain:
-    """The features of each block: its ancestors, its text, and how much of the page's prose stands around it."""
-    elements, regions, in_container = [block.element for block in blocks], _telling_regions(blocks), Counter()
-    # A box around a single block is a paragraph, and the block belongs to the container beyond it.
-    n_blocks = Counter(own.container for own in elements)
-    homes = [own.container if n_blocks[own.container] > 1 else own.outer_container for own in elements]
-    for block, names, home in zip(blocks, regions, homes):
-        in_container[home] += len(block.text) * (1 - block.link_share) * CONTENT_REGIONS.issuperset(names)
-    total, fullest = sum(in_container.values()) or 1, max(in_container, key=in_container.get, default=None)
-    marked = {name for names in regions if CONTENT_REGIONS.issuperset(names) for name in names}
-    best_mark = next((name for name in ("article", "main", "content") if name in marked), None)
-
-    features, joints, before = [], [], None
-    for block, element, names, home in zip(blocks, elements, regions, homes):
-        furniture = [name for name in names if name not in CONTENT_REGIONS]
-        placement = "unmarked" if best_mark is None else "inside" if best_mark in names else "outside"
-        size, links = min(block.text.count(" ").bit_length(), 6), round(3 * block.link_share)
-        sentence = block.text[-1] in ".!?…。\"”"
-        in_fullest = fullest in (home, element.outer_container)
-        share = int(4 * in_container[home] / total)
-        # Within a part of the page, the text's own look matters differently than where nothing is marked.
-        setting = furniture[-1] if furniture else placement
-        features.append(
-            [
-                *(f"under {tag}" for tag in element.ancestors),
-                *(f"in {name}" for name in names),
-                f"{placement} {best_mark}",
-                f"{setting} {placement}",
-                f"{setting} {placement} {element.block_tag}",
-                f"furniture {bool(furniture)}",
-                f"{setting} size {size}",
-                f"{setting} links {links}",
-                f"{setting} sentence {sentence}",
-                f"{setting} fullest {in_fullest}",
-                f"{setting} share {share}",
-            ]
-        )
-        if before is None or before.regions != element.regions:
-            joints.append(OTHER_REGION)
-        else:
-            joints.append(SAME_CONTAINER if before.container == element.container else SAME_REGION)
-        before = element
-    return Chain(features, joints)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import or_empty
 from tallyhouse.llm.crf import Chain, ChainModel, fit_chains
-from tallyhouse.llm.html_blocks import CONTENT_REGIONS, JOINTS, describe, leaf_blocks
+from tallyhouse.llm.html_blocks import CONTENT_REGIONS, leaf_blocks
+from tallyhouse.llm.html_features import JOINTS, describe
 from tallyhouse.llm.html_layouts import labelled_page
 
 TRAINING_PAGES = 1000

@@ -85,19 +85,25 @@ class _Layout:
                 parts.append(short_form.format(self._phrase(1, 6)))
             if self._style != "bare":
                 parts.append(self._some_of(0.02, "advert", "sidebar", "form", "notice", "menu"))
+        if len(parts) > 3 and self._maybe(0.15):
+            return "".join(f"<section>{''.join(parts[at : at + 3])}</section>" for at in range(0, len(parts), 3))
         return "".join(parts)
 
     def _article(self) -> str:
         headline, body = f"<h1>{self._phrase(1, 12)}</h1>" * self._maybe(0.85), self._body()
         if self._style == "bare" or self._maybe(0.15):
             return f"<{self._box} {_MAIN}>{headline}{body}</{self._box}>"
+        if self._maybe(0.1):
+            return f'<div {_MAIN}>{headline}<div class="content">{body}</div></div>'
         if self._maybe(0.25):
             headline = f"<header>{headline}</header>"
         if self._maybe(0.3):
             body = self._chance.choice(["<div>{}</div>", '<div class="content">{}</div>']).format(body)
         inner = headline + body + self._some_of(0.12, "sidebar", "footer", "comments")
         if self._style == "named":
-            return f'<div id="{self._chance.choice(REGION_WORDS["content"].split())}" {_MAIN}>{inner}</div>'
+            teasers = f"<article><h3><a>{self._phrase(1, 6)}</a></h3>{self._sentence(8)}</article>" * 2
+            name = self._chance.choice(REGION_WORDS["content"].split())
+            return f'<div id="{name}" {_MAIN}>{inner}</div>' + teasers * (len(body) > 900 and self._maybe(0.3))
         tag = self._chance.choice(["article", "article", "main"])
         return f"<{tag} {_MAIN}>{inner}</{tag}>" + f"<div>{self._sentence(40)}</div>" * self._maybe(0.3)
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import jobs
 from tallyhouse.llm.crf import Chain, ChainModel, marginals
-from tallyhouse.llm.html_blocks import describe, leaf_blocks
+from tallyhouse.llm.html_blocks import leaf_blocks
 from tallyhouse.llm.html_extraction import extract_main_text, fit_extractor, label_pages
+from tallyhouse.llm.html_features import describe
 from tallyhouse.llm.html_layouts import labelled_page
 from tests.llm.samples import bag, by_id, prose
 
@@ -27,6 +28,8 @@ LAYOUTS = {
     "bare": f"<div>{MENU}</div><div>{STORY}</div><div>&copy; 2020 Somebody</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td><a href='/about'>About us</a></table>",
     "inside a form": f"<form><nav>{MENU}</nav><article>{STORY}</article><footer>Made by us.</footer></form>",
+    "misnamed wrapper": f'{MENU}<div class="sidebar-right"><div class="post">{STORY}</div><aside>Hello.</aside></div>',
+    "teasers": f'<div id="content">{STORY}</div>' + "<article><h3><a>More</a></h3><p>Read on.</p></article>" * 3,
     "fragment": STORY,
 }
 
