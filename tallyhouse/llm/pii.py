@@ -6,6 +6,7 @@ values stay linked across documents, also where their separators, letter case or
 stay valid, addresses stay addresses, and dates stay dates.
 """
 
+import re
 import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -30,19 +31,17 @@ _HEX_PRESERVING = ["abcdef", "ABCDEF", string.ascii_lowercase[6:], string.ascii_
 # Dates are permuted among the 270 * 271 days from this one, which reach into the year 2100.
 _FIRST_DAY = date(1900, 1, 1)
 _DAY_RADICES = (270, 271)
-_DATE_LAYOUTS = {
-    r"\d{4}-\d\d-\d\d": "yyyy-MM-dd",
-    r"\d{4}/\d\d/\d\d": "yyyy/MM/dd",
-    r"\d\d\.\d\d\.\d{4}": "dd.MM.yyyy",
-    r"\d\d/\d\d/\d{4}": "MM/dd/yyyy",
-}
+_DATE_LAYOUTS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy", "MMMM d, yyyy", "d MMMM yyyy")
+_MONTHS = "January February March April May June July August September October November December".split()
+_DATE_FIELDS = {"yyyy": r"\d{4}", "MMMM": "|".join(_MONTHS), "MM": r"\d\d", "dd": r"\d\d", "d": r"[1-9]\d?"}
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _SECRET_NAME = r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret|private)[_-]?key)"
 _SECRET_LABEL = rf"{_SECRET_NAME}[\"']? ?[:=] ?[\"']?"
 _KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[pousr]_|xox[abprs]-|[sr]k_(?:live|test)_)"
 _COUNTRY_CODE = r"\+(?:[17]|\d\d)"
-_EDGE = r"[\p{L}\p{N}]"
+# What cannot stand right beside a value. Letters without case may, since their scripts often put no spaces.
+_EDGE = r"[\p{LC}\p{N}]"
 
 
 def _sizes(*radices: int) -> Column:
@@ -130,16 +129,25 @@ def _social_security_number(value: Column, cipher: Cipher) -> Column:
     return bind(cipher(symbols, _sizes(898, 99, 9999)), spell)
 
 
+def _date_pattern(layout: str, captured: str | None = None) -> str:
+    """The pattern of a layout, with a capturing group for the field whose letter is ``captured``."""
+
+    def group(field: re.Match) -> str:
+        return f"({'' if field[0][0] == captured else '?:'}{_DATE_FIELDS[field[0]]})"
+
+    return re.sub("y+|M+|d+", group, re.escape(layout))
+
+
 def _in_own_layout(value: Column, convert: Callable[[str], Column]) -> Column:
-    return F.coalesce(*(F.when(value.rlike(shape), convert(layout)) for shape, layout in _DATE_LAYOUTS.items()))
+    return F.coalesce(*(F.when(value.rlike(_date_pattern(layout)), convert(layout)) for layout in _DATE_LAYOUTS))
 
 
 def _day_number(value: Column) -> Column:
     """Days since the first one, or null for a date that does not exist."""
 
     def as_iso(layout: str) -> Column:
-        fields = (F.substring(value, layout.index(field) + 1, len(field)) for field in ("yyyy", "MM", "dd"))
-        return F.concat_ws("-", *fields)
+        year, month, day = (F.regexp_extract(value, _date_pattern(layout, letter), 1) for letter in "yMd")
+        return F.concat_ws("-", year, F.array_position(F.lit(_MONTHS), month) if "MMMM" in layout else month, day)
 
     return F.datediff(_in_own_layout(value, as_iso).try_cast("date"), F.lit(_FIRST_DAY))
 
@@ -198,7 +206,7 @@ FORMATS = (
     Format("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", _ipv4),
     Format("ipv6", r"\p{XDigit}{1,4}(?::\p{XDigit}{1,4}){7}", _after_prefix("", _HEX_PRESERVING)),
     Format("phone", _PHONE, _after_prefix(_COUNTRY_CODE, _DIGITS)),
-    Format("date", "|".join(_DATE_LAYOUTS), _date, _is_date),
+    Format("date", "|".join(map(_date_pattern, _DATE_LAYOUTS)), _date, _is_date),
 )
 
 # Every format holds one of these, and they are far cheaper to look for than the formats themselves.
