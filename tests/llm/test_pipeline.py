@@ -5,6 +5,7 @@ import pytest
 
 import corpus_pipeline
 from tallyhouse.llm import jobs
+from tallyhouse.llm.__main__ import main
 from tallyhouse.sources.scratch import scratch_table
 from tests.llm.samples import bag, documents, prose, with_clashing_columns
 
@@ -50,3 +51,8 @@ def test_text_scans_stay_in_the_jvm_and_do_not_shuffle(spark, samples, capsys, j
     plan = capsys.readouterr().out
     assert not re.search("Python|Arrow|Pandas|Exchange", plan)
     assert plan.count("FileScan") == 1 and "struct<doc_id:bigint,text:string>" in plan
+
+
+def test_the_command_line_writes_a_jobs_result(spark, samples, output_dir):
+    main(["document_quality", f"{samples}/sf0.001", output_dir])
+    assert spark.read.parquet(output_dir).count() == jobs.read_table(spark, f"{samples}/sf0.001", "documents").count()
