@@ -1,4 +1,4 @@
-"""Arrow helpers that keep a task's memory independent of how much text Spark hands it at once."""
+"""Arrow helpers that keep a task's memory small, however long its texts are."""
 
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
@@ -6,13 +6,26 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python at most 4 MB at a time, unless the session sets a size of its own.
+
+    A batch is copied several times outside the heap, and with the default size a batch of texts is tens of megabytes.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
 
 
 def by_text_size(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches into non-empty slices with at most ``max_bytes`` of non-null ``text`` besides their first row."""
+    """Cut batches into non-empty slices with at most ``max_bytes`` of non-null ``text`` besides their last row."""
     for batch in batches:
         if batch.num_rows:
-            slots = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // max_bytes
+            sizes = pc.binary_length(batch["text"]).to_numpy()
+            slots = (np.cumsum(sizes, dtype=np.int64) - sizes) // max_bytes
             cuts = [0, *(np.flatnonzero(np.diff(slots)) + 1), batch.num_rows]
             yield from (batch.slice(start, stop - start) for start, stop in pairwise(cuts))
 

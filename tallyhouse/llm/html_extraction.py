@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.batches import bound_batches
 from tallyhouse.llm.columns import or_empty
 from tallyhouse.llm.crf import Chain, ChainModel, fit_chains
 from tallyhouse.llm.html_blocks import CONTENT_REGIONS, leaf_blocks
@@ -38,8 +39,8 @@ def _marked_paragraphs(page: str) -> list[str]:
 def label_pages(pages: DataFrame, n_pages: int = TRAINING_PAGES, max_bytes: int = TRAINING_PAGE_BYTES) -> DataFrame:
     """``n_pages`` rows of labelled ``html``, for want of hand-labelled ones.
 
-    Sampled pages whose markup names their content lend their paragraphs to the layouts of ``html_layouts``. Filler
-    text stands in where there are too few such pages, so even an empty table yields a training set.
+    Sampled pages whose markup names their content lend up to twelve paragraphs to the layouts of ``html_layouts``.
+    Filler text stands in where there are too few such pages, so even an empty table yields a training set.
     """
     # A first cut to a few times the sample keeps every task from sending its own best thousand pages to one.
     one_in = max(pages.count() // (4 * n_pages), 1)
@@ -98,4 +99,5 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
     def main_texts(markup: pa.Array) -> pa.Array:
         return pa.array([main_text(page.as_py()) for page in markup], pa.string())
 
+    bound_batches(pages.sparkSession)
     return pages.select("page_id", "url", main_texts(or_empty("html")).alias("text"))

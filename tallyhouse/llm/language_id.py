@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import ppm
-from tallyhouse.llm.batches import by_text_size, flat_bytes
+from tallyhouse.llm.batches import bound_batches, by_text_size, flat_bytes
 from tallyhouse.llm.columns import constant, or_empty, wrap_rows
 
 UNDETERMINED = "und"
@@ -95,6 +95,7 @@ def fit_language_model(
                     distinct, counts = np.unique(grams, return_counts=True)
                     yield pa.record_batch({"lang": pa.repeat(lang, len(distinct)), "gram": distinct, "n": counts})
 
+    bound_batches(labelled.sparkSession)
     sample = _training_sample(labelled, bytes_per_language, max_languages)
     counted = sample.mapInArrow(count_grams, "lang string, gram bigint, n bigint")
     counts = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import by_text_size
+from tallyhouse.llm.batches import bound_batches, by_text_size
 from tallyhouse.llm.columns import or_empty
 from tallyhouse.llm.tokenizing import ID_TYPE, Encoder
 
@@ -80,6 +80,7 @@ def cut_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int)
     Returns ``doc_id``, ``start``, ``length``, ``ids`` and ``doc_tokens``. Null or empty text is one piece that
     holds ``end_id``. Every row counts, also a repeated one or one with a null id. Other columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     tokenizer = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
     ending = np.array([end_id], ID_TYPE)
 

@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.batches import bound_batches
 from tallyhouse.llm.columns import or_empty, row_digest, wrap_rows
 from tallyhouse.operators.components import connected_components, least_reachable
 from tallyhouse.operators.skew import salted_join, shuffle_partitions
@@ -155,6 +156,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     row. Null ids link too, but name a component only if it has no other id. Other columns are ignored, and an empty
     table gives no rows.
     """
+    bound_batches(docs.sparkSession)
     prints = scratch_table(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"))
     grouped = scratch_table(_with_groups(distinct, max_distance))
@@ -169,6 +171,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     A null id loses to every other, rows of one id are told apart by a digest, and columns may have any names.
     """
+    bound_batches(docs.sparkSession)
     rows = wrap_rows(docs).withColumn("digest", row_digest())
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest").alias("rank")
     prints = rows.select(rank, simhash("text", shingle_words).alias("fingerprint"))
