@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import bound_batches, by_text_size
 from tallyhouse.llm.columns import or_empty
 from tallyhouse.llm.tokenizing import ID_TYPE, Encoder
+from tallyhouse.operators.skew import shuffle_partitions
 
 DOCS_PER_SHARD = 8192
 
@@ -116,8 +117,10 @@ def place_pieces(pieces: DataFrame, capacity: int, n_shards: int) -> DataFrame:
     """
     pieces = pieces.drop("sequence_id", "offset")
     rows = pieces.select(F.struct("*").alias("piece"), "length").withColumn("draw", F.xxhash64("piece"))
-    dealt = rows.withColumn("shard", F.pmod("draw", F.lit(n_shards))).repartition("shard")
-    ordered = dealt.sortWithinPartitions("shard", F.desc("length"), "draw")
+    dealt = rows.withColumn("shard", F.pmod("draw", F.lit(n_shards)).cast("int"))
+    # Dealing shards in turn, not by their hash, keeps two from meeting in one task while another has none.
+    in_turn = dealt.repartitionById(min(n_shards, shuffle_partitions(pieces)), "shard")
+    ordered = in_turn.sortWithinPartitions("shard", F.desc("length"), "draw")
 
     def best_fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current_shard, windows = None, None
