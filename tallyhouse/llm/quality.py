@@ -5,8 +5,10 @@ ablations work on that ledger alone, so changing a policy or asking what a rule
 rules follow the published heuristics of Rae et al. (2021) and Raffel et al. (2020).
 """
 
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,8 +36,13 @@ RULES = {
 _BITS = {name: 1 << place for place, name in enumerate(RULES)}
 _WINDOW_WORDS = 3
 _START_BITS = 31
-# Control characters other than white space, and the mark that a decoder leaves for bytes that it cannot read.
-_BROKEN_CHAR = "[" + "".join(f"\\x{code:02X}" for code in (*range(9), *range(14, 32))) + "\\uFFFD]"
+# Characters that prose has few of, which one pass picks out together. The broken ones are the controls other than
+# white space, and the mark that a decoder leaves for bytes that it cannot read.
+_RARE_CHARS = {
+    "n_symbols": "#*$%&|<>",
+    "n_digits": string.digits,
+    "n_broken_chars": "".join(rf"\x{code:02X}" for code in (*range(9), *range(14, 32))) + r"\uFFFD",
+}
 
 
 @dataclass(frozen=True)
@@ -99,23 +106,41 @@ def _count_where(items: Column, pattern: str) -> Column:
     return F.size(F.filter(items, lambda item: item.rlike(pattern)))
 
 
-def _measurements(text: Column, words: Column, lines: Column) -> Column:
-    measured = {
+def _word_measurements(text: Column, words: Column) -> dict[str, Column]:
+    return {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
-        "n_symbols": count_matches(text, r"[#*$%&|<>]"),
-        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeat_words(words),
-        "n_lines": F.size(lines),
         "n_lettered_words": F.size(words) - count_matches(F.concat(F.lit(" "), text), r"\s[^\s\p{L}]++(?!\S)"),
         "n_capital_words": count_matches(text, r"\p{Lu}{2}\S*+"),
-        "n_digits": count_matches(text, "[0-9]"),
-        "n_broken_chars": count_matches(text, _BROKEN_CHAR),
+    }
+
+
+def _line_measurements(lines: Column) -> dict[str, Column]:
+    endings = F.transform(lines, lambda line: F.right(F.rtrim(line, F.lit(string.whitespace)), F.lit(3)))
+    return {
+        "n_lines": F.size(lines),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_bullet_lines": _count_where(lines, r"\A\s*+[-*•‣◦·]\s"),
-        "n_ellipsis_lines": _count_where(lines, r"(?s)\A.*\S(?<=\.\.\.|…)\s*+\z"),
-        "n_finished_lines": _count_where(lines, r"(?s)\A.*[.!?\"'”’»。！？]\s*+\z"),
+        "n_ellipsis_lines": _count_where(endings, r"(?:\.\.\.|…)\z"),
+        "n_finished_lines": _count_where(endings, r"[.!?\"'”’»。！？]\z"),
     }
-    return F.struct(*(value.cast("bigint").alias(name) for name, value in measured.items()))
+
+
+def _rare_char_measurements(rare: Column) -> dict[str, Column]:
+    return {name: F.length(F.regexp_replace(rare, f"[^{chars}]+", "")) for name, chars in _RARE_CHARS.items()}
+
+
+def _measured(value: Column, measure: Callable[[Column], dict[str, Column]]) -> Column:
+    """The measurements of a value as columns.
+
+    A generator, unlike a projection, is never copied into later expressions, so the value is computed only once.
+    """
+
+    def as_struct(bound: Column) -> Column:
+        return F.struct(*(amount.cast("bigint").alias(name) for name, amount in measure(bound).items()))
+
+    return F.inline(F.transform(F.array(value), as_struct))
 
 
 def build_ledger(docs: DataFrame) -> DataFrame:
@@ -127,12 +152,15 @@ def build_ledger(docs: DataFrame) -> DataFrame:
     """
     text = or_empty("text")
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    measured = bind(
-        matches(text, WORD), lambda words: bind(worded_lines, lambda lines: _measurements(text, words, lines))
-    )
+    rare = F.array_join(matches(text, f"[{''.join(_RARE_CHARS.values())}]+"), "")
     failure_bits = sum(F.when(F.expr(RULES[name]), bit).otherwise(0).cast("bigint") for name, bit in _BITS.items())
-    # A generator, unlike a projection, is never copied into later filters, so the text is measured only once.
-    return docs.select("doc_id", F.inline(F.array(measured))).withColumn("failure_bits", failure_bits)
+    return (
+        docs.select("doc_id", "text", _measured(matches(text, WORD), partial(_word_measurements, text)))
+        .select("*", _measured(worded_lines, _line_measurements))
+        .select("*", _measured(rare, _rare_char_measurements))
+        .drop("text")
+        .withColumn("failure_bits", failure_bits)
+    )
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
