@@ -60,4 +60,6 @@ def materialize_measuring(
 ) -> tuple[DataFrame, Any]:
     """Compute ``rows`` once, and the value of one small aggregate over them."""
     kept = keep(rows)
-    return kept, kept.agg(aggregate).first()[0]
+    # Told that a single partition is just that, Spark spares the aggregate its shuffle.
+    measured = kept.coalesce(1) if kept.rdd.getNumPartitions() == 1 else kept
+    return kept, measured.agg(aggregate).collect()[0][0]

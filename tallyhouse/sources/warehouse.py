@@ -267,17 +267,18 @@ class Commit:
 
     def finish(self) -> _Manifest:
         """Wait for all writes, and return the next manifest."""
-        retiring, arriving = sorted(self._previous.tables.keys() - self._tables.keys()), []
+        whole, retiring, arriving = sorted(self._previous.tables.keys() - self._tables.keys()), [], []
         for name, change in self._changes.items():
             drafts = self._written(name)
             if not change.replaces_all:
                 retiring += [f"{name}/{path}" for path in sorted(self._replaced_files(name))]
             else:
-                retiring += [name] if name in self._previous.tables else []
+                whole.append(name)
                 arriving.append((drafts.pop(0), name))
             for draft in drafts:
                 paths = self._tables[name].file_sizes(self._spark, f"{self._root}/{draft}")
                 arriving += [(f"{draft}/{path}", f"{name}/{path}") for path in paths]
+        retiring += [name for name in whole if files.exists(self._spark, f"{self._root}/{name}")]
         renames = [(path, f"_retired/{self.version:010}/{path}") for path in retiring] + arriving
         return _Manifest(self.version, self._previous.owner, self.marks, self._tables, renames)
 

@@ -60,6 +60,12 @@ def test_a_commit_that_stops_between_its_renames_is_finished_by_the_next_reader(
     assert (warehouse.read("a").count(), warehouse.read("b").count()) == (5, 6)
 
 
+def test_a_table_whose_folder_was_taken_away_can_be_stored_again(spark, tmp_path, output_dir):
+    store(spark.range(1), output_dir, "a")
+    Path(output_dir, "a").rename(tmp_path / "collected")
+    assert store(spark.range(2), output_dir, "a").count() == 2
+
+
 def test_a_folder_that_the_warehouse_did_not_write_is_left_alone(spark, output_dir):
     Path(output_dir, "a").mkdir(parents=True)
     with pytest.raises(FileExistsError, match="not a table"):

@@ -11,9 +11,11 @@ from tallyhouse.operators import neighbours
 from tallyhouse.operators.skew import salted_join, splittable
 from tallyhouse.plans.cafes import jobs as cafe_jobs
 from tallyhouse.plans.cars import jobs as car_jobs
+from tallyhouse.plans.cars import tables as car_tables
 from tallyhouse.plans.delivery import logs, report_jobs, store_jobs, tastes, users
 from tallyhouse.plans.timesheets import jobs as timesheet_jobs
 from tallyhouse.sources.inputs import read_inputs
+from tallyhouse.sources.scratch import scratch_table
 from tests.support import deliver, executed_plan, input_rows, largest_share, link_tables
 
 EXPECTED_IN_PLAN = {
@@ -34,6 +36,16 @@ EXPECTED_IN_PLAN = {
 }
 
 
+def invoices_by_client(spark, data_dir):
+    (sales,) = read_inputs(spark, data_dir, "car_sales_raw")
+    keys = {"client_id": F.xxhash64("person_name", "phone"), "car_id": F.col("id"), "color_id": F.col("id")}
+    invoices, ids = sales.withColumns(keys).drop("phone", "gasoline_consumption"), spark.range(30_000)
+    clients = scratch_table(invoices.selectExpr("client_id id", "'' first_name", "'' last_name", "'' phone").distinct())
+    colors, countries = ids.selectExpr("id", "'' color"), ids.selectExpr("id", "'' name")
+    brands, models = ids.selectExpr("id", "'' name", "id country"), ids.selectExpr("id", "'' name", "id brand", "0 gas")
+    return car_tables.invoice_details(invoices, clients, colors, countries, brands, models)
+
+
 def tastes_by_user(spark, data_dir):
     orders, dishes, raw_users = read_inputs(spark, data_dir, "food_orders", "dishes", "food_users")
     return tastes.taste_portions(orders, dishes, splittable(users.retype_users(raw_users)))
@@ -52,7 +64,7 @@ HOT_KEYS = {
     report_jobs.food_order_repricing: ("food_orders", "order_items"),
     tastes_by_user: ("food_orders", "user_id"),
     tastes_by_dish: ("food_orders", "order_items"),
-    car_jobs.car_shop_build: ("car_sales_raw", "person_name", "phone"),
+    invoices_by_client: ("car_sales_raw", "person_name", "phone"),
     report_jobs.food_payment_quantiles: ("order_statuses", "order_id"),
 }
 
