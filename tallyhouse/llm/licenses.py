@@ -79,15 +79,15 @@ def _resolve_overlaps(ordered: Column) -> Column:
     """
     longest = F.array_max(F.transform(ordered, lambda found: found["last_word"] - found["first_word"] + 1))
 
-    def judge_all(reach: Column) -> Column:
-        def judge(found: Column, place: Column) -> Column:
+    def decide_all(reach: Column) -> Column:
+        def decide(found: Column, place: Column) -> Column:
             rivals = F.slice(ordered, F.greatest(place - reach, F.lit(0)) + 1, 2 * reach + 1)
             beaten = F.exists(rivals, lambda rival: _beats(rival, found))
             return found.withField("suppressed", ~found["pinned"] & beaten)
 
-        return F.transform(ordered, judge)
+        return F.transform(ordered, decide)
 
-    return bind(longest * F.size(F.array_distinct(ordered["rule"])), judge_all)
+    return bind(longest * F.size(F.array_distinct(ordered["rule"])), decide_all)
 
 
 def labels_of(detections: Column) -> Column:

@@ -5,9 +5,10 @@ import re
 import string
 from collections import Counter
 
-import duckdb
 from pyspark.sql import functions as F
 
+from tests.support import run_sql
+
 DOCUMENT_SCHEMA = "doc_id bigint, text string, lang string, source string"
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = "row content digest fingerprint kept score n_words n_tokens leaf epoch length ids _slice a.b".split()
@@ -49,8 +50,5 @@ def by_id(table):
 
 def assert_agrees_with_sql(result, sql, data_dir):
     """The columns that the SQL states hold the same rows in the result."""
-    connection = duckdb.connect()
-    for table in ("documents", "pages"):
-        connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-    expected = connection.sql(sql)
-    assert bag(result, *expected.columns) == Counter(expected.fetchall())
+    expected = run_sql(sql, data_dir)
+    assert bag(result, *(column[0] for column in expected.description)) == Counter(expected.fetchall())
