@@ -17,20 +17,28 @@ HOT_GROUP_ROWS = 100_000
 _PLACE_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column], name: str = "id", after: int = 0) -> DataFrame:
-    """Put a first column that counts from ``after + 1`` in ``order``.
+def number_in_place(stable: DataFrame, name: str, after: int = 0) -> DataFrame:
+    """Put a first column that counts from ``after + 1`` through materialized rows, or a filter of them, as they lie.
 
-    The rows are sorted into ranges, counted within each range and shifted by the sizes of the earlier ranges.
-    Range bounds come from a sample, so the sorted rows are materialized before any number is handed out.
+    The rows are counted within each partition and shifted by the sizes of the earlier ones.
     """
-    placed = materialize(sort_into_ranges(rows, order).withColumn("_place", F.monotonically_increasing_id()))
-    part, last_part = F.shiftright("_place", _PLACE_BITS).cast("int"), placed.rdd.getNumPartitions() - 1
+    placed = stable.withColumn("_place", F.monotonically_increasing_id())
+    part, last_part = F.shiftright("_place", _PLACE_BITS).cast("int"), stable.rdd.getNumPartitions() - 1
 
     # One number per partition is all that is collected.
     sizes = dict(placed.groupBy(part).count().collect()) if last_part > 0 else {}
     firsts = accumulate((sizes.get(earlier, 0) for earlier in range(last_part)), initial=after + 1)
     first_of_part = literal_array(firsts, "bigint")[part]
-    return placed.select((first_of_part + F.col("_place") % 2**_PLACE_BITS).alias(name), *rows.columns)
+    return placed.select((first_of_part + F.col("_place") % 2**_PLACE_BITS).alias(name), *stable.columns)
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column], name: str = "id", after: int = 0) -> DataFrame:
+    """Put a first column that counts from ``after + 1`` in ``order``.
+
+    The rows are sorted into ranges. Their bounds come from a sample, so they are materialized before any number is
+    handed out.
+    """
+    return number_in_place(materialize(sort_into_ranges(rows, order)), name, after)
 
 
 def number_large_groups(rows: DataFrame, key: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:

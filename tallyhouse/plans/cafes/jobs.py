@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.constraints import require
 from tallyhouse.plans.cafes import forecast, geography, menus, quality, reports, tables
 from tallyhouse.plans.report_sets import publish_reports, report_measures
+from tallyhouse.session import in_parallel
 from tallyhouse.sources.inputs import input_fingerprint, read_input
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Commit, Warehouse, store
@@ -41,6 +42,11 @@ def _write_sales(commit: Commit, raw: DataFrame, venues: DataFrame) -> DataFrame
     return commit.read("sales")
 
 
+def _write_tenure(commit: Commit, raw: DataFrame, venues: DataFrame, managers: DataFrame) -> None:
+    commit.replace("tenure", tables.tenure(raw, venues, managers))
+    require(*quality.entity_checks(venues, managers), *quality.tenure_checks(commit.read("tenure"), venues, managers))
+
+
 def _build_chain(warehouse: Warehouse, data_dir: str, skip_year: int) -> None:
     raw = _reports(warehouse.spark, data_dir)
 
@@ -48,14 +54,13 @@ def _build_chain(warehouse: Warehouse, data_dir: str, skip_year: int) -> None:
         commit.replace("venues", tables.venues(raw))
         commit.replace("rejected_reports", quality.invalid_reports(raw))
         managers, venues = _write_managers(commit, raw), commit.read("venues")
-        commit.replace("tenure", tables.tenure(raw, venues, managers))
-        sales = _write_sales(commit, raw, venues)
-        commit.replace("yearly_checks", reports.yearly_check_change(sales, venues, skip_year))
-        require(
-            *quality.entity_checks(venues, commit.read("managers")),
-            *quality.tenure_checks(commit.read("tenure"), venues, commit.read("managers")),
-            *quality.sales_checks(sales, venues),
-        )
+
+        def write_checks() -> None:
+            sales = _write_sales(commit, raw, venues)
+            commit.replace("yearly_checks", reports.yearly_check_change(sales, venues, skip_year))
+            require(*quality.sales_checks(sales, venues))
+
+        in_parallel(warehouse.spark, write_checks, lambda: _write_tenure(commit, raw, venues, managers))
 
     token = f"{input_fingerprint(warehouse.spark, data_dir, 'cafe_reports')}; without {skip_year}"
     warehouse.run_step("tables", token, write)
@@ -128,8 +133,7 @@ def cafe_manager_tenure(spark: SparkSession, data_dir: str, output_dir: str | No
     with warehouse.commit() as commit:
         commit.replace("venues", tables.venues(raw))
         managers, venues = _write_managers(commit, raw), commit.read("venues")
-        commit.replace("tenure", tables.tenure(raw, venues, managers))
-        require(*quality.tenure_checks(commit.read("tenure"), venues, managers))
+        _write_tenure(commit, raw, venues, managers)
     return warehouse.read("tenure")
 
 

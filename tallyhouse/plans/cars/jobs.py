@@ -44,6 +44,13 @@ def _write_brands(commit: Commit, cars: DataFrame) -> DataFrame:
     return brands
 
 
+def _write_invoices(commit: Commit, sales: DataFrame, clients: DataFrame, colors: DataFrame, models: DataFrame) -> None:
+    invoices = tables.invoices(sales, clients, colors, models)
+    commit.replace("invoices", invoices)
+    shop = {"invoices": invoices, "clients": clients, "colors": colors, "models": models}
+    require(*quality.key_checks("invoices", shop))
+
+
 def _write_shop(commit: Commit, raw: DataFrame) -> None:
     """Write the six tables and check their keys. ``raw`` is read for the rejects, for the cars and for the buyers."""
     commit.replace("rejected_sales", uninvoiced(raw))
@@ -61,9 +68,12 @@ def _write_shop(commit: Commit, raw: DataFrame) -> None:
     _write_clients(commit, clients)
     commit.replace("colors", colors)
     commit.replace("models", tables.model_table(models, brands))
-    commit.replace("invoices", tables.invoices(sales, clients, colors, models))
-    written = {name: commit.read(name) for name in SHOP_TABLES}
-    require(*(check for name in written for check in quality.key_checks(name, written)))
+
+    def check_dimensions() -> None:
+        written = {name: commit.read(name) for name in SHOP_TABLES if name != "invoices"}
+        require(*(check for name in written for check in quality.key_checks(name, written)))
+
+    in_parallel(spark, check_dimensions, partial(_write_invoices, commit, sales, clients, colors, models))
 
 
 def export_sales(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> str:
@@ -211,10 +221,7 @@ def car_invoices(spark: SparkSession, data_dir: str, output_dir: str | None = No
         clients, colors, models = in_parallel(
             spark, partial(tables.clients, sales), partial(tables.colors, cars), partial(tables.numbered_models, cars)
         )
-        invoices = tables.invoices(sales, clients, colors, models)
-        commit.replace("invoices", invoices)
-        shop = {"invoices": invoices, "clients": clients, "colors": colors, "models": models}
-        require(*quality.key_checks("invoices", shop))
+        _write_invoices(commit, sales, clients, colors, models)
     return warehouse.read("invoices")
 
 

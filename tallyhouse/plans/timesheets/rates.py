@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import local_time
 from tallyhouse.functions.numbers import add_percent, rounded_ratio
 from tallyhouse.operators.folding import OrderedSteps, pack_steps
-from tallyhouse.operators.numbering import number_rows
+from tallyhouse.operators.numbering import number_in_place, number_rows
 from tallyhouse.operators.ranking import ascending
 from tallyhouse.operators.skew import same_key, splittable
 from tallyhouse.plans.calls import CALL_ORDER
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.session import in_parallel
+from tallyhouse.sources.scratch import measure, scratch_folder, scratch_table
 
 # The least hourly rate that a change can leave.
 RATE_FLOOR = 500
@@ -114,13 +115,12 @@ class Replay:
         return changed.select(*WRITE_COLUMNS).union(indexed.select(*WRITE_COLUMNS))
 
 
-def _stand_ins(employees: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ``members`` of a replay and its first state. One stands for all who share a rate and have no changes."""
+def _stand_ins(employees: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each ``employee_id`` with the ``id`` that stands for them. Those with one rate and no changes share theirs."""
     named = changes.select(F.col("employee_id").alias("id"), F.col("employee_id").alias("own")).distinct()
     marked = with_wide_rates(employees).join(named, "id", "left").withColumnRenamed("id", "employee_id")
-    state = marked.groupBy("own", "rate").agg(F.min("employee_id").alias("id"), F.count("*").alias("n_employees"))
-    members = same_key(marked, splittable(state), ["own", "rate"], "inner").select("employee_id", "name", "id")
-    return members, state.drop("own")
+    firsts = marked.groupBy("own", "rate").agg(F.min("employee_id").alias("id"))
+    return same_key(marked, splittable(firsts), ["own", "rate"], "inner").select("employee_id", "name", "id", "rate")
 
 
 def replay(employees: DataFrame, changes: DataFrame, index_calls: DataFrame) -> Replay:
@@ -134,11 +134,13 @@ def replay(employees: DataFrame, changes: DataFrame, index_calls: DataFrame) ->
     both = changes.unionByName(indexations.select(*CALL_ORDER, "index_pct"), allowMissingColumns=True)
     timeline = number_rows(both, ascending(*CHANGE_ORDER), "place")
     # A change's place among all, less its place among the changes, counts the indexations before it.
-    counted = number_rows(timeline.where(F.isnull("index_pct")), ascending("place"), "nth")
-    steps = _steps(counted.select(*changes.columns, F.expr("place - nth AS epoch")), "epoch").stored()
+    counted = number_in_place(timeline.where(F.isnull("index_pct")), "nth")
+    in_epochs = counted.select(*changes.columns, F.expr("place - nth AS epoch"))
+    steps, members = in_parallel(
+        spark, lambda: _steps(in_epochs, "epoch").stored(), lambda: scratch_table(_stand_ins(employees, timeline))
+    )
 
-    members, state = _stand_ins(employees, counted)
-    folder = scratch_folder(spark)
+    state, folder = members.groupBy("id", "rate").agg(F.count("*").alias("n_employees")), scratch_folder(spark)
     in_order = timeline.where(F.isnotnull("index_pct")).toLocalIterator()
     for epoch, (opening, closing) in enumerate(pairwise(chain([None], in_order, [None]))):
         state = state.withColumns({"opening_rate": F.col("rate"), **_opened_by(opening)})
@@ -148,6 +150,7 @@ def replay(employees: DataFrame, changes: DataFrame, index_calls: DataFrame) ->
         state.write.parquet(f"{folder}/epoch={epoch}")
         state = spark.read.schema(state.schema).parquet(f"{folder}/epoch={epoch}")
         if closing:
-            mean = state.agg(_mean_rate(F.col("n_employees"))).first()[0]
+            mean = measure(state, _mean_rate(F.col("n_employees")))
             state = state.withColumn("rate", _indexed(closing.index_pct, mean))
-    return Replay(members, spark.read.schema(state.schema.add("epoch", "long")).parquet(folder), steps, epoch)
+    states = spark.read.schema(state.schema.add("epoch", "long")).parquet(folder)
+    return Replay(members.drop("rate"), states, steps, epoch)

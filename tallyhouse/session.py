@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A long job or a stream generates far more than the 100 classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds code to a single session, and a class loader per session makes every generated class slow to compile.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.schemas import INPUT_SCHEMAS
+from tallyhouse.sources.scratch import measure
 
 
 def input_path(data_dir: str, table: str) -> str:
@@ -29,7 +30,7 @@ def stream_input(spark: SparkSession, data_dir: str, table: str, files_per_batch
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """Text that changes with the name, size or time of any file under the paths. No content is read."""
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    n_files, digest = found.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    n_files, digest = measure(found, F.array(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))))
     return f"{n_files} files with digest {digest}"
 
 

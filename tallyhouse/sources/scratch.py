@@ -55,11 +55,16 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def measure(stored: DataFrame, aggregate: Column) -> Any:
+    """The value of one small aggregate over rows that are read straight from storage."""
+    # Told that a single partition is just that, Spark spares the aggregate its shuffle.
+    rows = stored.coalesce(1) if stored.rdd.getNumPartitions() == 1 else stored
+    return rows.agg(aggregate).collect()[0][0]
+
+
 def materialize_measuring(
     rows: DataFrame, aggregate: Column, keep: Callable[[DataFrame], DataFrame] = materialize
 ) -> tuple[DataFrame, Any]:
     """Compute ``rows`` once, and the value of one small aggregate over them."""
     kept = keep(rows)
-    # Told that a single partition is just that, Spark spares the aggregate its shuffle.
-    measured = kept.coalesce(1) if kept.rdd.getNumPartitions() == 1 else kept
-    return kept, measured.agg(aggregate).collect()[0][0]
+    return kept, measure(kept, aggregate)
