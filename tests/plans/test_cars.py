@@ -142,3 +142,10 @@ def test_the_audit_counts_what_lies_beyond_a_limit_and_lets_nulls_pass(spark, in
         "discount_range": 1,
         "sale_id_repeat": 1,
     }
+
+
+def test_lookups_conflict_on_namesakes_variants_and_origins_with_null_as_a_value(spark, inbox):
+    single = sale(auto="Ace A", person_name="bo", brand_origin="Zed")
+    rows = [sale(), sale(), sale(phone=None, gasoline_consumption=Decimal(5)), sale(phone=None, brand_origin="Zed")]
+    conflicts = jobs.car_lookup_conflicts(spark, deliver(inbox, car_sales_raw=[*rows, single, single]))
+    assert rows_of(conflicts) == [("brand", "VOLTA", "", 2), ("client", "Ann", "Lee", 3), ("model", "VOLTA", "One", 2)]
