@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import materialize, materialize_measuring
+from tallyhouse.sources.scratch import materialize
 
 BROADCAST_BYTES = 10 * 2**20
 
@@ -43,8 +43,9 @@ def sort_into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFram
 
 
 def _measured_side(rows: DataFrame) -> tuple[DataFrame, int]:
+    rows = materialize(rows)
     size_as_text = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))))
-    rows, size = materialize_measuring(rows, size_as_text)
+    size = rows.agg(size_as_text).first()[0]
     return F.broadcast(rows) if size <= BROADCAST_BYTES else rows, size
 
 
