@@ -4,47 +4,82 @@ Trust flows from trusted seeds along links (Gyöngyi, Garcia-Molina and Pedersen
 seeds against links, since a host chooses whom it links to but not who links to it (Krishnan and Raj, 2006).
 """
 
-from functools import reduce
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import count
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import HotKeys
-from tallyhouse.sources.scratch import scratch_table
+from tallyhouse.operators.skew import HotKeys, shuffle_partitions
+from tallyhouse.sources.scratch import scratch_folder, scratch_table
 
 _SENDER = ["is_trust", "host"]
+_SENDER_SLICE = [*_SENDER, "_slice"]
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, max_hops: int = 20) -> DataFrame:
-    """The ``trust`` and ``distrust`` of every ``host`` that a seed reaches.
+def _links(edges: DataFrame) -> DataFrame:
+    """Every edge twice, from the sending ``host`` to its ``receiver``: forward for trust and reversed for distrust."""
+    forward = F.struct(F.lit(True).alias("is_trust"), F.col("source").alias("host"), F.col("target").alias("receiver"))
+    reverse = F.struct(F.lit(False).alias("is_trust"), F.col("target").alias("host"), F.col("source").alias("receiver"))
+    return scratch_table(edges.select(F.inline(F.array(forward, reverse)), "weight"))
 
-    ``edges`` are ``(source, target, weight)`` with positive weights, and ``seeds`` are ``(host, is_trust)``. A score
-    solves ``r = seed + damping * P r`` by ``max_hops`` steps of power iteration. Every seed counts 1, and what reaches
-    a host without links goes no further. That is personalised PageRank up to a common factor, on a scale that does not
-    change with the size of the graph, so one threshold serves every crawl.
 
-    Both directions run in the same joins. Only the score that arrived in the last step is sent on, each step is
-    written to shared storage, and the links of a hub are sliced over many tasks.
+@contextmanager
+def _routes(links: DataFrame, hubs: HotKeys) -> Iterator[DataFrame]:
+    """The links with the ``share`` of the sender's score that each carries, partitioned and sorted by sender.
+
+    They stay so on the executors' disks, so that a step shuffles only scores. What a lost executor held is computed
+    again from the stored links.
     """
-    forward = F.struct(F.lit(True).alias("is_trust"), F.col("source").alias("host"), F.col("target").alias("receiver"))
-    reverse = F.struct(F.lit(False).alias("is_trust"), F.col("target").alias("host"), F.col("source").alias("receiver"))
-    links = scratch_table(edges.select(F.inline(F.array(forward, reverse)), "weight"))
-    hubs = HotKeys(links, _SENDER)
+    totals = hubs.replicate(links.groupBy(_SENDER).agg(F.sum("weight").alias("total")))
+    sliced = hubs.scatter(links, F.col("receiver")).repartition(shuffle_partitions(links), *_SENDER_SLICE)
+    shares = sliced.join(totals, _SENDER_SLICE).selectExpr(*_SENDER_SLICE, "receiver", "weight / total AS share")
+    routes = shares.sortWithinPartitions(_SENDER_SLICE).persist(StorageLevel.DISK_ONLY)
+    try:
+        # Later plans know the partitioning only once the cache has been filled.
+        routes.count()
+        yield routes
+    finally:
+        routes.unpersist()
 
-    def along(routes: DataFrame, per_sender: DataFrame) -> DataFrame:
-        return routes.join(hubs.replicate(per_sender), [*_SENDER, "_slice"])
 
-    totals = links.groupBy(_SENDER).agg(F.sum("weight").alias("total"))
-    shared = along(hubs.scatter(links, F.col("receiver")), totals)
-    routes = scratch_table(shared.select(*_SENDER, "_slice", "receiver", F.expr("weight / total").alias("share")))
+def _pass_on(arrived: DataFrame, routes: DataFrame, hubs: HotKeys, damping: float) -> DataFrame:
+    """The ``score`` that reaches each host one link further on."""
+    sent = routes.join(hubs.replicate(arrived), _SENDER_SLICE)
+    received = F.sum(damping * F.col("score") * F.col("share")).alias("score")
+    return sent.groupBy("is_trust", F.col("receiver").alias("host")).agg(received)
+
+
+def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
+    """The ``trust`` and ``distrust`` of every ``host`` that a seed reaches.
+
+    ``edges`` are ``(source, target, weight)`` with positive weights, and ``seeds`` are ``(host, is_trust)``. A score
+    solves ``r = seed + damping * P r``, by power iteration until a step changes no score by more than ``tolerance``.
+    Every seed counts 1, and what reaches a host without links goes no further. That is personalised PageRank up to a
+    common factor, on a scale that does not change with the size of the graph, so one threshold serves every crawl.
+
+    Both directions run in the same joins, and the links of a hub are sliced over many tasks. Only the score that
+    arrived in the last step is sent on. Each step adds it to one table in shared storage, so no plan grows with
+    their number. A repeated seed counts once; without edges only the seeds have scores, and without seeds no host has.
+    """
+    if not 0 <= damping < 1 or tolerance <= 0:
+        raise ValueError("The scores converge only with a damping from 0 to below 1 and a positive tolerance")
+    spark, links = edges.sparkSession, _links(edges)
+    hubs, folder = HotKeys(links, _SENDER), scratch_folder(spark)
+    arriving = seeds.select(*_SENDER).distinct().withColumn("score", F.lit(1.0))
+    reader = spark.read.schema(arriving.schema)
 
-    steps = [scratch_table(seeds.select(*_SENDER).distinct().withColumn("score", F.lit(1.0)))]
-    passed_on = F.sum(damping * F.col("score") * F.col("share")).alias("score")
-    while len(steps) <= max_hops and not steps[-1].isEmpty():
-        arriving = along(routes, steps[-1]).groupBy("is_trust", F.col("receiver").alias("host"))
-        steps.append(scratch_table(arriving.agg(passed_on)))
+    with _routes(links, hubs) as routes:
+        for hop in count():
+            arriving.write.parquet(f"{folder}/hop={hop}")
+            arrived = reader.parquet(f"{folder}/hop={hop}")
+            if arrived.where(F.col("score") > tolerance).isEmpty():
+                break
+            arriving = _pass_on(arrived, routes, hubs, damping)
 
-    return reduce(DataFrame.unionByName, steps).groupBy("host").agg(
+    return reader.parquet(folder).groupBy("host").agg(
         F.zeroifnull(F.sum(F.when(F.col("is_trust"), F.col("score")))).alias("trust"),
         F.zeroifnull(F.sum(F.when(~F.col("is_trust"), F.col("score")))).alias("distrust"),
     )

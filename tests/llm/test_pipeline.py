@@ -2,6 +2,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 import corpus_pipeline
 from tallyhouse.llm import jobs
@@ -53,6 +54,13 @@ def test_text_scans_stay_in_the_jvm_and_do_not_shuffle(spark, samples, capsys, j
     assert plan.count("FileScan") == 1 and "struct<doc_id:bigint,text:string>" in plan
 
 
+@pytest.mark.parametrize("job", [jobs.exact_duplicates, jobs.url_verdicts])
+def test_sorting_and_propagation_use_only_dataframe_functions(spark, samples, monkeypatch, job):
+    for way_out in ("rdd", "mapInArrow", "mapInPandas", "toArrow", "toPandas"):
+        monkeypatch.setattr(DataFrame, way_out, property(lambda _, name=way_out: pytest.fail(f"{name} was used")))
+    assert job(spark, f"{samples}/sf0.001").collect()
+
+
 def test_the_command_line_writes_a_jobs_result(spark, samples, output_dir):
     main(["document_quality", f"{samples}/sf0.001", output_dir])
     assert spark.read.parquet(output_dir).count() == jobs.read_table(spark, f"{samples}/sf0.001", "documents").count()

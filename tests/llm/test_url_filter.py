@@ -4,10 +4,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import duckdb_sql, jobs
+from tallyhouse.llm import duckdb_sql, jobs, link_graph
 from tallyhouse.llm.link_graph import propagate
 from tallyhouse.llm.url_filter import UrlRule, host_edges, judge_urls, match_rules
+from tallyhouse.operators.skew import HotKeys
 from tests.llm.samples import assert_agrees_with_sql, bag, by_id
+from tests.support import frame
+
+EDGE_SCHEMA = "source string, target string, weight int"
+SEED_SCHEMA = "host string, is_trust boolean"
 
 
 def pages(spark, rows):
@@ -58,20 +63,43 @@ def test_scores_equal_power_iteration_on_a_graph_with_a_hub(spark, scattered):
         weights[chance.randrange(n_hosts), chance.randrange(n_hosts)] = chance.randint(1, 5)
     edges = [(str(a), str(b), int(weights[a, b])) for a, b in zip(*weights.nonzero())]
     seeds = [("0", True), ("0", True), ("5", True), ("9", False)]
-    scores = by_id(
-        propagate(
-            spark.createDataFrame(edges, "source string, target string, weight int"),
-            spark.createDataFrame(seeds, "host string, is_trust boolean"),
-            max_hops=4,
-        )
-    )
-    for column, matrix, starts in (("trust", weights, [0, 5]), ("distrust", weights.T, [9])):
-        seed = rank = np.isin(np.arange(n_hosts), starts) * 1.0
-        for _ in range(4):
-            rank = seed + 0.85 * rank @ (matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1))
+    scores = by_id(propagate(frame(EDGE_SCHEMA, edges), frame(SEED_SCHEMA, seeds), tolerance=0.05))
+
+    moves = [matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1) for matrix in (weights, weights.T)]
+    start = np.array([np.isin(np.arange(n_hosts), hosts) for hosts in ([0, 5], [9])], float)
+    earlier, ranks = 0, start
+    while (ranks - earlier).max() > 0.05:
+        earlier, ranks = ranks, start + 0.85 * np.array([rank @ move for rank, move in zip(ranks, moves)])
+    for column, rank in zip(("trust", "distrust"), ranks):
         assert [scores[str(n)][column] for n in range(n_hosts)] == pytest.approx(rank)
 
 
+def test_scores_on_a_cycle_converge_to_the_exact_solution():
+    cycle, seed = frame(EDGE_SCHEMA, [("a", "b", 1), ("b", "a", 1)]), frame(SEED_SCHEMA, [("a", True)])
+    scores = by_id(propagate(cycle, seed, damping=0.2))
+    assert [scores[host].trust for host in "ab"] == pytest.approx([1 / 0.96, 0.2 / 0.96], abs=0.001)
+    with pytest.raises(ValueError, match="converge"):
+        propagate(cycle, seed, damping=1)
+
+
+def test_distrust_of_many_seeds_reaches_the_far_end_of_a_long_chain():
+    blocked = [f"spam{n}" for n in range(10)]
+    edges = [("1", host, 1) for host in blocked] + [(str(n + 1), str(n), 1) for n in range(1, 22)]
+    scores = by_id(propagate(frame(EDGE_SCHEMA, edges), frame(SEED_SCHEMA, [(host, False) for host in blocked])))
+    assert scores["22"].distrust == pytest.approx(10 * 0.85**22)
+
+
+def test_a_step_shuffles_the_scores_but_not_the_links(spark, scattered, capsys):
+    edges = spark.range(1, 900).selectExpr("string(if(id % 3 = 0, 0, -id)) source", "string(id) target", "1 weight")
+    links, arrived = link_graph._links(edges), frame(f"{SEED_SCHEMA}, score double", [("0", True, 1.0)])
+    hubs = HotKeys(links, ["is_trust", "host"])
+    with link_graph._routes(links, hubs) as routes:
+        link_graph._pass_on(arrived, routes, hubs, 0.85).explain()
+    between_join_and_links = capsys.readouterr().out.split("SortMergeJoin")[1].split("InMemoryTableScan")[0]
+    assert hubs.found and "Exchange" not in between_join_and_links and "Sort" not in between_join_and_links
+    assert not routes.is_cached
+
+
 def test_the_graph_decides_where_no_rule_does(spark):
     expected = {
         ("http://news.com/", linking("vouched.org")): "allow",
