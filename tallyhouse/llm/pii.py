@@ -31,9 +31,11 @@ _HEX_PRESERVING = ["abcdef", "ABCDEF", string.ascii_lowercase[6:], string.ascii_
 # Dates are permuted among the 270 * 271 days from this one, which reach into the year 2100.
 _FIRST_DAY = date(1900, 1, 1)
 _DAY_RADICES = (270, 271)
-_DATE_LAYOUTS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy", "MMMM d, yyyy", "d MMMM yyyy")
+_DATE_LAYOUTS = (
+    "yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "d.M.yyyy", "MM/dd/yyyy", "M/d/yyyy", "MMMM d, yyyy", "d MMMM yyyy"
+)
 _MONTHS = "January February March April May June July August September October November December".split()
-_DATE_FIELDS = {"yyyy": r"\d{4}", "MMMM": "|".join(_MONTHS), "MM": r"\d\d", "dd": r"\d\d", "d": r"[1-9]\d?"}
+_DATE_FIELDS = {"yyyy": r"\d{4}", "MMMM": "|".join(_MONTHS), "MM": r"\d\d", "M": r"\d\d?", "dd": r"\d\d", "d": r"\d\d?"}
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _SECRET_NAME = r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret|private)[_-]?key)"
@@ -42,6 +44,8 @@ _KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[pousr]_|xox[abprs]-|[sr]k_(?:live|test)_)"
 _COUNTRY_CODE = r"\+(?:[17]|\d\d)"
 # What cannot stand right beside a value. Letters without case may, since their scripts often put no spaces.
 _EDGE = r"[\p{LC}\p{N}]"
+# A timestamp joins its time to the date with a letter.
+_VALUE_END = rf"(?:(?!{_EDGE})|(?=T\d\d:\d\d))"
 
 
 def _sizes(*radices: int) -> Column:
@@ -178,7 +182,13 @@ class Format:
 
 
 _EMAIL = r"[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"
-_LONG_NUMBER = r"(?<!\d[.,])(?:\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})"
+_YEAR = r"(?:19|20)\d\d"
+# A card does not begin after a decimal point, with a list of years, or with a year that stands before a whole card.
+_CARD_START = rf"(?<!\d\.)(?!{_YEAR}(?:(?:[ -]{_YEAR}){{3}}|(?: \d{{4}}){{4}}))"
+_LONG_NUMBER = _CARD_START + r"(?:\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})"
+_HEXTET = r"\p{XDigit}{1,4}"
+# How global, local and link-local addresses begin. That tells a shortened address from a scoped name in source code.
+_IPV6_START = r"(?:[23]\p{XDigit}{3}|(?i:f[cd]\p{XDigit}{2}|fe80))"
 _PHONE = (
     r"\+\d{1,3}[ .-]?\(\d{1,4}\)[ .-]?\d{3,4}[ .-]?\d\d[ .-]?\d\d|\+1[ .-]\d{3}[ .-]\d{3}[ .-]\d{4}"
     r"|\+\d(?:[ .-]?\d){7,14}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}-\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4}"
@@ -201,10 +211,15 @@ FORMATS = (
     ),
     Format("card", _LONG_NUMBER, _checked_number, lambda value: _luhn_residue(value) == 0),
     # Sixteen digits that fail the check are a mistyped card or another account, and just as private.
-    Format("account", r"(?<!\d[.,])\d{16}", _checked_number),
+    Format("account", r"(?<!\d\.)\d{16}", _checked_number),
     Format("ssn", r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", _social_security_number),
     Format("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", _ipv4),
-    Format("ipv6", r"\p{XDigit}{1,4}(?::\p{XDigit}{1,4}){7}", _after_prefix("", _HEX_PRESERVING)),
+    Format("ipv6", rf"{_HEXTET}(?::{_HEXTET}){{7}}", _after_prefix("", _HEX_PRESERVING)),
+    Format(
+        "ipv6",
+        rf"{_IPV6_START}(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}}",
+        _after_prefix(_IPV6_START, _HEX_PRESERVING),
+    ),
     Format("phone", _PHONE, _after_prefix(_COUNTRY_CODE, _DIGITS)),
     Format("date", "|".join(map(_date_pattern, _DATE_LAYOUTS)), _date, _is_date),
 )
@@ -230,8 +245,9 @@ def _replacement(value: Column, formats: Sequence[Format], key: str, inverse: bo
 def pseudonymize(docs: DataFrame, key: str, kinds: Sequence[str] | None = None, inverse: bool = False) -> DataFrame:
     """One row per input row: ``doc_id``, the rewritten ``text``, and its ``findings`` (kind and pseudonym) in order.
 
-    ``kinds`` chooses among ``FORMATS``, and ``inverse`` restores the values for whoever has the key. A digest of
-    the key stands in the query plan and is as good as the key, so event logs must be kept as safe.
+    ``kinds`` chooses among ``FORMATS``, and ``inverse`` restores the values for whoever has the key; only a date's
+    leading zeros may then differ. A digest of the key stands in the query plan and is as good as the key, so event
+    logs must be kept as safe.
 
     Text without personal data is returned unchanged, null stays null, and neither has findings. Long texts are
     rewritten to their end. Where candidates overlap, the leftmost wins, then the first format. Repeated rows and null
@@ -240,7 +256,7 @@ def pseudonymize(docs: DataFrame, key: str, kinds: Sequence[str] | None = None,
     formats = [own for own in FORMATS if kinds is None or own.kind in kinds]
     if not key or not formats or set(kinds or ()) - {own.kind for own in formats}:
         raise ValueError("Pseudonyms need a key, and kinds that are among the formats")
-    candidate = rf"(?<!{_EDGE})(?:{'|'.join(own.pattern for own in formats)})(?!{_EDGE})"
+    candidate = rf"(?<!{_EDGE})(?:{'|'.join(own.pattern for own in formats)}){_VALUE_END}"
 
     def rewrite(replaced: Column) -> Column:
         text = _interleave(F.split("text", candidate), replaced["pseudonym"])
