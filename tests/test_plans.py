@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job still works on large tables."""
 
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tallyhouse.plans.delivery import logs, report_jobs, store_jobs, tastes, use
 from tallyhouse.plans.timesheets import jobs as timesheet_jobs
 from tallyhouse.sources.inputs import read_inputs
 from tallyhouse.sources.scratch import scratch_table
+from tallyhouse.streaming import cars as car_streams
 from tests.support import deliver, executed_plan, input_rows, largest_share, link_tables
 
 EXPECTED_IN_PLAN = {
@@ -46,6 +48,13 @@ def invoices_by_client(spark, data_dir):
     return car_tables.invoice_details(invoices, clients, colors, countries, brands, models)
 
 
+def streamed_invoices(spark, data_dir):
+    appended = {}
+    first_commit = Mock(marks={}, before=lambda name: None, append=appended.__setitem__)
+    car_streams.load_sales(first_commit, *read_inputs(spark, data_dir, "car_sales_raw"))
+    return appended["invoices"]
+
+
 def tastes_by_user(spark, data_dir):
     orders, dishes, raw_users = read_inputs(spark, data_dir, "food_orders", "dishes", "food_users")
     return tastes.taste_portions(orders, dishes, splittable(users.retype_users(raw_users)))
@@ -65,6 +74,7 @@ HOT_KEYS = {
     tastes_by_user: ("food_orders", "user_id"),
     tastes_by_dish: ("food_orders", "order_items"),
     invoices_by_client: ("car_sales_raw", "person_name", "phone"),
+    streamed_invoices: ("car_sales_raw", "person_name", "phone"),
     report_jobs.food_payment_quantiles: ("order_statuses", "order_id"),
 }
 
