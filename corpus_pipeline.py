@@ -1,17 +1,23 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, works on everything that the stage before it kept, and is written as
-Parquet to the shared folder before the next one reads it, so a lost executor costs at most part of one stage. All
+Parquet to shared storage before the next one reads it, so a lost executor costs at most part of one stage. All
 stages but the last return unchanged input rows, with any extra columns. An empty table passes through all of them.
+
+Command line: ``python corpus_pipeline.py <input folder> <output folder>``.
 """
 
+import argparse
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import exact_dedup, jobs, language_id, mixing, packing, simhash
-from tallyhouse.sources.scratch import scratch_table
+from tallyhouse.session import build_session
+from tallyhouse.sources.inputs import input_fingerprint
+from tallyhouse.sources.warehouse import Warehouse, row_counts
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +64,42 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table in ``sf_dir``."""
-    docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
+def _settings() -> dict[str, object]:
+    """What each stage's result depends on besides its input."""
+    return {
+        "exact_dedup": jobs.KEPT_COPY,
+        "simhash_near_dedup": (jobs.SHINGLE_WORDS, jobs.MAX_BIT_DISTANCE),
+        "mixing": jobs.RECIPE,
+        "packing": (jobs.TOKENIZER_FILE, jobs.END_ID, jobs.SEQUENCE_TOKENS),
+    }
+
+
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table in ``sf_dir``, and publish each result under its stage's name.
+
+    A rerun into the same ``output_dir`` skips the stages that were finished on the same documents and settings. So a
+    stopped run resumes, and a new recipe repeats only mixing and packing. By default the results are scratch.
+    """
+    warehouse = Warehouse(spark, output_dir, owner="corpus_pipeline")
+    docs, origin = jobs.read_table(spark, sf_dir, "documents"), input_fingerprint(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        origin = f"{origin}; {name} with {_settings().get(name)}"
+        warehouse.run_step(name, origin, lambda commit: commit.replace(name, stage(spark, docs, sf_dir)))
+        docs = warehouse.read(name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Turn documents into packed training sequences, and show how many rows each stage has left."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="the folder for the stages' results; a rerun resumes from it")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    options = parser.parse_args(arguments)
+    spark = build_session(options.master)
+    run(spark, options.data_dir, options.output_dir)
+    row_counts(Warehouse(spark, options.output_dir), [name for name, _ in STAGES], "stage").show()
+
+
+if __name__ == "__main__":
+    main()
