@@ -1,7 +1,10 @@
 import re
 from collections import Counter
+from dataclasses import replace
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 import corpus_pipeline
@@ -46,6 +49,32 @@ def test_the_samples_become_well_filled_sequences(spark, samples):
     assert sum(piece.length for piece in pieces) > 0.99 * 4096 * len({piece.sequence_id for piece in pieces})
 
 
+def test_a_rerun_repeats_only_unfinished_and_outdated_stages(spark, inbox, output_dir, monkeypatch, capsys):
+    names, started, broken = [name for name, _ in corpus_pipeline.STAGES], [], {"simhash_near_dedup"}
+
+    def passing_on(name, spark, docs, sf_dir):
+        started.append(name)
+        return docs.where(F.raise_error(F.col("text")).isNull()) if name in broken else docs
+
+    def stages_of_a_rerun():
+        started.clear()
+        corpus_pipeline.main([inbox, output_dir])
+        return started
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(passing_on, name)) for name in names])
+    documents(spark, ["power cut"]).write.parquet(f"{inbox}/documents.parquet")
+    with pytest.raises(Exception, match="power cut"):
+        corpus_pipeline.run(spark, inbox, output_dir)
+    broken.clear()
+    assert stages_of_a_rerun() == names[2:]
+    assert stages_of_a_rerun() == []
+    monkeypatch.setattr(jobs, "RECIPE", replace(jobs.RECIPE, seed=7))
+    assert stages_of_a_rerun() == ["mixing", "packing"]
+    documents(spark, ["one more"]).write.parquet(f"{inbox}/documents.parquet", mode="append")
+    assert stages_of_a_rerun() == names
+    assert re.search(r"packing\| +2\|", capsys.readouterr().out)
+
+
 @pytest.mark.parametrize("job", [jobs.document_licenses, jobs.pseudonymized_documents, jobs.document_quality])
 def test_text_scans_stay_in_the_jvm_and_do_not_shuffle(spark, samples, capsys, job):
     job(spark, f"{samples}/sf0.001").explain()
