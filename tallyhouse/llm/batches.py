@@ -8,16 +8,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
+BATCH_BYTES = 2**20
+
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Have Spark hand Python at most 4 MB at a time, unless the session sets a size of its own.
+    """Have Spark hand Python about ``BATCH_BYTES`` at a time, unless the session sets a size of its own.
 
     A batch is copied several times outside the heap, and with the default size a batch of texts is tens of megabytes.
+    The answer to a batch should also fit the socket's send buffer of a few megabytes. A worker that is blocked in
+    writing does not read, and if its full receive buffer then drops a packet, the connection can stall for good.
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def by_text_size(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -115,6 +115,7 @@ def place_pieces(pieces: DataFrame, capacity: int, n_shards: int) -> DataFrame:
     Columns of those names are replaced. Sequence ids are unique but not consecutive. Shards and ties follow a hash
     of the row, so the result does not depend on partitioning or on retries. An empty table gives no rows.
     """
+    bound_batches(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
     rows = pieces.select(F.struct("*").alias("piece"), "length").withColumn("draw", F.xxhash64("piece"))
     dealt = rows.withColumn("shard", F.pmod("draw", F.lit(n_shards)).cast("int"))
