@@ -61,6 +61,15 @@ def simhash(text: str, shingle_words: int) -> Column:
     return fingerprints(or_empty(text).cast("binary"))
 
 
+def _shuffled(side: DataFrame) -> DataFrame:
+    """Keep a join from broadcasting either of its sides, where both grow with the corpus.
+
+    Spark judges a side by its compressed files and does not count the rows that ``explode`` adds. A few megabytes of
+    stored fingerprints thus pass for small, though a hash table of their millions of variants exhausts the heap.
+    """
+    return side.hint("merge")
+
+
 def _segment_values(max_distance: int) -> Column:
     """The fingerprint's segments: their ``first_bit``, their ``width`` and their ``value``."""
     n_segments = max_distance // 2 + 1
@@ -94,7 +103,7 @@ def _neighbouring_values(blocks: DataFrame) -> DataFrame:
     # A signature and the bit under its wildcard spell out the value, so the values need not be shuffled.
     bit_clear = F.col("value").bitwiseAND(wildcard) == 0
     with_zero, with_one = variants.where(bit_clear).select(*signature), variants.where(~bit_clear).select(*signature)
-    met = with_zero.join(with_one, ["variant", "wildcard", "first_bit"])
+    met = with_zero.join(_shuffled(with_one), ["variant", "wildcard", "first_bit"])
     return shared.union(met.select("first_bit", "variant", F.col("variant").bitwiseOR(wildcard)))
 
 
@@ -120,8 +129,8 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, block_size: in
     others = blocks.select("first_bit", *(F.col(name).alias(f"other_{name}") for name in ("value", "block", "members")))
     tiles = (
         _neighbouring_values(blocks)
-        .join(blocks, ["first_bit", "value"])
-        .join(others, ["first_bit", "other_value"])
+        .join(_shuffled(blocks), ["first_bit", "value"])
+        .join(_shuffled(others), ["first_bit", "other_value"])
         .where("value != other_value OR block <= other_block")
         .where(
             f"""size(members) * size(other_members) > {_SMALL_TILE_PAIRS}
@@ -144,7 +153,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, block_size: in
 def _with_groups(prints: DataFrame, max_distance: int) -> DataFrame:
     """Add ``group`` to rows with a distinct ``fingerprint`` each: one of the fingerprints that it can reach."""
     components = connected_components(link_fingerprints(prints, max_distance)).toDF("fingerprint", "group")
-    grouped = prints.join(components, "fingerprint", "left")
+    grouped = prints.join(_shuffled(components), "fingerprint", "left")
     return grouped.withColumn("group", F.coalesce("group", "fingerprint"))
 
 
@@ -178,4 +187,5 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     distinct = scratch_table(prints.groupBy("fingerprint").agg(F.min("rank").alias("rank")))
     winners = _with_groups(distinct, max_distance).groupBy("group").agg(F.min("rank")["digest"].alias("digest"))
     # Identical rows collapse before the shuffle, which the join then shares.
-    return rows.select("digest", "row").dropDuplicates(["digest"]).join(winners, "digest", "left_semi").select("row.*")
+    unique = rows.select("digest", "row").dropDuplicates(["digest"])
+    return unique.join(_shuffled(winners), "digest", "left_semi").select("row.*")

@@ -1,13 +1,16 @@
 import random
 from collections import Counter
+from functools import partial
 from itertools import combinations
 
 import pytest
 import xxhash
 
-from tallyhouse.llm import jobs
+from tallyhouse.llm import jobs, simhash
 from tallyhouse.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
+from tallyhouse.sources.scratch import scratch_table
 from tests.llm.samples import ascii_lower, bag, by_id, documents, prose, with_clashing_columns, words_of
+from tests.support import executed_plan
 
 
 def plain_fingerprint(text):
@@ -43,6 +46,21 @@ def links(spark, prints, distance, **options):
     return [(a % 2**64, b % 2**64) for a, b in link_fingerprints(table, distance, **options).collect()]
 
 
+@pytest.fixture
+def broadcasts_behind(monkeypatch, settings):
+    """Count the broadcasts that a result and its intermediate results took, under Spark's default threshold."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    plans = []
+
+    def recording(step, rows):
+        plans.append(executed_plan(rows))
+        return step(rows)
+
+    for name in ("scratch_table", "connected_components"):
+        monkeypatch.setattr(simhash, name, partial(recording, getattr(simhash, name)))
+    return lambda result: sum(plan.count("BroadcastExchange") for plan in [*plans, executed_plan(result)])
+
+
 @pytest.mark.parametrize("distance", [0, 1, 3, 4])
 def test_links_connect_exactly_what_all_close_pairs_connect(spark, scattered, distance):
     chance, prints = random.Random(distance), [0, 2**63, 2**64 - 1]
@@ -81,6 +99,13 @@ def test_a_text_with_a_third_of_the_rows_is_one_group(spark, scattered):
     assert bag(near_duplicate_groups(docs), "component_id").most_common(2)[0] == ((3,), 1000)
 
 
+def test_dropping_broadcasts_neither_the_index_nor_the_winners(spark, broadcasts_behind):
+    texts = [prose(seed, 300) + ending for seed in range(20) for ending in ("", " more")]
+    kept = drop_near_duplicates(scratch_table(documents(spark, texts)))
+    assert bag(kept, "doc_id") == Counter({(name,) for _, _, name in expected_groups(list(enumerate(texts)))})
+    assert broadcasts_behind(kept) == 0
+
+
 def test_an_empty_table_stays_empty(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
