@@ -170,8 +170,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"))
     grouped = scratch_table(_with_groups(distinct, max_distance))
     names = grouped.groupBy("group").agg(F.min("least_id").alias("component_id"))
-    named = salted_join(grouped, names, ["group"], F.col("fingerprint")).select("fingerprint", "component_id")
-    labelled = salted_join(prints, named, ["fingerprint"], F.struct("doc_id", F.spark_partition_id()))
+    named = salted_join(grouped, _shuffled(names), ["group"], F.col("fingerprint")).drop("group", "least_id")
+    labelled = salted_join(prints, _shuffled(named), ["fingerprint"], F.struct("doc_id", F.spark_partition_id()))
     return labelled.select("doc_id", "fingerprint", "component_id")
 
 

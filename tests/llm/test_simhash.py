@@ -106,6 +106,14 @@ def test_dropping_broadcasts_neither_the_index_nor_the_winners(spark, broadcasts
     assert broadcasts_behind(kept) == 0
 
 
+def test_grouping_broadcasts_neither_the_index_nor_the_names(spark, broadcasts_behind):
+    texts = [prose(seed, 300) + ending for seed in range(20) for ending in ("", " more")]
+    groups = near_duplicate_groups(documents(spark, texts))
+    found = Counter((doc_id, own % 2**64, name) for doc_id, own, name in groups.collect())
+    assert found == expected_groups(list(enumerate(texts)))
+    assert broadcasts_behind(groups) == 0
+
+
 def test_an_empty_table_stays_empty(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
