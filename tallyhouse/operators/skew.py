food_visitor_sessions: drop copies in the shuffle that forms the slots

Symptom: Splitting a 32 MB log into sessions shuffled about seven times its size.
Evidence: Dropping copies shuffled 125 MB by all columns and scattered each visit, so summing up half hours shuffled another 78 MB, and chaining them 18 MB.
Fix: Shuffle once by visitor and half hour, then drop copies and sum up under one sort. A count of rows per partition sends bursts the old, evenly spread way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 332 -> 293 s, shuffle 2.62 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.53 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 336 -> 122 MB; at 6 GB of input CPU 1085 -> 777 s, shuffle 16.44 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 3.17 GB, longest task 24 -> 9 s, peak JVM execution memory of a task 772 -> 470 MB; with hot keys, at 1 GB of input CPU 327 -> 364 s, shuffle 2.35 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.52 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 336 -> 122 MB.

@@ -12,6 +12,9 @@ BROADCAST_BYTES = 10 * 2**20
 _COPIES_PER_PIECE = 10_000
 _LEAST_SLICE_ROWS = 100
 
+# A partition is crowded above this multiple of its fair share, plus some rows that chance alone may bring it.
+_CROWDED_FACTOR, _CROWDED_MARGIN_ROWS = 1.2, 4000
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -66,6 +69,19 @@ def split_hot(rows: DataFrame, key: Sequence[str], limit: int) -> tuple[DataFram
     return same_key(rows, hot_keys, key, "left_anti"), same_key(rows, hot_keys, key, "left_semi")
 
 
+def in_crowded_partition(rows: DataFrame, *key: Column | str) -> Column:
+    """Whether a shuffle of ``rows`` by ``key`` would put a row into a partition with well over its fair share.
+
+    This scans the key's columns now. One number per partition is all that is shuffled and collected.
+    """
+    partitions = shuffle_partitions(rows)
+    partition = F.pmod(F.hash(*key), F.lit(partitions))
+    sizes = dict(rows.groupBy(partition).count().collect())
+    limit = _CROWDED_FACTOR * sum(sizes.values()) / partitions + _CROWDED_MARGIN_ROWS
+    crowded = [number for number, size in sizes.items() if size > limit]
+    return partition.isin(crowded) if crowded else F.lit(False)
+
+
 class HotKeys:
     """The keys that hold more rows than a shuffle partition's fair share, and how many slices each one needs.
 

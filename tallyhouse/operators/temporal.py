@@ -4,9 +4,12 @@ Whatever is gathered per key here has one entry per day or time slot, so the cal
 not the number of rows that the key has.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import in_crowded_partition, shuffle_partitions
 from tallyhouse.sources.scratch import materialize_measuring
 
 
@@ -51,17 +54,47 @@ def number_sessions(slots: DataFrame, key: str, gap_minutes: int) -> DataFrame:
     return slots.withColumn("_after_pause", after_pause).withColumn("_session", pauses_so_far).drop("_after_pause")
 
 
-def sessionize(events: DataFrame, key: str, time: str, gap_minutes: int, **counters: Column) -> DataFrame:
+def _slot_totals(events: DataFrame, key: str, slot: Column, totals: Mapping[str, Column]) -> DataFrame:
+    """One row per key and slot with the ``totals`` of its events."""
+    return events.groupBy(key, slot).agg(*(total.alias(name) for name, total in totals.items())).select(key, *totals)
+
+
+def _distinct_slot_totals(events: DataFrame, key: str, slot: Column, totals: Mapping[str, Column]) -> DataFrame:
+    """``_slot_totals`` of the distinct events.
+
+    Copies share their slot, so one shuffle and one sort serve both to drop them and to sum up the rest. Only a burst
+    that would crowd one task is spread by all its columns, at the cost of a second shuffle.
+    """
+    crowded = in_crowded_partition(events, key, slot)
+    whole_slot = Window.partitionBy("_slot", key)
+    by_content = whole_slot.orderBy(*events.drop(key).columns)
+    ordinary = (
+        events.where(~crowded)
+        # A slot's rows compress well, so partitions that Spark merged by their size would hold too many to sort.
+        .repartition(shuffle_partitions(events), key, slot)
+        .withColumn("_slot", slot)
+        .withColumns({"_place": F.row_number().over(by_content), "_first_copy": F.rank().over(by_content)})
+        .where("_place = _first_copy")
+        .select(key, "_place", *(total.over(whole_slot).alias(name) for name, total in totals.items()))
+        .where("_place = 1")
+        .drop("_place")
+    )
+    return ordinary.unionByName(_slot_totals(events.where(crowded).distinct(), key, slot, totals))
+
+
+def sessionize(
+    events: DataFrame, key: str, time: str, gap_minutes: int, *, distinct: bool = False, **counters: Column
+) -> DataFrame:
     """One row per run of a key's events with no pause longer than the gap.
 
-    A session has ``started_at``, ``ended_at`` and, for each counter, the number of events it is true for.
+    A session has ``started_at``, ``ended_at`` and, for each counter, the number of events it is true for. With
+    ``distinct``, events that are equal in all columns count once.
     Events are first reduced to slots as long as the gap, inside which no session can end.
     """
-    slots = events.groupBy(key, time_slot(time, gap_minutes)).agg(
-        F.min(time).alias("started_at"),
-        F.max(time).alias("ended_at"),
-        *(F.count_if(condition).alias(name) for name, condition in counters.items()),
-    )
+    counts = {name: F.count_if(condition) for name, condition in counters.items()}
+    totals = {"started_at": F.min(time), "ended_at": F.max(time), **counts}
+    sum_up = _distinct_slot_totals if distinct else _slot_totals
+    slots = sum_up(events, key, time_slot(time, gap_minutes), totals)
     return (
         number_sessions(slots, key, gap_minutes)
         .groupBy(key, "_session")

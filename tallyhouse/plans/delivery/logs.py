@@ -73,10 +73,9 @@ def visitor_events(logs: DataFrame, visitor: str | None = None) -> DataFrame:
 
 def visitor_sessions(logs: DataFrame, gap_minutes: int) -> DataFrame:
     """Each visitor's sessions, and whether an order was placed in them. Redelivered rows count once."""
-    events = logs.where(~any_null("visitor_uuid", "datetime")).distinct()
-    sessions = sessionize(
-        events, "visitor_uuid", "datetime", gap_minutes, n_events=F.lit(True), ordered=F.col("event") == ORDER_EVENT
-    )
+    events = logs.where(~any_null("visitor_uuid", "datetime"))
+    counters = {"n_events": F.lit(True), "ordered": F.col("event") == ORDER_EVENT}
+    sessions = sessionize(events, "visitor_uuid", "datetime", gap_minutes, distinct=True, **counters)
     return sessions.withColumn("ordered", F.col("ordered") > 0)
 
 

@@ -1,7 +1,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import BROADCAST_BYTES, lookup_join, repeat_rows, same_key, small_side, splittable
+from tallyhouse.operators.skew import (
+    BROADCAST_BYTES,
+    in_crowded_partition,
+    lookup_join,
+    repeat_rows,
+    same_key,
+    small_side,
+    splittable,
+)
 from tests.support import executed_plan, frame, largest_share, rows_of
 
 
@@ -42,3 +50,12 @@ def test_a_lookup_shares_out_a_hot_key_without_adaptive_help(spark, scattered, s
     joined = lookup_join(rows, names, ["key"], F.col("id"))
     assert rows_of(joined) == rows_of(rows.join(names, "key", "left"))
     assert largest_share(joined) < 0.15
+
+
+@pytest.mark.parametrize("hot", ["0", "NULL"])
+def test_only_the_partition_of_a_hot_key_is_crowded(spark, hot):
+    rows = spark.range(60_000).selectExpr("id", f"if(id % 5 = 0, {hot}, id) AS key")
+    crowded = rows.where(in_crowded_partition(rows, "key"))
+    assert crowded.where(f"key <=> {hot}").count() == 12_000
+    assert largest_share(crowded.repartition(8, "key")) == 1
+    assert rows.where(in_crowded_partition(rows, "id")).isEmpty()

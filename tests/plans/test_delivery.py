@@ -9,6 +9,7 @@ from tallyhouse.plans.delivery import (
     behaviour,
     dishes,
     duckdb_sql,
+    logs,
     orders,
     report_jobs,
     statuses,
@@ -19,7 +20,7 @@ from tallyhouse.plans.delivery import (
 )
 from tallyhouse.plans.delivery.parameters import ReportParameters
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, call, deliver, input_rows, rows_of, run_sql, table
+from tests.support import assert_matches_sql, call, deliver, input_rows, rows_of, rows_shuffled, run_sql, table
 
 
 def account(number, **values):
@@ -259,6 +260,41 @@ def test_the_audit_counts_each_broken_rule_and_lets_nulls_pass(spark, inbox):
     }
 
 
+def test_sessions_count_only_rows_that_are_equal_in_every_column_once(spark, inbox):
+    start, end = datetime(2021, 1, 1, 23, 50), datetime(2021, 1, 2, 0, 20)
+    bare = {"visitor_uuid": "a", "datetime": start}
+    changes = [
+        {},
+        {"log_id": 1},
+        {"log_id": 1, "user_id": ""},
+        {"log_id": 1, "event": ""},
+        {"log_id": 1, "log_date": date(2021, 1, 5)},
+        {"log_id": 1, "datetime": end, "event": logs.ORDER_EVENT},
+        {"visitor_uuid": ""},
+        {"visitor_uuid": None},
+        {"datetime": None},
+    ]
+    for _ in range(2):
+        deliver(inbox, user_logs=[bare | change for change in changes] * 2)
+    sessions = report_jobs.food_visitor_sessions(spark, inbox)
+    assert rows_of(sessions) == [("", start, start, 1, False), ("a", start, end, 6, True)]
+    assert rows_of(logs.visitor_sessions(table("user_logs"), 30)) == []
+
+
+def test_sessions_shuffle_the_log_once_and_then_only_its_half_hours(spark, inbox, scattered):
+    start = datetime(2021, 1, 1)
+    deliver(inbox, user_logs=[{"visitor_uuid": "a", "datetime": start + timedelta(minutes=n)} for n in range(600)])
+    assert rows_shuffled(report_jobs.food_visitor_sessions(spark, inbox)) == [600, 20]
+
+
+def test_a_heap_of_copies_collapses_before_the_shuffle_and_still_joins_its_session(spark, inbox, scattered):
+    times = [datetime(2021, 1, 1) + timedelta(minutes=30 * n) for n in range(40)]
+    deliver(inbox, user_logs=[{"visitor_uuid": "a", "datetime": time} for time in times + [times[20]] * 20_000])
+    sessions = report_jobs.food_visitor_sessions(spark, inbox)
+    assert rows_of(sessions) == [("a", times[0], times[-1], 40, False)]
+    assert max(rows_shuffled(sessions)) == 40
+
+
 def test_funnel_steps_count_in_time_order_and_within_one_session():
     visits = {
         "all at once": [(0, 3), (0, 2), (0, 1)],

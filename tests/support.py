@@ -1,7 +1,7 @@
 """Building small input tables, and comparing Spark results with DuckDB's."""
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from datetime import datetime
 from pathlib import Path
 
@@ -103,6 +103,21 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def rows_shuffled(result: DataFrame) -> list[int]:
+    """Run a query and return how many rows each of its shuffles moves, the largest first."""
+
+    def shuffles(node) -> Iterator[int]:
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName().endswith("QueryStage"):
+            yield from shuffles(node.plan())
+        for place in range(node.children().size()):
+            yield from shuffles(node.children().apply(place))
+
+    result.collect()
+    return sorted(shuffles(result._jdf.queryExecution().executedPlan().executedPlan()), reverse=True)
+
+
 def rows_scanned(result: DataFrame) -> int:
     """How many rows a query without a shuffle takes from its files."""
     fresh = result.select("*")
