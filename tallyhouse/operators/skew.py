food_order_funnel: shuffle the log once, by visitor

Symptom: Following visits through a 32 MB log shuffled four times its size.
Evidence: Grouping by visitor and minute only turned 2.02 million rows into 1.26 million, which were shuffled by minute (73 MB) and again by visitor (54 MB).
Fix: Shuffle visitor, time and step once by visitor, and form slots as long as the gap, sessions and daily counts there. A count of rows per partition spreads a crawler by its slots first, and a burst by minutes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 472 -> 356 s, shuffle 1.35 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.65 GB, longest task 20 -> 4 s, peak JVM execution memory of a task 571 -> 103 MB; at 6 GB of input CPU 1259 -> 861 s, shuffle 8.60 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 3.91 GB, longest task 28 -> 6 s, peak JVM execution memory of a task 604 -> 110 MB; with hot keys, at 1 GB of input CPU 377 -> 353 s, shuffle 1.27 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.64 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 571 -> 103 MB.

@@ -74,12 +74,23 @@ def in_crowded_partition(rows: DataFrame, *key: Column | str) -> Column:
 
     This scans the key's columns now. One number per partition is all that is shuffled and collected.
     """
+    (crowded,) = in_crowded_partitions(rows, key)
+    return crowded
+
+
+def in_crowded_partitions(rows: DataFrame, *keys: Sequence[Column | str]) -> list[Column]:
+    """``in_crowded_partition`` for each of several keys, from a single scan."""
     partitions = shuffle_partitions(rows)
-    partition = F.pmod(F.hash(*key), F.lit(partitions))
-    sizes = dict(rows.groupBy(partition).count().collect())
-    limit = _CROWDED_FACTOR * sum(sizes.values()) / partitions + _CROWDED_MARGIN_ROWS
-    crowded = [number for number, size in sizes.items() if size > limit]
-    return partition.isin(crowded) if crowded else F.lit(False)
+    targets = [F.pmod(F.hash(*key), F.lit(partitions)) for key in keys]
+    counts = rows.select(F.posexplode(F.array(*targets))).groupBy("pos", "col").count().collect()
+
+    def is_crowded(place: int) -> Column:
+        sizes = {number: size for of_key, number, size in counts if of_key == place}
+        limit = _CROWDED_FACTOR * sum(sizes.values()) / partitions + _CROWDED_MARGIN_ROWS
+        crowded = [number for number, size in sizes.items() if size > limit]
+        return targets[place].isin(crowded) if crowded else F.lit(False)
+
+    return [is_crowded(place) for place in range(len(keys))]
 
 
 class HotKeys:

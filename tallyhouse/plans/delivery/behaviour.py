@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.constraints import any_null
 from tallyhouse.operators.numbering import number_within
 from tallyhouse.operators.ranking import greatest_first, top_k
-from tallyhouse.operators.skew import same_key, shuffle_partitions, small_side, splittable
+from tallyhouse.operators.skew import in_crowded_partitions, same_key, shuffle_partitions, small_side, splittable
 from tallyhouse.operators.temporal import number_sessions, time_slot
 from tallyhouse.plans.delivery.statuses import PAID, STATUS_NAMES
 from tallyhouse.sources.scratch import materialize, materialize_measuring
@@ -19,25 +19,22 @@ WAIT_PERCENTILES = (50, 90)
 _DISHES_PER_PIECE = 64
 
 
-def _session_depths(logs: DataFrame, gap_minutes: int) -> DataFrame:
+def _session_depths(events: DataFrame, slot: list[Column], gap_minutes: int) -> DataFrame:
     """Each session's visitor, its ``session_date`` and the ``depth`` that it reaches in the funnel.
 
-    A minute of a visitor's events is first reduced to the depth that it leads to from each depth. A session chains
-    those, so even a crawler that never pauses has no more entries than the calendar has minutes.
+    A time slot of a visitor's events is first reduced to the depth that it leads to from each depth. A session chains
+    those, so even a crawler that never pauses has no more entries than the calendar has slots.
     """
-    step = F.array_position(F.lit(list(FUNNEL_EVENTS)), F.col("event")).cast("int")
-    steps = F.sort_array(F.collect_set(F.when(step > 0, F.struct("datetime", step.alias("step")))))["step"]
-    minutes = (
-        logs.where(~any_null("visitor_uuid", "datetime"))
-        .groupBy("visitor_uuid", time_slot("datetime", 1))
-        .agg(F.min("datetime").alias("started_at"), F.max("datetime").alias("ended_at"), steps.alias("steps"))
+    steps = F.sort_array(F.collect_set(F.when(F.col("step") > 0, F.struct("datetime", "step"))))["step"]
+    slots = events.groupBy("visitor_uuid", *slot).agg(
+        F.min("datetime").alias("started_at"), F.max("datetime").alias("ended_at"), steps.alias("steps")
     )
 
     def advance(depths: Column, taken: Column) -> Column:
         return F.transform(depths, lambda depth: F.when(taken == depth + 1, taken).otherwise(depth))
 
     every_depth = F.sequence(F.lit(0), F.lit(len(FUNNEL_EVENTS))).cast("array<int>")
-    outcomes = minutes.withColumn("leads_to", F.aggregate("steps", every_depth, advance)).drop("steps")
+    outcomes = slots.withColumn("leads_to", F.aggregate("steps", every_depth, advance)).drop("steps")
     in_order = F.sort_array(F.collect_list(F.struct("started_at", "leads_to")))["leads_to"]
     return number_sessions(outcomes, "visitor_uuid", gap_minutes).groupBy("visitor_uuid", "_session").agg(
         F.to_date(F.min("started_at")).alias("session_date"),
@@ -45,11 +42,30 @@ def _session_depths(logs: DataFrame, gap_minutes: int) -> DataFrame:
     )
 
 
+def _steps_reached(sessions: DataFrame) -> DataFrame:
+    """One row per visitor, ``session_date`` and ``step``, with the number ``n`` of sessions that get there."""
+    reaching = F.array(*(F.count_if(F.col("depth") >= step) for step in range(len(FUNNEL_EVENTS) + 1)))
+    visitor_days = sessions.groupBy("visitor_uuid", "session_date").agg(reaching.alias("reaching"))
+    return visitor_days.select("session_date", F.posexplode("reaching").alias("step", "n"))
+
+
 def order_funnel(logs: DataFrame, gap_minutes: int) -> DataFrame:
-    """Per day and step from 0: the sessions and visitors that get there in order, and the share of the step before."""
-    reached = F.col("depth") >= F.col("step")
-    steps = _session_depths(logs, gap_minutes).withColumn("step", F.expr(f"explode(sequence(0, {len(FUNNEL_EVENTS)}))"))
-    visitors = steps.groupBy("visitor_uuid", "session_date", "step").agg(F.count_if(reached).alias("n"))
+    """Per day and step from 0: the sessions and visitors that get there in order, and the share of the step before.
+
+    One shuffle by visitor serves slots, sessions and days alike. Only events that would crowd one task, as a crawler's
+    do, are first spread by their slots, at the cost of a second shuffle.
+    """
+    step = F.array_position(F.lit(list(FUNNEL_EVENTS)), F.col("event")).cast("int")
+    events = logs.where(~any_null("visitor_uuid", "datetime")).select("visitor_uuid", "datetime", step.alias("step"))
+    # No session can end inside a slot as long as the gap. A burst is cut into minutes, to keep its groups small.
+    gap_slot = time_slot("datetime", max(gap_minutes, 1))
+    crowded, burst = in_crowded_partitions(events, ["visitor_uuid"], ["visitor_uuid", gap_slot])
+    slot = [gap_slot, F.when(burst, time_slot("datetime", 1))]
+
+    ordinary = events.where(~crowded).repartition(shuffle_partitions(events), "visitor_uuid")
+    visitors = _steps_reached(_session_depths(ordinary, slot, gap_minutes)).unionByName(
+        _steps_reached(_session_depths(events.where(crowded), slot, gap_minutes))
+    )
     days = visitors.groupBy("session_date", "step").agg(
         F.sum("n").alias("n_sessions"), F.count_if(F.col("n") > 0).alias("n_visitors")
     )

@@ -312,6 +312,36 @@ def test_funnel_steps_count_in_time_order_and_within_one_session():
     assert rows_of(funnel) == expected
 
 
+def funnel_event(visitor, seconds, step):
+    time = datetime(2021, 1, 1) + timedelta(seconds=seconds)
+    return {"visitor_uuid": visitor, "datetime": time, "event": (None, *behaviour.FUNNEL_EVENTS)[step]}
+
+
+def test_the_funnel_skips_null_keys_and_copies_but_lets_any_event_bridge_a_pause(spark, inbox):
+    over_midnight = [funnel_event("", 86_000, 1), funnel_event("", 87_800, 0), funnel_event("", 89_600, 2)]
+    unusable = [funnel_event(None, 0, 1), funnel_event("a", 0, 1) | {"datetime": None}]
+    deliver(inbox, user_logs=[*over_midnight, *unusable, funnel_event("a", 0, 0)] * 2)
+    funnel = report_jobs.food_order_funnel(spark, inbox).drop("conversion")
+    assert rows_of(funnel) == [(date(2021, 1, 1), step, n, n) for step, n in enumerate([2, 1, 1, 0, 0, 0])]
+    without_pauses = report_jobs.food_order_funnel(spark, inbox, gap_minutes=0).where("n_sessions > 0")
+    assert rows_of(without_pauses, "step", "n_sessions", "n_visitors") == [(0, 2, 1), (0, 2, 2), (1, 1, 1)]
+    assert rows_of(behaviour.order_funnel(table("user_logs"), 30)) == []
+
+
+def test_the_funnel_shuffles_the_log_once_and_then_only_daily_counts(spark, inbox, scattered):
+    deliver(inbox, user_logs=[funnel_event(str(n), 60 * step, step) for n in range(100) for step in range(6)])
+    assert rows_shuffled(report_jobs.food_order_funnel(spark, inbox)) == [600, 8 * 6, 6]
+
+
+@pytest.mark.parametrize("seconds_apart, n_slots", [(18, 200), (0.09, 30)], ids=["steady", "burst"])
+def test_a_crawler_enters_the_funnel_by_half_hours_or_minutes(spark, inbox, scattered, seconds_apart, n_slots):
+    crawled = [funnel_event("crawler", n * seconds_apart, n // 4000) for n in range(20_000)]
+    deliver(inbox, user_logs=crawled)
+    assert rows_shuffled(report_jobs.food_order_funnel(spark, inbox))[:2] == [n_slots, n_slots]
+    deliver(inbox, user_logs=[funnel_event(str(n), 700 * step, step) for n in range(50) for step in range(n % 7)])
+    assert_matches_sql(report_jobs.food_order_funnel(spark, inbox), duckdb_sql.ORDER_FUNNEL, inbox)
+
+
 def test_waits_run_to_the_first_time_of_a_status_and_percentiles_are_waits():
     placed = table("food_orders", *({"order_id": n, "order_dt": datetime(2021, 1, 1, 1)} for n in range(11)))
     reached = table("order_statuses", *(status(n, 2, n) for n in range(11)), status(0, 2, 5), status(1, 2, 20))
