@@ -10,6 +10,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.grouping import key_totals
+
 
 class ConstraintViolation(ValueError):
     """Rows broke rules that must hold. ``violations`` gives their number for each rule."""
@@ -40,10 +42,12 @@ def broken_rows(rows: DataFrame, **rules: Column) -> DataFrame:
     return counts.unpivot([], list(rules), "rule", "n_violations")
 
 
-def repeated_keys(rule: str, rows: DataFrame, key: Sequence[str], nulls_match: bool = False) -> DataFrame:
-    """Check a unique key: count the rows beyond the first of each key."""
+def repeated_keys(
+    rule: str, rows: DataFrame, key: Sequence[str], nulls_match: bool = False, shuffle_by: str | None = None
+) -> DataFrame:
+    """Check a unique key: count the rows beyond the first of each key. ``shuffle_by`` is that of ``key_totals``."""
     keyed = rows if nulls_match else rows.where(~any_null(*key))
-    return _check(rule, keyed.groupBy(*key).count().where("count > 1"), "count - 1")
+    return _check(rule, key_totals(keyed, key, shuffle_by, count=F.count("*")).where("count > 1"), "count - 1")
 
 
 def orphans(rule: str, rows: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:

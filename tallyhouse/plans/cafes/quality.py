@@ -71,7 +71,8 @@ def tenure_checks(tenure: DataFrame, venues: DataFrame, managers: DataFrame) ->
 def sales_checks(sales: DataFrame, venues: DataFrame) -> list[DataFrame]:
     """Each venue has one row a day, and exists."""
     return [
-        repeated_keys("sales_key", sales, ["report_date", "restaurant_uuid"]),
+        # The calendar bounds a venue's sales, so no venue is hot.
+        repeated_keys("sales_key", sales, ["report_date", "restaurant_uuid"], shuffle_by="restaurant_uuid"),
         orphans("sales_venue_fk", sales, "restaurant_uuid", venues, "restaurant_uuid"),
     ]
 

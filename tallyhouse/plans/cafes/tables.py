@@ -7,7 +7,8 @@ from tallyhouse.functions import json_text
 from tallyhouse.functions.text import derived_uuid, with_country_code
 from tallyhouse.operators.constraints import any_null
 from tallyhouse.operators.dimensions import as_declared
-from tallyhouse.operators.skew import splittable
+from tallyhouse.operators.grouping import key_totals
+from tallyhouse.operators.skew import in_crowded_partition, splittable
 
 # The labels that a venue's type may have, and the country code that every manager's phone is given.
 VENUE_TYPES = ("coffee_shop", "restaurant", "bar", "pizzeria")
@@ -93,17 +94,28 @@ def tenure(reports: DataFrame, venues: DataFrame, managers: DataFrame) -> DataFr
     return as_declared(served, TENURE)
 
 
-def daily_checks(reports: DataFrame) -> DataFrame:
-    """One row per name and day. If different checks were sent for it, it is ``disputed`` and the greatest counts."""
-    check = F.col("avg_check")
-    disputed = (F.min(check) < F.max(check)) | F.count(check).between(1, F.count("*") - 1)
-    dated = reports.where(~any_null("cafe_name", "report_date"))
-    return dated.groupBy("cafe_name", "report_date").agg(F.max(check).alias("avg_check"), disputed.alias("disputed"))
+def daily_checks(reports: DataFrame, shuffle_by: str | None = None) -> DataFrame:
+    """One row per name and day. If different checks were sent for it, it is ``disputed`` and the greatest counts.
+
+    ``shuffle_by`` is that of ``key_totals``.
+    """
+    day, check = ["cafe_name", "report_date"], F.col("avg_check")
+    totals = {"greatest": F.max(check), "least": F.min(check), "n_checks": F.count(check), "n_reports": F.count("*")}
+    days = key_totals(reports.where(~any_null(*day)), day, shuffle_by, **totals)
+    disputed = (F.col("least") < F.col("greatest")) | F.col("n_checks").between(1, F.col("n_reports") - 1)
+    return days.select(*day, F.col("greatest").alias("avg_check"), disputed.alias("disputed"))
 
 
 def reported_days(reports: DataFrame, venues: DataFrame) -> DataFrame:
-    """``daily_checks`` with the ``restaurant_uuid`` of the names that are venues, whatever type each report gave."""
-    return daily_checks(reports).join(_venue_keys(venues), "cafe_name", "left")
+    """``daily_checks`` with the ``restaurant_uuid`` of the names that are venues, whatever type each report gave.
+
+    One shuffle by name serves both the days and the join. Only reports that would crowd one task are first spread by
+    their day, at the cost of a second shuffle.
+    """
+    dated, keys = reports.where(~any_null("cafe_name", "report_date")), _venue_keys(venues)
+    crowded = in_crowded_partition(dated, "cafe_name")
+    ordinary = daily_checks(dated.where(~crowded), shuffle_by="cafe_name").join(keys, "cafe_name", "left")
+    return ordinary.unionByName(daily_checks(dated.where(crowded)).join(keys.where(crowded), "cafe_name", "left"))
 
 
 def sales(days: DataFrame) -> DataFrame:

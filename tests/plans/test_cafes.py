@@ -1,16 +1,18 @@
 """Cafe chain cases worked out by hand, and the distance reports against all-pairs search."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from itertools import combinations
 
 import pytest
 
-from tallyhouse.plans.cafes import duckdb_sql, jobs, menus, reports, tables
+from tallyhouse.operators.constraints import audit
+from tallyhouse.plans.cafes import duckdb_sql, jobs, menus, quality, reports, tables
+from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.warehouse import Warehouse
 from tests import brute_force
-from tests.support import deliver, frame, input_rows, rows_of, run_sql, table
+from tests.support import deliver, executed_plan, frame, input_rows, rows_of, rows_shuffled, run_sql, table
 
 DAY = date(2021, 5, 5)
 
@@ -93,6 +95,46 @@ def test_the_build_explains_what_it_leaves_out_and_keeps_uuids_as_input_grows(sp
     assert (later[:1], len(later)) == (earlier, 2)
 
 
+@pytest.mark.parametrize("hot_copies", [1, 20_000])
+def test_sales_and_rejected_checks_account_for_nulls_and_repeats(spark, inbox, output_dir, hot_copies):
+    sent = [[5, 5, 4, 4, None], [None, None], [3, 3], [0, None]]
+    days = [DAY + timedelta(days=n) for n in range(len(sent))]
+    rows = [report(report_date=day, avg_check=check) for day, checks in zip(days, sent) for check in checks]
+    rows += [report(cafe_name="B", cafe_type=None, avg_check=check) for check in (1, 1, 2, None)]
+    rows += [report(cafe_name=""), report(cafe_name=None), report(report_date=None)] * 2
+    deliver(inbox, cafe_reports=rows + [report(avg_check=5)] * hot_copies)
+    sales = rows_of(jobs.cafe_sales(spark, inbox, output_dir), "cafe_name", "report_date", "avg_check")
+    assert sales == [("", DAY, None), *(("A", day, check) for day, check in zip(days, [5, None, 3, 0]))]
+    outbid = "a greater check was sent for the day"
+    assert rows_of(Warehouse(spark, output_dir).read("rejected_checks")) == [
+        *(("A", DAY, check, outbid) for check in (4, 4, None)),
+        ("A", days[3], None, outbid),
+        *[("A", None, None, "no date")] * 2,
+        *(("B", DAY, check, "not a venue") for check in (1, 1, 2, None)),
+        *[(None, DAY, None, "not a venue")] * 2,
+    ]
+
+
+def test_one_shuffle_of_the_reports_gives_their_days_and_venues(spark, inbox, scattered):
+    deliver(inbox, cafe_reports=[report(report_date=DAY + timedelta(days=n)) for n in range(100)])
+    venues = frame("restaurant_uuid string, name string", [("a", "A")])
+    assert rows_shuffled(tables.reported_days(read_input(spark, inbox, "cafe_reports"), venues)) == [100, 1]
+
+
+def test_a_hot_cafe_is_reduced_to_its_days_before_any_shuffle(spark, inbox, scattered):
+    deliver(inbox, cafe_reports=[report(report_date=DAY + timedelta(days=n % 10), avg_check=n) for n in range(9000)])
+    venues = frame("restaurant_uuid string, name string", [("a", "A")])
+    assert max(rows_shuffled(tables.reported_days(read_input(spark, inbox, "cafe_reports"), venues))) == 10
+
+
+def test_the_sales_key_is_checked_venue_by_venue(scattered):
+    keys = [(DAY, "a")] * 3 + [(DAY, "b"), (date(2020, 1, 1), "a")] + [(None, "a"), (DAY, None)] * 2
+    sales, venues = frame("report_date date, restaurant_uuid string", keys), frame("restaurant_uuid string", [("a",)])
+    violations = audit(*quality.sales_checks(sales, venues))
+    assert rows_of(violations) == [("sales_key", 2), ("sales_venue_fk", 1)]
+    assert "hashpartitioning(report_date" not in executed_plan(violations)
+
+
 def test_a_refresh_replaces_the_yearly_summary(spark, inbox, output_dir):
     for check in (1, 2):
         deliver(inbox, cafe_reports=[report(avg_check=Decimal(check))])
