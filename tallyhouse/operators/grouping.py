@@ -17,13 +17,14 @@ def key_totals(rows: DataFrame, key: Sequence[str], shuffle_by: str | None = Non
     if shuffle_by is None:
         return rows.groupBy(*key).agg(*(total.alias(name) for name, total in totals.items()))
     # A window takes one sort, which a join can reuse; grouping here would hold two hash tables in each task.
+    return with_key_totals(rows, key, shuffle_by, **totals).where("place_in_key = 1").select(*key, *totals)
+
+
+def with_key_totals(rows: DataFrame, key: Sequence[str], shuffle_by: str, **totals: Column) -> DataFrame:
+    """Add to every row its ``key_totals``, and a ``place_in_key`` that counts the key's rows from 1 in any order."""
     in_key = Window.partitionBy(*key).orderBy(shuffle_by)
     whole_key = in_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     summed = [total.over(whole_key).alias(name) for name, total in totals.items()]
-    return (
-        # Partitions that Spark merged by their compressed size would hold too many rows to sort.
-        rows.repartition(shuffle_partitions(rows), shuffle_by)
-        .select(*key, *summed, F.row_number().over(in_key).alias("_place"))
-        .where("_place = 1")
-        .drop("_place")
-    )
+    # Partitions that Spark merged by their compressed size would hold too many rows to sort.
+    shuffled = rows.repartition(shuffle_partitions(rows), shuffle_by)
+    return shuffled.select("*", *summed, F.row_number().over(in_key).alias("place_in_key"))

@@ -13,7 +13,7 @@ from tallyhouse.operators.constraints import (
     too_long,
 )
 from tallyhouse.operators.skew import small_side
-from tallyhouse.plans.cafes.tables import has_menu, has_venue_type
+from tallyhouse.plans.cafes.tables import has_menu, has_venue_type, is_doubtful
 
 NAME_LENGTH = 50
 
@@ -36,18 +36,20 @@ def invalid_reports(reports: DataFrame) -> DataFrame:
 def unused_checks(reports: DataFrame, days: DataFrame) -> DataFrame:
     """The reported checks that give no sale, with the reason. ``days`` are those of ``tables.reported_days``.
 
-    The reports meet only the few days that are disputed or not a venue's, so they are normally not shuffled.
+    Most doubtful days bring their checks. The reports meet only the few that don't, so they are normally not shuffled.
     """
     day = ["cafe_name", "report_date"]
-    doubtful = days.where("disputed OR restaurant_uuid IS NULL").select(
-        *day, F.isnull("restaurant_uuid").alias("no_venue"), "disputed", F.col("avg_check").alias("kept_check")
-    )
+    outcome = [*day, F.isnull("restaurant_uuid").alias("no_venue"), "disputed", F.col("avg_check").alias("kept_check")]
+    doubtful = days.where(is_doubtful())
+    brought = doubtful.where(F.isnotnull("place_in_key")).select(*outcome, F.col("sent_check").alias("avg_check"))
+    reduced = doubtful.where(F.isnull("place_in_key")).select(*outcome)
+    looked_up = reports.select(*day, "avg_check").join(small_side(reduced), day, "left")
     faults = {
         "no date": F.isnull("report_date"),
         "not a venue": F.isnull("cafe_name") | F.col("no_venue"),
         "a greater check was sent for the day": F.col("disputed") & ~F.col("avg_check").eqNullSafe(F.col("kept_check")),
     }
-    _, unused = quarantine(reports.select(*day, "avg_check").join(small_side(doubtful), day, "left"), faults)
+    _, unused = quarantine(brought.unionByName(looked_up), faults)
     return unused.select(*day, "avg_check", "reason")
 
 

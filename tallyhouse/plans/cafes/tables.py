@@ -7,7 +7,7 @@ from tallyhouse.functions import json_text
 from tallyhouse.functions.text import derived_uuid, with_country_code
 from tallyhouse.operators.constraints import any_null
 from tallyhouse.operators.dimensions import as_declared
-from tallyhouse.operators.grouping import key_totals
+from tallyhouse.operators.grouping import key_totals, with_key_totals
 from tallyhouse.operators.skew import in_crowded_partition, splittable
 
 # The labels that a venue's type may have, and the country code that every manager's phone is given.
@@ -94,30 +94,38 @@ def tenure(reports: DataFrame, venues: DataFrame, managers: DataFrame) -> DataFr
     return as_declared(served, TENURE)
 
 
-def daily_checks(reports: DataFrame, shuffle_by: str | None = None) -> DataFrame:
+def daily_checks(reports: DataFrame, per_report: bool = False) -> DataFrame:
     """One row per name and day. If different checks were sent for it, it is ``disputed`` and the greatest counts.
 
-    ``shuffle_by`` is that of ``key_totals``.
+    With ``per_report``, for names that are not hot, a day comes once for each of its reports, with that report's
+    ``sent_check`` and ``place_in_key``.
     """
-    day, check = ["cafe_name", "report_date"], F.col("avg_check")
-    totals = {"greatest": F.max(check), "least": F.min(check), "n_checks": F.count(check), "n_reports": F.count("*")}
-    days = key_totals(reports.where(~any_null(*day)), day, shuffle_by, **totals)
-    disputed = (F.col("least") < F.col("greatest")) | F.col("n_checks").between(1, F.col("n_reports") - 1)
-    return days.select(*day, F.col("greatest").alias("avg_check"), disputed.alias("disputed"))
+    day, check = ["cafe_name", "report_date"], F.col("sent_check")
+    sent = reports.where(~any_null(*day)).select(*day, F.col("avg_check").alias("sent_check"))
+    totals = {"avg_check": F.max(check), "least": F.min(check), "n_checks": F.count(check), "n_reports": F.count("*")}
+    days = with_key_totals(sent, day, "cafe_name", **totals) if per_report else key_totals(sent, day, **totals)
+    disputed = (F.col("least") < F.col("avg_check")) | F.col("n_checks").between(1, F.col("n_reports") - 1)
+    return days.withColumn("disputed", disputed).drop("least", "n_checks", "n_reports")
+
+
+def is_doubtful() -> Column:
+    """Whether one of ``reported_days`` has a report that gives no sale."""
+    return F.col("disputed") | F.isnull("restaurant_uuid")
 
 
 def reported_days(reports: DataFrame, venues: DataFrame) -> DataFrame:
     """``daily_checks`` with the ``restaurant_uuid`` of the names that are venues, whatever type each report gave.
 
-    One shuffle by name serves both the days and the join. Only reports that would crowd one task are first spread by
-    their day, at the cost of a second shuffle.
+    One shuffle by name serves both the days and the join, and a doubtful day keeps a row per report. Only reports that
+    would crowd one task are first reduced to their days, at the cost of a second shuffle, and have no ``place_in_key``.
     """
     dated, keys = reports.where(~any_null("cafe_name", "report_date")), _venue_keys(venues)
     crowded = in_crowded_partition(dated, "cafe_name")
-    ordinary = daily_checks(dated.where(~crowded), shuffle_by="cafe_name").join(keys, "cafe_name", "left")
-    return ordinary.unionByName(daily_checks(dated.where(crowded)).join(keys.where(crowded), "cafe_name", "left"))
+    ordinary = daily_checks(dated.where(~crowded), per_report=True).join(keys, "cafe_name", "left")
+    reduced = daily_checks(dated.where(crowded)).join(keys.where(crowded), "cafe_name", "left")
+    return ordinary.where((F.col("place_in_key") == 1) | is_doubtful()).unionByName(reduced, allowMissingColumns=True)
 
 
 def sales(days: DataFrame) -> DataFrame:
-    """Those of ``reported_days`` that belong to a venue."""
-    return as_declared(days.where(F.isnotnull("restaurant_uuid")), SALES)
+    """Those of ``reported_days`` that belong to a venue, each once."""
+    return as_declared(days.where("restaurant_uuid IS NOT NULL AND coalesce(place_in_key, 1) = 1"), SALES)

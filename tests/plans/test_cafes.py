@@ -10,6 +10,7 @@ import pytest
 from tallyhouse.operators.constraints import audit
 from tallyhouse.plans.cafes import duckdb_sql, jobs, menus, quality, reports, tables
 from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.support import deliver, executed_plan, frame, input_rows, rows_of, rows_shuffled, run_sql, table
@@ -127,6 +128,17 @@ def test_a_hot_cafe_is_reduced_to_its_days_before_any_shuffle(spark, inbox, scat
     assert max(rows_shuffled(tables.reported_days(read_input(spark, inbox, "cafe_reports"), venues))) == 10
 
 
+def test_many_doubtful_days_do_not_shuffle_the_reports_again(spark, inbox, scattered, monkeypatch):
+    monkeypatch.setattr("tallyhouse.operators.skew.BROADCAST_BYTES", 1000)
+    sent = [("A", 1), ("A", 2), ("B", 3)]
+    days = [DAY + timedelta(days=n) for n in range(100)]
+    deliver(inbox, cafe_reports=[report(cafe_name=n, avg_check=c, report_date=day) for n, c in sent for day in days])
+    raw, venues = read_input(spark, inbox, "cafe_reports"), frame("restaurant_uuid string, name string", [("a", "A")])
+    unused = quality.unused_checks(raw, materialize(tables.reported_days(raw, venues)))
+    assert Counter(rows_of(unused, "cafe_name", "avg_check")) == {("A", 1): 100, ("B", 3): 100}
+    assert rows_shuffled(unused) == []
+
+
 def test_the_sales_key_is_checked_venue_by_venue(scattered):
     keys = [(DAY, "a")] * 3 + [(DAY, "b"), (date(2020, 1, 1), "a")] + [(None, "a"), (DAY, None)] * 2
     sales, venues = frame("report_date date, restaurant_uuid string", keys), frame("restaurant_uuid string", [("a",)])
